@@ -1,0 +1,155 @@
+"""Unpack workbooks and Parquet files, held in a column, into the standard columns as text.
+
+This is the only place where the library runs Python on executors. Tasks only take files apart; the
+values are typed afterwards by the same Spark expressions as those of CSV files.
+"""
+
+import sys
+import zipfile
+import zlib
+from collections.abc import Iterable, Iterator, Sequence
+from decimal import Decimal
+from functools import partial
+from itertools import islice
+from xml.etree.ElementTree import ParseError
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.types import BooleanType
+
+from tillscope.functions.parsing import NULL_TOKENS
+from tillscope.operators import normalize
+from tillscope.operators.normalize import match_headers
+from tillscope.schema import STANDARD_COLUMNS, TEXT, TEXT_COLUMNS, schema_of
+from tillscope.sources import workbook
+from tillscope.sources.workbook import Cell, Workbook
+
+# The decoders travel with the task, so executors need no copy of this package.
+for _module in (sys.modules[__name__], normalize, workbook):
+    cloudpickle.register_pickle_by_value(_module)
+
+_LINES_PER_BATCH = 8192
+_MISSING = frozenset(NULL_TOKENS)
+_TEXT_LINES = pa.schema([(name, pa.string()) for name in STANDARD_COLUMNS])
+
+# What damaged content raises. Running out of memory is not among them: that must fail the task.
+_DAMAGE = (
+    ArithmeticError,
+    EOFError,
+    LookupError,
+    OSError,
+    ParseError,
+    RuntimeError,
+    ValueError,
+    zipfile.BadZipFile,
+    zlib.error,
+)
+
+
+def _digits(number: Decimal) -> str:
+    """A number as a code: whole numbers have neither point nor exponent."""
+    return str(int(number)) if number == number.to_integral_value() else repr(float(number))
+
+
+def _text_batch(records: Iterable[Sequence[str | None]]) -> pa.RecordBatch:
+    columns = [pa.array(values, pa.string()) for values in zip(*records)]
+    return pa.RecordBatch.from_arrays(columns, schema=_TEXT_LINES)
+
+
+def _header_batch(headers: Sequence[str | None], positions: Sequence[int | None]) -> pa.RecordBatch:
+    return _text_batch([[None if at is None else headers[at] for at in positions]])
+
+
+def workbook_records(content: bytes) -> Iterator[pa.RecordBatch]:
+    """The winning headers of a workbook's first sheet, and then its lines."""
+    book = Workbook(content)
+    rows = book.rows()
+    top = next(rows, None)
+    if top is None:
+        raise ValueError("the first sheet has no header")
+    headers = [str(top.get(at) or "") for at in range(max(top, default=-1) + 1)]
+    positions = match_headers(headers)
+    yield _header_batch(headers, positions)
+
+    def as_text(cell: Cell, column: str) -> str | None:
+        if not isinstance(cell, Decimal):
+            return None if cell in _MISSING else cell
+        if column != "date_of_sale":
+            return _digits(cell)
+        date = book.date_of(cell)
+        return date and date.isoformat()
+
+    wanted = list(zip(positions, STANDARD_COLUMNS))
+    while chunk := list(islice(rows, _LINES_PER_BATCH)):
+        yield _text_batch([as_text(row.get(at), name) for at, name in wanted] for row in chunk)
+
+
+def parquet_records(content: bytes) -> Iterator[pa.RecordBatch]:
+    """The winning column names of a Parquet file, and then its lines."""
+    file = pq.ParquetFile(pa.BufferReader(content))
+    headers = file.schema_arrow.names
+    positions = match_headers(headers)
+    yield _header_batch(headers, positions)
+    for batch in file.iter_batches(_LINES_PER_BATCH, use_threads=False):
+        columns = [
+            pa.nulls(len(batch), pa.string()) if at is None else _column_text(batch.column(at), name)
+            for at, name in zip(positions, STANDARD_COLUMNS)
+        ]
+        lines = pa.RecordBatch.from_arrays(columns, schema=_TEXT_LINES)
+        lines.validate(full=True)
+        yield lines
+
+
+def _column_text(values: pa.Array, column: str) -> pa.Array:
+    """Spell values so that parsing them gives the same double or date back."""
+    if pa.types.is_timestamp(values.type) and column == "date_of_sale":
+        values = values.cast(pa.date32())
+    elif pa.types.is_floating(values.type):
+        values = values.cast(pa.float64())
+        if column in TEXT_COLUMNS:
+            numbers = (Decimal("NaN" if value is None else value) for value in values.to_pylist())
+            values = pa.array([_digits(each) if each.is_finite() else None for each in numbers])
+    return values if values.type == pa.string() else values.cast(pa.string())
+
+
+def _unpack(file_format: str, content: bytes) -> tuple[list[pa.RecordBatch], str | None]:
+    """A file's records, header first, and why it was refused. It loads wholly or not at all."""
+    read = workbook_records if file_format == "xlsx" else parquet_records
+    try:
+        return list(read(content)), None
+    except _DAMAGE as error:
+        return [_text_batch([[None] * len(STANDARD_COLUMNS)])], f"{type(error).__name__}: {error}"
+
+
+def _unpack_batches(keep: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for files in batches:
+        labels = files.select(keep)
+        parts, owners, reasons, is_header = [], [], [], []
+        for index, file_format in enumerate(files["format"].to_pylist()):
+            records, reason = _unpack(file_format, files["content"][index].as_py())
+            for number, part in enumerate(records):
+                parts.append(part)
+                owners += [index] * len(part)
+                reasons += [reason] * len(part)
+                is_header += [number == 0] * len(part)
+                is_last = index == len(files) - 1 and part is records[-1]
+                if is_last or len(owners) >= _LINES_PER_BATCH:
+                    notes = [pa.array(reasons, pa.string()), pa.array(is_header, pa.bool_())]
+                    yield pa.RecordBatch.from_arrays(
+                        [*labels.take(owners).columns, *notes, *pa.concat_batches(parts).columns],
+                        [*keep, "reason", "is_header", *STANDARD_COLUMNS],
+                    )
+                    parts, owners, reasons, is_header = [], [], [], []
+
+
+def unpack_binary_files(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The records of each file's `content`, in the layout that `exports.decode` describes."""
+    schema = schema_of(
+        files.select(*keep).schema,
+        reason=TEXT,
+        is_header=BooleanType(),
+        **dict.fromkeys(STANDARD_COLUMNS, TEXT),
+    )
+    return files.mapInArrow(partial(_unpack_batches, list(keep)), schema)

@@ -1,0 +1,69 @@
+"""Split whole CSV files, held in a column, into the standard columns with Spark's own expressions.
+
+Spark's CSV reader applies one header to all the files of a scan and cannot refuse a file as a whole.
+Store exports need both, so they are split here instead, still without leaving the JVM.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillscope.functions.parsing import null_if_token
+from tillscope.operators.frames import named
+from tillscope.operators.normalize import match_header_array
+from tillscope.schema import STANDARD_COLUMNS
+
+# A quote is special only at the start of a field. Every repetition is possessive, so matching takes
+# linear time and constant stack however long a field or a file is.
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
+_RECORD_END = r"(?:\r?\n|\z)"
+_RECORD = rf"(?!{_RECORD_END}){_FIELD}(?:,{_FIELD})*+"
+_FILE_WITH_COMMAS = rf"\A(?:{_FIELD}(?:,{_FIELD}){{0,%s}}+{_RECORD_END})*+\z"
+_BYTE_ORDER_MARK = "﻿"
+
+
+def _raw_fields(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+
+
+def _unquoted(field: Column) -> Column:
+    bare = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"', "$1")
+    return F.when(field.startswith('"'), F.replace(bare, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def _refusal(text: Column, header: Column) -> Column:
+    """Why the file cannot be read, or null. A sound file is passed over only once."""
+    fits_header = F.format_string(_FILE_WITH_COMMAS, F.size(header) - 1)
+    return (
+        F.when(~F.is_valid_utf8(text), "the text is not UTF-8")
+        .when(text.rlike(r"\A(?:\r?\n)*+\z"), "the file has no header")
+        .when(F.rlike(text, fits_header), None)
+        .when(text.rlike(_FILE_WITH_COMMAS % ""), "a record has more fields than the header")
+        .otherwise("a quote is never closed")
+    )
+
+
+def split_csv_files(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The records of each file's `content`, in the layout that `exports.decode` describes."""
+    content, text, header = F.col("content").cast("string"), F.col("text"), F.col("header")
+    unmarked = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2)))
+    first_record = F.regexp_extract(text, rf"\A(?:\r?\n)*+({_RECORD})", 1)
+    checked = (
+        files.select(*keep, unmarked.otherwise(content).alias("text"))
+        .withColumn("header", F.transform(_raw_fields(first_record), _unquoted))
+        .withColumns({"reason": _refusal(text, header), "positions": match_header_array(header)})
+    )
+    records = F.when(F.isnull("reason"), F.regexp_extract_all(text, F.lit(_RECORD), 0))
+    picked = {
+        name: F.get("fields", F.get("positions", index)) for index, name in enumerate(STANDARD_COLUMNS)
+    }
+    is_header = F.coalesce("record_no", F.lit(0)) == 0
+    return (
+        checked.select("*", F.posexplode_outer(records).alias("record_no", "record"))
+        .withColumn("fields", _raw_fields(F.col("record")))
+        .select(*keep, "reason", is_header.alias("is_header"), *named(picked))
+        .withColumns({name: _unquoted(F.col(name)) for name in STANDARD_COLUMNS})
+        .withColumns({name: null_if_token(F.col(name)) for name in STANDARD_COLUMNS})
+    )
