@@ -7,12 +7,13 @@
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import BinaryType
 
 from tillscope import filesystem
 from tillscope.operators.normalize import to_sales
 from tillscope.schema import COUNT, DELIVERY_SCHEMA, STANDARD_COLUMNS, STANDARD_SCHEMA, TEXT, schema_of
 from tillscope.settings import Settings
-from tillscope.sources.exports import BINARY_ARCHIVE_SCHEMA, TEXT_ARCHIVE_SCHEMA, files_in_table
+from tillscope.sources.exports import files_in_table
 from tillscope.streaming.base import file_stream
 
 # The supplier under study trades under several names that all contain this.
@@ -24,9 +25,9 @@ TABLE_SCHEMAS = {
     "pos_lines": STANDARD_SCHEMA,
     "pos_deliveries": DELIVERY_SCHEMA,
     "pos_text_lines": schema_of(line_id=COUNT, **dict.fromkeys(STANDARD_COLUMNS, TEXT)),
-    "csv_exports": TEXT_ARCHIVE_SCHEMA,
-    "xlsx_exports": BINARY_ARCHIVE_SCHEMA,
-    "parquet_exports": BINARY_ARCHIVE_SCHEMA,
+    "csv_exports": schema_of(file_id=COUNT, file_name=TEXT, content=TEXT),
+    "xlsx_exports": schema_of(file_id=COUNT, file_name=TEXT, content=BinaryType()),
+    "parquet_exports": schema_of(file_id=COUNT, file_name=TEXT, content=BinaryType()),
 }
 
 

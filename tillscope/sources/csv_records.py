@@ -16,11 +16,12 @@ from tillscope.schema import STANDARD_COLUMNS
 
 # A quote is special only at the start of a field. Every repetition is possessive, so matching takes
 # linear time and constant stack however long a field or a file is.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD_END = r"(?:\r?\n|\z)"
 _RECORD = rf"(?!{_RECORD_END}){_FIELD}(?:,{_FIELD})*+"
 _FILE_WITH_COMMAS = rf"\A(?:{_FIELD}(?:,{_FIELD}){{0,%s}}+{_RECORD_END})*+\z"
+# In a quoted field: text up to a doubled quote, of which one stays, or up to the closing quote.
+_QUOTED_RUN = r'(?s)(?:\A")?+([^"]*+)"(?:(")|(.*))'
 _BYTE_ORDER_MARK = "﻿"
 
 
@@ -29,8 +30,9 @@ def _raw_fields(record: Column) -> Column:
 
 
 def _unquoted(field: Column) -> Column:
-    bare = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"', "$1")
-    return F.when(field.startswith('"'), F.replace(bare, F.lit('""'), F.lit('"'))).otherwise(field)
+    """A field's text. Anything after its closing quote is kept as it stands."""
+    bare = F.regexp_replace(field, _QUOTED_RUN, "$1$2$3")
+    return F.when(field.startswith('"'), bare).otherwise(field)
 
 
 def _refusal(text: Column, header: Column) -> Column:

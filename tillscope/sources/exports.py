@@ -19,8 +19,6 @@ from tillscope.sources.formats import format_of_name
 
 FILE_LABELS = ("source", "file_id", "file_name", "format")
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-TEXT_ARCHIVE_SCHEMA = "file_id bigint, file_name string, content string"
-BINARY_ARCHIVE_SCHEMA = "file_id bigint, file_name string, content binary"
 
 
 def as_export_files(binary_files: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Load one sales table, in any supported format, as the 14 standard columns."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,12 +20,18 @@ def load_sales(spark: SparkSession, path: str) -> DataFrame:
     Raises:
         ValueError: If the extension is not supported.
     """
-    read = {"csv": _read_csv, "parquet": _read_parquet, "xlsx": _read_workbooks}
+    read = {"csv": _read_csv, "parquet": _read_parquet, "xlsx": _read_as_exports}
     return to_sales(read[format_of_path(path)](spark, str(path))).select(*SALES_COLUMNS)
 
 
 def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    return select_standard_columns(spark.read.parquet(path))
+    try:
+        return select_standard_columns(spark.read.parquet(path))
+    except AnalysisException as error:
+        # Spark's reader refuses column names that repeat or differ only in letter case.
+        if error.getCondition() != "COLUMN_ALREADY_EXISTS":
+            raise
+        return _read_as_exports(spark, path)
 
 
 def _read_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -39,8 +46,8 @@ def _read_csv(spark: SparkSession, path: str) -> DataFrame:
     return text.withColumns({name: null_if_token(F.col(name)) for name in STANDARD_COLUMNS})
 
 
-def _read_workbooks(spark: SparkSession, path: str) -> DataFrame:
-    """A damaged workbook fails the read: it was asked for by name, and nothing else would report it."""
+def _read_as_exports(spark: SparkSession, path: str) -> DataFrame:
+    """A damaged file fails the read: it was asked for by name, and nothing else would report it."""
     records = exports.decode(exports.files_in_folders(spark, path))
     failure = F.raise_error(F.format_string("Cannot load %s: %s", "file_name", "reason"))
     return records.where(F.when(F.isnull("reason"), ~F.col("is_header")).otherwise(failure))
