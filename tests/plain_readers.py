@@ -18,7 +18,7 @@ Grid = list[list]
 
 
 def csv_grid(text: str) -> Grid | None:
-    text = text.removeprefix("﻿")
+    text = text.removeprefix("\N{BYTE ORDER MARK}")
     records, fields, field, quoted, seen, at = [], [], "", False, "", 0
     while at <= len(text):
         char, pair = text[at : at + 1], text[at : at + 2]

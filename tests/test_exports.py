@@ -19,7 +19,7 @@ from tillscope.sources.formats import FORMAT_OF_EXTENSION
 
 
 def records_of(spark, files):
-    return to_sales(exports.decode(export_files(spark, files)))
+    return to_sales(exports.decode([export_files(spark, files)]))
 
 
 def lines_of(spark, files, *columns):
@@ -88,7 +88,7 @@ def test_no_files_give_no_rows(spark, empty_dir):
 def test_random_csv_text_splits_as_the_plain_reader_splits_it(spark):
     rng = random.Random(0)
     pieces = ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "\r", "a", "NA", " ", "\\", "é", "\0", "$1"]
-    starts = ["", "\n", "﻿", "﻿\r\n"]
+    starts = ["", "\n", "\N{BYTE ORDER MARK}", "\N{BYTE ORDER MARK}\r\n"]
     headers = ['Store,"Vendor", SKU \n', "Vendor,x,Vendor,Segment\r\n", "Store\n", ""]
     texts = [
         rng.choice(starts) + rng.choice(headers) + "".join(rng.choices(pieces, k=rng.randrange(14)))
@@ -131,15 +131,15 @@ def test_refused_files_are_listed_with_the_reason_and_spoil_no_other(spark):
         "csv": b"Store\nA\n",
     }
     records = records_of(spark, files)
-    refused = {row.file_name: (row.status, row.reason.split(":")[0]) for row in exports.refused_files(records).collect()}
+    refused = {row.file_name: (row.status, row.reason.split(".")[0]) for row in exports.refused_files(records).collect()}
     assert refused == {
         "empty.csv": ("unreadable", "the file has no header"),
         "open.csv": ("unreadable", "a quote is never closed"),
         "wide.csv": ("unreadable", "a record has more fields than the header"),
-        "latin.csv": ("unreadable", "the text is not UTF-8"),
-        "cut.xlsx": ("unreadable", "BadZipFile"),
-        "bad late row.xlsx": ("unreadable", "IndexError"),
-        "cut.parquet": ("unreadable", "ArrowInvalid"),
+        "latin.csv": ("unreadable", "'utf-8' codec can't decode byte 0xe9 in position 9: invalid continuation byte"),
+        "cut.xlsx": ("unreadable", "File is not a zip file"),
+        "bad late row.xlsx": ("unreadable", "list index out of range"),
+        "cut.parquet": ("unreadable", "Parquet magic bytes not found in footer"),
         "sales.csv.bak": ("unsupported", "the extension is not supported"),
         "csv": ("unsupported", "the extension is not supported"),
     }

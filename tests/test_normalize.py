@@ -1,13 +1,9 @@
-import random
-
 import pytest
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tests.builders import DATE_SPELLINGS, NUMBER_SPELLINGS, frame
-from tillscope.operators.normalize import HEADER_ALIASES, coerce_types, match_header_array, match_headers
+from tillscope.operators.normalize import coerce_types, match_headers
 from tillscope.queries.dataset import TABLE_SCHEMAS
-from tillscope.schema import STANDARD_COLUMNS, TEXT, schema_of
+from tillscope.schema import STANDARD_COLUMNS
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -23,17 +19,3 @@ def test_the_best_alias_wins_and_case_matters():
     headers = ["Store Name", " Sub-Dept ", "quantity", "Store", None, "Vendor", "Vendor\t"]
     found = {name: at for name, at in zip(STANDARD_COLUMNS, match_headers(headers)) if at is not None}
     assert found == {"store_name": 3, "sub_department": 1, "supplier": 5}
-
-
-def test_headers_match_alike_as_names_and_as_data(spark):
-    rng = random.Random(0)
-    aliases = [alias for names in HEADER_ALIASES.values() for alias in names]
-
-    def spelling():
-        alias = rng.choice(aliases).replace("_", rng.choice(["_", " ", "-", "  "]))
-        return rng.choice([alias, alias, f" {alias}\t", f"{alias} ", alias.lower(), "", None])
-
-    files = [{"headers": [spelling() for _ in range(rng.randrange(25))]} for _ in range(200)]
-    table = frame(spark, files, schema_of(headers=ArrayType(TEXT)))
-    for headers, positions in table.select("headers", match_header_array(F.col("headers"))).collect():
-        assert positions == match_headers(headers)

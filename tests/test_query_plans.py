@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tillscope.operators import health, promotions
+from tillscope.operators import health, joins, promotions
 from tillscope.queries import dataset, loading, pricing, profiling
 from tillscope.queries import health as health_queries
 from tillscope.queries import promotions as promotion_queries
@@ -38,9 +38,9 @@ def test_no_python_and_no_join_without_a_key(spark, small_dir, plan_of, query):
     assert not re.search("Python|MapIn|Cartesian|NestedLoop", plan_of(query(spark, small_dir)))
 
 
-def test_csv_exports_are_split_without_python(spark, small_dir, plan_of):
-    [files] = dataset.export_files(spark, small_dir, "csv_exports")
-    assert not re.search("Python|MapIn", plan_of(exports.decode(files)))
+def test_exports_of_all_formats_enter_python_once(spark, small_dir, plan_of):
+    plan = plan_of(exports.decode(dataset.export_files(spark, small_dir)))
+    assert re.findall(r"\(\d+\) (\w*(?:Python|MapIn)\w*)", plan) == ["MapInArrow"]
 
 
 def test_the_price_index_scans_once_and_only_what_it_needs(spark, small_dir, plan_of):
@@ -56,7 +56,10 @@ def test_top_values_are_cut_before_the_shuffle(spark, small_dir, plan_of):
 
 
 @pytest.mark.parametrize("tag", [health.flag_lines, promotions.tag_lines])
-def test_a_key_with_a_third_of_the_lines_is_split_over_tasks(spark, small_dir, set_conf, plan_of, tag):
+def test_a_key_with_a_third_of_the_lines_is_split_over_tasks(
+    spark, small_dir, set_conf, monkeypatch, plan_of, tag
+):
+    monkeypatch.setattr(joins, "MAX_HASH_TABLE_BYTES", 0)
     set_conf(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -1,57 +1,53 @@
 """What can be said about one sales line on its own. No flag here is ever null."""
 
-import operator
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillscope.functions.numbers import finite
+from tillscope.functions.numbers import double, finite
 from tillscope.schema import PRICE, SALES_COLUMNS
 from tillscope.settings import DISCOUNT_THRESHOLD, EXTREME_PRICE_FACTOR
 
 
-def is_true(condition: Column) -> Column:
-    """The condition, with unknown counted as false."""
-    return F.coalesce(condition, F.lit(False))
+def is_true(condition: str) -> Column:
+    """A SQL condition, with unknown counted as false."""
+    return F.expr(f"coalesce({condition}, false)")
 
 
 def any_null(names: Iterable[str]) -> Column:
     """Whether any of the named columns is null."""
-    return reduce(operator.or_, map(F.isnull, names))
+    return F.expr(" OR ".join(f"`{name}` IS NULL" for name in names))
 
 
 def hash_of(names: Iterable[str], seed: int = 0) -> Column:
     """A 64-bit hash of the named columns. Spark's own skips nulls; this one tells where they are."""
-    return F.xxhash64(F.lit(seed), *(part for name in names for part in (F.isnull(name), name)))
+    return F.expr(f"xxhash64({int(seed)}, {', '.join(f'isnull(`{name}`), `{name}`' for name in names)})")
 
 
 def unit_price() -> Column:
     """What one unit sold for. Returns and lines without a quantity have no price."""
-    quantity = F.col("quantity")
-    return F.when(quantity > 0, finite(F.try_divide("total_sales", quantity)))
+    return finite("CASE WHEN quantity > 0 THEN try_divide(total_sales, quantity) END")
 
 
 def has_extreme_price(factor: float = EXTREME_PRICE_FACTOR) -> Column:
     """Whether the price is more than `factor` times above or below the recommended price."""
-    price, rrp = F.col(PRICE), F.col("rrp")
-    return is_true((price > rrp * float(factor)) | (price < rrp * (1 / factor)))
+    return is_true(f"{PRICE} > {double(factor)} * rrp OR {PRICE} < {double(1 / factor)} * rrp")
 
 
 def line_issues(extreme_price_factor: float = EXTREME_PRICE_FACTOR) -> dict[str, Column]:
     """The data problems that show in a single line, by flag name."""
     return {
         "missing_any": any_null(SALES_COLUMNS),
-        "neg_qty": is_true(F.col("quantity") < 0),
-        "bad_rrp": ~is_true(F.col("rrp") > 0),
+        "neg_qty": is_true("quantity < 0"),
+        "bad_rrp": is_true("rrp IS NULL OR rrp <= 0"),
         "extreme_price": has_extreme_price(extreme_price_factor),
     }
 
 
 def discount_depth() -> Column:
     """The share of the recommended price that was given away; negative above that price."""
-    return F.try_divide(F.col("rrp") - F.col(PRICE), "rrp")
+    return F.expr(f"try_divide(rrp - {PRICE}, rrp)")
 
 
 def is_promo_line(discount_threshold: float = DISCOUNT_THRESHOLD) -> Column:
@@ -59,9 +55,9 @@ def is_promo_line(discount_threshold: float = DISCOUNT_THRESHOLD) -> Column:
 
     Prices are compared, not depths: in doubles, the depth of 0.9 against 1 falls short of 0.1.
     """
-    return is_true(F.col(PRICE) <= F.col("rrp") * (1.0 - discount_threshold))
+    return is_true(f"{PRICE} <= {double(1 - discount_threshold)} * rrp")
 
 
 def is_focal(focal_pattern: str) -> Column:
     """Whether the supplier's name holds a match of the pattern, in any letter case."""
-    return is_true(F.col("supplier").rlike(f"(?iu){focal_pattern}"))
+    return F.coalesce(F.rlike("supplier", F.lit(f"(?iu){focal_pattern}")), F.lit(False))

@@ -1,45 +1,42 @@
-"""Arithmetic that gives the same answer whether or not the session runs in ANSI mode."""
-
-import math
+"""Arithmetic on SQL expressions that gives the same answer with and without ANSI mode."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def finite(number: Column) -> Column:
+def double(number: float) -> str:
+    """A number as SQL text. A bare 0.1 would be a decimal."""
+    return f"double('{float(number)!r}')"
+
+
+def finite(number: str) -> Column:
     """The number, or null for NaN and infinity, so that null is the only kind of missing value."""
-    return F.when(F.abs(number) < math.inf, number)
+    return F.expr(f"CASE WHEN abs({number}) < double('inf') THEN {number} END")
 
 
-def round_half_even(number: Column, places: int) -> Column:
+def round_half_even(number: str, places: int) -> Column:
     """Scale, round to the nearest whole number with ties to even, and scale back, all in doubles."""
-    scale = 10.0**places
-    return F.rint(number * scale) / scale
+    return F.expr(f"rint(({number}) * {double(10**places)}) / {double(10**places)}")
 
 
-def denoised(name: str) -> Column:
+def denoised(number: str) -> Column:
     """A measure to nine decimals, so that the order of summation cannot decide a comparison."""
-    return round_half_even(F.col(name), 9)
+    return round_half_even(number, 9)
 
 
-def sum_or_zero(number: Column | str) -> Column:
+def sum_or_zero(number: str) -> Column:
     """Aggregate: the sum of the non-null values, 0 if there is none."""
-    return F.coalesce(F.sum(number), F.lit(0))
+    return F.expr(f"coalesce(sum({number}), 0)")
 
 
-def mean_of_totals(total: Column | str, count: Column | str) -> Column:
-    """Aggregate: the overall mean from partial totals and counts, null without values."""
-    return F.try_divide(F.sum(total), F.sum(count))
+def ratio_of_sums(numerator: str, denominator: str) -> Column:
+    """Aggregate: one total over another, null if that one is 0."""
+    return F.expr(f"try_divide(sum({numerator}), sum({denominator}))")
 
 
-def weighted_mean(value: Column, weight: Column) -> Column:
+def weighted_mean(value: str, weight: str) -> Column:
     """Aggregate: the weighted mean of the non-null values, null if their weights add up to 0."""
-    return mean_of_totals(value * weight, F.when(value.isNotNull(), weight))
-
-
-def varies(number: Column | str) -> Column:
-    """Aggregate: whether the values differ. Unlike a test on the variance, this is exact."""
-    return F.min(number) < F.max(number)
+    return ratio_of_sums(f"({value}) * ({weight})", f"CASE WHEN ({value}) IS NOT NULL THEN {weight} END")
 
 
 def exponential_draw(hashed: Column) -> Column:

@@ -34,25 +34,27 @@ _MONTH_FIRST = rf"\A *(0?[1-9]|1[0-2])/([0-9][0-9]?)/({_YEAR}){_CLOCK} *\z"
 _DAY_FIRST = rf"\A *([0-9][0-9])/([0-9][0-9]?)/({_YEAR}){_CLOCK} *\z"
 
 
-def null_if_token(text: Column) -> Column:
-    """Null where the text is exactly one of the spellings of a missing value."""
-    return F.when(~text.isin(*NULL_TOKENS), text)
+def null_if_token(name: str, applies: str = "true") -> Column:
+    """A text column, null where it is exactly a spelling of a missing value and `applies` holds."""
+    tokens = ", ".join(f"'{token}'" for token in NULL_TOKENS)
+    return F.expr(f"CASE WHEN {name} IN ({tokens}) AND ({applies}) THEN NULL ELSE {name} END")
 
 
-def parse_number(text: Column) -> Column:
-    """A plain decimal as a double. A bare cast would also let `12d`, `0x1p3` and `inf` through."""
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+def parse_number(name: str) -> Column:
+    """A column of plain decimals as doubles. A bare cast would let `12d`, `0x1p3` and `inf` through."""
+    return F.expr(f"CASE WHEN {name} RLIKE r'{_DECIMAL}' THEN try_cast({name} AS double) END")
 
 
-def parse_date(text: Column) -> Column:
-    """A date written year-month-day, month/day/year or day/month/year; a clock time is dropped.
+def parse_date(name: str) -> Column:
+    """A column of dates written year-month-day, month/day/year or day/month/year; a time is dropped.
 
     The month comes first wherever it can. If the first number could be a month and the second is
     not a day of it, the second cannot be a month either, so one reading per value is enough.
     """
-    iso = (
-        F.when(text.contains("-"), F.regexp_extract(text, _ISO_DATE, 1))
-        .when(text.rlike(_MONTH_FIRST), F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2"))
-        .when(text.rlike(_DAY_FIRST), F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1"))
-    )
-    return iso.try_cast("date")
+    return F.expr(f"""
+        try_cast(CASE
+            WHEN contains({name}, '-') THEN regexp_extract({name}, r'{_ISO_DATE}', 1)
+            WHEN {name} RLIKE r'{_MONTH_FIRST}' THEN regexp_replace({name}, r'{_MONTH_FIRST}', '$3-$1-$2')
+            WHEN {name} RLIKE r'{_DAY_FIRST}' THEN regexp_replace({name}, r'{_DAY_FIRST}', '$3-$2-$1')
+        END AS date)
+    """)

@@ -1,4 +1,4 @@
-"""Text expressions for matching names and descriptions."""
+"""Quoting for SQL, and text expressions for matching names and descriptions."""
 
 import string
 
@@ -6,6 +6,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted_name(name: str) -> str:
+    """Any column name as SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def quoted_text(text: str) -> str:
+    """Any text as a SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def ascii_upper(text: Column | str) -> Column:
     """Upper case for ASCII letters only, whatever the locale."""
     return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)

@@ -13,19 +13,18 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.functions.numbers import mean_of_totals
-from tillscope.operators.frames import aggregate, known
-from tillscope.operators.joins import broadcast_if_small, lookup, with_totals
-from tillscope.operators.promotions import PAIR_DAY, day_totals, episode_days
+from tillscope.operators.frames import aggregate, derive, known
+from tillscope.operators.joins import lookup, measured, with_totals
+from tillscope.operators.promotions import EPISODE_MEASURES, PAIR_DAY, day_totals, episode_days
 from tillscope.schema import PAIR
 from tillscope.settings import DISCOUNT_THRESHOLD
-from tillscope.workspace import checkpoint
+from tillscope.workspace import checkpoint, pass_tables
 
 # A factor starts out as if this many days had sold exactly as expected.
-_PRIOR_DAYS = 3.0
+_PRIOR_DAYS = 3
 _DISCOUNT_BANDS = 10
 # Ordinary days that sold above this multiple of the recommended price are keying errors.
-_MAX_USUAL_MARKUP = 2.0
+_MAX_USUAL_MARKUP = 2
 
 
 @dataclass(frozen=True)
@@ -38,28 +37,32 @@ class DemandModel:
     @classmethod
     def fit(cls, days: DataFrame, keys: Sequence[Sequence[str]]) -> "DemandModel":
         """Fit a factor for each key in turn. Days on which returns outweighed sales count as 0."""
-        sold = F.greatest("units", F.lit(0.0))
-        model = cls(days.agg(F.avg(sold)).first()[0] or 0.0)
+        [[mean_units]] = days.selectExpr("coalesce(avg(greatest(units, 0)), 0)").collect()
+        observed = "coalesce(try_divide(sum(greatest(units, 0)), sum(expected)), 1)"
+        factor = f"({observed} * count(*) + {_PRIOR_DAYS}) / (count(*) + {_PRIOR_DAYS})"
+        model = cls(mean_units)
         for key in keys:
-            observed = F.coalesce(mean_of_totals(sold, "expected"), F.lit(1.0))
-            factor = (observed * F.count("*") + _PRIOR_DAYS) / (F.count("*") + _PRIOR_DAYS)
-            table = checkpoint(aggregate(model.expect(days), key, _factor=factor))
-            model = cls(model.mean_units, (*model.factors, (key, broadcast_if_small(table))))
+            table = measured(aggregate(model.expect(days), key, _factor=factor))
+            model = cls(mean_units, (*model.factors, (key, table)))
         return model
 
     def expect(self, days: DataFrame) -> DataFrame:
         """Add the `expected` units to each day."""
         days = days.withColumn("expected", F.lit(self.mean_units))
         for key, table in self.factors:
-            scaled = F.col("expected") * F.coalesce("_factor", F.lit(1.0))
-            days = lookup(days, table, key).withColumn("expected", scaled).drop("_factor")
+            days = derive(lookup(days, table, key), expected="expected * coalesce(_factor, 1)").drop("_factor")
         return days
 
 
 def _days(sales: DataFrame, discount_threshold: float) -> DataFrame:
     days = day_totals(known(sales, PAIR_DAY), discount_threshold)
-    saved = checkpoint(days.select(*PAIR_DAY, "units", "revenue", "price", "rrp", "promo"))
-    return saved.withColumn("weekday", F.weekday("date_of_sale"))
+    depth = "least(greatest(1 - try_divide(price, rrp), 0), 1)"
+    return derive(
+        days.select(*PAIR_DAY, "units", "revenue", "price", "rrp", "promo"),
+        weekday="weekday(date_of_sale)",
+        deal=f"if(promo, int(rint({depth} * {_DISCOUNT_BANDS})), NULL)",
+        priced="price IS NOT NULL",
+    )
 
 
 def forecast_daily_units(
@@ -69,17 +72,13 @@ def forecast_daily_units(
 
     The prediction aims at the smallest absolute error, so it is a typical day's units, not the mean.
     """
-    depth = 1 - F.try_divide("price", "rrp")
-    band = F.rint(F.least(F.greatest(depth, F.lit(0.0)), F.lit(1.0)) * _DISCOUNT_BANDS)
-    days = _days(sales, discount_threshold).withColumns(
-        {"deal": F.when(F.col("promo"), band), "priced": F.isnotnull("price")}
-    )
     is_past = F.col("date_of_sale") < F.lit(first_day.isoformat()).cast("date")
-    past = days.where(is_past)
-    model = DemandModel.fit(past, [["item_code"], ["store_name"], ["weekday", "deal"]])
-    future = lookup(model.expect(days.where(~is_past)), _typical_share(model.expect(past)), ["priced"])
-    predicted = F.col("expected") * F.coalesce("share", F.lit(1.0))
-    return future.select(*PAIR_DAY, "units", predicted.alias("predicted_units"))
+    with pass_tables(sales.sparkSession, "demand") as save:
+        days = save(_days(sales, discount_threshold).drop("revenue", "price", "rrp", "promo"))
+        past, future = days.where(is_past), days.where(~is_past)
+        model = DemandModel.fit(past, [["item_code"], ["store_name"], ["weekday", "deal"]])
+        calibrated = lookup(model.expect(future), _typical_share(model.expect(past)), ["priced"])
+        return checkpoint(calibrated.selectExpr(*PAIR_DAY, "units", "expected * coalesce(share, 1) AS predicted_units"))
 
 
 def _typical_share(days: DataFrame) -> DataFrame:
@@ -88,12 +87,12 @@ def _typical_share(days: DataFrame) -> DataFrame:
     That is the median of units over expected, weighted by expected. It is read from a histogram of
     301 steps, which bounds the window. Days without a price are mostly pure returns and get about 0.
     """
-    ratio = F.least(F.greatest(F.try_divide("units", "expected"), F.lit(0.0)), F.lit(3.0))
-    steps = aggregate(days, ["priced", (F.rint(ratio * 100) / 100).alias("share")], weight=F.sum("expected"))
+    stepped = derive(days, share="rint(100 * least(greatest(try_divide(units, expected), 0), 3)) / 100")
+    steps = aggregate(stepped, ["priced", "share"], weight="sum(expected)")
     side = Window.partitionBy("priced")
     past_half = 2 * F.sum("weight").over(side.orderBy("share")) >= F.sum("weight").over(side)
     upper_half = steps.withColumn("past_half", past_half).where("past_half")
-    return F.broadcast(aggregate(upper_half, ["priced"], share=F.min("share")))
+    return F.broadcast(aggregate(upper_half, ["priced"], share="min(share)"))
 
 
 def promo_gain(sales: DataFrame, discount_threshold: float = DISCOUNT_THRESHOLD) -> DataFrame:
@@ -106,46 +105,41 @@ def promo_gain(sales: DataFrame, discount_threshold: float = DISCOUNT_THRESHOLD)
 
     Days without sales leave no lines, so both sides describe days on which the item sold.
     """
-    days = _days(sales, discount_threshold)
-    ordinary = days.where(~F.col("promo") & (F.col("units") > 0))
-    model = DemandModel.fit(ordinary, [["item_code"], ["store_name"], ["weekday"], PAIR])
-
-    price, rrp = F.col("price"), F.col("rrp")
-    plausible = (price > 0) & (price <= rrp * _MAX_USUAL_MARKUP)
-    items = aggregate(
-        ordinary,
-        ["item_code"],
-        basis=F.lit("item"),
-        markup=F.avg(F.when(plausible, F.try_divide(price, rrp))),
-    )
-    usual_price = F.greatest(rrp, F.lit(0.0)) * F.coalesce("markup", F.lit(1.0))
-    episodes = aggregate(
-        lookup(model.expect(episode_days(days)), items, ["item_code"]),
-        [*PAIR, "episode", "basis"],
-        start_date=F.min("date_of_sale"),
-        end_date=F.max("date_of_sale"),
-        promo_days=F.count("*"),
-        units=F.sum("units"),
-        revenue=F.sum("revenue"),
-        expected=F.sum("expected"),
-        usual_price=F.avg(usual_price),
+    with pass_tables(sales.sparkSession, "demand") as save:
+        episodes = checkpoint(_episodes_with_baseline(save(_days(sales, discount_threshold))))
+    learned = "FILTER (WHERE basis = 'item')"
+    without_lift = f"coalesce(try_divide(sum(expected) {learned}, sum(greatest(units, 0)) {learned}), 1)"
+    episodes = derive(
+        with_totals(episodes, [], without_lift=without_lift),
+        baseline_units="if(basis = 'item', expected, greatest(units, 0) * without_lift)",
     )
-
-    learned = F.isnotnull("basis")
-    sold = F.greatest("units", F.lit(0.0))
-    unlifted = mean_of_totals(F.when(learned, F.col("expected")), F.when(learned, sold))
-    baseline = F.when(learned, F.col("expected")).otherwise(sold * F.col("unlifted"))
-    baseline_revenue = baseline * F.col("usual_price")
-    return with_totals(checkpoint(episodes), [], unlifted=F.coalesce(unlifted, F.lit(1.0))).select(
+    return episodes.selectExpr(
         *PAIR,
         "start_date",
         "end_date",
         "promo_days",
-        F.coalesce("basis", F.lit("chain")).alias("basis"),
+        "basis",
         "units",
-        baseline.alias("baseline_units"),
-        (F.col("units") - baseline).alias("extra_units"),
+        "baseline_units",
+        "units - baseline_units AS extra_units",
         "revenue",
-        baseline_revenue.alias("baseline_revenue"),
-        (F.col("revenue") - baseline_revenue).alias("extra_revenue"),
+        "baseline_units * usual_price AS baseline_revenue",
+        "revenue - baseline_units * usual_price AS extra_revenue",
+    )
+
+
+def _episodes_with_baseline(days: DataFrame) -> DataFrame:
+    """Each episode with the units `expected` of ordinary days, and the price it would have had."""
+    ordinary = days.where("NOT promo AND units > 0")
+    model = DemandModel.fit(ordinary, [["item_code"], ["store_name"], ["weekday"], PAIR])
+    markup = f"avg(try_divide(price, rrp)) FILTER (WHERE price > 0 AND price <= {_MAX_USUAL_MARKUP} * rrp)"
+    items = aggregate(ordinary, ["item_code"], markup=f"coalesce({markup}, 1)")
+    return aggregate(
+        lookup(model.expect(episode_days(days)), measured(items), ["item_code"]),
+        [*PAIR, "episode"],
+        **EPISODE_MEASURES,
+        revenue="sum(revenue)",
+        expected="sum(expected)",
+        usual_price="avg(greatest(rrp, 0) * coalesce(markup, 1))",
+        basis="if(count(markup) > 0, 'item', 'chain')",
     )

@@ -1,10 +1,10 @@
 """Price elasticity: how strongly the quantity on a line responds to the discount on it."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillscope.functions.lines import has_extreme_price
-from tillscope.operators.frames import aggregate, known
+from tillscope.functions.numbers import double
+from tillscope.operators.frames import aggregate, derive, known
 from tillscope.schema import PRICE
 from tillscope.settings import EXTREME_PRICE_FACTOR
 
@@ -20,17 +20,11 @@ def price_elasticity(
     A negative `elasticity` means that lower prices sell more. There is no fit for an item with too
     few lines or a price that hardly moved.
     """
-    price, rrp = F.col(PRICE), F.col("rrp")
-    usable = known(sales, ["item_code"]).where(
-        (price > 0) & (rrp > 0) & ~has_extreme_price(extreme_price_factor)
-    )
-    points = usable.select("item_code", F.log(price / rrp).alias("x"), F.log("quantity").alias("y"))
-    can_fit = (F.count("*") >= min_lines) & (F.var_pop("x") >= min_price_variance)
-    slope = F.when(can_fit, F.try_divide(F.covar_pop("x", "y"), F.var_pop("x")))
+    plausible = known(sales, ["item_code"]).where(~has_extreme_price(extreme_price_factor))
+    points = derive(plausible.where(f"{PRICE} > 0 AND rrp > 0"), x=f"ln({PRICE} / rrp)", y="ln(quantity)")
+    slope = f"""
+        CASE WHEN count(*) >= {int(min_lines)} AND var_pop(x) >= {double(min_price_variance)}
+             THEN try_divide(covar_pop(x, y), var_pop(x)) END"""
     return aggregate(
-        points,
-        ["item_code"],
-        n_lines=F.count("*"),
-        elasticity=slope,
-        intercept=F.avg("y") - slope * F.avg("x"),
+        points, ["item_code"], n_lines="count(*)", elasticity=slope, intercept=f"avg(y) - {slope} * avg(x)"
     )

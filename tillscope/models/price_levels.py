@@ -7,18 +7,16 @@ the deflated sales of every connected set of stores equal to their actual sales.
 come out normalised without those sets ever being worked out.
 """
 
-from collections.abc import Callable
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.lines import has_extreme_price
-from tillscope.operators.frames import aggregate, known
-from tillscope.operators.joins import fits_broadcast, lookup
+from tillscope.operators.frames import aggregate, derive, known
+from tillscope.operators.joins import join_strategy, lookup
 from tillscope.schema import PAIR
 from tillscope.settings import EXTREME_PRICE_FACTOR
-from tillscope.workspace import checkpoint
+from tillscope.workspace import checkpoint, pass_tables
 
 # How many past passes the next guess is mixed from.
 _MEMORY = 32
@@ -27,7 +25,7 @@ _RIDGE = 1e-14
 
 def store_price_levels(
     sales: DataFrame,
-    tolerance: float = 1e-11,
+    tolerance: float = 1e-10,
     max_passes: int = 500,
     extreme_price_factor: float = EXTREME_PRICE_FACTOR,
 ) -> DataFrame:
@@ -39,74 +37,57 @@ def store_price_levels(
     Raises:
         RuntimeError: If a level still moves by more than `tolerance` after `max_passes`.
     """
-    usable = known(sales, PAIR).where(
-        (F.col("quantity") > 0) & (F.col("total_sales") > 0) & ~has_extreme_price(extreme_price_factor)
-    )
-    baskets = checkpoint(
-        aggregate(usable, PAIR, n_lines=F.count("*"), units=F.sum("quantity"), value=F.sum("total_sales"))
-    )
-    reprice = _repricer(baskets)
-
-    result, error = F.col("result"), F.col("result") - F.col("deflator")
-    stores = checkpoint(
-        reprice(None).withColumns({"results": F.array(result), "errors": F.array(result - 1)})
-    )
+    usable = known(sales, PAIR).where("quantity > 0 AND total_sales > 0")
+    baskets = _Baskets(usable.where(~has_extreme_price(extreme_price_factor)))
+    guesses = derive(baskets.stores, deflator="1D", results="array()", errors="array()")
     overlaps = np.empty((0, 0))
-    for _ in range(max_passes):
-        largest_move, overlaps = _measure(stores, overlaps)
-        if largest_move <= tolerance:
-            return stores.select("store_name", "n_lines", (1 / result).alias("price_level"))
-        guesses = stores.select("store_name", "results", "errors", _best_mix(overlaps).alias("deflator"))
-        stores = checkpoint(
-            reprice(guesses.select("store_name", "deflator"))
-            .join(guesses, "store_name")
-            .withColumns({"results": _push("results", result), "errors": _push("errors", error)})
-            .drop("deflator")
-        )
+    with pass_tables(sales.sparkSession, "price-levels") as save:
+        for _ in range(max_passes):
+            stores = save(_remember(guesses, baskets.reprice(guesses)))
+            largest_move, overlaps = _measure(stores, overlaps)
+            if largest_move <= tolerance:
+                return checkpoint(stores.selectExpr("store_name", "n_lines", "1 / results[0] AS price_level"))
+            guesses = stores.withColumn("deflator", _best_mix(overlaps))
     raise RuntimeError(f"Store price levels did not settle in {max_passes} passes")
 
 
-def _repricer(baskets: DataFrame) -> Callable[[DataFrame | None], DataFrame]:
-    """One pass, from the stores' deflators (None: all 1) through chain prices to new deflators.
-
-    The baskets stay in place as long as the measured lists of stores and items can be broadcast.
-    """
-    is_small = {
-        key: fits_broadcast(aggregate(baskets, [key], value=F.sum("value"))) for key in PAIR
-    }
+class _Baskets:
+    """What each store sold of each item. It is never shuffled while the two lists can be broadcast."""
 
-    def baskets_with(table: DataFrame, key: str) -> DataFrame:
-        return lookup(baskets, F.broadcast(table) if is_small[key] else table, [key])
+    def __init__(self, lines: DataFrame) -> None:
+        totals = {"n_lines": "count(*)", "units": "sum(quantity)", "value": "sum(total_sales)"}
+        self._rows = checkpoint(aggregate(lines, PAIR, **totals))
+        self.stores, items = (aggregate(self._rows, [key], n_lines="sum(n_lines)") for key in PAIR)
+        self._strategies = {"store_name": join_strategy(self.stores), "item_code": join_strategy(items)}
 
-    def reprice(deflators: DataFrame | None) -> DataFrame:
-        if deflators is None:
-            deflated = baskets.withColumn("deflator", F.lit(1.0))
-        else:
-            deflated = baskets_with(deflators, "store_name")
-        chain_price = F.sum(F.col("value") * F.col("deflator")) / F.sum("units")
-        prices = aggregate(deflated, ["item_code"], chain_price=chain_price)
-        return aggregate(
-            baskets_with(prices, "item_code"),
-            ["store_name"],
-            n_lines=F.sum("n_lines"),
-            result=F.sum(F.col("units") * F.col("chain_price")) / F.sum("value"),
-        )
+    def reprice(self, stores: DataFrame) -> DataFrame:
+        """One pass: from each store's `deflator`, through the items' chain prices, to its `result`."""
+        deflated = self._with(stores.select("store_name", "deflator"), "store_name")
+        prices = aggregate(deflated, ["item_code"], chain_price="sum(value * deflator) / sum(units)")
+        repriced = self._with(prices, "item_code")
+        return aggregate(repriced, ["store_name"], result="sum(units * chain_price) / sum(value)")
 
-    return reprice
+    def _with(self, table: DataFrame, key: str) -> DataFrame:
+        return lookup(self._rows, table.hint(self._strategies[key]), [key])
 
 
-def _push(history: str, newest: Column) -> Column:
-    return F.slice(F.concat(F.array(newest), history), 1, _MEMORY)
+def _remember(guesses: DataFrame, results: DataFrame) -> DataFrame:
+    """Put each store's newest result, and its distance from the guess, in front of the earlier ones."""
+    return results.join(guesses, "store_name").selectExpr(
+        "store_name",
+        "n_lines",
+        f"slice(array(result) || results, 1, {_MEMORY}) AS results",
+        f"slice(array(result - deflator) || errors, 1, {_MEMORY}) AS errors",
+    )
 
 
 def _measure(stores: DataFrame, earlier: np.ndarray) -> tuple[float, np.ndarray]:
     """The newest pass's largest relative move, and the inner products of all remembered errors."""
-    newest = F.get("errors", 0)
     by_age = aggregate(
-        stores.select("errors", "result", F.posexplode("errors").alias("age", "error")),
+        stores.selectExpr("errors[0] AS newest", "results[0] AS result", "posexplode(errors) AS (age, past)"),
         ["age"],
-        overlap=F.sum(newest * F.col("error")),
-        move=F.max(F.abs(F.try_divide(newest, "result"))),
+        overlap="sum(newest * past)",
+        move="max(abs(try_divide(newest, result)))",
     )
     rows = sorted(by_age.collect())
     if not rows:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.text import word_pairs, words
-from tillscope.operators.frames import aggregate, known, record
+from tillscope.operators.frames import aggregate, known
 from tillscope.operators.joins import lookup, with_totals
 from tillscope.workspace import checkpoint
 
@@ -17,24 +17,23 @@ from tillscope.workspace import checkpoint
 _FULL_VOTE = 1_000_000
 
 
-def _with_terms(rows: DataFrame, *keep: Column | str) -> DataFrame:
+def _with_terms(rows: DataFrame, *keep: str) -> DataFrame:
     word_list = F.col("_words")
     terms = F.array_union(word_list, word_pairs(word_list))
     return rows.withColumn("_words", words("description")).select(*keep, F.explode(terms).alias("term"))
 
 
-def _winner(score: str) -> Column:
+def _winner(score: str) -> str:
     """Aggregate: the section with the highest score; of equals, the first by name."""
-    return F.min(record(rank=-F.col(score), section=F.col("section")))["section"]
+    return f"min(struct(-{score}, section)).section"
 
 
 def learn_votes(examples: DataFrame) -> DataFrame:
     """From rows of `description` and `section`, the `vote` of each `term` for each section."""
-    seen = checkpoint(aggregate(_with_terms(examples, "section"), ["term", "section"], n=F.count("*")))
+    seen = checkpoint(aggregate(_with_terms(examples, "section"), ["term", "section"], n="count(*)"))
     # The extra 1 keeps a term that was seen only once from looking certain.
-    share = F.col("n") / (F.col("total") + 1)
-    return with_totals(seen, ["term"], total=F.sum("n")).select(
-        "term", "section", F.ceil(share**4 * _FULL_VOTE).alias("vote")
+    return with_totals(seen, ["term"], total="sum(n) + 1").selectExpr(
+        "term", "section", f"ceil(pow(n / total, 4) * {_FULL_VOTE}) AS vote"
     )
 
 
@@ -46,9 +45,9 @@ def predict_sections(items: DataFrame, examples: DataFrame) -> DataFrame:
     keyed = items.withColumn("_text", F.sha1("description"))
     terms = _with_terms(keyed.select("_text", "description").distinct(), "_text")
     ballots = lookup(terms, learn_votes(examples), ["term"], "inner")
-    tallies = aggregate(ballots, ["_text", "section"], votes=F.sum("vote"))
+    tallies = aggregate(ballots, ["_text", "section"], votes="sum(vote)")
     elected = aggregate(tallies, ["_text"], _elected=_winner("votes"))
-    commonest = aggregate(examples, ["section"], n=F.count("*")).agg(_winner("n")).scalar()
+    commonest = aggregate(examples, ["section"], n="count(*)").selectExpr(_winner("n")).scalar()
     return lookup(keyed, elected, ["_text"]).select(
         *items.columns, F.coalesce("_elected", commonest).alias("predicted_section")
     )

@@ -8,16 +8,18 @@ how the stores are partitioned.
 import json
 import math
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillscope.functions.numbers import exponential_draw
-from tillscope.operators.frames import aggregate, record
+from tillscope.functions.lines import hash_of
+from tillscope.functions.numbers import exponential_draw, weighted_mean
+from tillscope.operators.frames import aggregate, derive
 from tillscope.operators.health import RATES
 from tillscope.workspace import checkpoint
 
 Centres = list[list[float]]
 
+_AXES = range(len(RATES))
 _SETTLED_DISTANCE = 1e-12
 
 
@@ -32,62 +34,45 @@ def health_segments(
         RuntimeError: If stores still change segment after `max_passes`.
     """
     stores = store_health.select("store_name", *RATES, F.array(*RATES).alias("point"))
-    points = checkpoint(aggregate(stores, ["point"], weight=F.count("*")))
+    points = checkpoint(aggregate(stores, ["point"], weight="count(*)"))
     centres = _settle(points, _seed_centres(points, segments, starts, seed), max_passes)
-    return stores.withColumn("nearest", _nearest(F.get(_literal([centres]), 0))).select(
-        "store_name",
-        *RATES,
-        F.col("nearest.segment").cast("long").alias("segment"),
-        F.sqrt("nearest.cost").alias("distance"),
+    return _assign(stores, [centres]).selectExpr(
+        "store_name", *RATES, "bigint(segment) AS segment", "sqrt(cost) AS distance"
     )
 
 
-def _literal(attempts: list[Centres]) -> Column:
-    return F.from_json(F.lit(json.dumps(attempts)), "array<array<array<double>>>")
-
-
-def _nearest(centres: Column) -> Column:
-    """The squared distance (`cost`) to the point's nearest centre, and which `segment` that is."""
-
-    def candidate(centre: Column, segment: Column) -> Column:
-        squares = F.zip_with("point", centre, lambda own, other: (own - other) * (own - other))
-        cost = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-        return record(cost=cost, segment=segment)
-
-    return F.array_min(F.transform(centres, candidate))
-
-
 def _assign(points: DataFrame, attempts: list[Centres]) -> DataFrame:
-    per_attempt = points.select("*", F.posexplode(_literal(attempts)).alias("attempt", "centres"))
-    return per_attempt.withColumn("nearest", _nearest(F.col("centres"))).select(
-        "point", "weight", "attempt", "nearest.*"
-    )
+    """Per point and `attempt`, the `segment` with the nearest centre and the squared distance, `cost`."""
+    all_centres = F.from_json(F.lit(json.dumps(attempts)), "array<array<array<double>>>")
+    cost = " + ".join(f"pow(point[{axis}] - centre[{axis}], 2)" for axis in _AXES)
+    nearest = f"array_min(transform(centres, (centre, n) -> struct({cost} AS cost, n AS segment)))"
+    per_attempt = points.select("*", F.posexplode(all_centres).alias("attempt", "centres"))
+    return derive(per_attempt, nearest=nearest).select(*points.columns, "attempt", "nearest.*")
 
 
 def _seed_centres(points: DataFrame, segments: int, starts: int, seed: int) -> list[Centres]:
     """k-means++: draw each further centre in proportion to its squared distance from the others."""
     attempts: list[Centres] = [[] for _ in range(starts)]
     for step in range(segments):
-        odds = F.col("weight") * F.coalesce("cost", F.lit(1.0))
-        luck = exponential_draw(F.xxhash64(F.lit(seed), F.lit(step), "attempt", "point"))
-        candidates = _assign(points, attempts).where(odds > 0)
-        for row in aggregate(candidates, ["attempt"], point=F.max_by("point", odds / luck)).collect():
-            attempts[row.attempt].append(row.point)
+        luck = exponential_draw(hash_of(["attempt", "point"], seed * segments + step))
+        candidates = derive(_assign(points, attempts), odds="weight * coalesce(cost, 1)", luck=luck)
+        drawn = aggregate(candidates.where("odds > 0"), ["attempt"], point="max_by(point, odds / luck)")
+        for attempt, point in drawn.collect():
+            attempts[attempt].append(point)
     return attempts
 
 
 def _settle(points: DataFrame, attempts: list[Centres], max_passes: int) -> Centres:
     """Move centres to the means of their points until the best attempt stands still."""
-    weight = F.col("weight")
-    mean = [F.sum(F.get("point", axis) * weight) / F.sum(weight) for axis in range(len(RATES))]
+    mean = F.array(*(weighted_mean(f"point[{axis}]", "weight") for axis in _AXES))
     for _ in range(max_passes):
         attempts = [sorted(centres, key=sum) for centres in attempts]
         found = aggregate(
             _assign(points, attempts),
             ["attempt", "segment"],
-            mean=F.array(*mean),
-            cost=F.sum(F.col("cost") * weight),
-            outlier=F.max(F.struct("cost", "point")),
+            mean=mean,
+            cost="sum(cost * weight)",
+            outlier="max(struct(cost, point))",
         ).collect()
         groups = [sorted(row for row in found if row.attempt == at) for at in range(len(attempts))]
         moved = [_next_centres(rows, len(centres)) for rows, centres in zip(groups, attempts)]

@@ -6,11 +6,10 @@ and the number of links never grows.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillscope.operators.frames import aggregate
 from tillscope.operators.joins import lookup, with_totals
-from tillscope.workspace import checkpoint
+from tillscope.workspace import checkpoint, pass_tables
 
 
 def smallest_connected(links: DataFrame) -> DataFrame:
@@ -18,30 +17,28 @@ def smallest_connected(links: DataFrame) -> DataFrame:
 
     The roots themselves, and so all unlinked nodes, have no row.
     """
-    ends = links.columns
-    downward = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = checkpoint(downward.where(F.col("node") != F.col("root")).distinct())
-    while not _forms_stars(edges):
-        edges = checkpoint(_small_star(checkpoint(_large_star(edges))))
-    return edges
+    downward = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
+    with pass_tables(links.sparkSession, "components") as save:
+        edges = save(downward.distinct())
+        while not _forms_stars(edges):
+            edges = save(_small_star(save(_large_star(edges))))
+        return checkpoint(edges)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Pass every link on from its lower end to the smallest node which that end links to."""
-    lowest = aggregate(edges, [F.col("node").alias("via")], lowest=F.min("root"))
-    passed = lookup(edges.withColumnRenamed("root", "via"), lowest, ["via"])
-    return passed.select("node", F.coalesce("lowest", "via").alias("root"))
+    lowest = aggregate(edges, ["node"], lowest="min(root)").withColumnRenamed("node", "root")
+    return lookup(edges, lowest, ["root"]).selectExpr("node", "coalesce(lowest, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node, and all the lower nodes it links to, to the smallest of those."""
-    marked = with_totals(edges, ["node"], lowest=F.min("root"))
-    follower = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return marked.select(follower.alias("node"), F.col("lowest").alias("root")).distinct()
+    marked = with_totals(edges, ["node"], lowest="min(root)")
+    return marked.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()
 
 
 def _forms_stars(edges: DataFrame) -> bool:
     """Whether every node that links downward has no other link at all."""
-    ends = edges.select(F.posexplode(F.array("root", "node")).alias("is_upper", "end"))
-    degrees = aggregate(ends, ["end"], links=F.count("*"), downward=F.sum("is_upper"))
-    return degrees.where((F.col("downward") > 0) & (F.col("links") > 1)).isEmpty()
+    ends = edges.selectExpr("stack(2, node, true, root, false) AS (node, downward)")
+    nodes = aggregate(ends, ["node"], tangled="bool_or(downward) AND count(*) > 1")
+    return nodes.where("tangled").isEmpty()

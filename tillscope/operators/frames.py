@@ -1,4 +1,4 @@
-"""Small building blocks for shaping DataFrames."""
+"""Small building blocks for shaping DataFrames. An expression is a column or a piece of Spark SQL."""
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
@@ -9,22 +9,45 @@ from pyspark.sql.types import ArrayType, StructType
 
 from tillscope.functions.lines import any_null
 
+Expression = Column | str
 
-def named(columns: Mapping[str, Column]) -> list[Column]:
-    """The columns, each under its name."""
-    return [column.alias(name) for name, column in columns.items()]
 
+def named(expressions: Mapping[str, Expression]) -> list[Column]:
+    """The expressions as columns, each under its name."""
+    return [
+        F.expr(f"{expression} AS `{name}`") if isinstance(expression, str) else expression.alias(name)
+        for name, expression in expressions.items()
+    ]
 
-def record(**fields: Column) -> Column:
+
+def record(**fields: Expression) -> Column:
     """A struct of the named fields."""
     return F.struct(*named(fields))
 
 
-def aggregate(rows: DataFrame, by: Sequence[str | Column], /, **measures: Column) -> DataFrame:
+def stacked(rows: Iterable[Mapping[str, str]]) -> Column:
+    """A generator that turns one row into several, each given as SQL expressions by column name."""
+    structs = (", ".join(f"{sql} AS `{name}`" for name, sql in row.items()) for row in rows)
+    return F.expr(f"inline(array({', '.join(f'struct({fields})' for fields in structs)}))")
+
+
+def derive(rows: DataFrame, /, **columns: Expression) -> DataFrame:
+    """Add or replace the named columns."""
+    return rows.withColumns(
+        {name: F.expr(value) if isinstance(value, str) else value for name, value in columns.items()}
+    )
+
+
+def aggregate(rows: DataFrame, by: Sequence[str | Column], /, **measures: Expression) -> DataFrame:
     """One row per group, or a single row without `by`, with the named measures."""
     return rows.groupBy(*by).agg(*named(measures))
 
 
+def sums(names: Iterable[str]) -> dict[str, str]:
+    """Measures that add each column up under its own name."""
+    return {name: f"sum({name})" for name in names}
+
+
 def known(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """The rows with a value in all the named columns. Unlike `dropna`, this reaches the scan."""
     return rows.where(~any_null(names))
@@ -32,5 +55,6 @@ def known(rows: DataFrame, names: Iterable[str]) -> DataFrame:
 
 def literal_table(spark: SparkSession, schema: StructType, rows: Iterable[Sequence] = ()) -> DataFrame:
     """A few constant rows, or none. Unlike `createDataFrame`, this starts no Python workers."""
-    text = json.dumps([dict(zip(schema.names, row)) for row in rows])
-    return spark.sql("SELECT 1").select(F.inline(F.from_json(F.lit(text), ArrayType(schema))))
+    records = [dict(zip(schema.names, row)) for row in rows]
+    table = spark.sql("SELECT 1").select(F.inline(F.from_json(F.lit(json.dumps(records)), ArrayType(schema))))
+    return table if records else table.limit(0)

@@ -5,9 +5,7 @@ repeated keys), validity (no impossible quantities or prices) and consistency (s
 prices, relative to the other groups).
 """
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +13,12 @@ from pyspark.sql import functions as F
 from tillscope.concurrency import run_together
 from tillscope.functions.dates import month_start
 from tillscope.functions.lines import any_null, hash_of, line_issues
-from tillscope.functions.numbers import round_half_even, varies
-from tillscope.operators.frames import aggregate, known, named
-from tillscope.operators.joins import lookup, with_totals
+from tillscope.functions.numbers import double, round_half_even
+from tillscope.operators.frames import aggregate, derive, known, named, sums
+from tillscope.operators.joins import lookup, measured, with_totals
 from tillscope.schema import PAIR, STANDARD_COLUMNS, STORE_DAY
 from tillscope.settings import EXTREME_PRICE_FACTOR
-from tillscope.workspace import checkpoint
+from tillscope.workspace import checkpoint, checkpoint_all
 
 # Each flag of a line, and the name of its share in a group.
 RATE_OF_FLAG = {
@@ -52,33 +50,41 @@ HEALTH_MEASURES = (
 )
 
 NATURAL_KEY = (*STORE_DAY, "item_code")
+
 _DUPLICATE_KEY = (*STORE_DAY, "_item", "_item_name")
+_EXACT_RATES = {rate: f"{flag} / rows" for flag, rate in RATE_OF_FLAG.items()}
 
 
-def lacks_natural_key(sales: DataFrame) -> Column:
+def lacks_natural_key(sales: DataFrame) -> bool:
     """Whether any line of the table has no store, date or item code.
 
     One such line makes the natural key unusable, so all lines are then told apart by barcode and
-    description instead of item code. The check stops at the first line it finds.
+    description instead of item code. The search stops at the first line it finds, and Parquet's
+    statistics let it skip the files that have none.
     """
-    return sales.where(any_null(NATURAL_KEY)).exists()
+    return not sales.where(any_null(NATURAL_KEY)).isEmpty()
 
 
-def _with_duplicate_key(sales: DataFrame, by_barcode: Column) -> DataFrame:
-    return sales.withColumns(
-        {
-            "_item": F.when(by_barcode, F.col("item_barcode")).otherwise(F.col("item_code")),
-            "_item_name": F.when(by_barcode, F.col("description")),
-        }
+def _with_duplicate_key(sales: DataFrame, by_barcode: Column | None = None) -> DataFrame:
+    if by_barcode is None:
+        by_barcode = F.lit(lacks_natural_key(sales))
+    return derive(
+        sales.withColumn("_by_barcode", by_barcode),
+        _item="if(_by_barcode, item_barcode, item_code)",
+        _item_name="if(_by_barcode, description, '')",
     )
 
 
 def flag_lines(sales: DataFrame, extreme_price_factor: float = EXTREME_PRICE_FACTOR) -> DataFrame:
     """Add the five flags to every line. All lines that share a key are duplicates, the first too."""
-    keyed = _with_duplicate_key(sales, lacks_natural_key(sales))
-    repeated = aggregate(keyed, _DUPLICATE_KEY, _lines=F.count("*")).where(F.col("_lines") > 1)
-    flags = {**line_issues(extreme_price_factor), "dup_key": F.isnotnull("_lines")}
-    return lookup(keyed, repeated, _DUPLICATE_KEY).withColumns(flags).select(*sales.columns, *FLAGS)
+    keyed = _with_duplicate_key(sales)
+    repeated = aggregate(keyed, _DUPLICATE_KEY, _repeated="count(*) > 1").where("_repeated")
+    flagged = derive(
+        lookup(keyed, measured(repeated), _DUPLICATE_KEY),
+        dup_key="_repeated IS NOT NULL",
+        **line_issues(extreme_price_factor),
+    )
+    return flagged.select(*sales.columns, *FLAGS)
 
 
 def issue_counts(
@@ -95,25 +101,21 @@ def issue_counts(
     No flag is joined back to the lines: a group's duplicates are its rows less its lines that are
     alone on their key.
     """
-    if by_barcode is None:
-        by_barcode = lacks_natural_key(sales)
-    flagged = {name: F.count_if(flag) for name, flag in line_issues(extreme_price_factor).items()}
-    counts = aggregate(sales, by, rows=F.count("*"), **flagged)
+    issues = line_issues(extreme_price_factor)
+    flagged = {flag: f"count_if({flag})" for flag in issues}
+    counts = aggregate(sales.withColumns(issues), by, rows="count(*)", **flagged)
 
-    in_key = [name for name in by if name in STORE_DAY]
     tag = _group_tag([name for name in by if name not in STORE_DAY])
+    group = [*(name for name in by if name in STORE_DAY), *tag]
     keys = aggregate(
         _with_duplicate_key(sales, by_barcode),
         _DUPLICATE_KEY,
-        _lines=F.count("*"),
+        _lines="count(*)",
         **{name: F.max(half) for name, half in tag.items()},
     )
-    alone = aggregate(keys.where(F.col("_lines") == 1), [*in_key, *tag], _alone=F.count("*"))
-    return (
-        lookup(counts.select("*", *named(tag)), alone, [*in_key, *tag])
-        .withColumn("dup_key", F.col("rows") - F.coalesce("_alone", F.lit(0)))
-        .select(*by, "rows", *FLAGS)
-    )
+    alone = aggregate(keys.where("_lines = 1"), group, _alone="count(*)")
+    both = lookup(counts.select("*", *named(tag)), alone, group)
+    return derive(both, dup_key="rows - coalesce(_alone, 0)").select(*by, "rows", *FLAGS)
 
 
 def _group_tag(names: Sequence[str]) -> dict[str, Column]:
@@ -126,7 +128,7 @@ def _group_tag(names: Sequence[str]) -> dict[str, Column]:
 
 def sum_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add `issue_counts` up to coarser groups, leaving out those with a null key."""
-    return aggregate(known(counts, by), by, **{name: F.sum(name) for name in ("rows", *FLAGS)})
+    return aggregate(known(counts, by), by, **sums(["rows", *FLAGS]))
 
 
 def issue_rates(
@@ -134,30 +136,29 @@ def issue_rates(
 ) -> DataFrame:
     """Per group, its `rows` and the exact share of lines with each flag."""
     counts = known(issue_counts(sales, by, extreme_price_factor), by)
-    return counts.select(*by, "rows", *named(_rates()))
-
-
-def _rates() -> dict[str, Column]:
-    return {rate: F.col(flag) / F.col("rows") for flag, rate in RATE_OF_FLAG.items()}
+    return counts.select(*by, "rows", *named(_EXACT_RATES))
 
 
 def _rrp_by_item(sales: DataFrame, by: Sequence[str]) -> DataFrame:
     key = list(dict.fromkeys([*by, "item_code"]))
-    deviation = F.when(varies("rrp"), F.stddev_samp("rrp")).when(F.count("rrp") > 1, 0.0)
     return aggregate(
-        known(sales, key), key, n_rrp=F.count("rrp"), avg_rrp=F.avg("rrp"), rrp_std=deviation
+        known(sales, key),
+        key,
+        n_rrp="count(rrp)",
+        avg_rrp="avg(rrp)",
+        # Merging partial variances can leave a trace above 0 even when all values are equal.
+        rrp_std="CASE WHEN min(rrp) < max(rrp) THEN stddev_samp(rrp) WHEN count(rrp) > 1 THEN 0 END",
     )
 
 
 def rrp_spread(sales: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, `avg_rrp_std`: how much the recommended price of its typical item moves."""
-    return aggregate(_rrp_by_item(sales, by), by, avg_rrp_std=F.avg("rrp_std"))
+    return aggregate(_rrp_by_item(sales, by), by, avg_rrp_std="avg(rrp_std)")
 
 
 def rrp_stability(sales: DataFrame) -> DataFrame:
     """Each item's movement in recommended price within a store, beside the store's average."""
-    items = checkpoint(_rrp_by_item(sales, PAIR))
-    return with_totals(items, ["store_name"], avg_rrp_std=F.avg("rrp_std"))
+    return with_totals(checkpoint(_rrp_by_item(sales, PAIR)), ["store_name"], avg_rrp_std="avg(rrp_std)")
 
 
 def score_groups(
@@ -170,29 +171,24 @@ def score_groups(
     when all spreads are equal. With fewer than two spreads there is nothing to compare, and every
     group gets 1. Rates and score are rounded to four places last.
     """
-    own = F.col("avg_rrp_std")
     groups = with_totals(
-        checkpoint(known(counts, by).join(spread, list(by), "left")),
+        checkpoint(derive(known(counts, by), **_EXACT_RATES).join(spread, list(by), "left")),
         within,
-        _steadiest=F.min(own),
-        _span=F.max(own) - F.min(own),
-        _comparable=F.count(own) > 1,
+        _steadiest="min(avg_rrp_std)",
+        _span="max(avg_rrp_std) - min(avg_rrp_std)",
+        _comparable="count(avg_rrp_std) > 1",
     )
-    relative = F.try_divide(own - F.col("_steadiest"), "_span")
-    aspects = {
-        "score_completeness": 1 - F.col("missing_rate"),
-        "score_uniqueness": 1 - F.col("dup_rate"),
-        "score_validity": 1 - F.greatest("neg_qty_rate", "bad_rrp_rate", "extreme_price_rate"),
-        "score_consistency": F.when(F.col("_comparable"), 1 - relative).otherwise(1.0),
-    }
-    blend = reduce(operator.add, (F.col(name) * weight for name, weight in SCORE_WEIGHTS.items()))
-    published = {rate: F.col(rate) for rate in RATES} | {SCORE: blend * 100}
-    return (
-        groups.withColumns(_rates())
-        .withColumns(aspects)
-        .withColumns({name: round_half_even(value, 4) for name, value in published.items()})
-        .select(*by, "rows", *HEALTH_MEASURES)
+    aspects = derive(
+        groups,
+        score_completeness="1 - missing_rate",
+        score_uniqueness="1 - dup_rate",
+        score_validity="1 - greatest(neg_qty_rate, bad_rrp_rate, extreme_price_rate)",
+        score_consistency="if(_comparable, 1 - try_divide(avg_rrp_std - _steadiest, _span), 1)",
     )
+    blend = " + ".join(f"{aspect} * {double(weight)}" for aspect, weight in SCORE_WEIGHTS.items())
+    published = {rate: rate for rate in RATES} | {SCORE: f"({blend}) * 100"}
+    scores = aspects.withColumns({name: round_half_even(value, 4) for name, value in published.items()})
+    return scores.select(*by, "rows", *HEALTH_MEASURES)
 
 
 def health_by(
@@ -206,27 +202,28 @@ def store_and_supplier_health(
     sales: DataFrame, extreme_price_factor: float = EXTREME_PRICE_FACTOR
 ) -> tuple[DataFrame, DataFrame]:
     """Health by store and by supplier, from a single search for duplicates."""
-    counts = checkpoint(issue_counts(sales, ["store_name", "supplier"], extreme_price_factor))
-
-    def level(*by: str) -> DataFrame:
-        return score_groups(sum_counts(counts, by), rrp_spread(sales, by), by)
-
+    store, supplier = ["store_name"], ["supplier"]
+    counts, store_spread, supplier_spread = checkpoint_all(
+        issue_counts(sales, store + supplier, extreme_price_factor),
+        rrp_spread(sales, store),
+        rrp_spread(sales, supplier),
+    )
     stores, suppliers = run_together(
-        sales.sparkSession, [lambda: level("store_name"), lambda: level("supplier")]
+        sales.sparkSession,
+        [
+            lambda: score_groups(sum_counts(counts, store), store_spread, store),
+            lambda: score_groups(sum_counts(counts, supplier), supplier_spread, supplier),
+        ],
     )
     return stores, suppliers
 
 
-def monthly_store_health(
-    sales: DataFrame, extreme_price_factor: float = EXTREME_PRICE_FACTOR
-) -> DataFrame:
+def monthly_store_health(sales: DataFrame, extreme_price_factor: float = EXTREME_PRICE_FACTOR) -> DataFrame:
     """Store health with every calendar month scored as if it were the whole table."""
     month = month_start("date_of_sale")
     dated = known(sales, ["date_of_sale"])
     keyless_months = dated.where(any_null(NATURAL_KEY)).agg(F.collect_set(month)).scalar()
-    days = issue_counts(
-        dated, STORE_DAY, extreme_price_factor, F.array_contains(keyless_months, month)
-    )
+    days = issue_counts(dated, STORE_DAY, extreme_price_factor, F.array_contains(keyless_months, month))
     by = ["month_start", "store_name"]
     return score_groups(
         sum_counts(days.withColumn("month_start", month), by),
@@ -238,8 +235,6 @@ def monthly_store_health(
 
 def duplicate_keys(sales: DataFrame) -> DataFrame:
     """The natural keys that several lines share; one distinct line means they are exact copies."""
-    distinct_lines = aggregate(sales, STANDARD_COLUMNS, copies=F.count("*"))
-    keys = aggregate(
-        distinct_lines, NATURAL_KEY, n_lines=F.sum("copies"), n_distinct_lines=F.count("*")
-    )
-    return keys.where(F.col("n_lines") > 1)
+    distinct_lines = aggregate(sales, STANDARD_COLUMNS, copies="count(*)")
+    keys = aggregate(distinct_lines, NATURAL_KEY, n_lines="sum(copies)", n_distinct_lines="count(*)")
+    return keys.where("n_lines > 1")

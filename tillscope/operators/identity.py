@@ -1,11 +1,11 @@
 """Find the item codes, and the supplier names, that stand for one and the same thing."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.text import plain_form
 from tillscope.operators.components import smallest_connected
-from tillscope.operators.frames import aggregate, known
+from tillscope.operators.frames import aggregate, derive, known
 from tillscope.operators.joins import lookup, with_totals
 from tillscope.workspace import checkpoint
 
@@ -20,52 +20,38 @@ def item_groups(sales: DataFrame) -> DataFrame:
     placeholder barcode on a million items makes a million links.
     """
     scans = checkpoint(known(sales, ["item_code"]).select("item_code", "item_barcode").distinct())
-    barcoded = scans.where(F.col("item_barcode") != "")
-    links = with_totals(barcoded, ["item_barcode"], first_code=F.min("item_code"))
-    roots = smallest_connected(links.select("item_code", "first_code"))
-    sizes = aggregate(roots, [F.col("root").alias("group_code")], group_size=F.count("*") + 1)
-    grouped = (
-        scans.select("item_code")
-        .distinct()
-        .join(roots, F.col("item_code") == F.col("node"), "left")
-        .select("item_code", F.coalesce("root", "item_code").alias("group_code"))
-    )
+    links = with_totals(scans.where("item_barcode != ''"), ["item_barcode"], first_code="min(item_code)")
+    followers = smallest_connected(links.select("item_code", "first_code")).toDF("item_code", "group_code")
+    sizes = aggregate(followers, ["group_code"], group_size="count(*) + 1")
+    codes = scans.select("item_code").distinct().join(followers, "item_code", "left")
+    grouped = derive(codes, group_code="coalesce(group_code, item_code)")
     return lookup(grouped, sizes, ["group_code"]).fillna(1, subset=["group_size"])
 
 
 def similar_supplier_names(sales: DataFrame) -> DataFrame:
     """Pairs of supplier names whose ASCII letters and digits agree, or differ by a single edit."""
-    names = checkpoint(
-        aggregate(known(sales, ["supplier"]), ["supplier"], lines=F.count("*")).select(
-            plain_form("supplier").alias("form"), F.struct("supplier", "lines").alias("name")
-        )
-    ).where(F.col("form") != "")
-    forms = aggregate(names, ["form"], spellings=F.count("*"))
-    respelled = forms.where(F.col("spellings") > 1).select("form", F.col("form").alias("other"))
+    suppliers = checkpoint(aggregate(known(sales, ["supplier"]), ["supplier"], n_lines="count(*)"))
+    names = derive(suppliers, form=plain_form("supplier"), name="struct(supplier, n_lines)")
+    names = names.where("form != ''").select("form", "name")
+    forms = checkpoint(aggregate(names, ["form"], spellings="count(*)"))
+    respelled = forms.where("spellings > 1").selectExpr("form", "form AS other")
     matches = respelled.union(_one_edit_apart(forms.select("form")))
 
     # The result holds every pairing of two matching forms' spellings; shards spread that output.
-    shards = forms.select("form", F.ceil(F.col("spellings") / _SPELLINGS_PER_SHARD).alias("shards"))
-    sharded_names = lookup(names, shards, ["form"]).select(
-        "form", F.pmod(F.xxhash64("name.supplier"), "shards").alias("shard"), "name"
+    shards = forms.selectExpr("form", f"ceil(spellings / {_SPELLINGS_PER_SHARD}) AS shards")
+    in_one_shard = lookup(names, shards, ["form"]).selectExpr(
+        "form", "pmod(xxhash64(name.supplier), shards) AS shard", "name"
     )
-    partners = lookup(
-        names.toDF("other", "other_name"), lookup(matches, shards, ["form"]), ["other"], "inner"
-    ).withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1)))
-
-    name, other_name = F.col("name"), F.col("other_name")
-    edited = F.col("form") != F.col("other")
-    first, second = F.least(name, other_name), F.greatest(name, other_name)
-    return (
-        lookup(partners, sharded_names, ["form", "shard"], "inner")
-        .where(edited | (name < other_name))
-        .select(
-            first["supplier"].alias("supplier_a"),
-            second["supplier"].alias("supplier_b"),
-            edited.cast("long").alias("distance"),
-            first["lines"].alias("lines_a"),
-            second["lines"].alias("lines_b"),
-        )
+    partners = lookup(names.toDF("other", "other_name"), lookup(matches, shards, ["form"]), ["other"], "inner")
+    in_every_shard = derive(partners, shard="explode(sequence(0L, shards - 1))")
+    pairs = lookup(in_every_shard, in_one_shard.hint("merge"), ["form", "shard"], "inner")
+    ordered = derive(pairs, a="least(name, other_name)", b="greatest(name, other_name)")
+    return ordered.where("form != other OR name < other_name").selectExpr(
+        "a.supplier AS supplier_a",
+        "b.supplier AS supplier_b",
+        "bigint(form != other) AS distance",
+        "a.n_lines AS lines_a",
+        "b.n_lines AS lines_b",
     )
 
 
@@ -77,21 +63,13 @@ def _one_edit_apart(forms: DataFrame) -> DataFrame:
     most 37 forms: one per letter or digit, and one without. Only hashes are shuffled, so long names
     cost no more per pattern than short ones; the final test removes any collision.
     """
-    form, at = F.col("form"), F.col("at")
-
-    def pattern(skipped: int) -> Column:
-        return F.xxhash64(F.concat(F.left(form, at), F.lit("?"), F.substr(form, at + skipped + 1)))
-
-    identified = forms.withColumn("id", F.sha1(form))
-    filed = identified.withColumn("at", F.explode(F.sequence(F.lit(0), F.length(form)))).select(
-        "id", F.explode(F.array_distinct(F.array(pattern(0), pattern(1)))).alias("pattern")
-    )
-    candidates = (
-        filed.join(filed.withColumnRenamed("id", "other_id").hint("merge"), "pattern")
-        .where(F.col("id") < F.col("other_id"))
-        .select("id", "other_id")
-        .distinct()
+    inserted, replaced = (f"xxhash64(left(form, cut) || '?' || substr(form, cut + {n}))" for n in (1, 2))
+    identified = derive(forms, id="sha1(form)")
+    filed = derive(identified, cut="explode(sequence(0, length(form)))").selectExpr(
+        "id", f"explode(array_distinct(array({inserted}, {replaced}))) AS pattern"
     )
+    shared = filed.join(filed.withColumnRenamed("id", "other_id").hint("merge"), "pattern")
+    candidates = shared.where("id < other_id").select("id", "other_id").distinct()
     return (
         candidates.join(identified, "id")
         .join(identified.toDF("other", "other_id"), "other_id")

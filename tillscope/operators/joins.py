@@ -1,16 +1,17 @@
 """Joins that stay spread over the cluster when one key holds much of the data."""
 
-import operator
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.operators.frames import aggregate, record
+from tillscope.operators.frames import Expression, aggregate, derive, record
+from tillscope.workspace import checkpoint
 
-BROADCAST_LIMIT_BYTES = 64 << 20
+# The largest hash table that a join may build, whether for a broadcast or for one partition.
+MAX_HASH_TABLE_BYTES = 128 << 20
 _BYTES_PER_VALUE = 24
+_BUCKETS_PER_GROUP = 256
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -21,11 +22,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     they hash differently from grouping keys. They also keep both sides free of inferred filters.
     """
     renamed = {key: f"_key_{key}" for key in keys}
-    match = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(renamed[key])) for key in keys))
+    match = F.expr(" AND ".join(f"`{key}` <=> `{twin}`" for key, twin in renamed.items()))
     return rows.join(table.withColumnsRenamed(renamed), match, how).drop(*renamed.values())
 
 
-def with_totals(rows: DataFrame, within: Sequence[str], /, **totals: Column) -> DataFrame:
+def with_totals(rows: DataFrame, within: Sequence[str], /, **totals: Expression) -> DataFrame:
     """Give each row aggregates of its `within` group, or of the whole table.
 
     A window would move each group into one task; this aggregates and joins back. It reads `rows`
@@ -34,18 +35,49 @@ def with_totals(rows: DataFrame, within: Sequence[str], /, **totals: Column) ->
     if within:
         return lookup(rows, aggregate(rows, within, **totals), within)
     overall = rows.agg(record(**totals)).scalar()
-    return rows.withColumn("_totals", overall).select(*rows.columns, "_totals.*")
+    return rows.withColumn("_totals", overall).select("*", "_totals.*").drop("_totals")
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table of flat columns and tell whether every executor can hold a copy."""
-    size = F.lit(_BYTES_PER_VALUE * len(table.columns)).cast("long")
-    for name, kind in table.dtypes:
-        if kind == "string":
-            size += F.coalesce(F.octet_length(name), F.lit(0))
-    return (table.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
+def sum_of_others(rows: DataFrame, within: Sequence[str], member: str, parts: Mapping[str, str]) -> DataFrame:
+    """Give each `member` of a group the sums of SQL `parts` over all its other members, null if none.
+
+    Taking a row off its group's total would let one huge value wipe out the digits of the rest, so
+    the members before it and those after it are added instead. Members are hashed into buckets, and
+    this is done within each bucket and across buckets, so no window holds a whole group.
+    """
+
+    def around(part: str, group: Sequence[str], order: str) -> list[str]:
+        window = f"PARTITION BY {', '.join(group)} ORDER BY {order}"
+        frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        return [f"sum({part}) OVER ({window} {direction} {frame})" for direction in ("ASC", "DESC")]
+
+    def add_known(terms: Sequence[str]) -> str:
+        total = " + ".join(f"coalesce({term}, 0)" for term in terms)
+        return f"CASE WHEN coalesce({', '.join(terms)}) IS NOT NULL THEN {total} END"
+
+    bucket = [*within, "_bucket"]
+    members = checkpoint(derive(rows, _bucket=f"pmod(xxhash64({member}), {_BUCKETS_PER_GROUP})"))
+    buckets = aggregate(members, bucket, **{name: f"sum({part})" for name, part in parts.items()})
+    elsewhere = derive(buckets, **{name: add_known(around(name, within, "_bucket")) for name in parts})
+    others = {name: add_known([name, *around(part, bucket, member)]) for name, part in parts.items()}
+    return derive(members.join(elsewhere, bucket), **others).drop("_bucket")
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a table for broadcast if its measured size allows; otherwise it joins by shuffle."""
-    return F.broadcast(table) if fits_broadcast(table) else table
+def join_strategy(table: DataFrame) -> str:
+    """Measure a table with unique keys, and name the cheapest join hint that its size makes safe."""
+    lengths = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind == "string"]
+    row_size = " + ".join([f"{_BYTES_PER_VALUE * len(table.columns)}L", *lengths])
+    [[size]] = table.selectExpr(f"coalesce(sum({row_size}), 0)").collect()
+    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if size <= MAX_HASH_TABLE_BYTES:
+        return "broadcast"
+    return "shuffle_hash" if size <= MAX_HASH_TABLE_BYTES * partitions else "merge"
+
+
+def measured(table: DataFrame) -> DataFrame:
+    """Compute a table with unique keys now, and mark it with the join that suits its size.
+
+    Left alone, Spark starts shuffling the large side of a join before it learns that this one is small.
+    """
+    saved = checkpoint(table)
+    return saved.hint(join_strategy(saved))

@@ -11,15 +11,8 @@ from tillscope.functions.dates import utc_date
 from tillscope.functions.lines import unit_price
 from tillscope.functions.numbers import finite
 from tillscope.functions.parsing import parse_date, parse_number
-from tillscope.schema import (
-    DATE,
-    NUMBER,
-    NUMBER_COLUMNS,
-    PRICE,
-    STANDARD_COLUMNS,
-    STANDARD_SCHEMA,
-    TEXT,
-)
+from tillscope.operators.frames import aggregate, known, stacked
+from tillscope.schema import DATE, NUMBER, NUMBER_COLUMNS, PRICE, STANDARD_COLUMNS, STANDARD_SCHEMA, TEXT
 
 # The headers under which exports carry each standard column, best first. Letter case matters.
 HEADER_ALIASES = {
@@ -52,20 +45,6 @@ def match_headers(headers: Sequence[str | None]) -> list[int | None]:
     ]
 
 
-def match_header_array(headers: Column) -> Column:
-    """`match_headers` for headers that arrive as data, one array per file."""
-    tidy = F.transform(
-        headers, lambda text: F.translate(F.regexp_replace(text, r"(?U)\A\s+|\s+\z", ""), " -", "__")
-    )
-
-    def best_position(aliases: Column) -> Column:
-        positions = F.transform(aliases, lambda alias: F.array_position(tidy, alias) - 1)
-        return F.get(F.filter(positions, lambda position: position >= 0), 0).cast("int")
-
-    aliases = F.lit([list(HEADER_ALIASES[name]) for name in STANDARD_COLUMNS])
-    return F.transform(aliases, best_position)
-
-
 def select_standard_columns(raw: DataFrame) -> DataFrame:
     """The 13 standard columns of a table, still untyped. Absent ones are null, extras are dropped.
 
@@ -78,12 +57,8 @@ def select_standard_columns(raw: DataFrame) -> DataFrame:
     else:
         positions = match_headers(headers)
     numbered = raw.toDF(*(f"_{position}" for position in range(len(headers))))
-    return numbered.select(
-        *(
-            (F.lit(None) if position is None else F.col(f"_{position}")).alias(name)
-            for name, position in zip(STANDARD_COLUMNS, positions)
-        )
-    )
+    sources = ("NULL" if position is None else f"_{position}" for position in positions)
+    return numbered.selectExpr(*(f"{source} AS {name}" for source, name in zip(sources, STANDARD_COLUMNS)))
 
 
 def coerce_types(lines: DataFrame) -> DataFrame:
@@ -91,12 +66,12 @@ def coerce_types(lines: DataFrame) -> DataFrame:
     found = {field.name: field.dataType for field in lines.schema}
     converters = {TEXT: _as_text, NUMBER: _as_number, DATE: _as_date}
     converted = {
-        field.name: converters[field.dataType](F.col(field.name), found[field.name])
+        field.name: converters[field.dataType](field.name, found[field.name])
         for field in STANDARD_SCHEMA
         if found[field.name] != field.dataType
     }
     typed = lines.withColumns(converted) if converted else lines
-    return typed.withColumns({name: finite(F.col(name)) for name in NUMBER_COLUMNS})
+    return typed.withColumns({name: finite(name) for name in NUMBER_COLUMNS})
 
 
 def with_unit_price(lines: DataFrame) -> DataFrame:
@@ -111,38 +86,37 @@ def to_sales(lines: DataFrame) -> DataFrame:
 
 def coercion_rejects(text_lines: DataFrame) -> DataFrame:
     """The spellings that typing turns into null, with how many lines and stores use each."""
-    typed = {name: finite(parse_number(F.col(name))) for name in NUMBER_COLUMNS}
-    typed["date_of_sale"] = parse_date(F.col("date_of_sale"))
-    attempts = [
-        F.struct(
-            F.lit(name).alias("column_name"), F.when(value.isNull(), F.col(name)).alias("raw_value")
-        )
-        for name, value in typed.items()
-    ]
-    return (
-        text_lines.select("store_name", F.inline(F.array(*attempts)))
-        .where(F.isnotnull("raw_value"))
-        .groupBy("column_name", "raw_value")
-        .agg(F.count("*").alias("n_lines"), F.count_distinct("store_name").alias("n_stores"))
+    checked = (*NUMBER_COLUMNS, "date_of_sale")
+    typed = coerce_types(text_lines.selectExpr("*", f"struct({', '.join(checked)}) AS raw"))
+    attempts = stacked(
+        {"column_name": f"'{name}'", "raw_value": f"CASE WHEN {name} IS NULL THEN raw.{name} END"}
+        for name in checked
+    )
+    return aggregate(
+        known(typed.select("store_name", attempts), ["raw_value"]),
+        ["column_name", "raw_value"],
+        n_lines="count(*)",
+        n_stores="count(DISTINCT store_name)",
     )
 
 
-def _as_text(value: Column, found: T.DataType) -> Column:
+def _as_text(name: str, found: T.DataType) -> Column:
+    """Codes stored as numbers become their plain digits."""
     if isinstance(found, T.FractionalType):
-        whole = value.try_cast("decimal(38, 0)")
-        return F.coalesce(F.when(value % 1 == 0, whole.cast("string")), finite(value).cast("string"))
-    return value.cast("string")
+        digits = F.expr(f"CASE WHEN {name} % 1 = 0 THEN string(try_cast({name} AS decimal(38, 0))) END")
+        return F.coalesce(digits, finite(name).cast("string"))
+    return F.col(name).cast("string")
 
 
-def _as_number(value: Column, found: T.DataType) -> Column:
+def _as_number(name: str, found: T.DataType) -> Column:
     if isinstance(found, T.NumericType):
-        return value.cast("double")
-    return parse_number(value.cast("string"))
+        return F.col(name).cast("double")
+    return parse_number(f"string({name})")
 
 
-def _as_date(value: Column, found: T.DataType) -> Column:
+def _as_date(name: str, found: T.DataType) -> Column:
     if isinstance(found, T.TimestampNTZType):
-        return value.cast("date")
+        return F.col(name).cast("date")
     if isinstance(found, T.TimestampType):
-        return utc_date(value)
-    return parse_date(value.cast("string"))
+        return utc_date(name)
+    return parse_date(f"string({name})")

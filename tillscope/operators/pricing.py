@@ -6,46 +6,44 @@ supplier's names, or their peers) weights those means by net units.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tillscope.functions.dates import week_start
 from tillscope.functions.lines import is_focal
 from tillscope.functions.numbers import denoised, sum_or_zero, weighted_mean
-from tillscope.operators.frames import aggregate, known, named
+from tillscope.operators.frames import aggregate, derive, known
+from tillscope.operators.joins import sum_of_others
 from tillscope.schema import CELL, PRICE
 from tillscope.workspace import checkpoint
 
 CELL_MEASURES = ("focal_avg_price", "focal_units", "peer_avg_price", "peer_units", "price_index")
 ROLLUP_MEASURES = ("focal_avg_price_rollup", "peer_avg_price_rollup", "price_index_rollup")
 
+# What one supplier adds to the totals of its side.
+_SIDE_PARTS = {"value": "avg_price * units", "units": "units", "unpriced": "int(avg_price IS NULL)"}
+
 
 def supplier_prices(sales: DataFrame, by: Sequence[str] = CELL) -> DataFrame:
     """Each supplier's plain mean price and net units per cell. Works on streams too."""
     key = [*by, "supplier"]
-    return aggregate(known(sales, key), key, avg_price=F.avg(PRICE), units=sum_or_zero("quantity"))
-
-
-def _side_parts() -> tuple[Column, Column, Column]:
-    """What one supplier adds to a side: value, units, and 1 if it has no price."""
-    price, units = F.col("avg_price"), F.col("units")
-    return price * units, units, price.isNull().cast("long")
+    return aggregate(known(sales, key), key, avg_price=f"avg({PRICE})", units=sum_or_zero("quantity"))
 
 
-def _side_price(value: Column, units: Column, unpriced: Column) -> Column:
+def _side_price(side: str) -> str:
     """A side has no price if returns cancel its sales, or if one of its suppliers has none."""
-    return F.when((units > 0) & (unpriced == 0), F.try_divide(value, units))
+    return f"CASE WHEN {side}_units > 0 AND {side}_unpriced = 0 THEN try_divide({side}_value, {side}_units) END"
 
 
 def compare_sides(suppliers: DataFrame, focal_pattern: str, by: Sequence[str] = CELL) -> DataFrame:
     """The price index per cell, from `supplier_prices`. A side without suppliers is all null."""
-    measures = {}
-    for side, is_side in {"focal": F.col("is_focal"), "peer": ~F.col("is_focal")}.items():
-        value, units, unpriced = (F.sum(F.when(is_side, part)) for part in _side_parts())
-        measures[f"{side}_avg_price"] = _side_price(value, units, unpriced)
-        measures[f"{side}_units"] = units
-    cells = aggregate(suppliers.withColumn("is_focal", is_focal(focal_pattern)), by, **measures)
-    return cells.withColumn("price_index", F.try_divide("focal_avg_price", "peer_avg_price"))
+    totals = {
+        f"{side}_{name}": f"sum({part}) FILTER (WHERE {members})"
+        for side, members in {"focal": "is_focal", "peer": "NOT is_focal"}.items()
+        for name, part in _SIDE_PARTS.items()
+    }
+    cells = aggregate(suppliers.withColumn("is_focal", is_focal(focal_pattern)), by, **totals)
+    priced = derive(cells, focal_avg_price=_side_price("focal"), peer_avg_price=_side_price("peer"))
+    return derive(priced, price_index="try_divide(focal_avg_price, peer_avg_price)").select(*by, *CELL_MEASURES)
 
 
 def price_index(sales: DataFrame, focal_pattern: str, by: Sequence[str] = CELL) -> DataFrame:
@@ -53,70 +51,47 @@ def price_index(sales: DataFrame, focal_pattern: str, by: Sequence[str] = CELL)
     return compare_sides(supplier_prices(sales, by), focal_pattern, by)
 
 
-def rollup_measures() -> dict[str, Column]:
-    """Aggregates over cells: each side's unit-weighted price in its own cells, and their ratio."""
-    focal, peer = (
-        weighted_mean(F.col(f"{side}_avg_price"), F.col(f"{side}_units"))
-        for side in ("focal", "peer")
-    )
-    return dict(zip(ROLLUP_MEASURES, (focal, peer, F.try_divide(focal, peer))))
-
-
 def rollup(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One chain-wide index, or one per `by` group. It is a ratio of means, not a mean of ratios."""
-    return aggregate(cells, by, **rollup_measures())
+    """One chain-wide index, or one per `by` group.
+
+    Each side's price is weighted by its units over its own cells, so this is a ratio of means and
+    not a mean of the cells' ratios.
+    """
+    prices = aggregate(
+        cells,
+        by,
+        focal_avg_price_rollup=weighted_mean("focal_avg_price", "focal_units"),
+        peer_avg_price_rollup=weighted_mean("peer_avg_price", "peer_units"),
+    )
+    return derive(prices, price_index_rollup="try_divide(focal_avg_price_rollup, peer_avg_price_rollup)")
 
 
 def weekly_price_index(sales: DataFrame, focal_pattern: str) -> DataFrame:
     """The chain-wide index of each week from Monday to Sunday, beside that of the week before."""
     dated = sales.withColumn("week_start", week_start("date_of_sale"))
-    cells = price_index(dated, focal_pattern, ["week_start", *CELL])
-    weeks = checkpoint(rollup(cells, ["week_start"]))
-    previous = weeks.select(
-        F.date_add("week_start", 7).alias("week_start"),
-        F.col("price_index_rollup").alias("previous_index"),
-    )
+    weeks = checkpoint(rollup(price_index(dated, focal_pattern, ["week_start", *CELL]), ["week_start"]))
+    previous = weeks.selectExpr("date_add(week_start, 7) AS week_start", "price_index_rollup AS previous_index")
     return weeks.join(previous, "week_start", "left")
 
 
 def section_price_index(cells: DataFrame) -> DataFrame:
     """The index per section, like for like: only stores where both sides have a price count."""
     return aggregate(
-        known(cells, ["price_index"]),
+        known(cells, ["price_index"]).withColumn("dearer", denoised("price_index") > 1),
         ["sub_department", "section"],
-        stores=F.count("*"),
-        stores_dearer=F.count_if(denoised("price_index") > 1),
-        focal_units=F.sum("focal_units"),
-        weighted_price_index=weighted_mean(F.col("price_index"), F.col("focal_units")),
-        min_price_index=F.min("price_index"),
-        max_price_index=F.max("price_index"),
+        stores="count(*)",
+        stores_dearer="count_if(dearer)",
+        focal_units="sum(focal_units)",
+        weighted_price_index=weighted_mean("price_index", "focal_units"),
+        min_price_index="min(price_index)",
+        max_price_index="max(price_index)",
     )
 
 
 def every_supplier_price_index(sales: DataFrame) -> DataFrame:
-    """Every supplier's price against all its rivals in the cell, without pairing suppliers up.
-
-    The rivals' totals are those of the suppliers before a row plus those after it. Subtracting the
-    row from the cell's total instead would let one absurd price wipe out the digits of the others.
-    The windows hold one row per supplier, however many lines the cell has.
-    """
-    earlier = Window.partitionBy(*CELL).rowsBetween(Window.unboundedPreceding, -1)
-    both_ways = earlier.orderBy(F.asc("supplier")), earlier.orderBy(F.desc("supplier"))
-    parts = dict(zip(("_value", "_units", "_unpriced"), _side_parts()))
-    running = {
-        f"{name}{index}": F.sum(part).over(window)
-        for name, part in parts.items()
-        for index, window in enumerate(both_ways)
-    }
-
-    def of_rivals(name: str) -> Column:
-        before, after = F.col(f"{name}0"), F.col(f"{name}1")
-        return F.coalesce(before + after, before, after)
-
+    """Every supplier's price against all its rivals in the cell, without pairing suppliers up."""
     suppliers = supplier_prices(sales)
-    peers = {"peer_avg_price": _side_price(*map(of_rivals, parts)), "peer_units": of_rivals("_units")}
-    return (
-        suppliers.withColumns(running)
-        .select(*suppliers.columns, *named(peers))
-        .withColumn("price_index", F.try_divide("avg_price", "peer_avg_price"))
-    )
+    parts = {f"peer_{name}": part for name, part in _SIDE_PARTS.items()}
+    priced = derive(sum_of_others(suppliers, CELL, "supplier", parts), peer_avg_price=_side_price("peer"))
+    indexed = derive(priced, price_index="try_divide(avg_price, peer_avg_price)")
+    return indexed.select(*suppliers.columns, "peer_avg_price", "peer_units", "price_index")

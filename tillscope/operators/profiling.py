@@ -8,18 +8,21 @@ fills a third of the table is a single row of it.
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType
 
-from tillscope.functions.numbers import finite, sum_or_zero
-from tillscope.operators.frames import aggregate, known, literal_table, named, record
+from tillscope.functions.numbers import double, weighted_mean
+from tillscope.functions.text import quoted_name, quoted_text
+from tillscope.operators.frames import aggregate, derive, known, literal_table, stacked
 from tillscope.operators.ranking import exact_quantiles
 from tillscope.schema import DATE, TEXT, schema_of
 from tillscope.workspace import checkpoint
 
 QUANTILE_PCTS = (5, 25, 50, 75, 95)
 
+_HAS_VALUE = "(text IS NOT NULL OR number IS NOT NULL)"
+
 
 def kind_of(data_type: DataType) -> str:
     """How a column is profiled: as 'number', as 'date', or else as 'text'."""
@@ -48,6 +51,8 @@ class Values:
     def only(self, kind: str) -> "Values":
         """The columns of one kind."""
         kinds = {name: found for name, found in self.kinds.items() if found == kind}
+        if kinds == self.kinds:
+            return self
         return Values(self.rows.where(F.col("column_name").isin(list(kinds))), kinds)
 
     def saved(self) -> "Values":
@@ -56,9 +61,8 @@ class Values:
 
     def for_every_column(self, statistics: DataFrame, counts: Sequence[str]) -> DataFrame:
         """Add the columns that lack a row in `statistics`, with 0 for the named counts."""
-        columns = literal_table(
-            self.rows.sparkSession, schema_of(column_name=TEXT, kind=TEXT), self.kinds.items()
-        )
+        schema = schema_of(column_name=TEXT, kind=TEXT)
+        columns = literal_table(self.rows.sparkSession, schema, self.kinds.items())
         return _per_column(columns, statistics, "left").fillna(0, subset=list(counts))
 
 
@@ -68,51 +72,50 @@ def _per_column(rows: DataFrame, statistics: DataFrame, how: str = "inner") -> D
 
 
 def values_of(table: DataFrame, counted: bool = True) -> Values:
-    """Turn a table into its values in one pass.
+    """Turn a table, whose numbers must be finite or null, into its values in one pass.
 
     Equal values are counted into one row unless `counted` is off. That saves the shuffle, and is
     enough for `text_lengths`.
     """
     kinds = {field.name: kind_of(field.dataType) for field in table.schema}
-    no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("double")
-
-    def cell(index: int, name: str) -> Column:
-        value = table[name]
-        text = value.cast("string") if kinds[name] == "text" else no_text
-        if kinds[name] == "date":
-            number = F.unix_date(value).cast("double")
-        else:
-            number = finite(value.cast("double")) if kinds[name] == "number" else no_number
-        return record(index=F.lit(index), text=text, number=number)
-
-    cells = table.select(F.inline(F.array(*(cell(*column) for column in enumerate(kinds)))))
-    if counted:
-        rows = aggregate(cells, cells.columns, n_rows=F.count("*"))
-    else:
-        rows = cells.withColumn("n_rows", F.lit(1).cast("long"))
-    column_name = F.get(F.lit(list(kinds)), "index").alias("column_name")
-    return Values(rows.select(column_name, "text", "number", "n_rows"), kinds)
 
+    def cell(name: str, kind: str) -> dict[str, str]:
+        value = quoted_name(name)
+        numbers = {"number": f"double({value})", "date": f"double(unix_date({value}))"}
+        return {
+            "column_name": quoted_text(name),
+            "text": f"string({value if kind == 'text' else 'NULL'})",
+            "number": numbers.get(kind, "double(NULL)"),
+        }
 
-def _has_value() -> Column:
-    return F.isnotnull("text") | F.isnotnull("number")
-
-
-def _rows_where(condition: Column) -> Column:
-    return sum_or_zero(F.when(condition, F.col("n_rows")))
+    cells = table.select(stacked(cell(*column) for column in kinds.items()))
+    rows = aggregate(cells, cells.columns, n_rows="count(*)") if counted else derive(cells, n_rows="1L")
+    return Values(rows, kinds)
 
 
 def overview(table: DataFrame) -> DataFrame:
     """One row: the size of the table and how many of its cells are missing."""
-    cells = F.count("*") * len(table.columns)
-    missing = cells - sum(F.count(name) for name in table.columns)
+    cells = f"count(*) * {len(table.columns)}"
+    missing = " - ".join([cells, *(f"count({quoted_name(name)})" for name in table.columns)])
     return aggregate(
         table,
         [],
-        n_rows=F.count("*"),
-        n_columns=F.lit(len(table.columns)).cast("long"),
+        n_rows="count(*)",
+        n_columns=f"{len(table.columns)}L",
         missing_cells=missing,
-        missing_share=F.try_divide(missing, cells),
+        missing_share=f"try_divide({missing}, {cells})",
+    )
+
+
+def overview_of_summary(summary: DataFrame) -> DataFrame:
+    """`overview` from a `column_summary` at hand, without another pass over the table."""
+    return aggregate(
+        summary,
+        [],
+        n_rows="max(n_rows)",
+        n_columns="count(*)",
+        missing_cells="sum(n_missing)",
+        missing_share="try_divide(sum(n_missing), sum(n_rows))",
     )
 
 
@@ -121,25 +124,21 @@ def column_summary(values: Values) -> DataFrame:
     counts = aggregate(
         values.rows,
         ["column_name"],
-        n_rows=F.sum("n_rows"),
-        n_missing=_rows_where(~_has_value()),
-        n_distinct=F.count_if(_has_value()),
-        low=F.min("number"),
-        high=F.max("number"),
+        n_rows="sum(n_rows)",
+        n_missing=f"sum(if({_HAS_VALUE}, 0, n_rows))",
+        n_distinct=f"count_if({_HAS_VALUE})",
+        low="min(number)",
+        high="max(number)",
     )
-
-    def as_date(name: str) -> Column:
-        return F.when(F.col("kind") == "date", F.date_from_unix_date(F.col(name).try_cast("int")))
-
-    return values.for_every_column(counts, ["n_rows", "n_missing", "n_distinct"]).select(
+    return values.for_every_column(counts, ["n_rows", "n_missing", "n_distinct"]).selectExpr(
         "column_name",
         "kind",
         "n_rows",
         "n_missing",
-        F.try_divide("n_missing", "n_rows").alias("missing_share"),
+        "try_divide(n_missing, n_rows) AS missing_share",
         "n_distinct",
-        as_date("low").alias("first_date"),
-        as_date("high").alias("last_date"),
+        "date_from_unix_date(int(if(kind = 'date', low, NULL))) AS first_date",
+        "date_from_unix_date(int(if(kind = 'date', high, NULL))) AS last_date",
     )
 
 
@@ -151,37 +150,32 @@ def numeric_moments(values: Values) -> DataFrame:
     """
     numeric = values.only("number")
     numbers = known(numeric.rows, ["number"])
-    number, n_rows, n_values = F.col("number"), F.col("n_rows"), F.col("n_values")
     basics = aggregate(
         numbers,
         ["column_name"],
-        n_values=F.sum(n_rows),
-        n_zeros=_rows_where(number == 0),
-        n_negative=_rows_where(number < 0),
-        min_value=F.min(number),
-        max_value=F.max(number),
-        total=F.sum(number * n_rows),
-    ).withColumn("mean", F.col("total") / n_values)
-
-    span = F.col("max_value") - F.col("min_value")
-    offset = F.try_divide(number - F.col("mean"), span)
-    powers = {f"m{power}": F.sum(offset**power * n_rows) / n_values for power in (2, 3, 4)}
-    moments = aggregate(_per_column(numbers, basics), basics.columns, **powers)
-    m2 = F.col("m2")
-    shape = {
-        "std": span * F.sqrt(F.try_divide(F.coalesce(m2, F.lit(0.0)) * n_values, n_values - 1)),
-        "skewness": F.try_divide("m3", m2**1.5),
-        "kurtosis": F.try_divide("m4", m2 * m2) - 3,
-    }
-    statistics = moments.select(*basics.columns, *named(shape))
+        n_values="sum(n_rows)",
+        n_zeros="sum(if(number = 0, n_rows, 0))",
+        n_negative="sum(if(number < 0, n_rows, 0))",
+        min_value="min(number)",
+        max_value="max(number)",
+        total="sum(number * n_rows)",
+        mean=weighted_mean("number", "n_rows"),
+    )
+    centred = derive(_per_column(numbers, basics), gap="try_divide(number - mean, max_value - min_value)")
+    powers = {f"m{power}": weighted_mean(f"pow(gap, {power})", "n_rows") for power in (2, 3, 4)}
+    statistics = aggregate(centred, basics.columns, **powers).selectExpr(
+        *basics.columns,
+        "(max_value - min_value) * sqrt(try_divide(coalesce(m2, 0) * n_values, n_values - 1)) AS std",
+        "try_divide(m3, pow(m2, 1.5)) AS skewness",
+        "try_divide(m4, m2 * m2) - 3 AS kurtosis",
+    )
     return numeric.for_every_column(statistics, ["n_values", "n_zeros", "n_negative"]).drop("kind")
 
 
 def numeric_statistics(values: Values) -> DataFrame:
     """`numeric_moments` together with exact quantiles."""
     fractions = {f"p{pct:02}": pct / 100 for pct in QUANTILE_PCTS}
-    numbers = values.only("number").rows
-    quantiles = exact_quantiles(numbers, ["column_name"], "number", fractions, frequency="n_rows")
+    quantiles = exact_quantiles(values.only("number").rows, ["column_name"], "number", fractions, "n_rows")
     moments = numeric_moments(values)
     shape = ["skewness", "kurtosis"]
     leading = [name for name in moments.columns if name not in shape]
@@ -194,42 +188,35 @@ def histogram(values: Values, bins: int = 50) -> DataFrame:
         raise ValueError("A histogram needs at least one bin")
     numbers = known(values.only("number").rows, ["number"])
     ranges = aggregate(
-        numbers, ["column_name"], low=F.min("number"), span=F.max("number") - F.min("number")
-    )
-    low, span = F.col("low"), F.col("span")
-    last_bin = F.when(span > 0, bins - 1).otherwise(0).cast("long")
-    own_bin = F.least(F.floor(F.try_divide(F.col("number") - low, span) * bins), last_bin)
-    counts = aggregate(
-        _per_column(numbers, ranges).withColumn("bin", own_bin),
-        ["column_name", "bin"],
-        n_values=F.sum("n_rows"),
+        numbers,
+        ["column_name"],
+        low="min(number)",
+        span="max(number) - min(number)",
+        last_bin=f"if(min(number) < max(number), {bins - 1}L, 0L)",
     )
-    every_bin = ranges.withColumn("bin", F.explode(F.sequence(F.lit(0).cast("long"), last_bin)))
-    return every_bin.join(counts, ["column_name", "bin"], "left").select(
-        "column_name",
-        "bin",
-        (low + span * F.col("bin") / bins).alias("lower_bound"),
-        (low + span * (F.col("bin") + 1) / bins).alias("upper_bound"),
-        F.coalesce("n_values", F.lit(0)).alias("n_values"),
+    own_bin = f"least(floor(try_divide(number - low, span) * {bins}), last_bin)"
+    key = ["column_name", "bin"]
+    counts = aggregate(derive(_per_column(numbers, ranges), bin=own_bin), key, n_values="sum(n_rows)")
+    every_bin = derive(ranges, bin="explode(sequence(0L, last_bin))")
+    return every_bin.join(counts, key, "left").selectExpr(
+        *key,
+        f"low + span * bin / {bins} AS lower_bound",
+        f"low + span * (bin + 1) / {bins} AS upper_bound",
+        "coalesce(n_values, 0) AS n_values",
     )
 
 
 def top_values(values: Values, limit: int = 10) -> DataFrame:
     """Per column, its most frequent values; of equally frequent ones, the smallest."""
     order = Window.partitionBy("column_name").orderBy(F.desc("n_rows"), "text", "number")
+    placed = values.rows.where(_HAS_VALUE).withColumn("position", F.row_number().over(order))
     # The filter on the row number lets every task discard all but its own best rows per column.
-    best = (
-        values.rows.where(_has_value())
-        .withColumn("position", F.row_number().over(order))
-        .where(F.col("position") <= limit)
-    )
-    is_date = F.col("column_name").isin(list(values.only("date").kinds))
-    date = F.date_from_unix_date(F.col("number").try_cast("int")).cast("string")
-    return best.select(
+    best = placed.where(F.col("position") <= limit)
+    return best.withColumn("is_date", F.col("column_name").isin(list(values.only("date").kinds))).selectExpr(
         "column_name",
-        F.col("position").cast("long"),
-        F.when(is_date, date).otherwise(F.col("text")).alias("text_value"),
-        F.when(~is_date, F.col("number")).alias("number_value"),
+        "bigint(position) AS position",
+        "coalesce(text, string(date_from_unix_date(int(if(is_date, number, NULL))))) AS text_value",
+        "if(is_date, NULL, number) AS number_value",
         "n_rows",
     )
 
@@ -237,34 +224,29 @@ def top_values(values: Values, limit: int = 10) -> DataFrame:
 def text_lengths(values: Values) -> DataFrame:
     """Per text column, the lengths of its values in code points."""
     texts = values.only("text")
-    length = F.col("length")
     statistics = aggregate(
-        known(texts.rows, ["text"]).withColumn("length", F.length("text").cast("long")),
+        derive(known(texts.rows, ["text"]), size="bigint(length(text))"),
         ["column_name"],
-        n_values=F.sum("n_rows"),
-        n_empty=_rows_where(length == 0),
-        min_length=F.min(length),
-        mean_length=F.sum(length * F.col("n_rows")) / F.sum("n_rows"),
-        max_length=F.max(length),
+        n_values="sum(n_rows)",
+        n_empty="sum(if(size = 0, n_rows, 0))",
+        min_length="min(size)",
+        mean_length=weighted_mean("size", "n_rows"),
+        max_length="max(size)",
     )
     return texts.for_every_column(statistics, ["n_values", "n_empty"]).drop("kind")
 
 
 def alerts(
-    values: Values,
-    max_missing_share: float = 0.01,
-    max_zero_share: float = 0.01,
-    max_skewness: float = 20.0,
+    values: Values, max_missing_share: float = 0.01, max_zero_share: float = 0.01, max_skewness: float = 20.0
 ) -> DataFrame:
     """One row for each column and way in which it is suspicious."""
-    n_present = F.col("n_rows") - F.col("n_missing")
     rules = {
-        "constant": F.col("n_distinct") == 1,
-        "unique": (n_present > 1) & (F.col("n_distinct") == n_present),
-        "missing": F.col("missing_share") > max_missing_share,
-        "zeros": F.try_divide("n_zeros", "n_rows") > max_zero_share,
-        "skewed": F.abs("skewness") > max_skewness,
+        "constant": "n_distinct = 1",
+        "unique": "n_distinct > 1 AND n_distinct = n_rows - n_missing",
+        "missing": f"missing_share > {double(max_missing_share)}",
+        "zeros": f"try_divide(n_zeros, n_rows) > {double(max_zero_share)}",
+        "skewed": f"abs(skewness) > {double(max_skewness)}",
     }
-    raised = F.array_compact(F.array(*(F.when(applies, name) for name, applies in rules.items())))
+    verdicts = stacked({"alert": quoted_text(name), "applies": rule} for name, rule in rules.items())
     columns = _per_column(column_summary(values), numeric_moments(values), "left")
-    return columns.select("column_name", F.explode(raised).alias("alert"))
+    return columns.select("column_name", verdicts).where("applies").drop("applies")

@@ -12,17 +12,16 @@ the totals that a given result does not use.
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.concurrency import run_together
-from tillscope.functions.lines import discount_depth, is_promo_line, is_true
-from tillscope.functions.numbers import mean_of_totals, sum_or_zero
-from tillscope.operators.frames import aggregate, known, literal_table, record
-from tillscope.operators.joins import lookup, with_totals
+from tillscope.functions.lines import discount_depth, is_promo_line
+from tillscope.functions.numbers import ratio_of_sums, sum_or_zero
+from tillscope.operators.frames import aggregate, derive, known, literal_table, stacked, sums
+from tillscope.operators.joins import lookup, measured, with_totals
 from tillscope.schema import COUNT, ITEM_ATTRIBUTES, PAIR, PRICE, schema_of
 from tillscope.settings import DISCOUNT_THRESHOLD, PROMO_MIN_DAYS
-from tillscope.workspace import checkpoint
+from tillscope.workspace import checkpoint, checkpoint_all
 
 PAIR_DAY = (*PAIR, "date_of_sale")
 UPLIFT_MEASURES = (
@@ -35,6 +34,12 @@ UPLIFT_MEASURES = (
 ITEM_PRICE_STATS = ("avg_price_all", "avg_rrp_all", "avg_discount_depth_all", "units_all")
 ITEM_DAY_PRICES = ("baseline_avg_price", "promo_avg_price")
 ITEM_MEASURES = ("promo_coverage_sku", *ITEM_PRICE_STATS, *ITEM_DAY_PRICES)
+EPISODE_MEASURES = {
+    "start_date": "min(date_of_sale)",
+    "end_date": "max(date_of_sale)",
+    "promo_days": "count(*)",
+    "units": "sum(units)",
+}
 
 # Fewer days than this on either side say too little to compare the two.
 MIN_DAYS_FOR_UPLIFT = 2
@@ -43,53 +48,54 @@ _LINE_TOTALS = ("units", "price_sum", "price_n", "rrp_sum", "rrp_n", "depth_sum"
 _DAY_PRICE_TOTALS = ("baseline_price_sum", "baseline_price_n", "promo_price_sum", "promo_price_n")
 
 
-def _sums(names: Sequence[str]) -> dict[str, Column]:
-    return {name: F.sum(name) for name in names}
-
-
 def day_totals(sales: DataFrame, discount_threshold: float = DISCOUNT_THRESHOLD) -> DataFrame:
     """Totals per store, item and date. Lines without a store or date form groups of their own."""
-    depth = discount_depth()
-    return aggregate(
-        known(sales, ["item_code"]),
+    lines = derive(known(sales, ["item_code"]), depth=discount_depth(), promo=is_promo_line(discount_threshold))
+    days = aggregate(
+        lines,
         PAIR_DAY,
         units=sum_or_zero("quantity"),
         revenue=sum_or_zero("total_sales"),
-        price=F.try_divide(F.sum(PRICE), F.count(PRICE)),
-        rrp=F.try_divide(F.sum("rrp"), F.count("rrp")),
-        promo=F.max(is_promo_line(discount_threshold)),
-        price_sum=F.sum(PRICE),
-        price_n=F.count(PRICE),
-        rrp_sum=F.sum("rrp"),
-        rrp_n=F.count("rrp"),
-        depth_sum=F.sum(depth),
-        depth_n=F.count(depth),
+        promo="bool_or(promo)",
+        price_sum=f"sum({PRICE})",
+        price_n=f"count({PRICE})",
+        rrp_sum="sum(rrp)",
+        rrp_n="count(rrp)",
+        depth_sum="sum(depth)",
+        depth_n="count(depth)",
     )
+    return derive(days, price="try_divide(price_sum, price_n)", rrp="try_divide(rrp_sum, rrp_n)")
 
 
 def pair_totals(
-    sales: DataFrame,
-    discount_threshold: float = DISCOUNT_THRESHOLD,
-    min_days: int = PROMO_MIN_DAYS,
+    sales: DataFrame, discount_threshold: float = DISCOUNT_THRESHOLD, min_days: int = PROMO_MIN_DAYS
 ) -> DataFrame:
     """Uplift, promotion status and line totals per store and item, with a row for storeless lines."""
-    dated = F.isnotnull("store_name") & F.isnotnull("date_of_sale")
-    measures = _sums(_LINE_TOTALS)
-    for side, is_side in {"baseline": dated & ~F.col("promo"), "promo": dated & F.col("promo")}.items():
-        price = F.when(is_side, F.col("price"))
-        measures[f"{side}_units"] = F.coalesce(F.avg(F.when(is_side, F.col("units"))), F.lit(0.0))
-        measures[f"{side}_days_count"] = F.count_if(is_side)
-        measures[f"{side}_price_sum"] = F.sum(price)
-        measures[f"{side}_price_n"] = F.count(price)
-
-    usual, promoted = F.col("baseline_units"), F.col("promo_units")
-    enough_days = F.least("promo_days_count", "baseline_days_count") >= MIN_DAYS_FOR_UPLIFT
-    comparable = enough_days & (usual > 0) & (promoted != 0)
-    return aggregate(day_totals(sales, discount_threshold), PAIR, **measures).withColumns(
-        {
-            "promo_uplift_pct": F.when(comparable, F.try_divide(promoted - usual, usual)),
-            "on_promo": F.col("promo_days_count") >= min_days,
-        }
+    # Lines without a store or date add to the line totals, but are neither kind of day.
+    days = derive(
+        day_totals(sales, discount_threshold),
+        promo="CASE WHEN store_name IS NOT NULL AND date_of_sale IS NOT NULL THEN promo END",
+    )
+    pairs = aggregate(
+        days,
+        PAIR,
+        baseline_units="coalesce(avg(units) FILTER (WHERE NOT promo), 0)",
+        baseline_days_count="count_if(NOT promo)",
+        baseline_price_sum="sum(price) FILTER (WHERE NOT promo)",
+        baseline_price_n="count(price) FILTER (WHERE NOT promo)",
+        promo_units="coalesce(avg(units) FILTER (WHERE promo), 0)",
+        promo_days_count="count_if(promo)",
+        promo_price_sum="sum(price) FILTER (WHERE promo)",
+        promo_price_n="count(price) FILTER (WHERE promo)",
+        **sums(_LINE_TOTALS),
+    )
+    return derive(
+        pairs,
+        on_promo=F.col("promo_days_count") >= min_days,
+        promo_uplift_pct=f"""
+            CASE WHEN least(promo_days_count, baseline_days_count) >= {MIN_DAYS_FOR_UPLIFT}
+                      AND baseline_units > 0 AND promo_units != 0
+                 THEN try_divide(promo_units - baseline_units, baseline_units) END""",
     )
 
 
@@ -106,53 +112,44 @@ def _status_totals(pairs: DataFrame) -> DataFrame:
     return aggregate(
         pairs,
         ["item_code", "on_promo"],
-        avg_price=mean_of_totals("price_sum", "price_n"),
-        avg_rrp=mean_of_totals("rrp_sum", "rrp_n"),
-        avg_discount_depth=mean_of_totals("depth_sum", "depth_n"),
-        stores=F.count("store_name"),
-        **_sums(["units", *_DAY_PRICE_TOTALS]),
+        avg_price=ratio_of_sums("price_sum", "price_n"),
+        avg_rrp=ratio_of_sums("rrp_sum", "rrp_n"),
+        avg_discount_depth=ratio_of_sums("depth_sum", "depth_n"),
+        stores="count(store_name)",
+        **sums(["units", *_DAY_PRICE_TOTALS]),
     )
 
 
 def item_totals(pairs: DataFrame) -> DataFrame:
     """The item-level measures, from `pair_totals`."""
-    stores_on_promo = sum_or_zero(F.when(F.col("on_promo"), F.col("stores")))
-    return aggregate(
+    items = aggregate(
         _status_totals(pairs),
         ["item_code"],
-        stores=F.sum("stores"),
-        stores_on_promo=stores_on_promo,
-        promo_coverage_sku=F.try_divide(stores_on_promo, F.sum("stores")),
-        avg_price_all=F.avg("avg_price"),
-        avg_rrp_all=F.avg("avg_rrp"),
-        avg_discount_depth_all=F.avg("avg_discount_depth"),
-        units_all=F.sum("units"),
-        baseline_avg_price=mean_of_totals("baseline_price_sum", "baseline_price_n"),
-        promo_avg_price=mean_of_totals("promo_price_sum", "promo_price_n"),
+        stores="sum(stores)",
+        stores_on_promo="sum(if(on_promo, stores, 0))",
+        avg_price_all="avg(avg_price)",
+        avg_rrp_all="avg(avg_rrp)",
+        avg_discount_depth_all="avg(avg_discount_depth)",
+        units_all="sum(units)",
+        baseline_avg_price=ratio_of_sums("baseline_price_sum", "baseline_price_n"),
+        promo_avg_price=ratio_of_sums("promo_price_sum", "promo_price_n"),
     )
+    return derive(items, promo_coverage_sku="try_divide(stores_on_promo, stores)")
 
 
 def dated_pairs(pairs: DataFrame) -> DataFrame:
     """The uplift rows among `pair_totals`: the pairs with a store and at least one dated line."""
-    has_days = F.col("promo_days_count") + F.col("baseline_days_count") > 0
-    return pairs.where(has_days).select(*PAIR, *UPLIFT_MEASURES)
+    return pairs.where("promo_days_count + baseline_days_count > 0").select(*PAIR, *UPLIFT_MEASURES)
 
 
 def tag_lines(
-    sales: DataFrame,
-    discount_threshold: float = DISCOUNT_THRESHOLD,
-    min_days: int = PROMO_MIN_DAYS,
+    sales: DataFrame, discount_threshold: float = DISCOUNT_THRESHOLD, min_days: int = PROMO_MIN_DAYS
 ) -> DataFrame:
     """Add to every line its discount depth, its own promotion flag and that of its pair."""
-    promo_line = is_promo_line(discount_threshold)
-    pairs = promo_days(sales.where(promo_line), discount_threshold, min_days)
-    promoted = pairs.where("on_promo").select(*PAIR, "on_promo")
-    return lookup(sales, promoted, PAIR).select(
-        *sales.columns,
-        discount_depth().alias("discount_depth"),
-        promo_line.alias("is_promo_day"),
-        is_true(F.col("on_promo")).alias("on_promo"),
-    )
+    lines = derive(sales, discount_depth=discount_depth(), is_promo_day=is_promo_line(discount_threshold))
+    pairs = promo_days(lines.where("is_promo_day"), discount_threshold, min_days)
+    promoted = measured(pairs.where("on_promo").select(*PAIR, "on_promo"))
+    return derive(lookup(lines, promoted, PAIR), on_promo="on_promo IS NOT NULL")
 
 
 def daily_sales(sales: DataFrame, discount_threshold: float = DISCOUNT_THRESHOLD) -> DataFrame:
@@ -162,23 +159,19 @@ def daily_sales(sales: DataFrame, discount_threshold: float = DISCOUNT_THRESHOLD
 
 
 def promo_days(
-    sales: DataFrame,
-    discount_threshold: float = DISCOUNT_THRESHOLD,
-    min_days: int = PROMO_MIN_DAYS,
+    sales: DataFrame, discount_threshold: float = DISCOUNT_THRESHOLD, min_days: int = PROMO_MIN_DAYS
 ) -> DataFrame:
     """Per store and item, the number of promotion days and whether that makes it `on_promo`."""
     pairs = _pair_status(known(sales, PAIR), discount_threshold, min_days)
-    return pairs.select(*PAIR, F.col("promo_days_count").alias("promo_days"), "on_promo")
+    return pairs.selectExpr(*PAIR, "promo_days_count AS promo_days", "on_promo")
 
 
 def on_promo_pair_count(
-    sales: DataFrame,
-    discount_threshold: float = DISCOUNT_THRESHOLD,
-    min_days: int = PROMO_MIN_DAYS,
+    sales: DataFrame, discount_threshold: float = DISCOUNT_THRESHOLD, min_days: int = PROMO_MIN_DAYS
 ) -> DataFrame:
     """One row: how many store and item pairs there are, and how many were promoted."""
     pairs = promo_days(sales, discount_threshold, min_days)
-    return aggregate(pairs, [], pairs=F.count("*"), pairs_on_promo=F.count_if("on_promo"))
+    return aggregate(pairs, [], pairs="count(*)", pairs_on_promo="count_if(on_promo)")
 
 
 def promo_uplift(sales: DataFrame, discount_threshold: float = DISCOUNT_THRESHOLD) -> DataFrame:
@@ -190,23 +183,18 @@ def promo_uplift(sales: DataFrame, discount_threshold: float = DISCOUNT_THRESHOL
     return dated_pairs(pair_totals(known(sales, PAIR_DAY), discount_threshold))
 
 
-def baseline_promo_price(
-    sales: DataFrame, discount_threshold: float = DISCOUNT_THRESHOLD
-) -> DataFrame:
+def baseline_promo_price(sales: DataFrame, discount_threshold: float = DISCOUNT_THRESHOLD) -> DataFrame:
     """Per item, the mean daily price on ordinary and on promotion days; store-days weigh equally."""
-    promo, price = F.col("promo"), F.col("price")
     return aggregate(
         daily_sales(sales, discount_threshold),
         ["item_code"],
-        baseline_avg_price=F.avg(F.when(~promo, price)),
-        promo_avg_price=F.avg(F.when(promo, price)),
+        baseline_avg_price="avg(price) FILTER (WHERE NOT promo)",
+        promo_avg_price="avg(price) FILTER (WHERE promo)",
     )
 
 
 def promo_coverage(
-    sales: DataFrame,
-    discount_threshold: float = DISCOUNT_THRESHOLD,
-    min_days: int = PROMO_MIN_DAYS,
+    sales: DataFrame, discount_threshold: float = DISCOUNT_THRESHOLD, min_days: int = PROMO_MIN_DAYS
 ) -> DataFrame:
     """Per item, the share of the stores selling it that had it on promo."""
     items = item_totals(_pair_status(known(sales, PAIR), discount_threshold, min_days))
@@ -214,21 +202,15 @@ def promo_coverage(
 
 
 def price_stats_by_status(
-    sales: DataFrame,
-    discount_threshold: float = DISCOUNT_THRESHOLD,
-    min_days: int = PROMO_MIN_DAYS,
+    sales: DataFrame, discount_threshold: float = DISCOUNT_THRESHOLD, min_days: int = PROMO_MIN_DAYS
 ) -> DataFrame:
     """Per item, line means and net units in the stores that promoted it, and in all other lines."""
     statuses = _status_totals(_pair_status(sales, discount_threshold, min_days))
-    return statuses.select(
-        "item_code", "on_promo", "avg_price", "avg_rrp", "avg_discount_depth", "units"
-    )
+    return statuses.select("item_code", "on_promo", "avg_price", "avg_rrp", "avg_discount_depth", "units")
 
 
 def item_price_stats(
-    sales: DataFrame,
-    discount_threshold: float = DISCOUNT_THRESHOLD,
-    min_days: int = PROMO_MIN_DAYS,
+    sales: DataFrame, discount_threshold: float = DISCOUNT_THRESHOLD, min_days: int = PROMO_MIN_DAYS
 ) -> DataFrame:
     """Per item, the means of `price_stats_by_status`: both sides weigh the same, whatever their size."""
     items = item_totals(_pair_status(sales, discount_threshold, min_days))
@@ -237,32 +219,22 @@ def item_price_stats(
 
 def item_variants(sales: DataFrame) -> DataFrame:
     """Each combination of attributes that an item was sold under, with its number of lines."""
-    return aggregate(
-        known(sales, ["item_code"]), ["item_code", *ITEM_ATTRIBUTES], n_lines=F.count("*")
-    )
+    return aggregate(known(sales, ["item_code"]), ["item_code", *ITEM_ATTRIBUTES], n_lines="count(*)")
 
 
 def item_attributes(sales: DataFrame) -> DataFrame:
     """`item_variants` with the item's number of variants; more than one is a conflict."""
-    return with_totals(checkpoint(item_variants(sales)), ["item_code"], n_variants=F.count("*"))
+    return with_totals(checkpoint(item_variants(sales)), ["item_code"], n_variants="count(*)")
 
 
 def promo_summary(
-    sales: DataFrame,
-    discount_threshold: float = DISCOUNT_THRESHOLD,
-    min_days: int = PROMO_MIN_DAYS,
+    sales: DataFrame, discount_threshold: float = DISCOUNT_THRESHOLD, min_days: int = PROMO_MIN_DAYS
 ) -> DataFrame:
     """Each pair's uplift beside its item's attributes, coverage, depth and prices.
 
     A pair appears once for each attribute variant of its item, so the rows must not be summed.
     """
-    pairs, variants = run_together(
-        sales.sparkSession,
-        [
-            lambda: checkpoint(pair_totals(sales, discount_threshold, min_days)),
-            lambda: checkpoint(item_variants(sales)),
-        ],
-    )
+    pairs, variants = checkpoint_all(pair_totals(sales, discount_threshold, min_days), item_variants(sales))
     items = lookup(variants, item_totals(pairs), ["item_code"], "inner")
     summary = lookup(dated_pairs(pairs), items, ["item_code"], "inner")
     return summary.select(*PAIR, *UPLIFT_MEASURES, *ITEM_ATTRIBUTES, *ITEM_MEASURES)
@@ -274,29 +246,22 @@ def threshold_sweep(
     min_days: Sequence[int] = (1, 2, 3, 7),
 ) -> DataFrame:
     """How many pairs and items count as promoted under each combination of the two parameters."""
-    tests = {f"_at_{pct}": is_promo_line(pct / 100) for pct in threshold_pcts}
-    discounted = known(sales, PAIR_DAY).withColumns(tests).where(F.greatest(F.lit(False), *tests))
-    days = aggregate(discounted, PAIR_DAY, **{name: F.max(name) for name in tests})
-    pairs = aggregate(days, PAIR, **{name: F.count_if(name) for name in tests})
-
-    per_threshold = [
-        record(threshold_pct=F.lit(pct), days=F.col(f"_at_{pct}")) for pct in threshold_pcts
-    ]
+    tests = {f"at_{pct}": is_promo_line(pct / 100) for pct in threshold_pcts}
+    discounted = known(sales, PAIR_DAY).withColumns(tests).where(" OR ".join(tests))
+    days = aggregate(discounted, PAIR_DAY, **{test: f"bool_or({test})" for test in tests})
+    pairs = aggregate(days, PAIR, **{test: f"count_if({test})" for test in tests})
+
+    per_threshold = stacked({"threshold_pct": str(pct), "days": f"at_{pct}"} for pct in threshold_pcts)
     passing = (
-        pairs.select("item_code", F.inline(F.array(*per_threshold)))
+        pairs.select("item_code", per_threshold)
         .withColumn("min_days", F.explode(F.lit(list(min_days))))
-        .where(F.col("days") >= F.col("min_days"))
+        .where("days >= min_days")
     )
     grid = literal_table(
-        sales.sparkSession,
-        schema_of(threshold_pct=COUNT, min_days=COUNT),
-        product(threshold_pcts, min_days),
+        sales.sparkSession, schema_of(threshold_pct=COUNT, min_days=COUNT), product(threshold_pcts, min_days)
     )
     counts = aggregate(
-        passing,
-        grid.columns,
-        pairs_on_promo=F.count("*"),
-        items_on_promo=F.count_distinct("item_code"),
+        passing, grid.columns, pairs_on_promo="count(*)", items_on_promo="count(DISTINCT item_code)"
     )
     return grid.join(counts, grid.columns, "left").fillna(0)
 
@@ -307,7 +272,7 @@ def episode_days(days: DataFrame) -> DataFrame:
     Only a day sold at the usual price ends an episode; a day without sales does not. The window
     holds one row per date, so its size is bounded by the calendar.
     """
-    so_far = Window.partitionBy(*PAIR).orderBy("date_of_sale")
+    so_far = Window.partitionBy(*PAIR).orderBy("date_of_sale").rowsBetween(Window.unboundedPreceding, 0)
     return days.withColumn("episode", F.count_if(~F.col("promo")).over(so_far)).where("promo")
 
 
@@ -316,9 +281,6 @@ def promo_episodes(sales: DataFrame, discount_threshold: float = DISCOUNT_THRESH
     return aggregate(
         episode_days(daily_sales(sales, discount_threshold)),
         [*PAIR, "episode"],
-        start_date=F.min("date_of_sale"),
-        end_date=F.max("date_of_sale"),
-        promo_days=F.count("*"),
-        units=F.sum("units"),
-        avg_price=F.avg("price"),
+        **EPISODE_MEASURES,
+        avg_price="avg(price)",
     ).drop("episode")

@@ -1,14 +1,13 @@
 """Positions and exact quantiles without sorting a whole table, or a whole group, in one task."""
 
 import json
-import operator
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.operators.frames import aggregate
+from tillscope.functions.numbers import double
+from tillscope.operators.frames import aggregate, derive, known
 from tillscope.operators.joins import lookup
 from tillscope.workspace import checkpoint
 
@@ -37,7 +36,7 @@ def _number_all(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
             {"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
         )
     )
-    slices = sorted(aggregate(sliced, ["_slice"], first=F.min("_id"), size=F.count("*")).collect())
+    slices = sorted(aggregate(sliced, ["_slice"], first="min(_id)", size="count(*)").collect())
     shifts = [0] * (slices[-1][0] + 1 if slices else 0)
     position = 1
     for index, first_id, size in slices:
@@ -63,44 +62,27 @@ def exact_quantiles(
     slices by range, the slices' sizes tell which of them hold the wanted ranks, and only those are
     sorted.
     """
-    copies = F.sum(frequency) if frequency else F.count("*")
-    counts = aggregate(rows.where(F.isnotnull(value)), [*by, value], _copies=copies)
-    sliced = checkpoint(
-        counts.repartitionByRange(*by, value).withColumn("_slice", F.spark_partition_id())
-    )
+    counts = aggregate(known(rows, [value]), [*by, value], _copies=f"sum({frequency or 1})")
+    sliced = checkpoint(counts.repartitionByRange(*by, value).withColumn("_slice", F.spark_partition_id()))
     slice_key = [*by, "_slice"]
 
-    def rank(fraction: float, total: Column) -> Column:
-        return (total - 1) * float(fraction)
-
-    def covers(end: str, size: str, wanted: Column) -> Column:
-        return (wanted >= F.col(end) - F.col(size)) & (wanted < F.col(end))
-
-    wanted_ranks = [
-        to_whole(rank(fraction, F.col("_total")))
-        for fraction in fractions.values()
-        for to_whole in (F.floor, F.ceil)
-    ]
+    # Ranks count from 0. A slice, and later a value, holds those from its start up to the next one's.
+    ranks = {name: f"(_total - 1) * {double(fraction)}" for name, fraction in fractions.items()}
     group = Window.partitionBy(*by)
-    wanted_slices = (
-        aggregate(sliced, slice_key, _size=F.sum("_copies"))
-        .withColumns(
-            {
-                "_slice_end": F.sum("_size").over(group.orderBy("_slice")),
-                "_total": F.sum("_size").over(group),
-            }
-        )
-        .where(reduce(operator.or_, (covers("_slice_end", "_size", at) for at in wanted_ranks)))
+    slices = derive(
+        aggregate(sliced, slice_key, _size="sum(_copies)"),
+        _start=F.sum("_size").over(group.orderBy("_slice")) - F.col("_size"),
+        _total=F.sum("_size").over(group),
     )
-    within_slice = F.sum("_copies").over(Window.partitionBy(*slice_key).orderBy(value))
-    placed = lookup(sliced, wanted_slices, slice_key, "inner").withColumn(
-        "_end", F.col("_slice_end") - F.col("_size") + within_slice
+    is_wanted = " OR ".join(f"(ceil({at}) >= _start AND floor({at}) < _start + _size)" for at in ranks.values())
+    up_to_here = F.sum("_copies").over(Window.partitionBy(*slice_key).orderBy(value))
+    placed = derive(
+        lookup(sliced, slices.where(is_wanted), slice_key, "inner"),
+        _start=F.col("_start") + up_to_here - F.col("_copies"),
     )
 
-    def interpolated(fraction: float) -> Column:
-        at = rank(fraction, F.col("_total"))
-        below = F.max(F.when(covers("_end", "_copies", F.floor(at)), F.col(value)))
-        above = F.max(F.when(covers("_end", "_copies", F.ceil(at)), F.col(value)))
-        return below + (above - below) * (rank(fraction, F.max("_total")) % 1)
+    def interpolated(rank: str) -> str:
+        below, above = (f"max({value}) FILTER (WHERE _start <= {whole}({rank}))" for whole in ("floor", "ceil"))
+        return f"{below} + ({above} - {below}) * (max({rank}) % 1)"
 
-    return aggregate(placed, by, **{name: interpolated(share) for name, share in fractions.items()})
+    return aggregate(placed, by, **{name: interpolated(rank) for name, rank in ranks.items()})

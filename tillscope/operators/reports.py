@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.lines import is_true
-from tillscope.functions.numbers import denoised, varies
-from tillscope.operators.frames import aggregate, known, literal_table, record
+from tillscope.functions.numbers import denoised, double
+from tillscope.operators.frames import aggregate, derive, known, literal_table, stacked
 from tillscope.operators.health import HEALTH_MEASURES, RATES, SCORE
 from tillscope.operators.ranking import ascending, exact_quantiles, ranked
 from tillscope.schema import CELL, ITEM_ATTRIBUTES, PAIR
@@ -48,7 +48,7 @@ def is_unreliable(
     min_score: float = RELIABLE_MIN_SCORE, max_rate: float = RELIABLE_MAX_RATE
 ) -> Column:
     """Whether the score is too low or any rate too high. Without a score, the rates decide."""
-    return is_true((F.col(SCORE) < min_score) | (F.greatest(*RATES) > max_rate))
+    return is_true(f"{SCORE} < {double(min_score)} OR greatest({', '.join(RATES)}) > {double(max_rate)}")
 
 
 def unreliable_stores(
@@ -103,17 +103,14 @@ def health_correlation(health: DataFrame, metrics: Sequence[str] = (*RATES, SCOR
     values = health.select(*metrics)
     # A row of nulls changes no correlation and keeps every pair listed for an empty table.
     padded = values.union(literal_table(health.sparkSession, values.schema, [()]))
-    pairs = [
-        record(metric_a=F.lit(a), metric_b=F.lit(b), a=F.col(a), b=F.col(b))
-        for a in metrics
-        for b in metrics
-    ]
-    a, b = F.when(F.isnotnull("b"), F.col("a")), F.when(F.isnotnull("a"), F.col("b"))
-    pearson = F.try_divide(F.covar_pop(a, b), F.sqrt(F.covar_pop(a, a) * F.covar_pop(b, b)))
+    pairs = stacked({"metric_a": f"'{a}'", "metric_b": f"'{b}'", "a": a, "b": b} for a in metrics for b in metrics)
+    complete = derive(padded.select(pairs), a="if(b IS NULL, NULL, a)", b="if(a IS NULL, NULL, b)")
     return aggregate(
-        padded.select(F.inline(F.array(*pairs))),
+        complete,
         ["metric_a", "metric_b"],
-        corr=F.when(varies(a) & varies(b), pearson),
+        corr="""
+            CASE WHEN min(a) < max(a) AND min(b) < max(b)
+                 THEN try_divide(covar_pop(a, b), sqrt(covar_pop(a, a) * covar_pop(b, b))) END""",
     )
 
 
@@ -197,7 +194,7 @@ def store_price_index(cells: DataFrame, store: str | None = None) -> DataFrame:
 def store_means(cells: DataFrame) -> DataFrame:
     """Per store that has any index, the plain mean of its cells' indices."""
     indexed = known(cells, ["price_index"])
-    return aggregate(indexed, ["store_name"], mean_price_index=F.avg("price_index"))
+    return aggregate(indexed, ["store_name"], mean_price_index="avg(price_index)")
 
 
 def _by_mean_index() -> list[Column]:

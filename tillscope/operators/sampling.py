@@ -23,7 +23,7 @@ def sample_issue_lines(flagged: DataFrame, size: int = 5, seed: int = 0) -> Data
     copy has the same chance as any other line.
     """
     suspect = known(flagged, ["store_name"]).where(F.greatest(*FLAGS))
-    lines = checkpoint(aggregate(suspect, [*SALES_COLUMNS, *FLAGS], _copies=F.count("*")))
+    lines = checkpoint(aggregate(suspect, [*SALES_COLUMNS, *FLAGS], _copies="count(*)"))
     issues = F.array(*(F.when(F.col(flag), flag) for flag in FLAGS))
     by_issue = known(lines.withColumn("issue", F.explode(issues)), ["issue"])
 
@@ -35,7 +35,7 @@ def sample_issue_lines(flagged: DataFrame, size: int = 5, seed: int = 0) -> Data
     # The filter on the row number lets every task discard all but its own first lines per group.
     order = Window.partitionBy(*_GROUP).orderBy("_wait", "_hash")
     drawn = candidates.withColumn("_no", F.row_number().over(order)).where(F.col("_no") <= size)
-    totals = aggregate(by_issue, _GROUP, n_flagged=F.sum("_copies"))
+    totals = aggregate(by_issue, _GROUP, n_flagged="sum(_copies)")
     return lookup(drawn, totals, _GROUP).select(
         *_GROUP,
         F.col("_no").cast("long").alias("sample_no"),

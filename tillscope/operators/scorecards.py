@@ -41,15 +41,10 @@ def store_scorecard(sales: DataFrame, settings: Settings) -> DataFrame:
         sales.sparkSession,
         [
             lambda: _judged_stores(sales, settings),
-            lambda: checkpoint(aggregate(results, results.columns, items=F.count("*"))),
+            lambda: checkpoint(aggregate(results, results.columns, items="count(*)")),
         ],
     )
-    items = aggregate(
-        outcomes,
-        key,
-        items_sold=F.sum("items"),
-        items_on_promo=F.sum(F.when(F.col("on_promo"), F.col("items"))),
-    )
+    items = aggregate(outcomes, key, items_sold="sum(items)", items_on_promo="sum(if(on_promo, items, 0))")
     uplift = exact_quantiles(outcomes, key, reports.UPLIFT, _MEDIAN_UPLIFT, frequency="items")
     prices = reports.store_means(pricing.price_index(sales, settings.required_focal_pattern()))
     scorecard = _side_by_side(key, stores, items, uplift, prices)
@@ -63,23 +58,27 @@ def supplier_scorecard(sales: DataFrame, settings: Settings = Settings()) -> Dat
     listings = aggregate(
         known(sales, key),
         [*key, *PAIR],
-        lines=F.count("*"),
+        lines="count(*)",
         promo_lines=F.count_if(is_promo_line(settings.discount_threshold)),
-        sales_value=F.sum("total_sales"),
+        sales_value="sum(total_sales)",
     )
     trade = aggregate(
         listings,
         key,
-        stores=F.count_distinct("store_name"),
-        items_sold=F.count_distinct("item_code"),
+        stores="count(DISTINCT store_name)",
+        items_sold="count(DISTINCT item_code)",
         sales_value=sum_or_zero("sales_value"),
-        promo_line_share=F.sum("promo_lines") / F.sum("lines"),
+        promo_line_share="sum(promo_lines) / sum(lines)",
     )
-    prices = aggregate(
-        pricing.every_supplier_price_index(sales), key, mean_price_index=F.avg("price_index")
+    scores, indices = run_together(
+        sales.sparkSession,
+        [
+            lambda: health.health_by(sales, key, settings.extreme_price_factor),
+            lambda: pricing.every_supplier_price_index(sales),
+        ],
     )
-    scores = health.health_by(sales, key, settings.extreme_price_factor).select(*key, health.SCORE)
-    return _side_by_side(key, scores, trade, prices)
+    prices = aggregate(indices, key, mean_price_index="avg(price_index)")
+    return _side_by_side(key, scores.select(*key, health.SCORE), trade, prices)
 
 
 def focal_promos_vs_peers(sales: DataFrame, settings: Settings) -> DataFrame:
@@ -107,9 +106,9 @@ def focal_promos_vs_peers(sales: DataFrame, settings: Settings) -> DataFrame:
     totals = aggregate(
         members,
         key,
-        pairs=F.count("*"),
+        pairs="count(*)",
         pairs_on_promo=F.count_if(F.col("promo_days_count") >= settings.promo_min_days),
-        mean_discount_depth=F.avg(reports.DEPTH),
+        mean_discount_depth=f"avg({reports.DEPTH})",
     )
     uplift = exact_quantiles(members, key, reports.UPLIFT, _MEDIAN_UPLIFT)
     return _side_by_side(key, totals, uplift).select(
@@ -120,9 +119,8 @@ def focal_promos_vs_peers(sales: DataFrame, settings: Settings) -> DataFrame:
 def price_index_by_reliability(sales: DataFrame, settings: Settings) -> DataFrame:
     """The chain-wide price index over all stores, the reliable ones and the unreliable ones."""
     key = ["store_group"]
-    verdict = F.when(F.col("unreliable"), "unreliable").otherwise("reliable")
-    members = _judged_stores(sales, settings).select(
-        "store_name", F.explode(F.array(F.lit("all"), verdict)).alias("store_group")
+    members = _judged_stores(sales, settings).selectExpr(
+        "store_name", "explode(array('all', if(unreliable, 'unreliable', 'reliable'))) AS store_group"
     )
     cells = pricing.price_index(sales, settings.required_focal_pattern())
     groups = literal_table(

@@ -1,12 +1,13 @@
 """Estimated column statistics. Each takes one scan, and only fixed-size sketches leave the tasks."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tillscope.operators.frames import known, record
+from tillscope.functions.numbers import double
+from tillscope.functions.text import quoted_name, quoted_text
+from tillscope.operators.frames import stacked
 from tillscope.operators.profiling import QUANTILE_PCTS, columns_of_kind
 
 # 2^15 registers give a standard error of 0.6%, so 5% lies more than eight deviations out.
@@ -15,42 +16,37 @@ _HLL_LOG_REGISTERS = 15
 _FREQUENT_ITEMS_ERROR = 3.5
 
 
-def _sketch_columns(
-    table: DataFrame, names: Sequence[str], measures: Callable[[Column], dict[str, Column]]
-) -> DataFrame:
-    """One row per named column, all from a single aggregate."""
-    rows = [record(column_name=F.lit(name), **measures(table[name])) for name in names]
-    return table.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+def _sketch_columns(table: DataFrame, names: Sequence[str], **measures: str) -> DataFrame:
+    """One row per named column, all from a single aggregate. In a measure, {0} stands for the column."""
+    rows = (
+        {"column_name": quoted_text(name)} | {key: sql.format(quoted_name(name)) for key, sql in measures.items()}
+        for name in names
+    )
+    return table.agg(stacked(rows))
 
 
 def distinct_counts(table: DataFrame) -> DataFrame:
     """Per column, the exact number of values and a HyperLogLog estimate of how many differ."""
-
-    def measures(value: Column) -> dict[str, Column]:
-        # The sketch takes neither doubles nor dates and skips empty text, so it is fed hashes.
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _HLL_LOG_REGISTERS)
-        return {"n_values": F.count(value), "approx_distinct": F.hll_sketch_estimate(sketch)}
-
-    return _sketch_columns(table, table.columns, measures)
+    # The sketch takes neither doubles nor dates and skips empty text, so it is fed hashes.
+    hashed = "if({0} IS NULL, NULL, xxhash64({0}))"
+    estimate = f"hll_sketch_estimate(hll_sketch_agg({hashed}, {_HLL_LOG_REGISTERS}))"
+    return _sketch_columns(table, table.columns, n_values="count({0})", approx_distinct=estimate)
 
 
-def quantiles(
-    table: DataFrame, pcts: Sequence[int] = QUANTILE_PCTS, rank_error: float = 0.0005
-) -> DataFrame:
+def quantiles(table: DataFrame, pcts: Sequence[int] = QUANTILE_PCTS, rank_error: float = 0.0005) -> DataFrame:
     """Per numeric column and percentage, a value whose rank is within `rank_error` of it."""
-    fractions = [pct / 100 for pct in pcts]
-
-    def measures(value: Column) -> dict[str, Column]:
-        estimates = F.percentile_approx(value.cast("double"), fractions, math.ceil(1 / rank_error))
-        return {"n_values": F.count(value), "estimates": estimates}
-
-    columns = _sketch_columns(table, columns_of_kind(table, "number"), measures)
-    return columns.select("*", F.posexplode(F.lit(list(pcts))).alias("index", "pct")).select(
-        "column_name",
-        F.col("pct").cast("long"),
-        "n_values",
-        F.get("estimates", "index").alias("approx_value"),
+    fractions = ", ".join(double(pct / 100) for pct in pcts)
+    columns = _sketch_columns(
+        table,
+        columns_of_kind(table, "number"),
+        n_values="count({0})",
+        estimates=f"percentile_approx(double({{0}}), array({fractions}), {math.ceil(1 / rank_error)})",
     )
+    per_pct = stacked(
+        {"pct": f"{pct}L", "n_values": "n_values", "approx_value": f"estimates[{index}]"}
+        for index, pct in enumerate(pcts)
+    )
+    return columns.select("column_name", per_pct)
 
 
 def frequent_values(table: DataFrame, min_share: float = 0.01) -> DataFrame:
@@ -58,15 +54,13 @@ def frequent_values(table: DataFrame, min_share: float = 0.01) -> DataFrame:
 
     The sketch is sized to miss by less than a quarter of the share, and the cut lies midway.
     """
-    cut = 0.75 * min_share
     candidates = math.ceil(2 / min_share) + 1
     tracked = math.ceil(_FREQUENT_ITEMS_ERROR / (0.2 * min_share))
-
-    def measures(value: Column) -> dict[str, Column]:
-        top = F.call_function("approx_top_k", value.cast("string"), F.lit(candidates), F.lit(tracked))
-        return {"n_rows": F.count("*"), "top": top}
-
-    columns = _sketch_columns(table, columns_of_kind(table, "text"), measures)
-    found = columns.select("*", F.inline("top").alias("text_value", "approx_rows"))
-    frequent = known(found, ["text_value"]).where(F.col("approx_rows") >= F.col("n_rows") * cut)
-    return frequent.select("column_name", "text_value", "approx_rows")
+    columns = _sketch_columns(
+        table,
+        columns_of_kind(table, "text"),
+        cut=f"count(*) * {double(0.75 * min_share)}",
+        top=f"approx_top_k(string({{0}}), {candidates}, {tracked})",
+    )
+    found = columns.selectExpr("column_name", "cut", "inline(top) AS (text_value, approx_rows)")
+    return found.where("text_value IS NOT NULL AND approx_rows >= cut").drop("cut")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillscope import filesystem
 from tillscope.operators.deliveries import current_lines
 from tillscope.operators.frames import known
-from tillscope.operators.joins import broadcast_if_small, lookup
+from tillscope.operators.joins import lookup, measured
 from tillscope.operators.normalize import coerce_types, with_unit_price
 from tillscope.operators.promotions import promo_uplift
 from tillscope.schema import DELIVERY_SCHEMA, PAIR, STANDARD_COLUMNS, STORE_DAY
@@ -19,7 +19,7 @@ from tillscope.workspace import checkpoint
 
 
 def _store_days(lines: DataFrame) -> DataFrame:
-    return broadcast_if_small(checkpoint(lines.select(*STORE_DAY).distinct()))
+    return measured(lines.select(*STORE_DAY).distinct())
 
 
 class SalesHistory:
@@ -104,7 +104,7 @@ class UpliftTable:
 
     def refresh(self, changed_lines: DataFrame, all_lines: DataFrame) -> None:
         """Insert, update or delete the pairs among `changed_lines`; no other pair is recomputed."""
-        pairs = broadcast_if_small(checkpoint(known(changed_lines, PAIR).select(*PAIR).distinct()))
+        pairs = measured(known(changed_lines, PAIR).select(*PAIR).distinct())
         self._table.replace_keys(pairs, self._uplift_of(lookup(all_lines, pairs, PAIR, "left_semi")))
 
     def _uplift_of(self, lines: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ REFUSED_FILES = "refused_files"
 
 
 def _stage_records(file_sets: Iterable[DataFrame], path: str) -> DataFrame:
-    return stage(to_sales(exports.decode_all(file_sets)), path)
+    return stage(to_sales(exports.decode(file_sets)), path)
 
 
 def _report_refusals(records: DataFrame, output_dir: str) -> DataFrame:

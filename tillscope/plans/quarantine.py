@@ -41,7 +41,7 @@ def quarantine_bad_lines(
     account = aggregate(
         written,
         [*FLAGS, "destination"],
-        n_lines=F.count("*"),
+        n_lines="count(*)",
         units=sum_or_zero("quantity"),
         sales_value=sum_or_zero("total_sales"),
     )

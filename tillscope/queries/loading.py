@@ -36,7 +36,7 @@ def load_parquet_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_header_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which header of each export feeds each standard column, and which columns it lacks."""
-    return exports.header_mapping(exports.decode_all(dataset.export_files(spark, data_dir)))
+    return exports.header_mapping(exports.decode(dataset.export_files(spark, data_dir)))
 
 
 def ingest_export_folder(spark: SparkSession, data_dir: str) -> DataFrame:

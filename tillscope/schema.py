@@ -1,6 +1,7 @@
 """The standard sales table: its columns, their types, and the keys that results are grouped on."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -15,6 +16,7 @@ TEXT = StringType()
 NUMBER = DoubleType()
 COUNT = LongType()
 DATE = DateType()
+FLAG = BooleanType()
 
 
 def schema_of(*parts: StructType, **columns: DataType) -> StructType:

@@ -11,24 +11,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.functions.lines import any_null
-from tillscope.operators.frames import aggregate
+from tillscope.functions.parsing import null_if_token
+from tillscope.operators.frames import aggregate, derive, known
 from tillscope.schema import SALES_COLUMNS, STANDARD_COLUMNS
-from tillscope.sources.binary_records import unpack_binary_files
-from tillscope.sources.csv_records import split_csv_files
+from tillscope.sources.decoding import unpack_files
 from tillscope.sources.formats import format_of_name
 
 FILE_LABELS = ("source", "file_id", "file_name", "format")
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# A file travels as one value, and Spark cannot hold one of 2 GiB.
+MAX_FILE_BYTES = 1 << 30
+
+_STATUS = "CASE WHEN format IS NULL THEN 'unsupported' WHEN reason IS NULL THEN 'loaded' ELSE 'unreadable' END"
+
 
 def as_export_files(binary_files: DataFrame) -> DataFrame:
-    """Label the rows of a `binaryFile` scan, batch or stream. A file's id is a hash of its path."""
-    path = F.col("path")
-    return binary_files.select(
-        F.regexp_replace(path, r"/[^/]*\z", "").alias("source"),
-        F.xxhash64(path).alias("file_id"),
-        F.substring_index(path, "/", -1).alias("file_name"),
-        "content",
+    """Label the rows of a `binaryFile` scan, batch or stream. A file's id is a hash of its path.
+
+    Oversized files are never opened. They get no content, so they are reported instead of failing the job.
+    """
+    fits = F.col("length") <= MAX_FILE_BYTES
+    unopened = binary_files.where(~fits).withColumn("content", F.lit(None))
+    return (
+        binary_files.where(fits)
+        .union(unopened)
+        .selectExpr(
+            "regexp_replace(path, '/[^/]*$', '') AS source",
+            "xxhash64(path) AS file_id",
+            "substring_index(path, '/', -1) AS file_name",
+            "content",
+        )
     )
 
 
@@ -43,77 +56,45 @@ def files_in_table(table: DataFrame, source: str) -> DataFrame:
     return table.select(F.lit(source).alias("source"), "file_id", "file_name", "content")
 
 
-def decode(files: DataFrame) -> DataFrame:
-    """Take files apart into records with the 13 standard columns, still as text.
+def decode(file_sets: Iterable[DataFrame]) -> DataFrame:
+    """Take one or more sets of files apart into records with the 13 standard columns, still as text.
 
     Beside the file's labels, each record has `is_header` and `reason`. Every file has exactly one
     header record, which holds the header that feeds each column, or else the reason why the file was
     refused. Its other records are its sales lines.
     """
-    file_format = F.col("format")
-    labelled = files.withColumn("format", format_of_name(F.col("file_name")))
-    readable = file_format == "csv"
-    parts = [split_csv_files(_spread(labelled.where(readable)), FILE_LABELS)]
-    # Text content cannot be a workbook or Parquet, so such tables never start a Python worker.
-    if dict(files.dtypes)["content"] == "binary":
-        parts.append(unpack_binary_files(_spread(labelled.where(~readable)), FILE_LABELS))
-        readable = F.lit(True)
-    why_not = F.when(file_format.isNull(), "the extension is not supported")
-    parts.append(
-        labelled.where(file_format.isNull() | ~readable).select(
-            *FILE_LABELS,
-            why_not.otherwise("the content is text").alias("reason"),
-            F.lit(True).alias("is_header"),
-        )
-    )
-    return reduce(lambda done, part: done.unionByName(part, allowMissingColumns=True), parts)
-
-
-def decode_all(file_sets: Iterable[DataFrame]) -> DataFrame:
-    """`decode` several sets of files into one table of records."""
-    return reduce(DataFrame.unionByName, map(decode, file_sets))
+    files = reduce(DataFrame.unionByName, (derive(files, content="binary(content)") for files in file_sets))
+    records = unpack_files(_spread(files.withColumn("format", format_of_name("file_name"))), FILE_LABELS)
+    return records.withColumns({name: null_if_token(name, "format != 'parquet'") for name in STANDARD_COLUMNS})
 
 
 def _spread(files: DataFrame) -> DataFrame:
-    """Decoding costs far more than the bytes suggest, so a scan with few splits is fanned out."""
+    """Decoding costs far more than the bytes suggest, so a few archive files are fanned out."""
     cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.isStreaming or files.rdd.getNumPartitions() >= cores:
-        return files
-    return files.repartition(cores, "file_id")
+    return files if len(files.inputFiles()) >= cores else files.repartition(cores, "source", "file_id")
 
 
 def header_mapping(records: DataFrame) -> DataFrame:
     """For each loaded file and standard column, the header that feeds it; null if the file lacks it."""
-    headers = records.where(F.col("is_header") & F.isnull("reason"))
+    headers = records.where("is_header AND reason IS NULL")
     return headers.unpivot(["source", "file_id"], list(STANDARD_COLUMNS), "column_name", "header")
 
 
 def sales_lines(typed_records: DataFrame) -> DataFrame:
     """The sales lines among records that went through `to_sales`, each with its `file_id`."""
-    return typed_records.where(~F.col("is_header")).select("file_id", *SALES_COLUMNS)
+    return typed_records.where("NOT is_header").select("file_id", *SALES_COLUMNS)
 
 
 def refused_files(records: DataFrame) -> DataFrame:
     """The files that were not loaded, each with its status and the reason."""
-    return _with_status(records.where(F.isnotnull("reason"))).select(*FILE_LABELS, "status", "reason")
+    return known(records, ["reason"]).selectExpr(*FILE_LABELS, f"{_STATUS} AS status", "reason")
 
 
 def file_report(typed_records: DataFrame) -> DataFrame:
     """One row per file: what became of it, its lines, and how many of them have a missing value."""
-    is_line = ~F.col("is_header")
-    files = aggregate(
-        typed_records,
-        [*FILE_LABELS, "reason"],
-        n_lines=F.count_if(is_line),
-        n_incomplete=F.count_if(is_line & any_null(SALES_COLUMNS)),
-    )
-    return _with_status(files).select(*FILE_LABELS, "status", "n_lines", "n_incomplete")
-
-
-def _with_status(files: DataFrame) -> DataFrame:
-    status = (
-        F.when(F.isnull("format"), "unsupported")
-        .when(F.isnotnull("reason"), "unreadable")
-        .otherwise("loaded")
+    return aggregate(
+        derive(typed_records, status=_STATUS, incomplete=any_null(SALES_COLUMNS)),
+        [*FILE_LABELS, "status"],
+        n_lines="count_if(NOT is_header)",
+        n_incomplete="count_if(NOT is_header AND incomplete)",
     )
-    return files.withColumn("status", status)

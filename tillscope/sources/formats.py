@@ -22,8 +22,7 @@ def format_of_path(path: str) -> str:
     return FORMAT_OF_EXTENSION[extension.lower()]
 
 
-def format_of_name(file_name: Column) -> Column:
-    """The format of each file name, null where it has no supported extension."""
-    extension = F.lower(F.regexp_extract(file_name, r"\.([^.]*)\z", 1))
-    formats = F.create_map(*(F.lit(text) for entry in FORMAT_OF_EXTENSION.items() for text in entry))
-    return F.try_element_at(formats, extension)
+def format_of_name(column: str) -> Column:
+    """The format of each file name in a column, null where it has no supported extension."""
+    cases = " ".join(f"WHEN '{extension}' THEN '{name}'" for extension, name in FORMAT_OF_EXTENSION.items())
+    return F.expr(rf"CASE lower(regexp_extract({column}, r'\.([^.]*)\z', 1)) {cases} END")

@@ -43,11 +43,11 @@ def _read_csv(spark: SparkSession, path: str) -> DataFrame:
         raise ValueError(f"Cannot load {path}: it has no header")
     body = spark.read.schema(top.schema).options(header=True, **dialect).csv(path)
     text = select_standard_columns(body.toDF(*(header or "" for header in first_record)))
-    return text.withColumns({name: null_if_token(F.col(name)) for name in STANDARD_COLUMNS})
+    return text.withColumns({name: null_if_token(name) for name in STANDARD_COLUMNS})
 
 
 def _read_as_exports(spark: SparkSession, path: str) -> DataFrame:
     """A damaged file fails the read: it was asked for by name, and nothing else would report it."""
-    records = exports.decode(exports.files_in_folders(spark, path))
+    records = exports.decode([exports.files_in_folders(spark, path)])
     failure = F.raise_error(F.format_string("Cannot load %s: %s", "file_name", "reason"))
     return records.where(F.when(F.isnull("reason"), ~F.col("is_header")).otherwise(failure))

@@ -7,12 +7,11 @@ import json
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillscope import filesystem
-from tillscope.operators.frames import literal_table, named
+from tillscope.operators.frames import literal_table
 from tillscope.operators.joins import lookup
 
 STORE_BUCKETS = 16
@@ -20,24 +19,20 @@ STORE_BUCKETS = 16
 
 @dataclass(frozen=True)
 class Partitioning:
-    """The name of a partition column, and how a row's value for it is worked out."""
+    """The name of a partition column, and the SQL that gives a row's value for it as non-null text."""
 
     name: str
-    value: Callable[[], Column]
+    value: str
 
 
 def by_period(period: str, date: str = "date_of_sale") -> Partitioning:
     """One partition per 'week' or 'month', named by its first day, and one for undated rows."""
-    return Partitioning(
-        period, lambda: F.coalesce(F.trunc(date, period).cast("string"), F.lit("undated"))
-    )
+    return Partitioning(period, f"coalesce(string(trunc({date}, '{period}')), 'undated')")
 
 
 def by_store() -> Partitioning:
     """Stores hashed into buckets. A large bucket is written by many tasks, as many files."""
-    return Partitioning(
-        "bucket", lambda: F.pmod(F.xxhash64("store_name"), STORE_BUCKETS).cast("string")
-    )
+    return Partitioning("bucket", f"string(pmod(xxhash64(store_name), {STORE_BUCKETS}))")
 
 
 class StoredTable:
@@ -68,7 +63,8 @@ class StoredTable:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that rows fall in: at most the calendar's periods, or the buckets."""
-        return sorted(rows.agg(F.collect_set(self._partitioning.value())).first()[0])
+        [[partitions]] = rows.selectExpr(f"collect_set({self._partitioning.value})").collect()
+        return sorted(partitions)
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The whole table, or the given partitions without listing the others."""
@@ -98,7 +94,7 @@ class StoredTable:
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add rows in a folder of their own inside each partition, which a repeat overwrites."""
-        self._write(rows, "dynamic", shuffle=True, batch=str(batch_id))
+        self._write(rows, "dynamic", shuffle=False, batch=str(batch_id))
 
     def update(self, partitions: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the content of the partitions by `change(content)`, which must stay inside them.
@@ -137,9 +133,9 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, mode: str, shuffle: bool, **subfolders: str) -> None:
         name = self._partitioning.name
-        levels = {name: self._partitioning.value()} | {key: F.lit(text) for key, text in subfolders.items()}
-        columns = (F.col(field.name).cast(field.dataType) for field in self.schema)
-        placed = rows.select(*columns, *named(levels))
+        levels = {name: self._partitioning.value, **subfolders}
+        columns = {field.name: f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self.schema}
+        placed = rows.selectExpr(*(f"{sql} AS {column}" for column, sql in (columns | levels).items()))
         if shuffle:
             # Rebalancing gathers small partitions into one file and splits large ones over tasks.
             placed = placed.hint("rebalance", name)

@@ -15,6 +15,7 @@ Cell = str | Decimal | None
 
 _MAX_SHEET_ROWS = 1_048_576
 _MAX_SHEET_COLUMNS = 16_384
+_CHUNK_BYTES = 1 << 16
 # XML cannot hold control characters, so workbooks spell them, and a literal "_x", as _xHHHH_.
 _ESCAPED_CHARACTER = re.compile("_x(00[01][0-9A-F]|005F)_")
 
@@ -33,13 +34,13 @@ class Workbook:
         self._counts_from_1904 = any(
             options.get("date1904") in ("1", "true") for options in book.findall("{*}workbookPr")
         )
-        strings = self._elements(parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
-        self._shared_strings = [_rich_text(entry) for entry in strings]
+        strings = self._children(parts["sharedStrings"], "{*}sst") if "sharedStrings" in parts else ()
+        self._shared_strings = list(map(_rich_text, strings))
 
     def rows(self) -> Iterator[dict[int, Cell]]:
         """The filled cells of each row by column position, up to the last row that has any."""
         number = delivered = 0
-        for row in self._elements(self._sheet_part, "row"):
+        for row in self._children(self._sheet_part, "*/{*}sheetData"):
             number = int(row.get("r", number + 1))
             if number > _MAX_SHEET_ROWS:
                 raise ValueError(f"row {number} lies outside the sheet")
@@ -95,25 +96,31 @@ class Workbook:
             related[link.attrib["Id"]] = related[posixpath.basename(link.attrib["Type"])] = target
         return related
 
-    def _elements(self, part: str, name: str) -> Iterator[Element]:
-        """Stream the elements of one name, freeing each after use."""
-        suffix = "}" + name
+    def _children(self, part: str, parent_path: str) -> Iterator[Element]:
+        """Stream the children of one element of a part, so that its whole tree is never in memory."""
+        builder = ElementTree.TreeBuilder()
+        document = builder.start("document", {})
+        parser = ElementTree.XMLParser(target=builder)
         with self._archive.open(part) as stream:
-            for _, element in ElementTree.iterparse(stream):
-                if element.tag.endswith(suffix):
-                    yield element
-                    element.clear()
+            while chunk := stream.read(_CHUNK_BYTES):
+                parser.feed(chunk)
+                for parent in document.findall(parent_path):
+                    yield from parent[:-1]
+                    del parent[:-1]
+        parser.close()
+        for parent in document.findall(parent_path):
+            yield from parent
 
 
 def _rich_text(holder: Element) -> str:
     """The text of a string, with formatted runs joined and pronunciation hints left out."""
-    pieces = []
+    text = ""
     for child in holder:
         if child.tag.endswith("}t"):
-            pieces.append(child.text or "")
+            text += child.text or ""
         elif child.tag.endswith("}r"):
-            pieces.append(child.findtext("{*}t") or "")
-    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), "".join(pieces))
+            text += child.findtext(f"{child.tag[:-1]}t", "")
+    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
 
 
 def _position(letters: str) -> int:

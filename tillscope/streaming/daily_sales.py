@@ -1,20 +1,13 @@
 """Keep the daily series current from a feed of deliveries with replays and corrections."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
 from tillscope.operators.deliveries import VERSION, current_lines
+from tillscope.operators.joins import measured
 from tillscope.operators.normalize import coerce_types, with_unit_price
 from tillscope.operators.promotions import PAIR_DAY, daily_sales
-from tillscope.schema import (
-    DATE,
-    DELIVERY_SCHEMA,
-    NUMBER,
-    NUMBER_COLUMNS,
-    STORE_DAY,
-    TEXT,
-    schema_of,
-)
+from tillscope.schema import DATE, DELIVERY_SCHEMA, FLAG, NUMBER, NUMBER_COLUMNS, STORE_DAY, TEXT, schema_of
 from tillscope.settings import DISCOUNT_THRESHOLD
 from tillscope.sources.stored import by_period
 from tillscope.streaming.base import StreamJob
@@ -30,7 +23,7 @@ _DAYS = schema_of(
     units=NUMBER,
     price=NUMBER,
     rrp=NUMBER,
-    promo=BooleanType(),
+    promo=FLAG,
 )
 
 
@@ -53,7 +46,7 @@ class DailySales(StreamJob):
         return coerce_types(stream).select(*_LINES.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        touched = checkpoint(batch.select(*STORE_DAY).distinct())
+        touched = measured(batch.select(*STORE_DAY).distinct())
         winners = checkpoint(current_lines(self._lines.matching(touched).unionByName(batch)))
         self._lines.replace_keys(touched, winners)
         self._days.replace_keys(touched, daily_sales(with_unit_price(winners), self._discount_threshold))

@@ -14,7 +14,7 @@ _LINES = schema_of(schema_of(file_id=COUNT), SALES_SCHEMA)
 _REFUSALS = schema_of(
     source=TEXT, file_id=COUNT, file_name=TEXT, format=TEXT, status=TEXT, reason=TEXT
 )
-_BY_BATCH = Partitioning("batch", lambda: F.col("batch_id").cast("string"))
+_BY_BATCH = Partitioning("batch", "string(batch_id)")
 
 
 def watch_folder(spark: SparkSession, folder: str, max_files_per_batch: int = 10_000) -> DataFrame:
@@ -37,7 +37,7 @@ class ExportIngest(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         number = F.lit(batch_id)
         with scratch_folder(self.spark, "records") as scratch:
-            records = stage(to_sales(exports.decode(batch)), scratch)
+            records = stage(to_sales(exports.decode([batch])), scratch)
             lines = exports.sales_lines(records).withColumn("batch_id", number)
             self._sales.overwrite_partitions(lines, shuffle=False)
             self._refused.overwrite_partitions(exports.refused_files(records).withColumn("batch_id", number))

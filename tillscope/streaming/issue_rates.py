@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 from tillscope.functions.dates import utc_date
 from tillscope.functions.lines import line_issues
@@ -10,7 +9,7 @@ from tillscope.operators.frames import aggregate, named
 from tillscope.operators.health import RATE_OF_FLAG
 from tillscope.operators.normalize import to_sales
 from tillscope.operators.reports import RELIABLE_MAX_RATE
-from tillscope.schema import COUNT, DATE, NUMBER, TEXT, schema_of
+from tillscope.schema import COUNT, DATE, FLAG, NUMBER, TEXT, schema_of
 from tillscope.settings import EXTREME_PRICE_FACTOR
 from tillscope.sources.stored import by_period
 from tillscope.streaming.base import StreamJob
@@ -21,12 +20,12 @@ _SENDING_DAY = schema_of(store_name=TEXT, sent_date=DATE)
 _BLOCK = schema_of(_SENDING_DAY, delivery_id=COUNT, block=COUNT)
 _MASKS = ("seen", *_RATE_OF_FLAG)
 _RATES = schema_of(
-    _SENDING_DAY, rows=COUNT, **dict.fromkeys(_RATE_OF_FLAG.values(), NUMBER), alert=BooleanType()
+    _SENDING_DAY, rows=COUNT, **dict.fromkeys(_RATE_OF_FLAG.values(), NUMBER), alert=FLAG
 )
 
 
 def _merged(blocks: DataFrame) -> DataFrame:
-    return aggregate(blocks, _BLOCK.names, **{mask: F.bit_or(mask) for mask in _MASKS})
+    return aggregate(blocks, _BLOCK.names, **{mask: f"bit_or({mask})" for mask in _MASKS})
 
 
 class IssueRates(StreamJob):
@@ -51,8 +50,7 @@ class IssueRates(StreamJob):
         self._rates = self._table("issue_rates", _RATES, by_week)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        place = F.pmod("line_no", F.lit(64)).cast("int")
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+        bit = F.expr("shiftleft(1L, int(pmod(line_no, 64)))")
         flags = {"seen": F.lit(True), **line_issues(self._extreme_price_factor)}
         return to_sales(stream).select(
             "store_name",
@@ -67,8 +65,8 @@ class IssueRates(StreamJob):
         weeks = self._blocks.partitions_of(arrived)
         self._blocks.update(weeks, lambda stored: _merged(stored.unionByName(arrived)))
 
-        lines = F.sum(F.bit_count("seen"))
-        shares = {rate: F.sum(F.bit_count(flag)) / lines for flag, rate in _RATE_OF_FLAG.items()}
+        lines = "sum(bit_count(seen))"
+        shares = {rate: f"sum(bit_count({flag})) / {lines}" for flag, rate in _RATE_OF_FLAG.items()}
         rates = aggregate(self._blocks.read(weeks), _SENDING_DAY.names, rows=lines, **shares)
         self._rates.overwrite_partitions(rates.withColumn("alert", F.greatest(*shares) > self._max_rate))
 

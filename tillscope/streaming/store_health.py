@@ -12,15 +12,15 @@ and derives `store_health` from the last two, which are far smaller than the lin
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 from tillscope import filesystem
 from tillscope.concurrency import run_together
-from tillscope.functions.lines import any_null, is_true
+from tillscope.functions.lines import any_null
 from tillscope.operators import health
-from tillscope.operators.frames import aggregate, known, literal_table, named
+from tillscope.operators.frames import aggregate, known, literal_table
+from tillscope.operators.joins import measured
 from tillscope.operators.normalize import to_sales
-from tillscope.schema import COUNT, DATE, NUMBER, PAIR, SALES_SCHEMA, STORE_DAY, TEXT, schema_of
+from tillscope.schema import COUNT, DATE, FLAG, NUMBER, PAIR, SALES_SCHEMA, STORE_DAY, TEXT, schema_of
 from tillscope.settings import EXTREME_PRICE_FACTOR
 from tillscope.sources.results import RESULT_SCHEMAS, STORE_HEALTH
 from tillscope.sources.stored import by_period, by_store
@@ -32,7 +32,7 @@ _DAY_COUNTS = schema_of(
     date_of_sale=DATE,
     rows=COUNT,
     **dict.fromkeys(health.FLAGS, COUNT),
-    by_barcode=BooleanType(),
+    by_barcode=FLAG,
 )
 _RRP_MOMENTS = schema_of(
     store_name=TEXT, item_code=TEXT, n=COUNT, mean=NUMBER, squares=NUMBER, batch_id=COUNT
@@ -61,8 +61,7 @@ class StoreHealth(StreamJob):
             [lambda: self._recount(batch, batch_id), lambda: self._add_prices(batch, batch_id)],
         )
         by = ["store_name"]
-        deviation = F.sqrt(F.try_divide("squares", F.col("n") - 1))
-        spread = aggregate(self._moments.read(), by, avg_rrp_std=F.avg(deviation))
+        spread = aggregate(self._moments.read(), by, avg_rrp_std="avg(sqrt(try_divide(squares, n - 1)))")
         scores = health.score_groups(health.sum_counts(self._counts.read(), by), spread, by)
         scores.write.mode("overwrite").parquet(self._health_path)
 
@@ -79,24 +78,22 @@ class StoreHealth(StreamJob):
         counted = self._counts.read().select(*days.columns)
         by_barcode = not counted.union(days).where("by_barcode").isEmpty()
         outdated = counted.where(F.col("by_barcode") != by_barcode)
-        touched = checkpoint(outdated.union(days).select(*STORE_DAY).distinct())
+        touched = measured(outdated.union(days).select(*STORE_DAY).distinct())
         counts = health.issue_counts(
             self._lines.matching(touched), STORE_DAY, self._extreme_price_factor, F.lit(by_barcode)
         )
         self._counts.replace_keys(touched, counts.withColumn("by_barcode", F.lit(by_barcode)))
 
     def _add_prices(self, batch: DataFrame, batch_id: int) -> None:
-        steady = F.min("rrp") == F.max("rrp")
-        arrived = checkpoint(
-            aggregate(
-                known(batch, [*PAIR, "rrp"]),
-                PAIR,
-                n=F.count("*"),
-                mean=F.when(steady, F.min("rrp")).otherwise(F.avg("rrp")),
-                squares=F.when(steady, 0.0).otherwise(F.var_pop("rrp") * F.count("*")),
-                batch_id=F.lit(batch_id).cast("long"),
-            )
+        moments = aggregate(
+            known(batch, [*PAIR, "rrp"]),
+            PAIR,
+            n="count(*)",
+            mean="if(min(rrp) = max(rrp), min(rrp), avg(rrp))",
+            squares="if(min(rrp) = max(rrp), 0, var_pop(rrp) * count(*))",
+            batch_id=f"{batch_id}L",
         )
+        arrived = checkpoint(moments)
         buckets = self._moments.partitions_of(arrived)
         self._moments.update(buckets, lambda stored: _pooled(stored, arrived))
 
@@ -106,18 +103,16 @@ def _pooled(stored: DataFrame, arrived: DataFrame) -> DataFrame:
 
     A stored row that already carries the batch's number has taken it in, and stays as it is.
     """
-    measures = [name for name in _RRP_MOMENTS.names if name not in PAIR]
-    both = stored.select(*PAIR, F.struct(*measures).alias("old")).join(
-        arrived.select(*PAIR, F.struct(*measures).alias("new")), list(PAIR), "full"
+    moments = "struct(n, mean, squares, batch_id)"
+    both = stored.selectExpr(*PAIR, f"{moments} AS old").join(
+        arrived.selectExpr(*PAIR, f"{moments} AS new"), list(PAIR), "full"
     )
-    old, new = F.col("old"), F.col("new")
-    n, gap = old["n"] + new["n"], new["mean"] - old["mean"]
-    combined = {
-        "n": n,
-        "mean": old["mean"] + gap * new["n"] / n,
-        "squares": old["squares"] + new["squares"] + gap * gap * old["n"] * new["n"] / n,
-        "batch_id": new["batch_id"],
-    }
-    is_news = is_true(old["batch_id"] < new["batch_id"])
-    pooled = F.when(is_news, F.struct(*named(combined))).otherwise(F.coalesce(old, new))
-    return both.withColumn("pooled", pooled).select(*PAIR, "pooled.*")
+    pooled = """
+        if(old.batch_id < new.batch_id,
+           struct(old.n + new.n AS n,
+                  old.mean + (new.mean - old.mean) * new.n / (old.n + new.n) AS mean,
+                  old.squares + new.squares
+                      + pow(new.mean - old.mean, 2) * old.n * new.n / (old.n + new.n) AS squares,
+                  new.batch_id AS batch_id),
+           coalesce(old, new))"""
+    return both.selectExpr(*PAIR, f"{pooled} AS pooled").select(*PAIR, "pooled.*")

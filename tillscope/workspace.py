@@ -9,12 +9,15 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope import filesystem
+from tillscope.concurrency import run_together
 
 _SETTING = "spark.checkpoint.dir"
 _setup_lock = threading.Lock()
@@ -60,7 +63,23 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_all(*tables: DataFrame) -> list[DataFrame]:
+    """`checkpoint` independent tables at the same time."""
+    return run_together(tables[0].sparkSession, [partial(checkpoint, table) for table in tables])
+
+
 def stage(rows: DataFrame, path: str) -> DataFrame:
     """Like `checkpoint`, but as Parquet at `path`: later passes read only the columns they use."""
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def pass_tables(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that stages the table of each pass of an iterative job, until the block is left.
+
+    Checkpoints will not do here: they inherit Spark's size estimate, which every self-join squares.
+    """
+    numbers = count()
+    with scratch_folder(spark, label) as folder:
+        yield lambda rows: stage(rows, filesystem.join(folder, f"pass-{next(numbers)}"))
