@@ -84,10 +84,12 @@ def test_ingested_exports_can_be_profiled_and_quarantined(sales_file, tmp_path):
     run("profile", table, tmp_path / "profile")
     assert len(tables_in(tmp_path / "profile")) == 7
     assert saved(tmp_path / "profile", "profile_overview")[0]["n_rows"] == "6"
+    assert "<td>supplier</td><td>1</td><td>Acme</td>" in (tmp_path / "profile" / "profile.html").read_text()
 
     run("quarantine", table, tmp_path / "checked")
-    assert pq.read_table(tmp_path / "checked" / "accepted.parquet").shape == (0, 14)
-    assert pq.read_table(tmp_path / "checked" / "quarantine.parquet").shape == (6, 19)
+    checked = tmp_path / "checked" / "lines.parquet"
+    assert pq.read_table(checked / "destination=accepted").shape == (0, 19)
+    assert pq.read_table(checked / "destination=quarantine").shape == (6, 19)
 
 
 def test_deliveries_can_be_merged_and_streamed(sales_file, tmp_path):

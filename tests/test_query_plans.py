@@ -1,15 +1,20 @@
 """What keeps the queries fast on a cluster: pruned scans, no Python, and hot keys that get split."""
 
 import re
+from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests import builders
+from tests.comparing import assert_same_rows
 from tillscope.operators import health, joins, promotions
 from tillscope.queries import dataset, loading, pricing, profiling
 from tillscope.queries import health as health_queries
 from tillscope.queries import promotions as promotion_queries
 from tillscope.sources import exports
+from tillscope.workspace import checkpoint
 
 
 @pytest.fixture
@@ -55,11 +60,27 @@ def test_top_values_are_cut_before_the_shuffle(spark, small_dir, plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(profiling.profile_top_values(spark, small_dir)))
 
 
+@pytest.fixture
+def flooded_sales(spark, small_dir):
+    """The sample lines, and half as many again that are all copies of one line."""
+    sales = dataset.sales(spark, small_dir)
+    copies = builders.sales(spark, builders.lines("total_sales", *[[50]] * (sales.count() // 2)))
+    return checkpoint(sales.union(copies).repartition(8))
+
+
+@pytest.mark.usefixtures("like_a_cluster")
 @pytest.mark.parametrize("tag", [health.flag_lines, promotions.tag_lines])
-def test_a_key_with_a_third_of_the_lines_is_split_over_tasks(
-    spark, small_dir, set_conf, monkeypatch, plan_of, tag
-):
-    monkeypatch.setattr(joins, "MAX_HASH_TABLE_BYTES", 0)
+def test_a_flood_of_copies_is_spread_over_tasks(flooded_sales, monkeypatch, tag):
+    by_broadcast = tag(flooded_sales).collect()
+    monkeypatch.setattr(joins, "_MAX_HASH_TABLE_BYTES", 0)
+    monkeypatch.setattr(joins, "_ROWS_PER_SHARD", 100)
+    by_shuffle = tag(flooded_sales).withColumn("task", F.spark_partition_id()).collect()
+
+    assert_same_rows([row[:-1] for row in by_shuffle], by_broadcast)
+    assert max(Counter(row.task for row in by_shuffle).values()) < len(by_shuffle) / 4
+
+
+def test_adaptive_execution_can_split_a_lookup_in_an_aggregate(flooded_sales, set_conf, plan_of):
     set_conf(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -68,11 +89,18 @@ def test_a_key_with_a_third_of_the_lines_is_split_over_tasks(
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
         }
     )
-    sales = dataset.sales(spark, small_dir)
-    hot = sales.withColumns(
-        dict.fromkeys(["store_name", "item_code", "item_barcode", "description"], F.lit("HOT"))
-        | {"date_of_sale": F.lit("2024-03-01").cast("date")}
-    )
-    tagged = tag(sales.union(sales).union(hot).repartition(8))
-    assert len(tagged.collect()) == 3 * sales.count()
-    assert "skew=true" in plan_of(tagged)
+    counted = joins.with_totals(flooded_sales, ["store_name"], store_lines="count(*)")
+    assert len(counted.collect()) == flooded_sales.count()
+    assert "skew=true" in plan_of(counted)
+
+
+@pytest.mark.parametrize(("limit", "strategy"), [(24_000, "broadcast"), (3_000, "shuffle_hash"), (2_999, "merge")])
+def test_the_join_strategy_follows_the_measured_size(spark, monkeypatch, limit, strategy):
+    monkeypatch.setattr(joins, "_MAX_HASH_TABLE_BYTES", limit)
+    assert joins.join_strategy(spark.range(1000)) == strategy
+
+
+def test_the_smallest_heap_limits_a_broadcast():
+    cluster = Mock(conf={"spark.driver.memory": "64G", "spark.executor.memory": "4096m"})
+    cluster.sparkContext.master = "yarn"
+    assert joins.hash_table_limit(cluster) == 64 << 20

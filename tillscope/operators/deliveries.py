@@ -20,4 +20,5 @@ def current_lines(deliveries: DataFrame) -> DataFrame:
     versions = deliveries.select(*STORE_DAY, *VERSION).distinct()
     newest = aggregate(versions, STORE_DAY, newest=F.max(F.struct(*VERSION)))
     winners = newest.select(*STORE_DAY, "newest.*")
-    return lookup(deliveries, winners, [*STORE_DAY, *VERSION], "left_semi").distinct()
+    # Replays go first, so that a line repeated a million times is one row in the join.
+    return lookup(deliveries.distinct(), winners, [*STORE_DAY, *VERSION], "inner")

@@ -15,7 +15,7 @@ from tillscope.functions.dates import month_start
 from tillscope.functions.lines import any_null, hash_of, line_issues
 from tillscope.functions.numbers import double, round_half_even
 from tillscope.operators.frames import aggregate, derive, known, named, sums
-from tillscope.operators.joins import lookup, measured, with_totals
+from tillscope.operators.joins import lookup, salted_lookup, with_totals
 from tillscope.schema import PAIR, STANDARD_COLUMNS, STORE_DAY
 from tillscope.settings import EXTREME_PRICE_FACTOR
 from tillscope.workspace import checkpoint, checkpoint_all
@@ -29,6 +29,7 @@ RATE_OF_FLAG = {
     "extreme_price": "extreme_price_rate",
 }
 FLAGS = tuple(RATE_OF_FLAG)
+LINE_FLAGS = tuple(flag for flag in FLAGS if flag != "dup_key")
 RATES = tuple(RATE_OF_FLAG.values())
 
 # The weight of each aspect in the health score.
@@ -78,37 +79,36 @@ def _with_duplicate_key(sales: DataFrame, by_barcode: Column | None = None) -> D
 def flag_lines(sales: DataFrame, extreme_price_factor: float = EXTREME_PRICE_FACTOR) -> DataFrame:
     """Add the five flags to every line. All lines that share a key are duplicates, the first too."""
     keyed = _with_duplicate_key(sales)
-    repeated = aggregate(keyed, _DUPLICATE_KEY, _repeated="count(*) > 1").where("_repeated")
+    repeated = aggregate(keyed, _DUPLICATE_KEY, _lines="count(*)").where("_lines > 1")
     flagged = derive(
-        lookup(keyed, measured(repeated), _DUPLICATE_KEY),
-        dup_key="_repeated IS NOT NULL",
+        salted_lookup(keyed, repeated, _DUPLICATE_KEY, "_lines"),
+        dup_key="_lines IS NOT NULL",
         **line_issues(extreme_price_factor),
     )
     return flagged.select(*sales.columns, *FLAGS)
 
 
 def issue_counts(
-    sales: DataFrame,
-    by: Sequence[str],
-    extreme_price_factor: float = EXTREME_PRICE_FACTOR,
-    by_barcode: Column | None = None,
+    sales: DataFrame, by: Sequence[str], extreme_price_factor: float = EXTREME_PRICE_FACTOR
 ) -> DataFrame:
     """Per group, its `rows` and the number of lines with each flag. Null groups are kept.
 
-    The counts add up, so coarser groups can be summed from finer ones. `by_barcode` overrides the
-    table-wide choice of duplicate key.
+    The counts add up, so coarser groups can be summed from finer ones.
+    """
+    return count_flags(sales.withColumns(line_issues(extreme_price_factor)), by)
+
+
+def count_flags(lines: DataFrame, by: Sequence[str], by_barcode: Column | None = None) -> DataFrame:
+    """`issue_counts` of lines that carry their `line_issues`; `by_barcode` sets the duplicate key.
 
     No flag is joined back to the lines: a group's duplicates are its rows less its lines that are
     alone on their key.
     """
-    issues = line_issues(extreme_price_factor)
-    flagged = {flag: f"count_if({flag})" for flag in issues}
-    counts = aggregate(sales.withColumns(issues), by, rows="count(*)", **flagged)
-
+    counts = aggregate(lines, by, rows="count(*)", **{flag: f"count_if({flag})" for flag in LINE_FLAGS})
     tag = _group_tag([name for name in by if name not in STORE_DAY])
     group = [*(name for name in by if name in STORE_DAY), *tag]
     keys = aggregate(
-        _with_duplicate_key(sales, by_barcode),
+        _with_duplicate_key(lines, by_barcode),
         _DUPLICATE_KEY,
         _lines="count(*)",
         **{name: F.max(half) for name, half in tag.items()},
@@ -223,7 +223,8 @@ def monthly_store_health(sales: DataFrame, extreme_price_factor: float = EXTREME
     month = month_start("date_of_sale")
     dated = known(sales, ["date_of_sale"])
     keyless_months = dated.where(any_null(NATURAL_KEY)).agg(F.collect_set(month)).scalar()
-    days = issue_counts(dated, STORE_DAY, extreme_price_factor, F.array_contains(keyless_months, month))
+    lines = dated.withColumns(line_issues(extreme_price_factor))
+    days = count_flags(lines, STORE_DAY, by_barcode=F.array_contains(keyless_months, month))
     by = ["month_start", "store_name"]
     return score_groups(
         sum_counts(days.withColumn("month_start", month), by),

@@ -1,16 +1,23 @@
 """Joins that stay spread over the cluster when one key holds much of the data."""
 
+import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.operators.frames import Expression, aggregate, derive, record
 from tillscope.workspace import checkpoint
 
-# The largest hash table that a join may build, whether for a broadcast or for one partition.
-MAX_HASH_TABLE_BYTES = 128 << 20
+# A join may build a hash table of this share of the heap, for a broadcast or for one partition.
+_HEAP_SHARE = 1 / 64
+_MAX_HASH_TABLE_BYTES = 512 << 20
 _BYTES_PER_VALUE = 24
+
+# A key with more rows than this is hot. Beyond the hottest few, none holds over 0.01% of all rows.
+_ROWS_PER_SHARD = 100_000
+_MAX_HOT_KEYS = 10_000
+
 _BUCKETS_PER_GROUP = 256
 
 
@@ -41,6 +48,8 @@ def with_totals(rows: DataFrame, within: Sequence[str], /, **totals: Expression)
 def sum_of_others(rows: DataFrame, within: Sequence[str], member: str, parts: Mapping[str, str]) -> DataFrame:
     """Give each `member` of a group the sums of SQL `parts` over all its other members, null if none.
 
+    The `within` columns must not be null.
+
     Taking a row off its group's total would let one huge value wipe out the digits of the rest, so
     the members before it and those after it are added instead. Members are hashed into buckets, and
     this is done within each bucket and across buckets, so no window holds a whole group.
@@ -69,9 +78,20 @@ def join_strategy(table: DataFrame) -> str:
     row_size = " + ".join([f"{_BYTES_PER_VALUE * len(table.columns)}L", *lengths])
     [[size]] = table.selectExpr(f"coalesce(sum({row_size}), 0)").collect()
     partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if size <= MAX_HASH_TABLE_BYTES:
+    limit = hash_table_limit(table.sparkSession)
+    if size <= limit:
         return "broadcast"
-    return "shuffle_hash" if size <= MAX_HASH_TABLE_BYTES * partitions else "merge"
+    return "shuffle_hash" if size <= limit * partitions else "merge"
+
+
+def hash_table_limit(spark: SparkSession) -> int:
+    """The bytes that a join may hold in memory, from the smallest heap that has to hold them."""
+    settings = ["spark.driver.memory"]
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        settings.append("spark.executor.memory")
+    sizes = (re.match(r"(\d+)([kmgt]?)", spark.conf.get(name, "1g").lower()) for name in settings)
+    heap = min(int(size[1]) * 1024 ** (1 + "kmgt".index(size[2] or "m")) for size in sizes)
+    return min(int(heap * _HEAP_SHARE), _MAX_HASH_TABLE_BYTES)
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -81,3 +101,28 @@ def measured(table: DataFrame) -> DataFrame:
     """
     saved = checkpoint(table)
     return saved.hint(join_strategy(saved))
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], n_rows: str) -> DataFrame:
+    """A left `lookup` in a table with unique keys, whose column `n_rows` counts each key's `rows`.
+
+    Adaptive execution judges skew by compressed bytes, so it overlooks a flood of identical lines.
+    Unless the table can be broadcast, the rows of hot keys are therefore dealt into shards here, and
+    their table rows repeated for each. The shard comes from the partition that a row is in: copies
+    differ in nothing else, and unlike a random number it is the same when a task is retried.
+    """
+    table = checkpoint(table)
+    strategy = join_strategy(table)
+    if strategy == "broadcast":
+        return lookup(rows, table.hint(strategy), keys)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hottest = table.where(F.col(n_rows) > _ROWS_PER_SHARD).orderBy(F.desc(n_rows), *keys).limit(_MAX_HOT_KEYS)
+    shards = hottest.selectExpr(*keys, f"least(ceil({n_rows} / {_ROWS_PER_SHARD}), {partitions}) AS _shards")
+
+    def with_shard(side: DataFrame, shard: str) -> DataFrame:
+        counted = lookup(side, F.broadcast(shards), keys).fillna(1, subset=["_shards"])
+        return derive(counted, _shard=shard).drop("_shards")
+
+    dealt = with_shard(rows, "spark_partition_id() % _shards")
+    repeated = with_shard(table, "explode(sequence(0L, _shards - 1))")
+    return lookup(dealt, repeated.hint(strategy), [*keys, "_shard"]).drop("_shard")

@@ -22,6 +22,13 @@ from tillscope.workspace import checkpoint
 QUANTILE_PCTS = (5, 25, 50, 75, 95)
 
 _HAS_VALUE = "(text IS NOT NULL OR number IS NOT NULL)"
+_LENGTHS = {
+    "n_values": "coalesce(sum({n_rows}) FILTER (WHERE {value} IS NOT NULL), 0)",
+    "n_empty": "coalesce(sum({n_rows}) FILTER (WHERE string({value}) = ''), 0)",
+    "min_length": "bigint(min(length({value})))",
+    "mean_length": "try_divide(sum(length({value}) * {n_rows}), sum({n_rows}) FILTER (WHERE {value} IS NOT NULL))",
+    "max_length": "bigint(max(length({value})))",
+}
 
 
 def kind_of(data_type: DataType) -> str:
@@ -71,12 +78,18 @@ def _per_column(rows: DataFrame, statistics: DataFrame, how: str = "inner") -> D
     return rows.join(F.broadcast(statistics), "column_name", how)
 
 
-def values_of(table: DataFrame, counted: bool = True) -> Values:
-    """Turn a table, whose numbers must be finite or null, into its values in one pass.
+def measure_columns(table: DataFrame, names: Sequence[str], **measures: str) -> DataFrame:
+    """One row per named column, all from a single aggregate. In a measure, {value} stands for the column."""
 
-    Equal values are counted into one row unless `counted` is off. That saves the shuffle, and is
-    enough for `text_lengths`.
-    """
+    def row(name: str) -> dict[str, str]:
+        filled = {key: sql.format(value=quoted_name(name), n_rows=1) for key, sql in measures.items()}
+        return {"column_name": quoted_text(name), **filled}
+
+    return table.agg(stacked(map(row, names)))
+
+
+def values_of(table: DataFrame) -> Values:
+    """Count the values of a table, whose numbers must be finite or null, in one pass."""
     kinds = {field.name: kind_of(field.dataType) for field in table.schema}
 
     def cell(name: str, kind: str) -> dict[str, str]:
@@ -89,8 +102,7 @@ def values_of(table: DataFrame, counted: bool = True) -> Values:
         }
 
     cells = table.select(stacked(cell(*column) for column in kinds.items()))
-    rows = aggregate(cells, cells.columns, n_rows="count(*)") if counted else derive(cells, n_rows="1L")
-    return Values(rows, kinds)
+    return Values(aggregate(cells, cells.columns, n_rows="count(*)"), kinds)
 
 
 def overview(table: DataFrame) -> DataFrame:
@@ -221,18 +233,16 @@ def top_values(values: Values, limit: int = 10) -> DataFrame:
     )
 
 
-def text_lengths(values: Values) -> DataFrame:
+def text_lengths(table: DataFrame) -> DataFrame:
     """Per text column, the lengths of its values in code points."""
+    return measure_columns(table, columns_of_kind(table, "text"), **_LENGTHS)
+
+
+def text_lengths_of_values(values: Values) -> DataFrame:
+    """`text_lengths` from values at hand, without another pass over the table."""
     texts = values.only("text")
-    statistics = aggregate(
-        derive(known(texts.rows, ["text"]), size="bigint(length(text))"),
-        ["column_name"],
-        n_values="sum(n_rows)",
-        n_empty="sum(if(size = 0, n_rows, 0))",
-        min_length="min(size)",
-        mean_length=weighted_mean("size", "n_rows"),
-        max_length="max(size)",
-    )
+    measures = {name: sql.format(value="text", n_rows="n_rows") for name, sql in _LENGTHS.items()}
+    statistics = aggregate(texts.rows, ["column_name"], **measures)
     return texts.for_every_column(statistics, ["n_values", "n_empty"]).drop("kind")
 
 

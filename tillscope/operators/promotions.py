@@ -15,15 +15,17 @@ from itertools import product
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.functions.lines import discount_depth, is_promo_line
+from tillscope.functions.lines import any_null, discount_depth, is_promo_line
 from tillscope.functions.numbers import ratio_of_sums, sum_or_zero
 from tillscope.operators.frames import aggregate, derive, known, literal_table, stacked, sums
-from tillscope.operators.joins import lookup, measured, with_totals
-from tillscope.schema import COUNT, ITEM_ATTRIBUTES, PAIR, PRICE, schema_of
+from tillscope.operators.joins import lookup, salted_lookup, with_totals
+from tillscope.schema import COUNT, ITEM_ATTRIBUTES, NUMBER_COLUMNS, PAIR, PRICE, schema_of
 from tillscope.settings import DISCOUNT_THRESHOLD, PROMO_MIN_DAYS
 from tillscope.workspace import checkpoint, checkpoint_all
 
 PAIR_DAY = (*PAIR, "date_of_sale")
+# The standard columns that the daily series, and so the uplift, is made from.
+DAILY_INPUTS = (*PAIR_DAY, *NUMBER_COLUMNS)
 UPLIFT_MEASURES = (
     "baseline_units",
     "promo_units",
@@ -147,9 +149,12 @@ def tag_lines(
 ) -> DataFrame:
     """Add to every line its discount depth, its own promotion flag and that of its pair."""
     lines = derive(sales, discount_depth=discount_depth(), is_promo_day=is_promo_line(discount_threshold))
-    pairs = promo_days(lines.where("is_promo_day"), discount_threshold, min_days)
-    promoted = measured(pairs.where("on_promo").select(*PAIR, "on_promo"))
-    return derive(lookup(lines, promoted, PAIR), on_promo="on_promo IS NOT NULL")
+    days = aggregate(
+        derive(lines, promo_date="if(is_promo_day, date_of_sale, NULL)"), [*PAIR, "promo_date"], _lines="count(*)"
+    )
+    promoted = (F.count("promo_date") >= min_days) & ~any_null(PAIR)
+    pairs = aggregate(days, PAIR, on_promo=promoted, _lines="sum(_lines)")
+    return salted_lookup(lines, pairs, PAIR, "_lines").drop("_lines")
 
 
 def daily_sales(sales: DataFrame, discount_threshold: float = DISCOUNT_THRESHOLD) -> DataFrame:

@@ -6,9 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillscope.functions.numbers import double
-from tillscope.functions.text import quoted_name, quoted_text
 from tillscope.operators.frames import stacked
-from tillscope.operators.profiling import QUANTILE_PCTS, columns_of_kind
+from tillscope.operators.profiling import QUANTILE_PCTS, columns_of_kind, measure_columns
 
 # 2^15 registers give a standard error of 0.6%, so 5% lies more than eight deviations out.
 _HLL_LOG_REGISTERS = 15
@@ -16,27 +15,18 @@ _HLL_LOG_REGISTERS = 15
 _FREQUENT_ITEMS_ERROR = 3.5
 
 
-def _sketch_columns(table: DataFrame, names: Sequence[str], **measures: str) -> DataFrame:
-    """One row per named column, all from a single aggregate. In a measure, {0} stands for the column."""
-    rows = (
-        {"column_name": quoted_text(name)} | {key: sql.format(quoted_name(name)) for key, sql in measures.items()}
-        for name in names
-    )
-    return table.agg(stacked(rows))
-
-
 def distinct_counts(table: DataFrame) -> DataFrame:
     """Per column, the exact number of values and a HyperLogLog estimate of how many differ."""
     # The sketch takes neither doubles nor dates and skips empty text, so it is fed hashes.
     hashed = "if({0} IS NULL, NULL, xxhash64({0}))"
     estimate = f"hll_sketch_estimate(hll_sketch_agg({hashed}, {_HLL_LOG_REGISTERS}))"
-    return _sketch_columns(table, table.columns, n_values="count({0})", approx_distinct=estimate)
+    return measure_columns(table, table.columns, n_values="count({0})", approx_distinct=estimate)
 
 
 def quantiles(table: DataFrame, pcts: Sequence[int] = QUANTILE_PCTS, rank_error: float = 0.0005) -> DataFrame:
     """Per numeric column and percentage, a value whose rank is within `rank_error` of it."""
     fractions = ", ".join(double(pct / 100) for pct in pcts)
-    columns = _sketch_columns(
+    columns = measure_columns(
         table,
         columns_of_kind(table, "number"),
         n_values="count({0})",
@@ -56,7 +46,7 @@ def frequent_values(table: DataFrame, min_share: float = 0.01) -> DataFrame:
     """
     candidates = math.ceil(2 / min_share) + 1
     tracked = math.ceil(_FREQUENT_ITEMS_ERROR / (0.2 * min_share))
-    columns = _sketch_columns(
+    columns = measure_columns(
         table,
         columns_of_kind(table, "text"),
         cut=f"count(*) * {double(0.75 * min_share)}",

@@ -1,5 +1,6 @@
 """Keep the stored sales history, and the uplift table drawn from it, current with deliveries."""
 
+from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from tillscope.operators.frames import known
 from tillscope.operators.joins import lookup, measured
 from tillscope.operators.normalize import coerce_types, with_unit_price
 from tillscope.operators.promotions import promo_uplift
-from tillscope.schema import DELIVERY_SCHEMA, PAIR, STANDARD_COLUMNS, STORE_DAY
+from tillscope.schema import PAIR, STANDARD_COLUMNS, STORE_DAY, delivery_schema
 from tillscope.settings import DISCOUNT_THRESHOLD
 from tillscope.sources.results import UPLIFT_SCHEMA
 from tillscope.sources.stored import StoredTable, by_period, by_store
@@ -31,16 +32,15 @@ class SalesHistory:
     of a rewrite of all those months.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._settled, self._recent = (
-            StoredTable(spark, filesystem.join(folder, name), DELIVERY_SCHEMA, by_period(period))
-            for name, period in {"settled": "month", "recent": "week"}.items()
-        )
+    def __init__(self, spark: SparkSession, folder: str, columns: Sequence[str] = STANDARD_COLUMNS) -> None:
+        self._schema = delivery_schema(columns)
+        self._settled = StoredTable(spark, filesystem.join(folder, "settled"), self._schema, by_period("month"))
+        self._recent = StoredTable(spark, filesystem.join(folder, "recent"), self._schema, by_period("week"))
 
     def start_from(self, lines: DataFrame) -> None:
         """Store the lines that precede all deliveries, unless an earlier run has done so."""
         if not self._settled.is_created():
-            undelivered = coerce_types(lines.select(*STANDARD_COLUMNS)).to(DELIVERY_SCHEMA)
+            undelivered = coerce_types(lines.select(*STANDARD_COLUMNS)).to(self._schema)
             self._settled.create(undelivered, shuffle=False)
 
     def read(self) -> DataFrame:
@@ -60,7 +60,7 @@ class SalesHistory:
         The uplift goes first: once the history has changed, a rerun could no longer tell which
         items the replaced days had.
         """
-        batch = coerce_types(deliveries.select(*DELIVERY_SCHEMA.names))
+        batch = coerce_types(deliveries).select(*self._schema.names)
         days = _store_days(batch)
         weeks = self._recent.partitions_of(days)
         nearby = self._settled.read(self._settled.partitions_of(days)).union(self._recent.read(weeks))
@@ -129,6 +129,7 @@ def merge_deliveries(
     batches: int = 1,
     keep_uplift: bool = False,
     discount_threshold: float = DISCOUNT_THRESHOLD,
+    columns: Sequence[str] = STANDARD_COLUMNS,
 ) -> tuple[SalesHistory, UpliftTable]:
     """Apply a feed of deliveries to the history in `folder`. After a stop, run it again.
 
@@ -136,9 +137,10 @@ def merge_deliveries(
         first_lines: What the history starts from; ignored once it has been stored.
         batches: In how many steps the feed is applied. Each is committed on its own.
         keep_uplift: Whether to store an uplift table. One that exists is always kept current.
+        columns: The standard columns that the history keeps, the same in every run.
     """
     spark = deliveries.sparkSession
-    history, uplift = SalesHistory(spark, folder), UpliftTable(spark, folder, discount_threshold)
+    history, uplift = SalesHistory(spark, folder, columns), UpliftTable(spark, folder, discount_threshold)
     if first_lines is not None:
         history.start_from(first_lines)
     if keep_uplift:

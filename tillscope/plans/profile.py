@@ -1,32 +1,59 @@
 """The profiling job: describe every column of a sales table."""
 
+from collections.abc import Iterable
+from html import escape
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.concurrency import run_together
+from tillscope import filesystem
 from tillscope.operators import profiling
-from tillscope.plans.saving import Tables, opened_sales, save_tables
+from tillscope.plans.saving import Tables, save_tables
+from tillscope.sources.sales import load_sales
+from tillscope.sources.tables import read_table
 from tillscope.workspace import checkpoint
 
+PAGE_NAME = "profile.html"
+
+_PAGE_STYLE = """
+body { font-family: sans-serif } table { border-collapse: collapse }
+th, td { border: 1px solid #ccc; padding: 2px 8px; text-align: left; white-space: pre-wrap }
+"""
+
 
 def save_profile(table: DataFrame, reports_dir: str) -> Tables:
-    """Profile any flat table, save the seven parts of the profile, and return them by name."""
-    spark = table.sparkSession
-    values, overview = run_together(
-        spark, [profiling.values_of(table).saved, lambda: checkpoint(profiling.overview(table))]
-    )
+    """Profile any flat table in one pass over it, save the seven parts, and return them by name."""
+    values = profiling.values_of(table).saved()
+    summary = checkpoint(profiling.column_summary(values))
     parts = {
-        "profile_overview": overview,
-        "profile_columns": lambda: profiling.column_summary(values),
+        "profile_overview": profiling.overview_of_summary(summary),
+        "profile_alerts": lambda: profiling.alerts(values),
+        "profile_columns": summary,
         "profile_numeric": lambda: profiling.numeric_statistics(values),
-        "profile_histogram": lambda: profiling.histogram(values),
+        "profile_text": lambda: profiling.text_lengths_of_values(values),
         "profile_top_values": lambda: profiling.top_values(values),
-        "profile_text": lambda: profiling.text_lengths(values),
-        "profile_alerts": lambda: profiling.alerts(values),
+        "profile_histogram": lambda: profiling.histogram(values),
     }
-    return save_tables(spark, parts, reports_dir)
+    return save_tables(table.sparkSession, parts, reports_dir)
+
+
+def save_page(spark: SparkSession, parts: Tables, reports_dir: str) -> None:
+    """Put the saved parts on one HTML page. Their size depends on the columns, not on the rows."""
+
+    def row(tag: str, cells: Iterable[object]) -> str:
+        texts = ("" if cell is None else f"{cell:.6g}" if isinstance(cell, float) else str(cell) for cell in cells)
+        return "<tr>" + "".join(f"<{tag}>{escape(text)}</{tag}>" for text in texts) + "</tr>"
+
+    page = ['<!DOCTYPE html><meta charset="utf-8"><title>Sales profile</title>', f"<style>{_PAGE_STYLE}</style>"]
+    for name, part in parts.items():
+        rows = sorted(read_table(spark, reports_dir, name, part.schema).collect(), key=lambda cells: cells[:2])
+        title = name.removeprefix("profile_").replace("_", " ").capitalize()
+        page += [f"<h2>{title}</h2><table>", row("th", part.columns), *(row("td", each) for each in rows), "</table>"]
+    filesystem.write_note(spark, filesystem.join(reports_dir, PAGE_NAME), "\n".join(page))
 
 
-def run(spark: SparkSession, input_path: str, reports_dir: str) -> Tables:
-    """Load a CSV, Parquet or workbook input and save its profile."""
-    with opened_sales(spark, input_path) as sales:
-        return save_profile(sales, reports_dir)
+def run(spark: SparkSession, input_path: str, reports_dir: str, page: bool = True) -> Tables:
+    """Load a CSV, Parquet or workbook input and save its profile, as tables and as a `page` to read."""
+    parts = save_profile(load_sales(spark, input_path), reports_dir)
+    if page:
+        save_page(spark, parts, reports_dir)
+    return parts

@@ -1,16 +1,15 @@
 """The validation job: keep clean lines apart from flagged ones, and account for both."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillscope.concurrency import run_together
+from tillscope import filesystem
 from tillscope.functions.numbers import sum_or_zero
-from tillscope.operators.frames import aggregate
+from tillscope.operators.frames import aggregate, derive
 from tillscope.operators.health import FLAGS, flag_lines
 from tillscope.plans.saving import Tables
 from tillscope.settings import EXTREME_PRICE_FACTOR
 from tillscope.sources.tables import parquet_path, save_table
-from tillscope.workspace import checkpoint, stage
+from tillscope.workspace import checkpoint
 
 ACCEPTED = "accepted"
 QUARANTINE = "quarantine"
@@ -22,22 +21,20 @@ def quarantine_bad_lines(
 ) -> Tables:
     """Save the lines without any flag, those with one, and an account of where the value went.
 
-    The two tables of lines are Parquet. The account has a row per combination of flags, and is drawn
-    from the tables as they were written.
+    The two tables are the folders `destination=accepted` and `destination=quarantine` of
+    `lines.parquet`, so one pass writes both and a rerun replaces both together. The account has a row
+    per combination of flags, and is drawn from the tables as they were written.
     """
-    flagged = checkpoint(flag_lines(sales, extreme_price_factor))
-    is_suspect = F.greatest(*FLAGS)
-    accepted, quarantined = run_together(
-        sales.sparkSession,
-        [
-            lambda: stage(flagged.where(~is_suspect).drop(*FLAGS), parquet_path(output_dir, ACCEPTED)),
-            lambda: stage(flagged.where(is_suspect), parquet_path(output_dir, QUARANTINE)),
-        ],
-    )
-    clean = dict.fromkeys(FLAGS, F.lit(False)) | {"destination": F.lit(ACCEPTED)}
-    written = accepted.withColumns(clean).unionByName(
-        quarantined.withColumn("destination", F.lit(QUARANTINE))
-    )
+    spark, path = sales.sparkSession, parquet_path(output_dir, "lines")
+    flagged = flag_lines(sales, extreme_price_factor)
+    routed = derive(flagged, destination=f"if({' OR '.join(FLAGS)}, '{QUARANTINE}', '{ACCEPTED}')")
+    routed.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", "destination")
+    for name in (ACCEPTED, QUARANTINE):
+        folder = filesystem.join(path, f"destination={name}")
+        if not filesystem.exists(spark, folder):
+            flagged.limit(0).write.parquet(folder)
+
+    written = spark.read.schema(routed.schema).parquet(path)
     account = aggregate(
         written,
         [*FLAGS, "destination"],
@@ -45,5 +42,8 @@ def quarantine_bad_lines(
         units=sum_or_zero("quantity"),
         sales_value=sum_or_zero("total_sales"),
     )
-    saved_account = save_table(checkpoint(account), output_dir, ACCOUNT)
-    return {ACCEPTED: accepted, QUARANTINE: quarantined, ACCOUNT: saved_account}
+    return {
+        ACCEPTED: written.where(written["destination"] == ACCEPTED).select(*sales.columns),
+        QUARANTINE: written.where(written["destination"] == QUARANTINE).drop("destination"),
+        ACCOUNT: save_table(checkpoint(account), output_dir, ACCOUNT),
+    }

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillscope.operators.promotions import DAILY_INPUTS
 from tillscope.plans import history
 from tillscope.queries import dataset
 from tillscope.schema import STANDARD_COLUMNS
@@ -33,6 +34,7 @@ def refresh_promo_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
         new_folder(spark, "history"),
         first_lines=dataset.table(spark, data_dir, "pos_lines"),
         keep_uplift=True,
+        columns=DAILY_INPUTS,
     )
     return uplift.read()
 

@@ -60,8 +60,8 @@ def read_saved_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the full profile of the sales table, and return its column summary."""
-    parts = profile.run(spark, dataset.path(data_dir, "pos_lines"), new_folder(spark, "profile"))
-    return parts["profile_columns"]
+    sales_path = dataset.path(data_dir, "pos_lines")
+    return profile.run(spark, sales_path, new_folder(spark, "profile"), page=False)["profile_columns"]
 
 
 def dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:

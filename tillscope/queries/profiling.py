@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.operators import profiling, sketches
 from tillscope.queries import dataset
-from tillscope.schema import NUMBER_COLUMNS, PRICE, TEXT_COLUMNS
+from tillscope.schema import NUMBER_COLUMNS, PRICE
 
 
 def _numbers(spark: SparkSession, data_dir: str) -> profiling.Values:
@@ -38,8 +38,7 @@ def profile_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lengths in each text column, to expose empty and overlong values."""
-    texts = dataset.sales(spark, data_dir).select(*TEXT_COLUMNS)
-    return profiling.text_lengths(profiling.values_of(texts, counted=False))
+    return profiling.text_lengths(dataset.sales(spark, data_dir))
 
 
 def profile_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The standard sales table: its columns, their types, and the keys that results are grouped on."""
 
+from collections.abc import Sequence
+
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -42,11 +44,6 @@ STANDARD_SCHEMA = schema_of(
 )
 SALES_SCHEMA = schema_of(STANDARD_SCHEMA, realised_unit_price=NUMBER)
 
-# A delivery is one store's full set of lines for one trading day.
-DELIVERY_SCHEMA = schema_of(
-    STANDARD_SCHEMA, delivery_id=COUNT, line_no=COUNT, sent_at=TimestampType()
-)
-
 STANDARD_COLUMNS = tuple(STANDARD_SCHEMA.names)
 SALES_COLUMNS = tuple(SALES_SCHEMA.names)
 TEXT_COLUMNS = tuple(field.name for field in STANDARD_SCHEMA if field.dataType == TEXT)
@@ -62,3 +59,12 @@ CELL = ("store_name", "sub_department", "section")
 STORE_DAY = ("store_name", "date_of_sale")
 # What the tills say about an item; one item can be seen with several such variants.
 ITEM_ATTRIBUTES = ("description", "supplier", "sub_department", "section")
+
+
+def delivery_schema(columns: Sequence[str] = STANDARD_COLUMNS) -> StructType:
+    """Standard columns as lines of a delivery: one store's full set of lines for one trading day."""
+    lines = StructType([STANDARD_SCHEMA[name] for name in columns])
+    return schema_of(lines, delivery_id=COUNT, line_no=COUNT, sent_at=TimestampType())
+
+
+DELIVERY_SCHEMA = delivery_schema()

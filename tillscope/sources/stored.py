@@ -16,10 +16,13 @@ from tillscope.operators.joins import lookup
 
 STORE_BUCKETS = 16
 
+# The folder name that Spark gives to a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Partitioning:
-    """The name of a partition column, and the SQL that gives a row's value for it as non-null text."""
+    """The name of a partition column, and the SQL that gives a row's value for it."""
 
     name: str
     value: str
@@ -27,12 +30,12 @@ class Partitioning:
 
 def by_period(period: str, date: str = "date_of_sale") -> Partitioning:
     """One partition per 'week' or 'month', named by its first day, and one for undated rows."""
-    return Partitioning(period, f"coalesce(string(trunc({date}, '{period}')), 'undated')")
+    return Partitioning(period, f"trunc({date}, '{period}')")
 
 
 def by_store() -> Partitioning:
     """Stores hashed into buckets. A large bucket is written by many tasks, as many files."""
-    return Partitioning("bucket", f"string(pmod(xxhash64(store_name), {STORE_BUCKETS}))")
+    return Partitioning("bucket", f"pmod(xxhash64(store_name), {STORE_BUCKETS})")
 
 
 class StoredTable:
@@ -63,7 +66,8 @@ class StoredTable:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that rows fall in: at most the calendar's periods, or the buckets."""
-        [[partitions]] = rows.selectExpr(f"collect_set({self._partitioning.value})").collect()
+        name = f"coalesce(string({self._partitioning.value}), '{_NULL_PARTITION}')"
+        [[partitions]] = rows.selectExpr(f"collect_set({name})").collect()
         return sorted(partitions)
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:

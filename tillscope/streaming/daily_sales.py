@@ -1,21 +1,18 @@
 """Keep the daily series current from a feed of deliveries with replays and corrections."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from tillscope.operators.deliveries import VERSION, current_lines
+from tillscope.operators.deliveries import current_lines
 from tillscope.operators.joins import measured
 from tillscope.operators.normalize import coerce_types, with_unit_price
-from tillscope.operators.promotions import PAIR_DAY, daily_sales
-from tillscope.schema import DATE, DELIVERY_SCHEMA, FLAG, NUMBER, NUMBER_COLUMNS, STORE_DAY, TEXT, schema_of
+from tillscope.operators.promotions import DAILY_INPUTS, daily_sales
+from tillscope.schema import DATE, FLAG, NUMBER, STORE_DAY, TEXT, delivery_schema, schema_of
 from tillscope.settings import DISCOUNT_THRESHOLD
 from tillscope.sources.stored import by_period
 from tillscope.streaming.base import StreamJob
 from tillscope.workspace import checkpoint
 
-_LINES = StructType(
-    [DELIVERY_SCHEMA[name] for name in (*PAIR_DAY, *NUMBER_COLUMNS, *VERSION, "line_no")]
-)
+_LINES = delivery_schema(DAILY_INPUTS)
 _DAYS = schema_of(
     store_name=TEXT,
     item_code=TEXT,

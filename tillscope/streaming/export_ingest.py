@@ -14,7 +14,7 @@ _LINES = schema_of(schema_of(file_id=COUNT), SALES_SCHEMA)
 _REFUSALS = schema_of(
     source=TEXT, file_id=COUNT, file_name=TEXT, format=TEXT, status=TEXT, reason=TEXT
 )
-_BY_BATCH = Partitioning("batch", "string(batch_id)")
+_BY_BATCH = Partitioning("batch", "batch_id")
 
 
 def watch_folder(spark: SparkSession, folder: str, max_files_per_batch: int = 10_000) -> DataFrame:

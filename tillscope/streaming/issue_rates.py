@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillscope.functions.dates import utc_date
 from tillscope.functions.lines import line_issues
 from tillscope.operators.frames import aggregate, named
-from tillscope.operators.health import RATE_OF_FLAG
+from tillscope.operators.health import LINE_FLAGS, RATE_OF_FLAG
 from tillscope.operators.normalize import to_sales
 from tillscope.operators.reports import RELIABLE_MAX_RATE
 from tillscope.schema import COUNT, DATE, FLAG, NUMBER, TEXT, schema_of
@@ -15,7 +15,7 @@ from tillscope.sources.stored import by_period
 from tillscope.streaming.base import StreamJob
 from tillscope.workspace import checkpoint
 
-_RATE_OF_FLAG = {flag: rate for flag, rate in RATE_OF_FLAG.items() if flag != "dup_key"}
+_RATE_OF_FLAG = {flag: RATE_OF_FLAG[flag] for flag in LINE_FLAGS}
 _SENDING_DAY = schema_of(store_name=TEXT, sent_date=DATE)
 _BLOCK = schema_of(_SENDING_DAY, delivery_id=COUNT, block=COUNT)
 _MASKS = ("seen", *_RATE_OF_FLAG)

@@ -3,7 +3,7 @@
 A new line can revise old judgements: it makes an earlier line with its key a duplicate, and if it
 lacks part of the natural key, it changes the key for all lines. The job therefore stores
 
-* `lines`: every line, by week and batch, to count a store-day again;
+* `lines`: the keys and flags of every line, by week and batch, to count a store-day again;
 * `day_counts`: the issue counts of each store-day, redone only for the days that a batch touches;
 * `rrp_moments`: the running variance of each pair's recommended price;
 
@@ -15,25 +15,23 @@ from pyspark.sql import functions as F
 
 from tillscope import filesystem
 from tillscope.concurrency import run_together
-from tillscope.functions.lines import any_null
+from tillscope.functions.lines import any_null, line_issues
 from tillscope.operators import health
 from tillscope.operators.frames import aggregate, known, literal_table
 from tillscope.operators.joins import measured
 from tillscope.operators.normalize import to_sales
-from tillscope.schema import COUNT, DATE, FLAG, NUMBER, PAIR, SALES_SCHEMA, STORE_DAY, TEXT, schema_of
+from tillscope.schema import COUNT, DATE, FLAG, NUMBER, PAIR, STORE_DAY, TEXT, schema_of
 from tillscope.settings import EXTREME_PRICE_FACTOR
 from tillscope.sources.results import RESULT_SCHEMAS, STORE_HEALTH
 from tillscope.sources.stored import by_period, by_store
 from tillscope.streaming.base import StreamJob
 from tillscope.workspace import checkpoint
 
-_DAY_COUNTS = schema_of(
-    store_name=TEXT,
-    date_of_sale=DATE,
-    rows=COUNT,
-    **dict.fromkeys(health.FLAGS, COUNT),
-    by_barcode=FLAG,
+_STORE_DAY = schema_of(store_name=TEXT, date_of_sale=DATE)
+_LINES = schema_of(
+    _STORE_DAY, item_code=TEXT, item_barcode=TEXT, description=TEXT, **dict.fromkeys(health.LINE_FLAGS, FLAG)
 )
+_DAY_COUNTS = schema_of(_STORE_DAY, rows=COUNT, **dict.fromkeys(health.FLAGS, COUNT), by_barcode=FLAG)
 _RRP_MOMENTS = schema_of(
     store_name=TEXT, item_code=TEXT, n=COUNT, mean=NUMBER, squares=NUMBER, batch_id=COUNT
 )
@@ -47,13 +45,14 @@ class StoreHealth(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self._extreme_price_factor = extreme_price_factor
-        self._lines = self._table("lines", SALES_SCHEMA, by_period("week"))
+        self._lines = self._table("lines", _LINES, by_period("week"))
         self._counts = self._table("day_counts", _DAY_COUNTS, by_period("month"))
         self._moments = self._table("rrp_moments", _RRP_MOMENTS, by_store())
         self._health_path = filesystem.join(folder, "store_health")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return to_sales(stream)
+        flagged = to_sales(stream).withColumns(line_issues(self._extreme_price_factor))
+        return flagged.select(*_LINES.names, "rrp")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         run_together(
@@ -79,9 +78,7 @@ class StoreHealth(StreamJob):
         by_barcode = not counted.union(days).where("by_barcode").isEmpty()
         outdated = counted.where(F.col("by_barcode") != by_barcode)
         touched = measured(outdated.union(days).select(*STORE_DAY).distinct())
-        counts = health.issue_counts(
-            self._lines.matching(touched), STORE_DAY, self._extreme_price_factor, F.lit(by_barcode)
-        )
+        counts = health.count_flags(self._lines.matching(touched), STORE_DAY, F.lit(by_barcode))
         self._counts.replace_keys(touched, counts.withColumn("by_barcode", F.lit(by_barcode)))
 
     def _add_prices(self, batch: DataFrame, batch_id: int) -> None:
