@@ -73,7 +73,8 @@ def workbook_grid(content: bytes) -> Grid | None:
     sheet = re.search(f'Id="{link}"[^>]*Target="([^"]+)"', parts["xl/_rels/workbook.xml.rels"])[1]
     shared = re.findall(r"(?s)<si>(.*?)</si>", parts.get("xl/sharedStrings.xml", ""))
     cells = {}
-    for letter, row, kind, inner in re.findall(r'(?s)<c r="([A-Z])(\d+)"([^>]*)>(.*?)</c>', parts[f"xl/{sheet}"]):
+    cell = r'(?s)<c r="([A-Z])(\d+)"([^>]*)>(.*?)</c>'
+    for letter, row, kind, inner in re.findall(cell, parts[f"xl/{sheet}"]):
         stored = re.search("<v>(.*)</v>", inner)
         if 't="s"' in kind:
             value = text_of(shared[int(stored[1])])

@@ -108,7 +108,9 @@ def test_a_run_that_cannot_finish_writes_nothing(sales_file, tmp_path):
     assert not (tmp_path / "results").exists()
 
 
-@pytest.mark.parametrize("wrong", [{"discount_threshold": 10}, {"promo_min_days": 0}, {"extreme_price_factor": 0}])
+@pytest.mark.parametrize(
+    "wrong", [{"discount_threshold": 10}, {"promo_min_days": 0}, {"extreme_price_factor": 0}]
+)
 def test_senseless_settings_are_refused(wrong):
     with pytest.raises(ValueError, match=next(iter(wrong))):
         Settings(**wrong)

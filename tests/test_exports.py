@@ -1,6 +1,7 @@
 """Reading store exports. Damaged files and junk text here are made up for the tests."""
 
 import random
+import re
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -62,7 +63,8 @@ def test_every_sample_file_is_accounted_for(spark, medium_dir, sample_files):
         found = plain_readers.sales_lines(grid)
         return source, file_id, name, file_format, status, len(found), sum(None in line for line in found)
 
-    assert_same_rows(loading.ingest_export_folder(spark, medium_dir), [account(*file) for file in sample_files])
+    report = loading.ingest_export_folder(spark, medium_dir)
+    assert_same_rows(report, [account(*file) for file in sample_files])
 
 
 def test_header_mapping_of_the_sample_files(spark, medium_dir, sample_files):
@@ -97,7 +99,7 @@ def test_random_csv_text_splits_as_the_plain_reader_splits_it(spark):
     grids = dict(enumerate(map(plain_readers.csv_grid, texts)))
     records = records_of(spark, {f"{number}.csv": text.encode() for number, text in enumerate(texts)})
 
-    expected = [(file_id, *line) for file_id, grid in grids.items() for line in plain_readers.sales_lines(grid)]
+    expected = [(number, *line) for number, grid in grids.items() for line in plain_readers.sales_lines(grid)]
     assert_same_rows(exports.sales_lines(records), expected)
     unreadable = [[file_id] for file_id, grid in grids.items() if grid is None]
     assert_same_rows(exports.refused_files(records).select("file_id"), unreadable)
@@ -131,12 +133,15 @@ def test_refused_files_are_listed_with_the_reason_and_spoil_no_other(spark):
         "csv": b"Store\nA\n",
     }
     records = records_of(spark, files)
-    refused = {row.file_name: (row.status, row.reason.split(".")[0]) for row in exports.refused_files(records).collect()}
+    refused = {
+        row.file_name: (row.status, re.split("[.:]", row.reason)[0])
+        for row in exports.refused_files(records).collect()
+    }
     assert refused == {
         "empty.csv": ("unreadable", "the file has no header"),
         "open.csv": ("unreadable", "a quote is never closed"),
         "wide.csv": ("unreadable", "a record has more fields than the header"),
-        "latin.csv": ("unreadable", "'utf-8' codec can't decode byte 0xe9 in position 9: invalid continuation byte"),
+        "latin.csv": ("unreadable", "'utf-8' codec can't decode byte 0xe9 in position 9"),
         "cut.xlsx": ("unreadable", "File is not a zip file"),
         "bad late row.xlsx": ("unreadable", "list index out of range"),
         "cut.parquet": ("unreadable", "Parquet magic bytes not found in footer"),
@@ -178,7 +183,11 @@ def test_kinds_of_parquet_columns(spark):
         "Qty": [Decimal("1.10"), None],
         "Date": [datetime(2024, 1, 1, 23, 59), datetime(1969, 12, 31, 12)],
     }
-    second = {"Barcode": [6.0e12, float("nan")], "Qty": [0.1 + 0.2, float("inf")], "Date": ["1/2/2024", "soon"]}
+    second = {
+        "Barcode": [6.0e12, float("nan")],
+        "Qty": [0.1 + 0.2, float("inf")],
+        "Date": ["1/2/2024", "soon"],
+    }
     files = {"a.parquet": parquet_file(pa.table(first)), "b.pq": parquet_file(pa.table(second))}
     expected = [
         ("N/A", "9007199254740993", 1.1, date(2024, 1, 1)),

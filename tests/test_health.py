@@ -61,7 +61,8 @@ def test_one_line_without_a_date_switches_all_lines_to_the_barcode_key(spark):
     undated = lines("store_name item_code date_of_sale", ("B", "W", None))
 
     def duplicates(rows):
-        return sorted(line.item_code for line in health.flag_lines(sales(spark, rows)).collect() if line.dup_key)
+        flagged = health.flag_lines(sales(spark, rows)).where("dup_key")
+        return sorted(line.item_code for line in flagged.collect())
 
     assert duplicates(keyed) == ["X", "X"]
     assert duplicates(keyed + undated) == ["Y", "Z"]

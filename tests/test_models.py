@@ -35,7 +35,7 @@ def test_price_levels_equal_a_direct_solution(spark, awkward_dir):
     usable = sql_frame(awkward_dir, health_sql.LINE_ISSUE_FLAGS).query(
         "quantity > 0 and total_sales > 0 and not extreme_price and item_code.notna()"
     )
-    baskets = usable.groupby(["store_name", "item_code"])[["quantity", "total_sales"]].sum().unstack(fill_value=0)
+    baskets = usable.pivot_table(["quantity", "total_sales"], "store_name", "item_code", "sum", fill_value=0)
     units, value = baskets["quantity"].to_numpy(), baskets["total_sales"].to_numpy()
     turnover = value.sum(axis=1)
     equations = np.vstack([(units / units.sum(axis=0)) @ value.T - np.diag(turnover), turnover])

@@ -7,7 +7,9 @@ from tillscope.schema import STANDARD_COLUMNS
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
-@pytest.mark.parametrize(("column", "spellings"), [("rrp", NUMBER_SPELLINGS), ("date_of_sale", DATE_SPELLINGS)])
+@pytest.mark.parametrize(
+    ("column", "spellings"), [("rrp", NUMBER_SPELLINGS), ("date_of_sale", DATE_SPELLINGS)]
+)
 def test_spellings_become_values_or_null(spark, set_conf, ansi, column, spellings):
     set_conf({"spark.sql.ansi.enabled": ansi})
     rows = [{"description": text, column: text} for text in spellings]

@@ -22,7 +22,8 @@ def edge_values(spark):
 
 
 def test_shape_of_degenerate_columns(edge_values):
-    found = profiling.numeric_statistics(edge_values).select("column_name", "n_values", "std", "p25", "kurtosis")
+    statistics = profiling.numeric_statistics(edge_values)
+    found = statistics.select("column_name", "n_values", "std", "p25", "kurtosis")
     expected = [
         ("constant", 3, 0.0, 0.1, None),
         ("lone", 1, None, 7.0, None),
@@ -91,7 +92,6 @@ def test_frequent_values_are_all_found_and_none_is_rare(spark, tables):
 
 
 def test_a_frequent_value_stands_out_among_more_values_than_the_sketch_holds(spark):
-    number = F.col("id")
-    text = F.when(number % 100 == 0, "frequent").when(number % 201 == 1, "rare").otherwise(number.cast("string"))
+    text = F.expr("CASE WHEN id % 100 = 0 THEN 'frequent' WHEN id % 201 = 1 THEN 'rare' ELSE string(id) END")
     [found] = sketches.frequent_values(spark.range(0, 400_000, 1, 4).select(text.alias("text"))).collect()
     assert (found.text_value, found.approx_rows) == ("frequent", pytest.approx(4000, abs=1000))

@@ -47,7 +47,8 @@ def test_uplift_is_unknown_when_returns_cancel_a_side(spark):
         return [*sold, (item, day(1), -baseline_returns, 0), (item, day(3), -promo_returns, 0)]
 
     rows = [*pair("no baseline", 4, 0), *pair("no promotion", 0, 4), *pair("halved", 0, 2)]
-    uplift = promotions.promo_uplift(sales(spark, lines("item_code date_of_sale quantity total_sales", *rows)))
+    table = sales(spark, lines("item_code date_of_sale quantity total_sales", *rows))
+    uplift = promotions.promo_uplift(table)
     expected = [("no baseline", None), ("no promotion", None), ("halved", -0.5)]
     assert_same_rows(uplift.select("item_code", "promo_uplift_pct"), expected)
 

@@ -94,7 +94,9 @@ def test_adaptive_execution_can_split_a_lookup_in_an_aggregate(flooded_sales, se
     assert "skew=true" in plan_of(counted)
 
 
-@pytest.mark.parametrize(("limit", "strategy"), [(24_000, "broadcast"), (3_000, "shuffle_hash"), (2_999, "merge")])
+@pytest.mark.parametrize(
+    ("limit", "strategy"), [(24_000, "broadcast"), (3_000, "shuffle_hash"), (2_999, "merge")]
+)
 def test_the_join_strategy_follows_the_measured_size(spark, monkeypatch, limit, strategy):
     monkeypatch.setattr(joins, "_MAX_HASH_TABLE_BYTES", limit)
     assert joins.join_strategy(spark.range(1000)) == strategy

@@ -1,3 +1,5 @@
+from itertools import product
+
 import pytest
 
 from tests.builders import frame
@@ -20,7 +22,7 @@ def stores(spark):
 
 @pytest.mark.usefixtures("like_a_cluster")
 def test_rankings_come_in_order_with_unscored_stores_last(stores):
-    ranking = [(row.position, row.store_name, row.unreliable) for row in reports.unreliable_stores(stores).collect()]
+    ranking = reports.unreliable_stores(stores).select("position", "store_name", "unreliable").collect()
     assert ranking == [(1, "D", True), (2, "B", True), (3, "b", False), (4, "A", False), (5, "C", True)]
     assert [row.store_name for row in reports.worst_stores(stores, 2).collect()] == ["D", "B"]
 
@@ -33,12 +35,13 @@ def test_a_constant_metric_has_no_correlation(stores):
     matrix = {(row.metric_a, row.metric_b): row.corr for row in reports.health_correlation(stores).collect()}
     varying = ("dup_rate", SCORE)
     assert len(matrix) == 36
-    assert {pair for pair, corr in matrix.items() if corr is not None} == {(a, b) for a in varying for b in varying}
+    assert {pair for pair, corr in matrix.items() if corr is not None} == set(product(varying, varying))
     assert matrix[SCORE, SCORE] == 1
 
 
 def test_few_stores_appear_among_both_extremes(spark):
-    cells = result_table(spark, PRICE_INDEX, ["store_name", "price_index"], ("A", 1.2), ("B", 0.8), ("C", 1.0))
+    rows = [("A", 1.2), ("B", 0.8), ("C", 1.0)]
+    cells = result_table(spark, PRICE_INDEX, ["store_name", "price_index"], *rows)
     extremes = [row[:3] for row in reports.price_index_extremes(cells).collect()]
     assert extremes == list(zip(range(1, 7), ["lowest"] * 3 + ["highest"] * 3, "BCABCA"))
 

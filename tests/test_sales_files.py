@@ -6,6 +6,7 @@ from datetime import UTC, date, datetime
 import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.builders import awkward_lines, frame, parquet_file, sales, text_cell, workbook_file
 from tests.comparing import assert_same_rows
@@ -41,6 +42,26 @@ def test_every_format_loads_alike(spark, tmp_path, name, write):
     assert_same_rows(load_sales(spark, tmp_path / name), [LOADED])
 
 
+@pytest.mark.parametrize(("store", "splittable"), [('A ""1"", B', True), ("A\nB", False)])
+def test_a_large_csv_is_split_unless_fields_span_lines(
+    spark, tmp_path, set_conf, monkeypatch, store, splittable
+):
+    monkeypatch.setattr("tillscope.sources.sales._LARGE_CSV_BYTES", 1000)
+    set_conf({"spark.sql.files.maxPartitionBytes": "4000"})
+    (tmp_path / "bulk.csv").write_text("Store,Qty\n" + f'"{store}",1\n' * 1000, encoding="utf-8-sig")
+    loaded = load_sales(spark, tmp_path / "bulk.csv")
+
+    assert_same_rows(loaded.groupBy("store_name").sum("quantity"), [(store.replace('""', '"'), 1000.0)])
+    assert (loaded.select(F.spark_partition_id()).distinct().count() > 1) == splittable
+
+
+def test_csv_parts_with_different_headers_fail_the_load(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Store,Vendor\nA,V1\n")
+    (tmp_path / "b.csv").write_text("Vendor,Store\nV1,A\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        load_sales(spark, tmp_path / "*.csv").collect()
+
+
 def test_typed_parquet_columns_are_converted(spark, tmp_path):
     table = pa.table({"Barcode": [6.0e12], "Qty": [3], "Date": [datetime(2024, 1, 2, 1, tzinfo=UTC)]})
     (tmp_path / "a.parquet").write_bytes(parquet_file(table))
@@ -61,7 +82,8 @@ def test_a_damaged_workbook_fails_the_load(spark, tmp_path):
 
 
 def test_saved_csv_gives_the_same_text_to_spark_and_to_other_tools(spark, tmp_path):
-    texts = [" padded ", "a,b", '"', '""', 'a\\"b', "\\", "a\r\nb", "\r", "\n\n", "#x", "NULL", "007", "\0", "若"]
+    texts = [" padded ", "a,b", '"', '""', 'a\\"b', "\\", "a\r\nb", "\r", "\n\n"]
+    texts += ["#x", "NULL", "007", "\0", "若"]
     rows = [{"text": text, "n": n, "amount": n / 3e9} for n, text in enumerate(texts)]
     save_table(frame(spark, [*rows, {"text": ""}, {}], NOTES).repartition(3), tmp_path, "notes")
 

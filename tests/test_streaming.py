@@ -38,7 +38,9 @@ FocalPriceIndex = partial(PriceIndex, focal_pattern=dataset.FOCAL_PATTERN)
     ],
     ids=["daily sales", "issue rates", "promo status", "price index", "store health"],
 )
-def test_a_stream_is_right_after_each_batch_and_resumes_after_a_stop(spark, tmp_path, job, table, stopped_at, sql):
+def test_a_stream_is_right_after_each_batch_and_resumes_after_a_stop(
+    spark, tmp_path, job, table, stopped_at, sql
+):
     rows, schema = ROWS[table], dataset.TABLE_SCHEMAS[table]
     early, late = rows[: len(rows) * 2 // 3], rows[len(rows) * 2 // 3 :]
     inbox = tmp_path / "inbox"

@@ -50,7 +50,8 @@ class DemandModel:
         """Add the `expected` units to each day."""
         days = days.withColumn("expected", F.lit(self.mean_units))
         for key, table in self.factors:
-            days = derive(lookup(days, table, key), expected="expected * coalesce(_factor, 1)").drop("_factor")
+            with_factor = lookup(days, table, key)
+            days = derive(with_factor, expected="expected * coalesce(_factor, 1)").drop("_factor")
         return days
 
 
@@ -78,7 +79,8 @@ def forecast_daily_units(
         past, future = days.where(is_past), days.where(~is_past)
         model = DemandModel.fit(past, [["item_code"], ["store_name"], ["weekday", "deal"]])
         calibrated = lookup(model.expect(future), _typical_share(model.expect(past)), ["priced"])
-        return checkpoint(calibrated.selectExpr(*PAIR_DAY, "units", "expected * coalesce(share, 1) AS predicted_units"))
+        predicted = derive(calibrated, predicted_units="expected * coalesce(share, 1)")
+        return checkpoint(predicted.select(*PAIR_DAY, "units", "predicted_units"))
 
 
 def _typical_share(days: DataFrame) -> DataFrame:
@@ -103,7 +105,9 @@ def promo_gain(sales: DataFrame, discount_threshold: float = DISCOUNT_THRESHOLD)
     cases. An item that was never sold at its usual price has basis 'chain': its promotions are taken
     to have lifted sales as much as all the others did together.
 
-    Days without sales leave no lines, so both sides describe days on which the item sold.
+    Baseline revenue is at the price the item fetched on ordinary days. The recommended price is only
+    a fallback, as it can be stale. Days without sales leave no lines, so both sides describe days on
+    which the item sold.
     """
     with pass_tables(sales.sparkSession, "demand") as save:
         episodes = checkpoint(_episodes_with_baseline(save(_days(sales, discount_threshold))))
@@ -132,14 +136,16 @@ def _episodes_with_baseline(days: DataFrame) -> DataFrame:
     """Each episode with the units `expected` of ordinary days, and the price it would have had."""
     ordinary = days.where("NOT promo AND units > 0")
     model = DemandModel.fit(ordinary, [["item_code"], ["store_name"], ["weekday"], PAIR])
-    markup = f"avg(try_divide(price, rrp)) FILTER (WHERE price > 0 AND price <= {_MAX_USUAL_MARKUP} * rrp)"
-    items = aggregate(ordinary, ["item_code"], markup=f"coalesce({markup}, 1)")
+    plausible = f"price > 0 AND (rrp > 0 AND price > {_MAX_USUAL_MARKUP} * rrp) IS NOT TRUE"
+    items = aggregate(
+        ordinary, ["item_code"], seen="true", item_price=f"exp(avg(ln(price)) FILTER (WHERE {plausible}))"
+    )
     return aggregate(
         lookup(model.expect(episode_days(days)), measured(items), ["item_code"]),
         [*PAIR, "episode"],
         **EPISODE_MEASURES,
         revenue="sum(revenue)",
         expected="sum(expected)",
-        usual_price="avg(greatest(rrp, 0) * coalesce(markup, 1))",
-        basis="if(count(markup) > 0, 'item', 'chain')",
+        usual_price="coalesce(max(item_price), avg(rrp) FILTER (WHERE rrp > 0))",
+        basis="if(count(seen) > 0, 'item', 'chain')",
     )

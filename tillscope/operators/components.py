@@ -17,7 +17,8 @@ def smallest_connected(links: DataFrame) -> DataFrame:
 
     The roots themselves, and so all unlinked nodes, have no row.
     """
-    downward = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
+    proper = links.toDF("a", "b").where("a != b")
+    downward = proper.selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
     with pass_tables(links.sparkSession, "components") as save:
         edges = save(downward.distinct())
         while not _forms_stars(edges):

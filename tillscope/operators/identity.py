@@ -42,7 +42,8 @@ def similar_supplier_names(sales: DataFrame) -> DataFrame:
     in_one_shard = lookup(names, shards, ["form"]).selectExpr(
         "form", "pmod(xxhash64(name.supplier), shards) AS shard", "name"
     )
-    partners = lookup(names.toDF("other", "other_name"), lookup(matches, shards, ["form"]), ["other"], "inner")
+    sharded_matches = lookup(matches, shards, ["form"])
+    partners = lookup(names.toDF("other", "other_name"), sharded_matches, ["other"], "inner")
     in_every_shard = derive(partners, shard="explode(sequence(0L, shards - 1))")
     pairs = lookup(in_every_shard, in_one_shard.hint("merge"), ["form", "shard"], "inner")
     ordered = derive(pairs, a="least(name, other_name)", b="greatest(name, other_name)")

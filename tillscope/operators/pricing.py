@@ -31,7 +31,7 @@ def supplier_prices(sales: DataFrame, by: Sequence[str] = CELL) -> DataFrame:
 
 def _side_price(side: str) -> str:
     """A side has no price if returns cancel its sales, or if one of its suppliers has none."""
-    return f"CASE WHEN {side}_units > 0 AND {side}_unpriced = 0 THEN try_divide({side}_value, {side}_units) END"
+    return f"if({side}_units > 0 AND {side}_unpriced = 0, try_divide({side}_value, {side}_units), NULL)"
 
 
 def compare_sides(suppliers: DataFrame, focal_pattern: str, by: Sequence[str] = CELL) -> DataFrame:
@@ -43,7 +43,8 @@ def compare_sides(suppliers: DataFrame, focal_pattern: str, by: Sequence[str] =
     }
     cells = aggregate(suppliers.withColumn("is_focal", is_focal(focal_pattern)), by, **totals)
     priced = derive(cells, focal_avg_price=_side_price("focal"), peer_avg_price=_side_price("peer"))
-    return derive(priced, price_index="try_divide(focal_avg_price, peer_avg_price)").select(*by, *CELL_MEASURES)
+    indexed = derive(priced, price_index="try_divide(focal_avg_price, peer_avg_price)")
+    return indexed.select(*by, *CELL_MEASURES)
 
 
 def price_index(sales: DataFrame, focal_pattern: str, by: Sequence[str] = CELL) -> DataFrame:
@@ -70,7 +71,7 @@ def weekly_price_index(sales: DataFrame, focal_pattern: str) -> DataFrame:
     """The chain-wide index of each week from Monday to Sunday, beside that of the week before."""
     dated = sales.withColumn("week_start", week_start("date_of_sale"))
     weeks = checkpoint(rollup(price_index(dated, focal_pattern, ["week_start", *CELL]), ["week_start"]))
-    previous = weeks.selectExpr("date_add(week_start, 7) AS week_start", "price_index_rollup AS previous_index")
+    previous = weeks.selectExpr("week_start + 7 AS week_start", "price_index_rollup AS previous_index")
     return weeks.join(previous, "week_start", "left")
 
 

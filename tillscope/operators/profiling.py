@@ -26,7 +26,7 @@ _LENGTHS = {
     "n_values": "coalesce(sum({n_rows}) FILTER (WHERE {value} IS NOT NULL), 0)",
     "n_empty": "coalesce(sum({n_rows}) FILTER (WHERE string({value}) = ''), 0)",
     "min_length": "bigint(min(length({value})))",
-    "mean_length": "try_divide(sum(length({value}) * {n_rows}), sum({n_rows}) FILTER (WHERE {value} IS NOT NULL))",
+    "mean_length": "try_divide(sum(length({value}) * {n_rows}), sum(if({value} IS NULL, 0, {n_rows})))",
     "max_length": "bigint(max(length({value})))",
 }
 

@@ -52,9 +52,9 @@ _DAY_PRICE_TOTALS = ("baseline_price_sum", "baseline_price_n", "promo_price_sum"
 
 def day_totals(sales: DataFrame, discount_threshold: float = DISCOUNT_THRESHOLD) -> DataFrame:
     """Totals per store, item and date. Lines without a store or date form groups of their own."""
-    lines = derive(known(sales, ["item_code"]), depth=discount_depth(), promo=is_promo_line(discount_threshold))
+    lines = derive(sales, depth=discount_depth(), promo=is_promo_line(discount_threshold))
     days = aggregate(
-        lines,
+        known(lines, ["item_code"]),
         PAIR_DAY,
         units=sum_or_zero("quantity"),
         revenue=sum_or_zero("total_sales"),
@@ -149,9 +149,8 @@ def tag_lines(
 ) -> DataFrame:
     """Add to every line its discount depth, its own promotion flag and that of its pair."""
     lines = derive(sales, discount_depth=discount_depth(), is_promo_day=is_promo_line(discount_threshold))
-    days = aggregate(
-        derive(lines, promo_date="if(is_promo_day, date_of_sale, NULL)"), [*PAIR, "promo_date"], _lines="count(*)"
-    )
+    dated = derive(lines, promo_date="if(is_promo_day, date_of_sale, NULL)")
+    days = aggregate(dated, [*PAIR, "promo_date"], _lines="count(*)")
     promoted = (F.count("promo_date") >= min_days) & ~any_null(PAIR)
     pairs = aggregate(days, PAIR, on_promo=promoted, _lines="sum(_lines)")
     return salted_lookup(lines, pairs, PAIR, "_lines").drop("_lines")

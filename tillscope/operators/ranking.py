@@ -74,7 +74,9 @@ def exact_quantiles(
         _start=F.sum("_size").over(group.orderBy("_slice")) - F.col("_size"),
         _total=F.sum("_size").over(group),
     )
-    is_wanted = " OR ".join(f"(ceil({at}) >= _start AND floor({at}) < _start + _size)" for at in ranks.values())
+    is_wanted = " OR ".join(
+        f"(ceil({rank}) >= _start AND floor({rank}) < _start + _size)" for rank in ranks.values()
+    )
     up_to_here = F.sum("_copies").over(Window.partitionBy(*slice_key).orderBy(value))
     placed = derive(
         lookup(sliced, slices.where(is_wanted), slice_key, "inner"),
@@ -82,7 +84,8 @@ def exact_quantiles(
     )
 
     def interpolated(rank: str) -> str:
-        below, above = (f"max({value}) FILTER (WHERE _start <= {whole}({rank}))" for whole in ("floor", "ceil"))
+        below = f"max({value}) FILTER (WHERE _start <= floor({rank}))"
+        above = f"max({value}) FILTER (WHERE _start <= ceil({rank}))"
         return f"{below} + ({above} - {below}) * (max({rank}) % 1)"
 
     return aggregate(placed, by, **{name: interpolated(rank) for name, rank in ranks.items()})

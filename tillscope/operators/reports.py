@@ -103,7 +103,9 @@ def health_correlation(health: DataFrame, metrics: Sequence[str] = (*RATES, SCOR
     values = health.select(*metrics)
     # A row of nulls changes no correlation and keeps every pair listed for an empty table.
     padded = values.union(literal_table(health.sparkSession, values.schema, [()]))
-    pairs = stacked({"metric_a": f"'{a}'", "metric_b": f"'{b}'", "a": a, "b": b} for a in metrics for b in metrics)
+    pairs = stacked(
+        {"metric_a": f"'{a}'", "metric_b": f"'{b}'", "a": a, "b": b} for a in metrics for b in metrics
+    )
     complete = derive(padded.select(pairs), a="if(b IS NULL, NULL, a)", b="if(a IS NULL, NULL, b)")
     return aggregate(
         complete,

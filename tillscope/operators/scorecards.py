@@ -38,14 +38,10 @@ def store_scorecard(sales: DataFrame, settings: Settings) -> DataFrame:
     key = ["store_name"]
     results = _pair_results(known(sales, PAIR), settings).select(*key, "on_promo", reports.UPLIFT)
     stores, outcomes = run_together(
-        sales.sparkSession,
-        [
-            lambda: _judged_stores(sales, settings),
-            lambda: checkpoint(aggregate(results, results.columns, items="count(*)")),
-        ],
+        sales.sparkSession, [lambda: _judged_stores(sales, settings), lambda: checkpoint(results)]
     )
-    items = aggregate(outcomes, key, items_sold="sum(items)", items_on_promo="sum(if(on_promo, items, 0))")
-    uplift = exact_quantiles(outcomes, key, reports.UPLIFT, _MEDIAN_UPLIFT, frequency="items")
+    items = aggregate(outcomes, key, items_sold="count(*)", items_on_promo="count_if(on_promo)")
+    uplift = exact_quantiles(outcomes, key, reports.UPLIFT, _MEDIAN_UPLIFT)
     prices = reports.store_means(pricing.price_index(sales, settings.required_focal_pattern()))
     scorecard = _side_by_side(key, stores, items, uplift, prices)
     return scorecard.fillna(0, subset=["items_sold", "items_on_promo"])

@@ -18,9 +18,9 @@ _FREQUENT_ITEMS_ERROR = 3.5
 def distinct_counts(table: DataFrame) -> DataFrame:
     """Per column, the exact number of values and a HyperLogLog estimate of how many differ."""
     # The sketch takes neither doubles nor dates and skips empty text, so it is fed hashes.
-    hashed = "if({0} IS NULL, NULL, xxhash64({0}))"
+    hashed = "if({value} IS NULL, NULL, xxhash64({value}))"
     estimate = f"hll_sketch_estimate(hll_sketch_agg({hashed}, {_HLL_LOG_REGISTERS}))"
-    return measure_columns(table, table.columns, n_values="count({0})", approx_distinct=estimate)
+    return measure_columns(table, table.columns, n_values="count({value})", approx_distinct=estimate)
 
 
 def quantiles(table: DataFrame, pcts: Sequence[int] = QUANTILE_PCTS, rank_error: float = 0.0005) -> DataFrame:
@@ -29,8 +29,8 @@ def quantiles(table: DataFrame, pcts: Sequence[int] = QUANTILE_PCTS, rank_error:
     columns = measure_columns(
         table,
         columns_of_kind(table, "number"),
-        n_values="count({0})",
-        estimates=f"percentile_approx(double({{0}}), array({fractions}), {math.ceil(1 / rank_error)})",
+        n_values="count({value})",
+        estimates=f"percentile_approx(double({{value}}), array({fractions}), {math.ceil(1 / rank_error)})",
     )
     per_pct = stacked(
         {"pct": f"{pct}L", "n_values": "n_values", "approx_value": f"estimates[{index}]"}
@@ -50,7 +50,7 @@ def frequent_values(table: DataFrame, min_share: float = 0.01) -> DataFrame:
         table,
         columns_of_kind(table, "text"),
         cut=f"count(*) * {double(0.75 * min_share)}",
-        top=f"approx_top_k(string({{0}}), {candidates}, {tracked})",
+        top=f"approx_top_k(string({{value}}), {candidates}, {tracked})",
     )
     found = columns.selectExpr("column_name", "cut", "inline(top) AS (text_value, approx_rows)")
     return found.where("text_value IS NOT NULL AND approx_rows >= cut").drop("cut")

@@ -34,8 +34,9 @@ class SalesHistory:
 
     def __init__(self, spark: SparkSession, folder: str, columns: Sequence[str] = STANDARD_COLUMNS) -> None:
         self._schema = delivery_schema(columns)
-        self._settled = StoredTable(spark, filesystem.join(folder, "settled"), self._schema, by_period("month"))
-        self._recent = StoredTable(spark, filesystem.join(folder, "recent"), self._schema, by_period("week"))
+        settled, recent = filesystem.join(folder, "settled"), filesystem.join(folder, "recent")
+        self._settled = StoredTable(spark, settled, self._schema, by_period("month"))
+        self._recent = StoredTable(spark, recent, self._schema, by_period("week"))
 
     def start_from(self, lines: DataFrame) -> None:
         """Store the lines that precede all deliveries, unless an earlier run has done so."""

@@ -26,8 +26,13 @@ def _stage_records(file_sets: Iterable[DataFrame], path: str) -> DataFrame:
     return stage(to_sales(exports.decode(file_sets)), path)
 
 
+def _save_list(files: DataFrame, output_dir: str, name: str) -> DataFrame:
+    """Save a list of files in few parts, and return it in a form that outlives the staged records."""
+    return save_table(checkpoint(files.hint("rebalance")), output_dir, name)
+
+
 def _report_refusals(records: DataFrame, output_dir: str) -> DataFrame:
-    refused = save_table(checkpoint(exports.refused_files(records).hint("rebalance")), output_dir, REFUSED_FILES)
+    refused = _save_list(exports.refused_files(records), output_dir, REFUSED_FILES)
     if not refused.isEmpty():
         logger.warning("Some files were not loaded; see %s", csv_path(output_dir, REFUSED_FILES))
     return refused
@@ -50,7 +55,7 @@ def ingest_exports(spark: SparkSession, file_sets: Iterable[DataFrame], output_d
         lines = exports.sales_lines(records).drop("file_id")
         steps = {
             SALES: lambda: stage(lines, parquet_path(output_dir, SALES)),
-            FILE_REPORT: lambda: save_table(checkpoint(exports.file_report(records)), output_dir, FILE_REPORT),
+            FILE_REPORT: lambda: _save_list(exports.file_report(records), output_dir, FILE_REPORT),
             REFUSED_FILES: lambda: _report_refusals(records, output_dir),
         }
         return dict(zip(steps, run_together(spark, steps.values())))

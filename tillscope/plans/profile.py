@@ -14,10 +14,14 @@ from tillscope.workspace import checkpoint
 
 PAGE_NAME = "profile.html"
 
-_PAGE_STYLE = """
-body { font-family: sans-serif } table { border-collapse: collapse }
+_PAGE_HEAD = """<!DOCTYPE html>
+<meta charset="utf-8">
+<title>Sales profile</title>
+<style>
+body { font-family: sans-serif }
+table { border-collapse: collapse }
 th, td { border: 1px solid #ccc; padding: 2px 8px; text-align: left; white-space: pre-wrap }
-"""
+</style>"""
 
 
 def save_profile(table: DataFrame, reports_dir: str) -> Tables:
@@ -38,19 +42,25 @@ def save_profile(table: DataFrame, reports_dir: str) -> Tables:
 
 def save_page(spark: SparkSession, parts: Tables, reports_dir: str) -> None:
     """Put the saved parts on one HTML page. Their size depends on the columns, not on the rows."""
-
-    def row(tag: str, cells: Iterable[object]) -> str:
-        texts = ("" if cell is None else f"{cell:.6g}" if isinstance(cell, float) else str(cell) for cell in cells)
-        return "<tr>" + "".join(f"<{tag}>{escape(text)}</{tag}>" for text in texts) + "</tr>"
-
-    page = ['<!DOCTYPE html><meta charset="utf-8"><title>Sales profile</title>', f"<style>{_PAGE_STYLE}</style>"]
+    page = [_PAGE_HEAD]
     for name, part in parts.items():
-        rows = sorted(read_table(spark, reports_dir, name, part.schema).collect(), key=lambda cells: cells[:2])
         title = name.removeprefix("profile_").replace("_", " ").capitalize()
-        page += [f"<h2>{title}</h2><table>", row("th", part.columns), *(row("td", each) for each in rows), "</table>"]
+        rows = read_table(spark, reports_dir, name, part.schema).collect()
+        page += [f"<h2>{title}</h2>", "<table>", _html_row("th", part.columns)]
+        page += [_html_row("td", row) for row in sorted(rows, key=lambda row: row[:2])]
+        page.append("</table>")
     filesystem.write_note(spark, filesystem.join(reports_dir, PAGE_NAME), "\n".join(page))
 
 
+def _html_row(tag: str, cells: Iterable[object]) -> str:
+    def shown(cell: object) -> str:
+        if isinstance(cell, float):
+            return f"{cell:.6g}"
+        return "" if cell is None else escape(str(cell))
+
+    return "<tr>" + "".join(f"<{tag}>{shown(cell)}</{tag}>" for cell in cells) + "</tr>"
+
+
 def run(spark: SparkSession, input_path: str, reports_dir: str, page: bool = True) -> Tables:
     """Load a CSV, Parquet or workbook input and save its profile, as tables and as a `page` to read."""
     parts = save_profile(load_sales(spark, input_path), reports_dir)

@@ -23,7 +23,7 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 # A file travels as one value, and Spark cannot hold one of 2 GiB.
 MAX_FILE_BYTES = 1 << 30
 
-_STATUS = "CASE WHEN format IS NULL THEN 'unsupported' WHEN reason IS NULL THEN 'loaded' ELSE 'unreadable' END"
+_STATUS = "if(format IS NULL, 'unsupported', if(reason IS NULL, 'loaded', 'unreadable'))"
 
 
 def as_export_files(binary_files: DataFrame) -> DataFrame:
@@ -65,7 +65,8 @@ def decode(file_sets: Iterable[DataFrame]) -> DataFrame:
     """
     files = reduce(DataFrame.unionByName, (derive(files, content="binary(content)") for files in file_sets))
     records = unpack_files(_spread(files.withColumn("format", format_of_name("file_name"))), FILE_LABELS)
-    return records.withColumns({name: null_if_token(name, "format != 'parquet'") for name in STANDARD_COLUMNS})
+    spells_nulls = "format != 'parquet'"
+    return records.withColumns({name: null_if_token(name, spells_nulls) for name in STANDARD_COLUMNS})
 
 
 def _spread(files: DataFrame) -> DataFrame:

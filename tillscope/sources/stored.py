@@ -138,7 +138,8 @@ class StoredTable:
     def _write(self, rows: DataFrame, mode: str, shuffle: bool, **subfolders: str) -> None:
         name = self._partitioning.name
         levels = {name: self._partitioning.value, **subfolders}
-        columns = {field.name: f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self.schema}
+        kinds = {field.name: field.dataType.simpleString() for field in self.schema}
+        columns = {column: f"CAST({column} AS {kind})" for column, kind in kinds.items()}
         placed = rows.selectExpr(*(f"{sql} AS {column}" for column, sql in (columns | levels).items()))
         if shuffle:
             # Rebalancing gathers small partitions into one file and splits large ones over tasks.

@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
 from itertools import count
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,7 +29,8 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(_SETTING, None)
     with _setup_lock:
-        if context.getCheckpointDir() is None:
+        current = context.getCheckpointDir()
+        if current is None or (configured and urlparse(configured).path.strip("./") not in current):
             context.setCheckpointDir(configured or _local_folder(context.master))
     return configured or context.getCheckpointDir()
 
