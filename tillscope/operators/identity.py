@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillscope.functions.text import plain_form
 from tillscope.operators.components import smallest_connected
 from tillscope.operators.frames import aggregate, derive, known
-from tillscope.operators.joins import lookup, with_totals
+from tillscope.operators.joins import lookup, shuffle_partitions, with_totals
 from tillscope.workspace import checkpoint
 
 # A plain form with more spellings than this has them split over several join keys.
@@ -45,7 +45,9 @@ def similar_supplier_names(sales: DataFrame) -> DataFrame:
     sharded_matches = lookup(matches, shards, ["form"])
     partners = lookup(names.toDF("other", "other_name"), sharded_matches, ["other"], "inner")
     in_every_shard = derive(partners, shard="explode(sequence(0L, shards - 1))")
-    pairs = lookup(in_every_shard, in_one_shard.hint("merge"), ["form", "shard"], "inner")
+    # A stated number of partitions keeps Spark from merging the shards again for their small input.
+    key, partitions = ["form", "shard"], shuffle_partitions(sales.sparkSession)
+    pairs = in_every_shard.repartition(partitions, *key).join(in_one_shard.hint("merge"), key)
     ordered = derive(pairs, a="least(name, other_name)", b="greatest(name, other_name)")
     return ordered.where("form != other OR name < other_name").selectExpr(
         "a.supplier AS supplier_a",

@@ -77,11 +77,14 @@ def join_strategy(table: DataFrame) -> str:
     lengths = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind == "string"]
     row_size = " + ".join([f"{_BYTES_PER_VALUE * len(table.columns)}L", *lengths])
     [[size]] = table.selectExpr(f"coalesce(sum({row_size}), 0)").collect()
-    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     limit = hash_table_limit(table.sparkSession)
     if size <= limit:
         return "broadcast"
-    return "shuffle_hash" if size <= limit * partitions else "merge"
+    return "shuffle_hash" if size <= limit * shuffle_partitions(table.sparkSession) else "merge"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def hash_table_limit(spark: SparkSession) -> int:
@@ -115,7 +118,7 @@ def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], n_rows
     strategy = join_strategy(table)
     if strategy == "broadcast":
         return lookup(rows, table.hint(strategy), keys)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     hottest = table.where(F.col(n_rows) > _ROWS_PER_SHARD).orderBy(F.desc(n_rows), *keys).limit(_MAX_HOT_KEYS)
     shards = hottest.selectExpr(*keys, f"least(ceil({n_rows} / {_ROWS_PER_SHARD}), {partitions}) AS _shards")
 

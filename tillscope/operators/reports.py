@@ -5,6 +5,7 @@ breaks ties. A report therefore does not change with the partitioning of its inp
 """
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -103,8 +104,10 @@ def health_correlation(health: DataFrame, metrics: Sequence[str] = (*RATES, SCOR
     values = health.select(*metrics)
     # A row of nulls changes no correlation and keeps every pair listed for an empty table.
     padded = values.union(literal_table(health.sparkSession, values.schema, [()]))
+    # Both orders of a pair feed the same values in, so the matrix is symmetric to the last digit.
     pairs = stacked(
-        {"metric_a": f"'{a}'", "metric_b": f"'{b}'", "a": a, "b": b} for a in metrics for b in metrics
+        {"metric_a": f"'{a}'", "metric_b": f"'{b}'", "a": min(a, b), "b": max(a, b)}
+        for a, b in product(metrics, repeat=2)
     )
     complete = derive(padded.select(pairs), a="if(b IS NULL, NULL, a)", b="if(a IS NULL, NULL, b)")
     return aggregate(

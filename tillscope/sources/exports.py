@@ -46,7 +46,10 @@ def as_export_files(binary_files: DataFrame) -> DataFrame:
 
 
 def files_in_folders(spark: SparkSession, *folders: str) -> DataFrame:
-    """Every file at or under the given paths or globs."""
+    """The files at or under the given paths or globs.
+
+    Spark's listing leaves out files of zero bytes and names that start with a dot or an underscore.
+    """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     return as_export_files(reader.load([str(folder) for folder in folders]))
 
@@ -63,16 +66,21 @@ def decode(file_sets: Iterable[DataFrame]) -> DataFrame:
     header record, which holds the header that feeds each column, or else the reason why the file was
     refused. Its other records are its sales lines.
     """
-    files = reduce(DataFrame.unionByName, (derive(files, content="binary(content)") for files in file_sets))
-    records = unpack_files(_spread(files.withColumn("format", format_of_name("file_name"))), FILE_LABELS)
+    files = _spread([derive(file_set, content="binary(content)") for file_set in file_sets])
+    records = unpack_files(files.withColumn("format", format_of_name("file_name")), FILE_LABELS)
     spells_nulls = "format != 'parquet'"
     return records.withColumns({name: null_if_token(name, spells_nulls) for name in STANDARD_COLUMNS})
 
 
-def _spread(files: DataFrame) -> DataFrame:
-    """Decoding costs far more than the bytes suggest, so a few archive files are fanned out."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files if len(files.inputFiles()) >= cores else files.repartition(cores, "source", "file_id")
+def _spread(file_sets: list[DataFrame]) -> DataFrame:
+    """All the files. Decoding costs far more than the bytes suggest, so sets in few parts are fanned out."""
+    cores = file_sets[0].sparkSession.sparkContext.defaultParallelism
+    wide, narrow = [], []
+    for file_set in file_sets:
+        (wide if len(file_set.inputFiles()) >= cores else narrow).append(file_set)
+    if narrow:
+        wide.append(reduce(DataFrame.unionByName, narrow).repartition(cores, "source", "file_id"))
+    return reduce(DataFrame.unionByName, wide)
 
 
 def header_mapping(records: DataFrame) -> DataFrame:
