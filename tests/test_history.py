@@ -3,7 +3,7 @@ import pytest
 from tests.builders import awkward_deliveries, awkward_lines, day, delivery, frame, lines, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.stops import stop_while_replacing
-from tillscope.plans.history import SalesHistory, merge_deliveries
+from tillscope.plans.history import SalesHistory, UpliftTable, merge_deliveries
 from tillscope.queries import incremental_sql
 from tillscope.schema import DELIVERY_SCHEMA, STANDARD_COLUMNS
 
@@ -65,3 +65,20 @@ def test_a_stopped_compaction_is_finished_by_the_next(spark, tmp_path):
     plain_table = spark.read.parquet(str(tmp_path / "settled"))
     assert_same_rows(plain_table.select("item_code"), [["kept"], ["new"], ["stray"]])
     assert spark.read.parquet(str(tmp_path / "recent")).isEmpty()
+
+
+def test_first_lines_cannot_wipe_a_history_that_began_without_any(spark, tmp_path):
+    feed = delivery(1, 0, lines(COLUMNS, ("A", day(1), "delivered")))
+    history, _ = merge_deliveries(frame(spark, feed, DELIVERY_SCHEMA), tmp_path)
+    history.compact()
+    history, _ = merge(spark, tmp_path, [])
+    assert items_in(history) == ["delivered"]
+
+
+def test_a_history_refuses_other_settings_than_it_was_built_with(spark, tmp_path):
+    SalesHistory(spark, tmp_path)
+    UpliftTable(spark, tmp_path)
+    with pytest.raises(ValueError, match="use a new folder"):
+        SalesHistory(spark, tmp_path, columns=COLUMNS.split())
+    with pytest.raises(ValueError, match="use a new folder"):
+        UpliftTable(spark, tmp_path, discount_threshold=0.2)

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.lines import any_null, discount_depth, is_promo_line
 from tillscope.functions.numbers import ratio_of_sums, sum_or_zero
-from tillscope.operators.frames import aggregate, derive, known, literal_table, stacked, sums
+from tillscope.operators.frames import aggregate, derive, known, stacked, sums
 from tillscope.operators.joins import lookup, salted_lookup, with_totals
-from tillscope.schema import COUNT, ITEM_ATTRIBUTES, NUMBER_COLUMNS, PAIR, PRICE, schema_of
+from tillscope.schema import ITEM_ATTRIBUTES, NUMBER_COLUMNS, PAIR, PRICE
 from tillscope.settings import DISCOUNT_THRESHOLD, PROMO_MIN_DAYS
 from tillscope.workspace import checkpoint, checkpoint_all
 
@@ -255,19 +255,18 @@ def threshold_sweep(
     days = aggregate(discounted, PAIR_DAY, **{test: f"bool_or({test})" for test in tests})
     pairs = aggregate(days, PAIR, **{test: f"count_if({test})" for test in tests})
 
-    per_threshold = stacked({"threshold_pct": str(pct), "days": f"at_{pct}"} for pct in threshold_pcts)
-    passing = (
-        pairs.select("item_code", per_threshold)
-        .withColumn("min_days", F.explode(F.lit(list(min_days))))
-        .where("days >= min_days")
+    grid = {f"pairs_{pct}_{least}": (pct, least) for pct, least in product(threshold_pcts, min_days)}
+    promoted = {name: f"count_if(at_{pct} >= {least})" for name, (pct, least) in grid.items()}
+    results = stacked(
+        {
+            "threshold_pct": f"{pct}L",
+            "min_days": f"{least}L",
+            "pairs_on_promo": f"coalesce(sum({name}), 0)",
+            "items_on_promo": f"count_if({name} > 0)",
+        }
+        for name, (pct, least) in grid.items()
     )
-    grid = literal_table(
-        sales.sparkSession, schema_of(threshold_pct=COUNT, min_days=COUNT), product(threshold_pcts, min_days)
-    )
-    counts = aggregate(
-        passing, grid.columns, pairs_on_promo="count(*)", items_on_promo="count(DISTINCT item_code)"
-    )
-    return grid.join(counts, grid.columns, "left").fillna(0)
+    return aggregate(pairs, ["item_code"], **promoted).agg(results)
 
 
 def episode_days(days: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from tillscope.operators.promotions import promo_uplift
 from tillscope.schema import PAIR, STANDARD_COLUMNS, STORE_DAY, delivery_schema
 from tillscope.settings import DISCOUNT_THRESHOLD
 from tillscope.sources.results import UPLIFT_SCHEMA
-from tillscope.sources.stored import StoredTable, by_period, by_store
+from tillscope.sources.stored import StoredTable, by_period, by_store, pin_settings
 from tillscope.workspace import checkpoint
 
 
@@ -33,13 +33,14 @@ class SalesHistory:
     """
 
     def __init__(self, spark: SparkSession, folder: str, columns: Sequence[str] = STANDARD_COLUMNS) -> None:
+        pin_settings(spark, filesystem.join(folder, "history.json"), columns=columns)
         self._schema = delivery_schema(columns)
         settled, recent = filesystem.join(folder, "settled"), filesystem.join(folder, "recent")
         self._settled = StoredTable(spark, settled, self._schema, by_period("month"))
         self._recent = StoredTable(spark, recent, self._schema, by_period("week"))
 
     def start_from(self, lines: DataFrame) -> None:
-        """Store the lines that precede all deliveries, unless an earlier run has done so."""
+        """Store the lines that precede all deliveries, unless an earlier run has started the history."""
         if not self._settled.is_created():
             undelivered = coerce_types(lines.select(*STANDARD_COLUMNS)).to(self._schema)
             self._settled.create(undelivered, shuffle=False)
@@ -84,11 +85,12 @@ class SalesHistory:
 
 
 class UpliftTable:
-    """`promo_uplift` of a sales history, stored. Its threshold must be the same in every run."""
+    """`promo_uplift` of a sales history, stored."""
 
     def __init__(
         self, spark: SparkSession, folder: str, discount_threshold: float = DISCOUNT_THRESHOLD
     ) -> None:
+        pin_settings(spark, filesystem.join(folder, "uplift.json"), discount_threshold=discount_threshold)
         self._table = StoredTable(spark, filesystem.join(folder, "uplift"), UPLIFT_SCHEMA, by_store())
         self._discount_threshold = discount_threshold
 
@@ -97,8 +99,10 @@ class UpliftTable:
         if not self._table.is_created():
             self._table.create(self._uplift_of(history.read()))
 
-    def exists(self) -> bool:
-        return self._table.is_created()
+    @staticmethod
+    def is_kept(spark: SparkSession, folder: str) -> bool:
+        """Whether an earlier run has asked for the table."""
+        return filesystem.exists(spark, filesystem.join(folder, "uplift.json"))
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -131,21 +135,21 @@ def merge_deliveries(
     keep_uplift: bool = False,
     discount_threshold: float = DISCOUNT_THRESHOLD,
     columns: Sequence[str] = STANDARD_COLUMNS,
-) -> tuple[SalesHistory, UpliftTable]:
+) -> tuple[SalesHistory, UpliftTable | None]:
     """Apply a feed of deliveries to the history in `folder`. After a stop, run it again.
 
     Args:
-        first_lines: What the history starts from; ignored once it has been stored.
+        first_lines: What the history starts from; ignored after the first run.
         batches: In how many steps the feed is applied. Each is committed on its own.
         keep_uplift: Whether to store an uplift table. One that exists is always kept current.
         columns: The standard columns that the history keeps, the same in every run.
     """
     spark = deliveries.sparkSession
-    history, uplift = SalesHistory(spark, folder, columns), UpliftTable(spark, folder, discount_threshold)
-    if first_lines is not None:
-        history.start_from(first_lines)
-    if keep_uplift:
+    history, uplift = SalesHistory(spark, folder, columns), None
+    history.start_from(deliveries.limit(0) if first_lines is None else first_lines)
+    if keep_uplift or UpliftTable.is_kept(spark, folder):
+        uplift = UpliftTable(spark, folder, discount_threshold)
         uplift.start_from(history)
     for batch in arrival_batches(deliveries, batches):
-        history.apply(batch, uplift if uplift.exists() else None)
+        history.apply(batch, uplift)
     return history, uplift

@@ -38,6 +38,16 @@ def by_store() -> Partitioning:
     return Partitioning("bucket", f"pmod(xxhash64(store_name), {STORE_BUCKETS})")
 
 
+def pin_settings(spark: SparkSession, path: str, **settings: object) -> None:
+    """Record the settings that stored tables are built with, and refuse to carry on with others."""
+    wanted = json.dumps(settings, sort_keys=True)
+    pinned = filesystem.read_note(spark, path)
+    if not pinned:
+        filesystem.write_note(spark, path, wanted)
+    elif json.loads(pinned) != json.loads(wanted):
+        raise ValueError(f"{path} holds {pinned}; use a new folder for {wanted}")
+
+
 class StoredTable:
     """A partitioned table whose updates survive a stop at any moment.
 
@@ -119,10 +129,7 @@ class StoredTable:
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> list[str]:
         """Delete the rows that match `keys` on its columns, insert `rows`, and name the partitions."""
         partitions = self.partitions_of(keys)
-        self.update(
-            partitions,
-            lambda stored: lookup(stored, keys, keys.columns, "left_anti").unionByName(rows),
-        )
+        self.update(partitions, lambda old: lookup(old, keys, keys.columns, "left_anti").unionByName(rows))
         return partitions
 
     def _copy_in_staged(self, partitions: Sequence[str]) -> None:

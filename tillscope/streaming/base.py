@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillscope import filesystem
-from tillscope.sources.stored import Partitioning, StoredTable
+from tillscope.sources.stored import Partitioning, StoredTable, pin_settings
 
 
 def file_stream(
@@ -33,9 +33,10 @@ class StreamJob(ABC):
     written to give the same tables however much of it had already happened.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, **settings: object) -> None:
         self.spark = spark
         self.folder = str(folder)
+        pin_settings(spark, filesystem.join(folder, "stream.json"), job=type(self).__name__, **settings)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job. The rows that it adds or changes go to `apply`."""

@@ -34,7 +34,7 @@ class DailySales(StreamJob):
     def __init__(
         self, spark: SparkSession, folder: str, discount_threshold: float = DISCOUNT_THRESHOLD
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, discount_threshold=discount_threshold)
         self._discount_threshold = discount_threshold
         self._lines = self._table("current_lines", _LINES, by_period("week"))
         self._days = self._table("daily_sales", _DAYS, by_period("week"))

@@ -42,7 +42,7 @@ class IssueRates(StreamJob):
         extreme_price_factor: float = EXTREME_PRICE_FACTOR,
         max_rate: float = RELIABLE_MAX_RATE,
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, extreme_price_factor=extreme_price_factor, max_rate=max_rate)
         self._max_rate = max_rate
         self._extreme_price_factor = extreme_price_factor
         by_week = by_period("week", "sent_date")

@@ -24,7 +24,7 @@ class PriceIndex(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, focal_pattern: str) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, focal_pattern=focal_pattern)
         self._focal_pattern = focal_pattern
         self._suppliers = self._table("supplier_prices", _SUPPLIER_PRICES, by_store())
         self._cells = self._table(PRICE_INDEX, RESULT_SCHEMAS[PRICE_INDEX], by_store())

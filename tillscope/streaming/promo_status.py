@@ -37,7 +37,7 @@ class PromoStatus(StreamJob):
         discount_threshold: float = DISCOUNT_THRESHOLD,
         min_days: int = PROMO_MIN_DAYS,
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, discount_threshold=discount_threshold, min_days=min_days)
         self._discount_threshold = discount_threshold
         self._min_days = min_days
         self._promoted = self._table("promo_status", _PROMOTED, by_store())

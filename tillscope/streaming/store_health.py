@@ -43,7 +43,7 @@ class StoreHealth(StreamJob):
     def __init__(
         self, spark: SparkSession, folder: str, extreme_price_factor: float = EXTREME_PRICE_FACTOR
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, extreme_price_factor=extreme_price_factor)
         self._extreme_price_factor = extreme_price_factor
         self._lines = self._table("lines", _LINES, by_period("week"))
         self._counts = self._table("day_counts", _DAY_COUNTS, by_period("month"))
