@@ -1,6 +1,7 @@
 """Loading one sales table, and saving and reading back tables. Damaged input here is made up."""
 
 import csv
+import random
 from datetime import UTC, date, datetime
 
 import pyarrow as pa
@@ -8,9 +9,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tests import plain_readers
 from tests.builders import awkward_lines, frame, parquet_file, sales, text_cell, workbook_file
 from tests.comparing import assert_same_rows
 from tillscope.schema import COUNT, NUMBER, TEXT, schema_of
+from tillscope.sources import csv_table
 from tillscope.sources.sales import load_sales
 from tillscope.sources.tables import csv_path, parquet_path, read_table, save_table
 
@@ -42,17 +45,27 @@ def test_every_format_loads_alike(spark, tmp_path, name, write):
     assert_same_rows(load_sales(spark, tmp_path / name), [LOADED])
 
 
-@pytest.mark.parametrize(("store", "splittable"), [('A ""1"", B', True), ("A\nB", False)])
-def test_a_large_csv_is_split_unless_fields_span_lines(
-    spark, tmp_path, set_conf, monkeypatch, store, splittable
-):
-    monkeypatch.setattr("tillscope.sources.sales._LARGE_CSV_BYTES", 1000)
-    set_conf({"spark.sql.files.maxPartitionBytes": "4000"})
-    (tmp_path / "bulk.csv").write_text("Store,Qty\n" + f'"{store}",1\n' * 1000, encoding="utf-8-sig")
+@pytest.mark.usefixtures("like_a_cluster")
+@pytest.mark.parametrize(
+    ("fields", "parallel"),
+    [
+        (["plain", '"a ""b"", c"', '5" nail'], True),
+        (["plain", '"a\r\n\r\nb,""c"""', '"a\n""\nb,1\n"'], True),
+        (['"a\nb"', '5" nail'], False),
+    ],
+    ids=["whole lines", "line breaks", "line breaks and stray quotes"],
+)
+def test_a_large_csv_is_read_whole_by_many_tasks(spark, tmp_path, set_conf, monkeypatch, fields, parallel):
+    monkeypatch.setattr(csv_table, "_LARGE_FILE_BYTES", 1000)
+    set_conf({"spark.sql.files.maxPartitionBytes": "2000"})
+    rng = random.Random(0)
+    records = [f"{rng.choice(fields)},{number},{rng.choice(fields)}" for number in range(1000)]
+    text = "\r\n".join(["Store,Qty,Vendor", *records, "", ""])
+    (tmp_path / "bulk.csv").write_bytes(text.encode("utf-8-sig"))
     loaded = load_sales(spark, tmp_path / "bulk.csv")
 
-    assert_same_rows(loaded.groupBy("store_name").sum("quantity"), [(store.replace('""', '"'), 1000.0)])
-    assert (loaded.select(F.spark_partition_id()).distinct().count() > 1) == splittable
+    assert_same_rows(loaded, plain_readers.sales_lines(plain_readers.csv_grid(text)))
+    assert (loaded.select(F.spark_partition_id()).distinct().count() > 2) == parallel
 
 
 def test_csv_parts_with_different_headers_fail_the_load(spark, tmp_path):

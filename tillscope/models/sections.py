@@ -2,19 +2,21 @@
 
 Lines without a section drop out of the price index. Every word and word pair of a description votes
 for the sections it was seen in, the more strongly the more it keeps to one, so "YOGHURT" decides and
-"500G" hardly counts. The votes are a table, learned by counting and applied by a join.
+"500G" does not count. The votes are a table, learned by counting and applied by a join.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.text import word_pairs, words
-from tillscope.operators.frames import aggregate, known
+from tillscope.operators.frames import aggregate, derive, known
 from tillscope.operators.joins import lookup, with_totals
 from tillscope.workspace import checkpoint
 
 # Votes are whole numbers, so that their sum, and any tie, is the same in every order.
 _FULL_VOTE = 1_000_000
+# A section with a smaller share of a term's examples says nothing about that term.
+_MIN_SHARE = 0.1
 
 
 def _with_terms(rows: DataFrame, *keep: str) -> DataFrame:
@@ -32,9 +34,9 @@ def learn_votes(examples: DataFrame) -> DataFrame:
     """From rows of `description` and `section`, the `vote` of each `term` for each section."""
     seen = checkpoint(aggregate(_with_terms(examples, "section"), ["term", "section"], n="count(*)"))
     # The extra 1 keeps a term that was seen only once from looking certain.
-    return with_totals(seen, ["term"], total="sum(n) + 1").selectExpr(
-        "term", "section", f"ceil(pow(n / total, 4) * {_FULL_VOTE}) AS vote"
-    )
+    shares = derive(with_totals(seen, ["term"], total="sum(n) + 1"), share="n / total")
+    telling = shares.where(F.col("share") >= _MIN_SHARE)
+    return telling.selectExpr("term", "section", f"ceil(pow(share, 4) * {_FULL_VOTE}) AS vote")
 
 
 def predict_sections(items: DataFrame, examples: DataFrame) -> DataFrame:

@@ -68,7 +68,8 @@ def _one_edit_apart(forms: DataFrame) -> DataFrame:
     """
     inserted, replaced = (f"xxhash64(left(form, cut) || '?' || substr(form, cut + {n}))" for n in (1, 2))
     identified = derive(forms, id="sha1(form)")
-    filed = derive(identified, cut="explode(sequence(0, length(form)))").selectExpr(
+    spread = identified.repartition(shuffle_partitions(forms.sparkSession), "id")
+    filed = derive(spread, cut="explode(sequence(0, length(form)))").selectExpr(
         "id", f"explode(array_distinct(array({inserted}, {replaced}))) AS pattern"
     )
     shared = filed.join(filed.withColumnRenamed("id", "other_id").hint("merge"), "pattern")

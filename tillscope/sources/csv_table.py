@@ -1,0 +1,77 @@
+"""Read one CSV table as text, in parallel even if it is a single huge file with line breaks in its fields.
+
+Spark's reader can either cut a file into splits or follow quotes across lines, but not both.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillscope.operators.frames import aggregate, derive
+from tillscope.operators.joins import lookup, measured
+from tillscope.operators.ranking import ascending, ranked
+from tillscope.schema import TEXT, schema_of
+from tillscope.workspace import checkpoint
+
+# Files up to this size are simply read by one task each.
+_LARGE_FILE_BYTES = 256 << 20
+# Quotes further apart than this are taken for strays, not for the two ends of a field.
+_MAX_LINES_PER_RECORD = 10_000
+
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,\n]*+'
+_IS_FRAGMENT = rf"""contains(value, '"') AND value NOT RLIKE r'\A(?:{_FIELD}(?:,|\z))*+\z'"""
+
+
+def read_csv_table(spark: SparkSession, path: str) -> DataFrame:
+    """The records of a file, glob or folder of parts, as text columns under the headers as spelled.
+
+    Raises:
+        ValueError: If there is no header.
+    """
+    first_record = spark.read.csv(path, escape='"', multiLine=True).first()
+    if first_record is None:
+        raise ValueError(f"Cannot load {path}: it has no header")
+    headers = [header or "" for header in first_record]
+    # Spark can check every part against the headers only if they are fit to be column names.
+    nameable = all(headers) and len({header.lower() for header in headers}) == len(headers)
+    positions = [f"_{position}" for position in range(len(headers))]
+    schema = schema_of(**dict.fromkeys(headers if nameable else positions, TEXT))
+    reader = spark.read.schema(schema).options(header=True, enforceSchema=not nameable, escape='"')
+
+    files = spark.read.format("binaryFile").load(path)
+    [[n_files, largest]] = files.selectExpr("count(*)", "max(length)").collect()
+    if largest > _LARGE_FILE_BYTES:
+        if spark.read.text(path).where(_IS_FRAGMENT).isEmpty():
+            return reader.csv(path).toDF(*headers)
+        if n_files == 1 and (records := _rejoined_records(spark, path)) is not None:
+            fields = F.from_csv("value", ", ".join(f"{name} string" for name in positions), {"escape": '"'})
+            return records.select(F.inline(F.array(fields))).toDF(*headers)
+    return reader.csv(path, multiLine=True).toDF(*headers)
+
+
+def _rejoined_records(spark: SparkSession, path: str) -> DataFrame | None:
+    """The text of each record after the header, put together from the file's lines.
+
+    Lines with an odd number of quotes alternately open and close a record that spans lines. If stray
+    quotes upset that, the result is None, and the file can only be read from its start.
+    """
+    pieces = spark.read.text(path, lineSep="\n").selectExpr(
+        "value", "_metadata.file_block_start AS block", "monotonically_increasing_id() AS id"
+    )
+    lines = ranked(pieces, ascending("block", "id")).selectExpr("position AS line", "value")
+    ends = ranked(lines.where("""regexp_count(value, '"') % 2 = 1""").select("line"), ascending("line"))
+    spans = aggregate(ends, [F.ceil(F.col("position") / 2)], start="min(line)", stop="max(line)")
+    if not spans.where(f"stop - start NOT BETWEEN 1 AND {_MAX_LINES_PER_RECORD}").isEmpty():
+        return None
+
+    members = measured(spans.selectExpr("start", "explode(sequence(start, stop)) AS line"))
+    rejoined = aggregate(
+        lookup(lines, members, ["line"], "inner"),
+        ["start"],
+        value=r"array_join(sort_array(collect_list(struct(line, value))).value, '\n')",
+    )
+    records = lookup(lines, members, ["line"], "left_anti").union(checkpoint(rejoined))
+    if not records.where(_IS_FRAGMENT).isEmpty():
+        return None
+    filled = derive(records, value=r"trim(TRAILING '\r' FROM value)").where("value != ''")
+    header_line = lines.where(r"trim(TRAILING '\r' FROM value) != ''").agg(F.min("line")).scalar()
+    return filled.where(F.col("line") > header_line)

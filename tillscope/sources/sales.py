@@ -3,17 +3,14 @@
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from tillscope.functions.parsing import null_if_token
 from tillscope.operators.normalize import select_standard_columns, to_sales
-from tillscope.schema import SALES_COLUMNS, STANDARD_COLUMNS, TEXT
+from tillscope.schema import SALES_COLUMNS, STANDARD_COLUMNS
 from tillscope.sources import exports
+from tillscope.sources.csv_table import read_csv_table
 from tillscope.sources.formats import format_of_path
 
-_LARGE_CSV_BYTES = 256 << 20
-_WHOLE_RECORD = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+(?:,|\z))*+\z'
-
 
 def load_sales(spark: SparkSession, path: str) -> DataFrame:
     """Read a file, a glob or a folder of parts with the reader that the path's extension names.
@@ -39,37 +36,10 @@ def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _read_csv(spark: SparkSession, path: str) -> DataFrame:
-    first_record = spark.read.csv(path, escape='"', multiLine=True).first()
-    if first_record is None:
-        raise ValueError(f"Cannot load {path}: it has no header")
-    headers = [header or "" for header in first_record]
-    # Spark can check every part against the headers only if they are fit to be column names.
-    nameable = all(headers) and len({header.lower() for header in headers}) == len(headers)
-    names = headers if nameable else first_record.__fields__
-    body = spark.read.csv(
-        path,
-        StructType([StructField(name, TEXT) for name in names]),
-        header=True,
-        enforceSchema=not nameable,
-        escape='"',
-        multiLine=not _worth_splitting(spark, path),
-    )
-    text = select_standard_columns(body.toDF(*headers))
+    text = select_standard_columns(read_csv_table(spark, path))
     return text.withColumns({name: null_if_token(name) for name in STANDARD_COLUMNS})
 
 
-def _worth_splitting(spark: SparkSession, path: str) -> bool:
-    """Whether some CSV file is large, and every line is a whole record so that it can be cut anywhere.
-
-    A file whose fields hold line breaks has to be read from its start, by one task.
-    """
-    large_files = spark.read.format("binaryFile").load(path).where(F.col("length") > _LARGE_CSV_BYTES)
-    if large_files.isEmpty():
-        return False
-    line = F.col("value")
-    return spark.read.text(path).where(line.contains('"') & ~line.rlike(_WHOLE_RECORD)).isEmpty()
-
-
 def _read_as_exports(spark: SparkSession, path: str) -> DataFrame:
     """A damaged file fails the read: it was asked for by name, and nothing else would report it."""
     records = exports.decode([exports.files_in_folders(spark, path)])

@@ -17,8 +17,13 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# Readers rely on the marker to tell a finished table from one whose job was stopped.
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+_WRITE_OPTIONS = {
+    "emptyValue": "",
+    # Fields may hold line breaks, so each part file is read back by a single task.
+    "maxRecordsPerFile": 1_000_000,
+    # Readers rely on the marker to tell a finished table from one whose job was stopped.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+}
 
 
 def csv_path(folder: str, name: str) -> str:
@@ -38,8 +43,7 @@ def save_table(rows: DataFrame, folder: str, name: str, parquet: bool = False) -
     """
     if parquet or filesystem.exists(rows.sparkSession, parquet_path(folder, name)):
         rows = stage(rows, parquet_path(folder, name))
-    writer = rows.write.mode("overwrite").options(emptyValue="", **_CSV_DIALECT, **_MARK_SUCCESS)
-    writer.csv(csv_path(folder, name))
+    rows.write.mode("overwrite").options(**_CSV_DIALECT, **_WRITE_OPTIONS).csv(csv_path(folder, name))
     return rows
 
 
