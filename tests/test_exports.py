@@ -151,6 +151,16 @@ def test_refused_files_are_listed_with_the_reason_and_spoil_no_other(spark):
     assert_same_rows(exports.sales_lines(records).select("file_id", "store_name"), [(0, "A")])
 
 
+def test_an_oversized_file_in_a_folder_is_reported(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "MAX_FILE_BYTES", 20)
+    (tmp_path / "week 1").mkdir()
+    (tmp_path / "week 1" / "small.csv").write_text("Store\nA\n")
+    (tmp_path / "bulk.csv").write_text("Store\n" + "B\n" * 20)
+    report = exports.file_report(to_sales(exports.decode([exports.files_in_folders(spark, tmp_path)])))
+    expected = [("small.csv", "loaded", 1), ("bulk.csv", "unreadable", 0)]
+    assert_same_rows(report.select("file_name", "status", "n_lines"), expected)
+
+
 def test_kinds_of_workbook_cells(spark):
     headers = "".join(map(text_cell, ["Store", "SKU", "Qty", "Date"]))
     strings = "<si><r><t>NORTH </t></r><r><t>&amp; CO_x000D_</t></r><rPh><t>hint</t></rPh></si>"

@@ -64,7 +64,7 @@ def tables(request, spark):
 def test_estimated_distinct_counts_are_close(spark, tables):
     data_dir, _, columns = tables
     rows = queries.approx_distinct_counts(spark, data_dir).collect()
-    assert [row.column_name for row in rows] == list(columns)
+    assert sorted(row.column_name for row in rows) == sorted(columns)
     for name, n_values, estimate in rows:
         assert n_values == len(columns[name])
         assert estimate == pytest.approx(len(set(columns[name])), rel=0.03)
@@ -95,3 +95,10 @@ def test_a_frequent_value_stands_out_among_more_values_than_the_sketch_holds(spa
     text = F.expr("CASE WHEN id % 100 = 0 THEN 'frequent' WHEN id % 201 = 1 THEN 'rare' ELSE string(id) END")
     [found] = sketches.frequent_values(spark.range(0, 400_000, 1, 4).select(text.alias("text"))).collect()
     assert (found.text_value, found.approx_rows) == ("frequent", pytest.approx(4000, abs=1000))
+
+
+def test_estimates_hold_for_more_values_than_the_sketches_hold(spark):
+    numbers = spark.range(0, 2_000_000, 1, 16).select((F.col("id") * 7919 % 2_000_000).alias("number"))
+    assert sketches.distinct_counts(numbers).first().approx_distinct == pytest.approx(2_000_000, rel=0.03)
+    for row in sketches.quantiles(numbers).collect():
+        assert row.approx_value / 2_000_000 == pytest.approx(row.pct / 100, abs=0.001)

@@ -43,6 +43,16 @@ def test_no_python_and_no_join_without_a_key(spark, small_dir, plan_of, query):
     assert not re.search("Python|MapIn|Cartesian|NestedLoop", plan_of(query(spark, small_dir)))
 
 
+@pytest.mark.parametrize(
+    "query",
+    [promotion_queries.promo_threshold_sweep, health_queries.line_issue_flags, loading.coerce_text_lines],
+)
+def test_generated_code_is_small_enough_for_the_jvm_to_compile(spark, small_dir, set_conf, capsys, query):
+    set_conf({"spark.sql.adaptive.enabled": "false"})
+    query(spark, small_dir).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_exports_of_all_formats_enter_python_once(spark, small_dir, plan_of):
     plan = plan_of(exports.decode(dataset.export_files(spark, small_dir)))
     assert re.findall(r"\(\d+\) (\w*(?:Python|MapIn)\w*)", plan) == ["MapInArrow"]

@@ -10,8 +10,12 @@ def double(number: float) -> str:
 
 
 def finite(number: str) -> Column:
-    """The number, or null for NaN and infinity, so that null is the only kind of missing value."""
-    return F.expr(f"CASE WHEN abs({number}) < double('inf') THEN {number} END")
+    """The number, or null for NaN and infinity, so that null is the only kind of missing value.
+
+    The remainder by infinity is the number itself, or NaN if it is not finite. Unlike a CASE it names
+    the number once, which keeps the generated code small enough for the JVM to compile.
+    """
+    return F.expr(f"nanvl(({number}) % double('inf'), NULL)")
 
 
 def round_half_even(number: str, places: int) -> Column:

@@ -58,3 +58,8 @@ def literal_table(spark: SparkSession, schema: StructType, rows: Iterable[Sequen
     records = [dict(zip(schema.names, row)) for row in rows]
     table = spark.sql("SELECT 1").select(F.inline(F.from_json(F.lit(json.dumps(records)), ArrayType(schema))))
     return table if records else table.limit(0)
+
+
+def with_null_row(rows: DataFrame) -> DataFrame:
+    """The rows and one more, all null, so that an aggregate has a group even when there are none."""
+    return rows.union(literal_table(rows.sparkSession, rows.schema, [()]))

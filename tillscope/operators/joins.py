@@ -3,7 +3,7 @@
 import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.operators.frames import Expression, aggregate, derive, record
@@ -106,6 +106,11 @@ def measured(table: DataFrame) -> DataFrame:
     return saved.hint(join_strategy(saved))
 
 
+def is_hot(n_rows: str) -> Column:
+    """Whether a key with so many rows is worth spreading over several tasks."""
+    return F.col(n_rows) > _ROWS_PER_SHARD
+
+
 def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], n_rows: str) -> DataFrame:
     """A left `lookup` in a table with unique keys, whose column `n_rows` counts each key's `rows`.
 
@@ -119,7 +124,7 @@ def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], n_rows
     if strategy == "broadcast":
         return lookup(rows, table.hint(strategy), keys)
     partitions = shuffle_partitions(rows.sparkSession)
-    hottest = table.where(F.col(n_rows) > _ROWS_PER_SHARD).orderBy(F.desc(n_rows), *keys).limit(_MAX_HOT_KEYS)
+    hottest = table.where(is_hot(n_rows)).orderBy(F.desc(n_rows), *keys).limit(_MAX_HOT_KEYS)
     shards = hottest.selectExpr(*keys, f"least(ceil({n_rows} / {_ROWS_PER_SHARD}), {partitions}) AS _shards")
 
     def with_shard(side: DataFrame, shard: str) -> DataFrame:

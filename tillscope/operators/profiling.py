@@ -78,14 +78,19 @@ def _per_column(rows: DataFrame, statistics: DataFrame, how: str = "inner") -> D
     return rows.join(F.broadcast(statistics), "column_name", how)
 
 
-def measure_columns(table: DataFrame, names: Sequence[str], **measures: str) -> DataFrame:
-    """One row per named column, all from a single aggregate. In a measure, {value} stands for the column."""
+def measure_columns(
+    table: DataFrame, names: Sequence[str], by: Sequence[str] = (), /, **measures: str
+) -> DataFrame:
+    """One row per named column and `by` group, all from a single aggregate.
+
+    In a measure, {value} stands for the column, and {n_rows} for how often a row counts: once.
+    """
 
     def row(name: str) -> dict[str, str]:
         filled = {key: sql.format(value=quoted_name(name), n_rows=1) for key, sql in measures.items()}
         return {"column_name": quoted_text(name), **filled}
 
-    return table.agg(stacked(map(row, names)))
+    return table.groupBy(*by).agg(stacked(map(row, names)))
 
 
 def values_of(table: DataFrame) -> Values:

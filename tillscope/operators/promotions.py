@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillscope.functions.lines import any_null, discount_depth, is_promo_line
 from tillscope.functions.numbers import ratio_of_sums, sum_or_zero
 from tillscope.operators.frames import aggregate, derive, known, stacked, sums
-from tillscope.operators.joins import lookup, salted_lookup, with_totals
+from tillscope.operators.joins import is_hot, lookup, salted_lookup, with_totals
 from tillscope.schema import ITEM_ATTRIBUTES, NUMBER_COLUMNS, PAIR, PRICE
 from tillscope.settings import DISCOUNT_THRESHOLD, PROMO_MIN_DAYS
 from tillscope.workspace import checkpoint, checkpoint_all
@@ -153,7 +153,8 @@ def tag_lines(
     days = aggregate(dated, [*PAIR, "promo_date"], _lines="count(*)")
     promoted = (F.count("promo_date") >= min_days) & ~any_null(PAIR)
     pairs = aggregate(days, PAIR, on_promo=promoted, _lines="sum(_lines)")
-    return salted_lookup(lines, pairs, PAIR, "_lines").drop("_lines")
+    tagged = salted_lookup(lines, pairs.where(F.col("on_promo") | is_hot("_lines")), PAIR, "_lines")
+    return tagged.drop("_lines").fillna(False, subset=["on_promo"])
 
 
 def daily_sales(sales: DataFrame, discount_threshold: float = DISCOUNT_THRESHOLD) -> DataFrame:

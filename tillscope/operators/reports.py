@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.lines import is_true
 from tillscope.functions.numbers import denoised, double
-from tillscope.operators.frames import aggregate, derive, known, literal_table, stacked
+from tillscope.operators.frames import aggregate, derive, known, stacked, with_null_row
 from tillscope.operators.health import HEALTH_MEASURES, RATES, SCORE
 from tillscope.operators.ranking import ascending, exact_quantiles, ranked
 from tillscope.schema import CELL, ITEM_ATTRIBUTES, PAIR
@@ -101,9 +101,8 @@ def health_correlation(health: DataFrame, metrics: Sequence[str] = (*RATES, SCOR
 
     It is null where either metric is constant; Spark's own `corr` fails there in ANSI mode.
     """
-    values = health.select(*metrics)
     # A row of nulls changes no correlation and keeps every pair listed for an empty table.
-    padded = values.union(literal_table(health.sparkSession, values.schema, [()]))
+    padded = with_null_row(health.select(*metrics))
     # Both orders of a pair feed the same values in, so the matrix is symmetric to the last digit.
     pairs = stacked(
         {"metric_a": f"'{a}'", "metric_b": f"'{b}'", "a": min(a, b), "b": max(a, b)}

@@ -122,6 +122,6 @@ def price_index_by_reliability(sales: DataFrame, settings: Settings) -> DataFram
     groups = literal_table(
         sales.sparkSession, schema_of(store_group=TEXT), [["all"], ["reliable"], ["unreliable"]]
     )
-    sizes = aggregate(members, key, stores=F.count("*"))
+    sizes = aggregate(members, key, stores="count(*)")
     indices = pricing.rollup(lookup(cells, members, ["store_name"], "inner"), key)
     return _side_by_side(key, groups, sizes, indices).fillna(0, subset=["stores"])

@@ -6,35 +6,53 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillscope.functions.numbers import double
-from tillscope.operators.frames import stacked
+from tillscope.functions.text import quoted_name
+from tillscope.operators.frames import aggregate, derive, stacked, with_null_row
 from tillscope.operators.profiling import QUANTILE_PCTS, columns_of_kind, measure_columns
 
+_MERGE_GROUPS = 1024
 # 2^15 registers give a standard error of 0.6%, so 5% lies more than eight deviations out.
 _HLL_LOG_REGISTERS = 15
+# A KLL sketch of size k misses a rank by about 1.2 / k, so 10 / k lies eight deviations out.
+_KLL_ERROR = 10
 # A frequent-items sketch of size M misses a count by at most this many times N / M.
 _FREQUENT_ITEMS_ERROR = 3.5
 
 
+def _sketch_columns(table: DataFrame, names: Sequence[str], build: str, merge: str) -> DataFrame:
+    """Per named column, its `sketch`, its `n_values` and the table's `n_rows`.
+
+    A large scan has a million tasks, whose sketches are too many for one task to merge, so they are
+    merged in groups first. A row of nulls gives even an empty table a sketch to start from.
+    """
+    grouped = derive(with_null_row(table.select(*names)), _group=f"spark_partition_id() % {_MERGE_GROUPS}")
+    parts = measure_columns(grouped, names, ["_group"], sketch=build, n_values="count({value})", n="count(*)")
+    return aggregate(parts, ["column_name"], sketch=merge, n_values="sum(n_values)", n_rows="sum(n) - 1")
+
+
 def distinct_counts(table: DataFrame) -> DataFrame:
     """Per column, the exact number of values and a HyperLogLog estimate of how many differ."""
     # The sketch takes neither doubles nor dates and skips empty text, so it is fed hashes.
-    hashed = "if({value} IS NULL, NULL, xxhash64({value}))"
-    estimate = f"hll_sketch_estimate(hll_sketch_agg({hashed}, {_HLL_LOG_REGISTERS}))"
-    return measure_columns(table, table.columns, n_values="count({value})", approx_distinct=estimate)
+    names = map(quoted_name, table.columns)
+    hashes = table.selectExpr(*(f"if({name} IS NULL, NULL, xxhash64({name})) AS {name}" for name in names))
+    build = f"hll_sketch_agg({{value}}, {_HLL_LOG_REGISTERS})"
+    columns = _sketch_columns(hashes, table.columns, build, "hll_union_agg(sketch)")
+    return columns.selectExpr("column_name", "n_values", "hll_sketch_estimate(sketch) AS approx_distinct")
 
 
-def quantiles(table: DataFrame, pcts: Sequence[int] = QUANTILE_PCTS, rank_error: float = 0.0005) -> DataFrame:
+def quantiles(table: DataFrame, pcts: Sequence[int] = QUANTILE_PCTS, rank_error: float = 0.001) -> DataFrame:
     """Per numeric column and percentage, a value whose rank is within `rank_error` of it."""
-    fractions = ", ".join(double(pct / 100) for pct in pcts)
-    columns = measure_columns(
+    size = math.ceil(_KLL_ERROR / rank_error)
+    columns = _sketch_columns(
         table,
         columns_of_kind(table, "number"),
-        n_values="count({value})",
-        estimates=f"percentile_approx(double({{value}}), array({fractions}), {math.ceil(1 / rank_error)})",
+        build=f"kll_sketch_agg_double(double({{value}}), {size})",
+        merge=f"kll_merge_agg_double(sketch, {size})",
     )
+    estimate = "CASE WHEN n_values > 0 THEN kll_sketch_get_quantile_double(sketch, {}) END"
     per_pct = stacked(
-        {"pct": f"{pct}L", "n_values": "n_values", "approx_value": f"estimates[{index}]"}
-        for index, pct in enumerate(pcts)
+        {"pct": f"{pct}L", "n_values": "n_values", "approx_value": estimate.format(double(pct / 100))}
+        for pct in pcts
     )
     return columns.select("column_name", per_pct)
 
@@ -44,13 +62,14 @@ def frequent_values(table: DataFrame, min_share: float = 0.01) -> DataFrame:
 
     The sketch is sized to miss by less than a quarter of the share, and the cut lies midway.
     """
-    candidates = math.ceil(2 / min_share) + 1
-    tracked = math.ceil(_FREQUENT_ITEMS_ERROR / (0.2 * min_share))
-    columns = measure_columns(
+    size = math.ceil(_FREQUENT_ITEMS_ERROR / (0.2 * min_share))
+    columns = _sketch_columns(
         table,
         columns_of_kind(table, "text"),
-        cut=f"count(*) * {double(0.75 * min_share)}",
-        top=f"approx_top_k(string({{value}}), {candidates}, {tracked})",
+        build=f"approx_top_k_accumulate(string({{value}}), {size})",
+        merge=f"approx_top_k_combine(sketch, {size})",
     )
-    found = columns.selectExpr("column_name", "cut", "inline(top) AS (text_value, approx_rows)")
-    return found.where("text_value IS NOT NULL AND approx_rows >= cut").drop("cut")
+    candidates = f"approx_top_k_estimate(sketch, {math.ceil(2 / min_share) + 1})"
+    found = columns.selectExpr("column_name", "n_rows", f"inline({candidates}) AS (text_value, approx_rows)")
+    frequent = found.where(f"text_value IS NOT NULL AND approx_rows >= n_rows * {double(0.75 * min_share)}")
+    return frequent.drop("n_rows")
