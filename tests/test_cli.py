@@ -102,6 +102,19 @@ def test_deliveries_can_be_merged_and_streamed(sales_file, tmp_path):
     assert pq.read_table(tmp_path / "rates" / "issue_rates")["alert"].to_pylist() == [False]
 
 
+def test_results_straight_from_a_drop_folder(sales_file, tmp_path):
+    run("run-all-exports", sales_file.parent, tmp_path / "results", "--focal-pattern", "acme")
+    assert tables_in(tmp_path / "results") == {*RESULT_SCHEMAS, "refused_files"}
+
+
+def test_any_query_can_be_listed_and_saved(small_dir, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert "promo_episodes: When each promotion began" in capsys.readouterr().out
+    run("query profile_overview", small_dir, tmp_path)
+    assert saved(tmp_path, "profile_overview")[0]["n_columns"] == "14"
+
+
 def test_a_run_that_cannot_finish_writes_nothing(sales_file, tmp_path):
     with pytest.raises(ValueError, match="focal supplier"):
         run("run-all", sales_file, tmp_path / "results")

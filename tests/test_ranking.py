@@ -18,6 +18,11 @@ def test_positions_run_on_across_partitions(spark):
     assert [tuple(row) for row in numbered.collect()] == [(5000 - n, n) for n in range(1, 5001)]
 
 
+def test_a_limit_keeps_the_first_rows_of_all_partitions(spark):
+    best = ranked(spark.range(5000).repartition(7), [F.desc("id")], limit=3)
+    assert best.collect() == [(4999, 1), (4998, 2), (4997, 3)]
+
+
 def test_quantiles_equal_numpys_when_a_group_spans_partitions(spark):
     rng = random.Random(0)
     sizes = {"hot": 3000, "pair": 2, "single": 1, None: 40}

@@ -11,11 +11,13 @@ from pyspark.sql import SparkSession
 from tillscope.operators import reports
 from tillscope.plans import analytics, history, ingest, profile, quarantine, reporting
 from tillscope.plans.saving import opened_sales
+from tillscope.queries import catalog
 from tillscope.schema import DELIVERY_SCHEMA, STANDARD_SCHEMA
-from tillscope.session import build_session
+from tillscope.session import build_session, local_conf
 from tillscope.settings import Settings
 from tillscope.sources.exports import files_in_folders
 from tillscope.sources.sales import load_sales
+from tillscope.sources.tables import save_table
 from tillscope.streaming.base import file_stream
 from tillscope.streaming.daily_sales import DailySales
 from tillscope.streaming.export_ingest import ExportIngest, watch_folder
@@ -111,18 +113,25 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     job.start(stream, args.every).awaitTermination()
 
 
+def _query(spark: SparkSession, args: Namespace) -> None:
+    save_table(catalog.QUERIES[args.name](spark, args.input), args.output, args.name, args.save_parquet)
+
+
+class _HelpFormatter(argparse.ArgumentDefaultsHelpFormatter, argparse.RawDescriptionHelpFormatter):
+    """Shows defaults, and keeps the line breaks of the list of queries."""
+
+
 def build_parser() -> ArgumentParser:
     """One subcommand per job, each with an `--input` and an `--output`."""
     parser = ArgumentParser(prog="tillscope", description=__doc__)
     parser.add_argument("-v", "--verbose", action="store_true", help="log each table as it is saved")
+    parser.add_argument("--local", metavar="HEAP", help="tune for this machine, with a heap such as 8g")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(
         name: str, job: Callable, purpose: str, reads: str, settings: Sequence[str] = (), many: bool = False
     ) -> ArgumentParser:
-        sub = commands.add_parser(
-            name, help=purpose, description=purpose, formatter_class=argparse.ArgumentDefaultsHelpFormatter
-        )
+        sub = commands.add_parser(name, help=purpose, description=purpose, formatter_class=_HelpFormatter)
         sub.add_argument("--input", required=True, nargs="+" if many else None, help=reads)
         sub.add_argument("--output", required=True, help="the folder to write to")
         for setting in settings:
@@ -166,6 +175,10 @@ def build_parser() -> ArgumentParser:
     stream = command("stream", _stream, "keep a table current as files arrive", watched, every_setting[:-1])
     stream.add_argument("table", choices=_STREAMS)
     stream.add_argument("--every", help="an interval such as '5 minutes'; without it, stop when caught up")
+
+    query = command("query", _query, "save the result of one query", "a data folder", ["save_parquet"])
+    query.add_argument("name", choices=catalog.QUERIES, metavar="NAME", help="one of the queries below")
+    query.epilog = catalog.describe()
     return parser
 
 
@@ -173,4 +186,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillscope").setLevel(logging.INFO if args.verbose else logging.WARNING)
-    args.job(SparkSession.getActiveSession() or build_session(f"tillscope {args.command}"), args)
+    conf = local_conf(memory=args.local) if args.local else {}
+    args.job(SparkSession.getActiveSession() or build_session(f"tillscope {args.command}", conf), args)

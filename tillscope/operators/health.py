@@ -236,6 +236,7 @@ def monthly_store_health(sales: DataFrame, extreme_price_factor: float = EXTREME
 
 def duplicate_keys(sales: DataFrame) -> DataFrame:
     """The natural keys that several lines share; one distinct line means they are exact copies."""
-    distinct_lines = aggregate(sales, STANDARD_COLUMNS, copies="count(*)")
-    keys = aggregate(distinct_lines, NATURAL_KEY, n_lines="sum(copies)", n_distinct_lines="count(*)")
-    return keys.where("n_lines > 1")
+    repeated = aggregate(sales, NATURAL_KEY, n_lines="count(*)").where("n_lines > 1")
+    lines = salted_lookup(sales.select(*STANDARD_COLUMNS), repeated, NATURAL_KEY, "n_lines")
+    distinct_lines = known(lines, ["n_lines"]).distinct()
+    return aggregate(distinct_lines, [*NATURAL_KEY, "n_lines"], n_distinct_lines="count(*)")

@@ -18,24 +18,14 @@ def ascending(*names: str) -> list[Column]:
 
 
 def ranked(rows: DataFrame, order: Sequence[Column], limit: int | None = None) -> DataFrame:
-    """The first `limit` rows, or all of them, in `order`, with their `position` from 1."""
-    if limit is None:
-        return _number_all(rows, order)
-    # Each task keeps its own best rows, so the window below never sees more than `limit`.
-    best = rows.orderBy(*order).limit(limit)
-    return best.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("long"))
+    """The first `limit` rows, or all of them, in `order`, with their `position` from 1.
 
-
-def _number_all(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Sort into slices, number within each, and shift by the sizes of the slices before it.
-
-    The slice boundaries come from sampling, so the checkpoint is what keeps them fixed.
+    With a limit, each task passes on only its own best rows. The rows are sorted into slices,
+    numbered within each, and shifted by the sizes of the slices before it. The slice boundaries come
+    from sampling, so the checkpoint is what keeps them fixed.
     """
-    sliced = checkpoint(
-        rows.orderBy(*order).withColumns(
-            {"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
-        )
-    )
+    ordered = rows.orderBy(*order) if limit is None else rows.orderBy(*order).limit(limit)
+    sliced = checkpoint(derive(ordered, _slice="spark_partition_id()", _id="monotonically_increasing_id()"))
     slices = sorted(aggregate(sliced, ["_slice"], first="min(_id)", size="count(*)").collect())
     shifts = [0] * (slices[-1][0] + 1 if slices else 0)
     position = 1

@@ -216,5 +216,5 @@ def price_index_extremes(cells: DataFrame, per_side: int = 5) -> DataFrame:
     order = _by_mean_index()
     lowest = means.orderBy(*order).limit(per_side).withColumn("side", F.lit("lowest"))
     highest = means.orderBy(*map(F.desc, order)).limit(per_side).withColumn("side", F.lit("highest"))
-    both = ranked(lowest.union(highest), [F.col("side") == "highest", *order], 2 * per_side)
+    both = ranked(lowest.union(highest), [F.col("side") == "highest", *order])
     return both.select("position", "side", "store_name", "mean_price_index")

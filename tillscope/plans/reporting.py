@@ -36,10 +36,10 @@ def dashboard(
         "supplier_ranking": lambda: reports.supplier_ranking(saved[results.SUPPLIER_HEALTH]),
         "store_price_index": lambda: reports.store_price_index(cells, store),
         "indexed_stores": lambda: reports.indexed_stores(cells),
-        "promo_leaderboard": reports.promo_leaderboard(promos, leaderboard_columns),
-        "depth_vs_uplift": reports.depth_vs_uplift(promos),
-        "high_roi_promos": reports.high_roi_promos(promos),
-        "over_discounted": reports.over_discounted(promos),
+        "promo_leaderboard": lambda: reports.promo_leaderboard(promos, leaderboard_columns),
+        "depth_vs_uplift": lambda: reports.depth_vs_uplift(promos),
+        "high_roi_promos": lambda: reports.high_roi_promos(promos),
+        "over_discounted": lambda: reports.over_discounted(promos),
     }
     return save_tables(spark, views, output_dir)
 
@@ -56,14 +56,14 @@ def analyst_report(spark: SparkSession, results_dir: str, output_dir: str) -> Ta
     stores = saved[results.STORE_HEALTH]
     promos = checkpoint(reports.zero_filled(saved[results.PROMO_SUMMARY]))
     sections = {
-        "worst_stores": reports.worst_stores(stores),
-        "critical_stores": reports.critical_stores(stores),
-        "health_correlation": reports.health_correlation(stores),
-        "top_uplift": reports.top_uplift(promos),
-        "top_coverage": reports.top_coverage(promos),
-        "depth_vs_uplift": reports.depth_vs_uplift(promos),
+        "worst_stores": lambda: reports.worst_stores(stores),
+        "critical_stores": lambda: reports.critical_stores(stores),
+        "health_correlation": lambda: reports.health_correlation(stores),
+        "top_uplift": lambda: reports.top_uplift(promos),
+        "top_coverage": lambda: reports.top_coverage(promos),
+        "depth_vs_uplift": lambda: reports.depth_vs_uplift(promos),
         "chain_price_index": saved[results.PRICE_ROLLUP],
         "price_index_extremes": lambda: reports.price_index_extremes(saved[results.PRICE_INDEX]),
-        "findings": reports.promo_findings(promos),
+        "findings": lambda: reports.promo_findings(promos),
     }
     return save_tables(spark, sections, output_dir)
