@@ -106,6 +106,25 @@ def measured(table: DataFrame) -> DataFrame:
     return saved.hint(join_strategy(saved))
 
 
+class KeySet:
+    """Distinct keys, measured once, that pick their rows out of large tables or leave them out."""
+
+    def __init__(self, keys: DataFrame) -> None:
+        self.keys = keys
+        self._measured = keys.hint(join_strategy(keys))
+
+    @classmethod
+    def of(cls, rows: DataFrame, names: Sequence[str]) -> "KeySet":
+        """The keys that occur in the named columns."""
+        return cls(checkpoint(rows.select(*names).distinct()))
+
+    def pick_from(self, table: DataFrame) -> DataFrame:
+        return lookup(table, self._measured, self.keys.columns, "left_semi")
+
+    def drop_from(self, table: DataFrame) -> DataFrame:
+        return lookup(table, self._measured, self.keys.columns, "left_anti")
+
+
 def is_hot(n_rows: str) -> Column:
     """Whether a key with so many rows is worth spreading over several tasks."""
     return F.col(n_rows) > _ROWS_PER_SHARD

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillscope import filesystem
 from tillscope.operators.deliveries import current_lines
 from tillscope.operators.frames import known
-from tillscope.operators.joins import lookup, measured
+from tillscope.operators.joins import KeySet
 from tillscope.operators.normalize import coerce_types, with_unit_price
 from tillscope.operators.promotions import promo_uplift
 from tillscope.schema import PAIR, STANDARD_COLUMNS, STORE_DAY, delivery_schema
@@ -19,10 +19,6 @@ from tillscope.sources.stored import StoredTable, by_period, by_store, pin_setti
 from tillscope.workspace import checkpoint
 
 
-def _store_days(lines: DataFrame) -> DataFrame:
-    return measured(lines.select(*STORE_DAY).distinct())
-
-
 class SalesHistory:
     """The sales lines in force, kept as two Parquet tables in one folder.
 
@@ -50,10 +46,10 @@ class SalesHistory:
         recent = self._recent.read()
         if not self._recent.partitions():
             return self._settled.read()
-        days = _store_days(recent)
-        touched = self._settled.partitions_of(days)
+        days = KeySet.of(recent, STORE_DAY)
+        touched = self._settled.partitions_of(days.keys)
         untouched = self._settled.read(set(self._settled.partitions()) - set(touched))
-        kept = lookup(self._settled.read(touched), days, STORE_DAY, "left_anti")
+        kept = days.drop_from(self._settled.read(touched))
         return untouched.unionByName(kept).unionByName(recent)
 
     def apply(self, deliveries: DataFrame, uplift: "UpliftTable | None" = None) -> None:
@@ -63,14 +59,13 @@ class SalesHistory:
         items the replaced days had.
         """
         batch = coerce_types(deliveries).select(*self._schema.names)
-        days = _store_days(batch)
-        weeks = self._recent.partitions_of(days)
-        nearby = self._settled.read(self._settled.partitions_of(days)).union(self._recent.read(weeks))
-        stored = lookup(nearby, days, STORE_DAY, "left_semi")
+        days = KeySet.of(batch, STORE_DAY)
+        weeks = self._recent.partitions_of(days.keys)
+        stored = self._settled.matching(days).union(days.pick_from(self._recent.read(weeks)))
         winners = current_lines(known(stored, ["delivery_id"]).unionByName(batch))
 
         def replace_days(lines: DataFrame) -> DataFrame:
-            return lookup(lines, days, STORE_DAY, "left_anti").unionByName(winners)
+            return days.drop_from(lines).unionByName(winners)
 
         if uplift is not None:
             winners = checkpoint(winners)
@@ -80,7 +75,7 @@ class SalesHistory:
     def compact(self) -> None:
         """Fold the recent store-days into the settled table, which then holds the whole history."""
         recent = self._recent.read()
-        self._settled.replace_keys(_store_days(recent), recent)
+        self._settled.replace_keys(KeySet.of(recent, STORE_DAY), recent)
         self._recent.update(self._recent.partitions(), lambda lines: lines.limit(0))
 
 
@@ -109,8 +104,8 @@ class UpliftTable:
 
     def refresh(self, changed_lines: DataFrame, all_lines: DataFrame) -> None:
         """Insert, update or delete the pairs among `changed_lines`; no other pair is recomputed."""
-        pairs = measured(known(changed_lines, PAIR).select(*PAIR).distinct())
-        self._table.replace_keys(pairs, self._uplift_of(lookup(all_lines, pairs, PAIR, "left_semi")))
+        pairs = KeySet.of(known(changed_lines, PAIR), PAIR)
+        self._table.replace_keys(pairs, self._uplift_of(pairs.pick_from(all_lines)))
 
     def _uplift_of(self, lines: DataFrame) -> DataFrame:
         return promo_uplift(with_unit_price(lines), self._discount_threshold)

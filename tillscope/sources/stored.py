@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tillscope import filesystem
 from tillscope.operators.frames import literal_table
-from tillscope.operators.joins import lookup
+from tillscope.operators.joins import KeySet
 
 STORE_BUCKETS = 16
 
@@ -89,9 +89,9 @@ class StoredTable:
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(*map(self._folder, chosen))
 
-    def matching(self, keys: DataFrame) -> DataFrame:
-        """The rows that match `keys` on its columns, from the partitions that can hold any."""
-        return lookup(self.read(self.partitions_of(keys)), keys, keys.columns, "left_semi")
+    def matching(self, wanted: KeySet) -> DataFrame:
+        """The rows with the wanted keys, from the partitions that can hold any."""
+        return wanted.pick_from(self.read(self.partitions_of(wanted.keys)))
 
     def is_created(self) -> bool:
         """Whether `create` has run to its end."""
@@ -126,10 +126,10 @@ class StoredTable:
         filesystem.write_note(self.spark, self._pending_note, json.dumps(at_risk))
         self._copy_in_staged(at_risk)
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> list[str]:
-        """Delete the rows that match `keys` on its columns, insert `rows`, and name the partitions."""
-        partitions = self.partitions_of(keys)
-        self.update(partitions, lambda old: lookup(old, keys, keys.columns, "left_anti").unionByName(rows))
+    def replace_keys(self, replaced: KeySet, rows: DataFrame) -> list[str]:
+        """Delete the rows with the replaced keys, insert `rows`, and name the partitions touched."""
+        partitions = self.partitions_of(replaced.keys)
+        self.update(partitions, lambda stored: replaced.drop_from(stored).unionByName(rows))
         return partitions
 
     def _copy_in_staged(self, partitions: Sequence[str]) -> None:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.operators.deliveries import current_lines
-from tillscope.operators.joins import measured
+from tillscope.operators.joins import KeySet
 from tillscope.operators.normalize import coerce_types, with_unit_price
 from tillscope.operators.promotions import DAILY_INPUTS, daily_sales
 from tillscope.schema import DATE, FLAG, NUMBER, STORE_DAY, TEXT, delivery_schema, schema_of
@@ -43,7 +43,7 @@ class DailySales(StreamJob):
         return coerce_types(stream).select(*_LINES.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        touched = measured(batch.select(*STORE_DAY).distinct())
+        touched = KeySet.of(batch, STORE_DAY)
         winners = checkpoint(current_lines(self._lines.matching(touched).unionByName(batch)))
         self._lines.replace_keys(touched, winners)
         self._days.replace_keys(touched, daily_sales(with_unit_price(winners), self._discount_threshold))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillscope import filesystem
 from tillscope.operators import pricing
+from tillscope.operators.joins import KeySet
 from tillscope.operators.normalize import to_sales
 from tillscope.schema import CELL, NUMBER, TEXT, schema_of
 from tillscope.sources.results import PRICE_INDEX, PRICE_ROLLUP, RESULT_SCHEMAS
@@ -35,7 +36,7 @@ class PriceIndex(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         changed = checkpoint(batch)
-        buckets = self._suppliers.replace_keys(changed.select(*CELL, "supplier"), changed)
+        buckets = self._suppliers.replace_keys(KeySet(changed.select(*CELL, "supplier")), changed)
         cells = pricing.compare_sides(self._suppliers.read(buckets), self._focal_pattern)
         self._cells.overwrite_partitions(cells)
         pricing.rollup(self._cells.read()).write.mode("overwrite").parquet(self._rollup_path)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.lines import is_promo_line
 from tillscope.operators.frames import aggregate, known
+from tillscope.operators.joins import KeySet
 from tillscope.operators.normalize import to_sales
 from tillscope.operators.promotions import PAIR_DAY
 from tillscope.schema import COUNT, DATE, PAIR, TEXT, schema_of
@@ -55,7 +56,7 @@ class PromoStatus(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         changed = checkpoint(batch)
-        self._promoted.replace_keys(changed.select(*PAIR), changed)
+        self._promoted.replace_keys(KeySet(changed.select(*PAIR)), changed)
 
     def result(self) -> DataFrame:
         return self._promoted.read()

@@ -18,7 +18,7 @@ from tillscope.concurrency import run_together
 from tillscope.functions.lines import any_null, line_issues
 from tillscope.operators import health
 from tillscope.operators.frames import aggregate, known, literal_table
-from tillscope.operators.joins import measured
+from tillscope.operators.joins import KeySet
 from tillscope.operators.normalize import to_sales
 from tillscope.schema import COUNT, DATE, FLAG, NUMBER, PAIR, STORE_DAY, TEXT, schema_of
 from tillscope.settings import EXTREME_PRICE_FACTOR
@@ -77,7 +77,7 @@ class StoreHealth(StreamJob):
         counted = self._counts.read().select(*days.columns)
         by_barcode = not counted.union(days).where("by_barcode").isEmpty()
         outdated = counted.where(F.col("by_barcode") != by_barcode)
-        touched = measured(outdated.union(days).select(*STORE_DAY).distinct())
+        touched = KeySet.of(outdated.union(days), STORE_DAY)
         counts = health.count_flags(self._lines.matching(touched), STORE_DAY, F.lit(by_barcode))
         self._counts.replace_keys(touched, counts.withColumn("by_barcode", F.lit(by_barcode)))
 
