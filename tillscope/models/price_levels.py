@@ -18,9 +18,8 @@ from tillscope.schema import PAIR
 from tillscope.settings import EXTREME_PRICE_FACTOR
 from tillscope.workspace import checkpoint, pass_tables
 
-# How many past passes the next guess is mixed from.
-_MEMORY = 32
-_RIDGE = 1e-14
+# Keeps the mix well defined once the errors of past passes are nearly alike.
+_RIDGE = 1e-13
 
 
 def store_price_levels(
@@ -31,8 +30,9 @@ def store_price_levels(
 ) -> DataFrame:
     """Per store, its usable lines and its `price_level`; above 1 is dearer than its fellows.
 
-    Plain iteration crawls when stores share few items, so every guess is the mix of the recent
-    results whose errors cancel best (Anderson acceleration).
+    Plain iteration crawls when stores share few items, so every guess is the mix of the results so
+    far whose errors cancel best (Anderson acceleration). Stores with common ranges settle in about ten
+    passes, and a bare chain of stores in about one pass per store.
 
     Raises:
         RuntimeError: If a level still moves by more than `tolerance` after `max_passes`.
@@ -76,13 +76,13 @@ def _remember(guesses: DataFrame, results: DataFrame) -> DataFrame:
     return results.join(guesses, "store_name").selectExpr(
         "store_name",
         "n_lines",
-        f"slice(array(result) || results, 1, {_MEMORY}) AS results",
-        f"slice(array(result - deflator) || errors, 1, {_MEMORY}) AS errors",
+        "array(result) || results AS results",
+        "array(result - deflator) || errors AS errors",
     )
 
 
 def _measure(stores: DataFrame, earlier: np.ndarray) -> tuple[float, np.ndarray]:
-    """The newest pass's largest relative move, and the inner products of all remembered errors."""
+    """The newest pass's largest relative move, and the inner products of the errors of all passes."""
     by_age = aggregate(
         stores.selectExpr("errors[0] AS newest", "results[0] AS result", "posexplode(errors) AS (age, past)"),
         ["age"],
@@ -92,7 +92,7 @@ def _measure(stores: DataFrame, earlier: np.ndarray) -> tuple[float, np.ndarray]
     rows = sorted(by_age.collect())
     if not rows:
         return 0.0, earlier
-    overlaps = np.pad(earlier, (1, 0))[: len(rows), : len(rows)]
+    overlaps = np.pad(earlier, (1, 0))
     overlaps[0, :] = overlaps[:, 0] = [row.overlap for row in rows]
     return rows[0].move, overlaps
 

@@ -97,17 +97,20 @@ def values_of(table: DataFrame) -> Values:
     """Count the values of a table, whose numbers must be finite or null, in one pass."""
     kinds = {field.name: kind_of(field.dataType) for field in table.schema}
 
-    def cell(name: str, kind: str) -> dict[str, str]:
+    def cell(index: int, name: str) -> dict[str, str]:
         value = quoted_name(name)
         numbers = {"number": f"double({value})", "date": f"double(unix_date({value}))"}
         return {
-            "column_name": quoted_text(name),
-            "text": f"string({value if kind == 'text' else 'NULL'})",
-            "number": numbers.get(kind, "double(NULL)"),
+            "index": str(index),
+            "text": f"string({value if kinds[name] == 'text' else 'NULL'})",
+            "number": numbers.get(kinds[name], "double(NULL)"),
         }
 
-    cells = table.select(stacked(cell(*column) for column in kinds.items()))
-    return Values(aggregate(cells, cells.columns, n_rows="count(*)"), kinds)
+    # Columns go by number until their values are counted, which spares hashing a name per cell.
+    cells = table.select(stacked(cell(*column) for column in enumerate(kinds)))
+    counts = aggregate(cells, cells.columns, n_rows="count(*)")
+    column_name = f"array({', '.join(map(quoted_text, kinds))})[index]"
+    return Values(derive(counts, column_name=column_name).drop("index"), kinds)
 
 
 def overview(table: DataFrame) -> DataFrame:

@@ -16,8 +16,10 @@ from decimal import Decimal
 from functools import partial
 from itertools import batched, chain, pairwise
 from operator import itemgetter
+from typing import NamedTuple
 from xml.etree.ElementTree import ParseError
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark import cloudpickle
@@ -43,7 +45,7 @@ _RECORD_TYPE = pa.struct([(name, pa.string()) for name in STANDARD_COLUMNS])
 _LONE_RETURN = re.compile(r"\r(?!\n)")
 _RETURN_STAND_IN = chr(0xD800)
 
-# What damaged content raises. Running out of memory is not among them: that must fail the task.
+# What damaged content raises.
 _DAMAGE = (
     ArithmeticError,
     EOFError,
@@ -53,6 +55,7 @@ _DAMAGE = (
     RuntimeError,
     ValueError,
     csv.Error,
+    pa.ArrowException,
     zipfile.BadZipFile,
     zlib.error,
 )
@@ -150,28 +153,48 @@ def _read(file_format: str | None, content: bytes | None) -> Iterator[pa.StructA
     return _batches(_csv_records(content) if file_format == "csv" else _workbook_records(content))
 
 
+class _Unpacked(NamedTuple):
+    """The records of the file in one row of a batch, and the reason if it was refused."""
+
+    row: int
+    records: pa.ChunkedArray
+    reason: str | None
+
+
+def _unpack_file(row: int, file_format: str | None, content: bytes | None) -> _Unpacked:
+    """Read a file to its end before passing any of it on, so that it loads wholly or not at all."""
+    try:
+        return _Unpacked(row, pa.chunked_array(_read(file_format, content)), None)
+    except MemoryError:
+        # That says nothing about the file, so the task must fail and be tried again.
+        raise
+    except _DAMAGE as error:
+        no_headers = pa.chunked_array([[{}]], _RECORD_TYPE)
+        return _Unpacked(row, no_headers, str(error) or type(error).__name__)
+
+
+def _labelled(labels: pa.RecordBatch, files: list[_Unpacked]) -> list[pa.RecordBatch]:
+    """The records of several files in batches of even size, each beside its file's labels."""
+    rows, records, reasons = zip(*files)
+    owner = np.repeat(range(len(files)), list(map(len, records)))
+    fields = pa.chunked_array(chunk for file in records for chunk in file.chunks).flatten()
+    notes = [pa.array(reasons, pa.string()).take(owner), np.diff(owner, prepend=-1) > 0]
+    table = pa.table(
+        [*labels.take(np.take(rows, owner)).columns, *notes, *fields],
+        [*labels.schema.names, "reason", "is_header", *STANDARD_COLUMNS],
+    )
+    return table.combine_chunks().to_batches(_RECORDS_PER_BATCH)
+
+
 def _unpack(keep: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Read each file to its end before passing any of it on, so it loads wholly or not at all."""
-    for files in batches:
-        pending, owners, reasons, is_header = [], [], [], []
-        for index, (file_format, content) in enumerate(zip(files["format"], files["content"])):
-            try:
-                records, reason = list(_read(file_format.as_py(), content.as_py())), None
-            except _DAMAGE as error:
-                records, reason = [pa.array([{}], _RECORD_TYPE)], str(error) or type(error).__name__
-            size = sum(map(len, records))
-            pending += records
-            owners += [index] * size
-            reasons += [reason] * size
-            is_header += [True] + [False] * (size - 1)
-            if len(owners) >= _RECORDS_PER_BATCH or index == len(files) - 1:
-                notes = [pa.array(reasons, pa.string()), pa.array(is_header)]
-                table = pa.table(
-                    [*files.select(keep).take(owners).columns, *notes, *pa.chunked_array(pending).flatten()],
-                    [*keep, "reason", "is_header", *STANDARD_COLUMNS],
-                )
-                yield from table.combine_chunks().to_batches(_RECORDS_PER_BATCH)
-                pending, owners, reasons, is_header = [], [], [], []
+    for batch in batches:
+        files, n_records = [], 0
+        for row, (file_format, content) in enumerate(zip(batch["format"], batch["content"])):
+            files.append(_unpack_file(row, file_format.as_py(), content.as_py()))
+            n_records += len(files[-1].records)
+            if n_records >= _RECORDS_PER_BATCH or row == len(batch) - 1:
+                yield from _labelled(batch.select(keep), files)
+                files, n_records = [], 0
 
 
 def unpack_files(files: DataFrame, keep: Sequence[str]) -> DataFrame:

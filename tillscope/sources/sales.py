@@ -16,7 +16,8 @@ def load_sales(spark: SparkSession, path: str) -> DataFrame:
     """Read a file, a glob or a folder of parts with the reader that the path's extension names.
 
     CSV and Parquet go through Spark's own readers, so files may be of any size, but all parts must
-    share their headers. For folders of differing exports, see `exports`.
+    share their headers, and CSV records are padded or cut to the header's length. For folders of
+    differing or damaged exports, see `exports`.
 
     Raises:
         ValueError: If the extension is not supported.
