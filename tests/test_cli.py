@@ -71,7 +71,7 @@ def test_the_dashboard_shows_what_there_is_but_the_report_needs_everything(sales
     assert [store["store_name"] for store in saved(views, "indexed_stores")] == ["A", "B"]
     assert saved(views, "promo_leaderboard") == saved(views, "store_ranking") == []
     assert saved(views, "headline_figures")[0]["unreliable_stores"] == "0"
-    with pytest.raises(FileNotFoundError, match="data_quality_store"):
+    with pytest.raises(SystemExit, match="data_quality_store.csv has not been saved"):
         run("analyst-report", results, tmp_path / "report")
 
 
@@ -116,7 +116,7 @@ def test_any_query_can_be_listed_and_saved(small_dir, tmp_path, capsys):
 
 
 def test_a_run_that_cannot_finish_writes_nothing(sales_file, tmp_path):
-    with pytest.raises(ValueError, match="focal supplier"):
+    with pytest.raises(SystemExit, match="focal supplier"):
         run("run-all", sales_file, tmp_path / "results")
     assert not (tmp_path / "results").exists()
 

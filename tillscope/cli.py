@@ -26,6 +26,8 @@ from tillscope.streaming.price_index import PriceIndex
 from tillscope.streaming.promo_status import PromoStatus
 from tillscope.streaming.store_health import StoreHealth
 
+logger = logging.getLogger("tillscope")
+
 _SALES_INPUT = "a .csv, .txt, .parquet, .pq or .xlsx file, glob or folder of parts"
 _STREAMS = ("exports", "daily-sales", "issue-rates", "store-health", "promo-status", "price-index")
 
@@ -124,7 +126,7 @@ class _HelpFormatter(argparse.ArgumentDefaultsHelpFormatter, argparse.RawDescrip
 def build_parser() -> ArgumentParser:
     """One subcommand per job, each with an `--input` and an `--output`."""
     parser = ArgumentParser(prog="tillscope", description=__doc__)
-    parser.add_argument("-v", "--verbose", action="store_true", help="log each table as it is saved")
+    parser.add_argument("-v", "--verbose", action="store_true", help="log saved tables and tracebacks")
     parser.add_argument("--local", metavar="HEAP", help="tune for this machine, with a heap such as 8g")
     commands = parser.add_subparsers(dest="command", required=True)
 
@@ -185,6 +187,11 @@ def build_parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("tillscope").setLevel(logging.INFO if args.verbose else logging.WARNING)
+    logger.setLevel(logging.INFO if args.verbose else logging.WARNING)
     conf = local_conf(memory=args.local) if args.local else {}
-    args.job(SparkSession.getActiveSession() or build_session(f"tillscope {args.command}", conf), args)
+    spark = SparkSession.getActiveSession() or build_session(f"tillscope {args.command}", conf)
+    try:
+        args.job(spark, args)
+    except (FileNotFoundError, ValueError) as refusal:
+        logger.info("Where the job stopped:", exc_info=True)
+        raise SystemExit(f"tillscope {args.command}: {refusal}") from refusal
