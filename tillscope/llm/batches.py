@@ -19,6 +19,12 @@ def runs(values: np.ndarray) -> list[slice]:
     return [slice(start, stop) for start, stop in pairwise(edges) if stop > start]
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in rising order. For hashes, sorting is several times faster than `np.unique`."""
+    ordered = np.sort(values)
+    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
+
+
 def positions_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
     """Where each integer occurs, with both the integers and their positions in rising order."""
     order = np.argsort(values, kind="stable")

@@ -11,7 +11,19 @@ Vocabulary files come from the folder that the environment variable TOKENIZER_DI
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.llm import bpe, exact_dedup, language_id, line_dedup, packing, warc
+from tillscope.llm import (
+    bpe,
+    embedding_dedup,
+    exact_dedup,
+    jaccard_join,
+    language_id,
+    line_dedup,
+    packing,
+    pii,
+    toxicity,
+    warc,
+)
+from tillscope.llm.pii_patterns import KINDS
 from tillscope.llm.vocabulary import read_ranks, tokenizer_file
 from tillscope.queries.dataset import path
 from tillscope.workspace import checkpoint, scratch_folder
@@ -32,6 +44,13 @@ def boilerplate_free_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "source", "text", "n_lines_dropped")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, learned without the fifth of the labels that is held out."""
+    docs, held_out = table(spark, data_dir, "documents"), in_fold(0, 5)
+    weights = toxicity.train(docs, table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score(docs, weights).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the bytes that they decode to."""
     ranks = read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
@@ -50,6 +69,18 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_id.identify(docs, profiles).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those that patterns find."""
+    docs = table(spark, data_dir, "documents")
+    listed = "array_join(transform({}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')".format
+    return pii.find_spans(docs, pii.train(pii.label_by_patterns(docs))).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(base_spans, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in KINDS),
+        f"sha2({listed('base_spans')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
     pieces = packing.cut_documents(docs, tokenizer_file("byte_bpe_50k.json"))
@@ -61,6 +92,16 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_manifest(table(spark, data_dir, "documents"))
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies: those that share at least 80% of their five-word shingles."""
+    return jaccard_join.link_documents(table(spark, data_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's group of near copies, by a cosine of at least 0.9, and whether it is the one kept."""
+    return embedding_dedup.link_vectors(table(spark, data_dir, "embeddings"))
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's record, as read back from deduplicated web archives."""
     with scratch_folder(spark, "archives") as folder:
