@@ -66,11 +66,11 @@ def link_documents(
     texts = docs.select(F.col(id_column).cast("long").alias("id"), text_or_empty(text).alias("text"))
     texts = known(texts, ["id"])
     with pass_tables(docs.sparkSession, "jaccard-join") as save:
-        sizes = save(shingles.count_private(texts, shingle_words))
+        sizes = save(shingles.count_private(texts, shingle_words, percent))
         sociable = sizes.where(f"n_shingles > 0 AND 100 * n_private <= {100 - percent} * n_shingles")
         sets = shingles.with_shingles(texts.join(measured(sociable.select("id")), "id"), shingle_words)
         leaders, membership = links.collapse_copies(derive(sets, digest="sha2(string(shingles), 256)"), save)
-        members = leaders.join(measured(shingles.neighbourhoods(leaders, percent, save)), "row").selectExpr(
+        members = leaders.join(measured(shingles.neighbourhoods(leaders, percent)), "row").selectExpr(
             "group",
             "id",
             "copies",
@@ -103,7 +103,7 @@ def _join_regions(
     large = save(_region_weights(members).where(F.col("total") > capacity))
     while len(final) < core_bit and not large.isEmpty():
         sized = lookup(members, measured(large), ["group"])
-        members = save(_cut_regions(known(sized, ["total"]), len(final), percent, capacity))
+        members = save(_cut_regions(known(sized, ["total"]), len(final), percent, capacity, save))
         final.append(sized.where("total IS NULL").drop("total"))
         large = save(_worth_cutting(_region_weights(members), large, capacity))
     regions = reduce(DataFrame.unionByName, final, members)
@@ -125,7 +125,9 @@ def _worth_cutting(regions: DataFrame, parents: DataFrame, capacity: int) -> Dat
     return progress.where(f"total > {capacity} AND left_over <= {_PAIRS_LEFT}").select("group", "total")
 
 
-def _cut_regions(members: DataFrame, level: int, percent: int, capacity: int) -> DataFrame:
+def _cut_regions(
+    members: DataFrame, level: int, percent: int, capacity: int, save: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Deal each region into shards, which all get the same sample to choose the same pivots from.
 
     Copies in a window get the level's bit in their mask, as pairs of them meet in some other region.
@@ -133,10 +135,10 @@ def _cut_regions(members: DataFrame, level: int, percent: int, capacity: int) ->
     sharded = derive(members, n_shards=f"ceil(total / {capacity})")
     turn = F.row_number().over(Window.partitionBy("group").orderBy(F.xxhash64("id", "group", "payload")))
     sample = sharded.withColumn("turn", turn).where(F.col("turn") <= _PIVOT_SAMPLE)
-    samples = sample.selectExpr("group", "explode(sequence(0L, n_shards - 1)) AS shard", "turn", "payload")
+    samples = save(sample.selectExpr("group", "explode(sequence(0L, n_shards - 1)) AS shard", "turn", "payload"))
     shards = derive(sharded, shard="pmod(xxhash64(id), n_shards)")
     keys, schema = ["group", "shard"], members.drop("total").schema.toNullable()
-    paired = shards.groupBy(*keys).cogroup(checkpoint(samples).groupBy(*keys))
+    paired = shards.groupBy(*keys).cogroup(samples.groupBy(*keys))
     return paired.applyInArrow(
         lambda shard, drawn: _cut_shard(shard.select(schema.names), drawn, level, _radius(percent)), schema
     )

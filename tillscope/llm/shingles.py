@@ -1,7 +1,6 @@
 """Word shingles as sets of 64-bit hashes, and which sets can be near each other at all."""
 
-import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -10,20 +9,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.llm.batches import (
-    distinct,
-    gram_hashes,
-    offsets_of,
-    positions_by_value,
-    small_batches,
-    word_hashes,
-)
+from tillscope.llm.batches import distinct, gram_hashes, offsets_of, small_batches, word_hashes
 from tillscope.operators.components import smallest_connected
 from tillscope.operators.frames import aggregate
-from tillscope.operators.joins import lookup, shuffle_partitions
+from tillscope.operators.joins import lookup
 
-_BUCKET_TEXT_BYTES = 32 << 20
-_PARCEL_TEXT_BYTES = 8 << 20
+# A probe is the top 48 bits of a shingle. The other 16 decide whether the shingle is probed at all.
+_SPARE_BITS = 16
+# So many times the share of private shingles that rules a text out is probed.
+_PROBE_MARGIN = 5 / 3
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -49,70 +43,45 @@ def with_shingles(texts: DataFrame, size: int) -> DataFrame:
     return texts.mapInArrow(convert, "id long, shingles array<long>")
 
 
-def count_private(texts: DataFrame, size: int) -> DataFrame:
+def count_private(texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Per `id`: `n_shingles`, and `n_private`, a number of them that provably no other text has.
 
-    Any lower bound will do, so only the shingles with an even hash are looked for elsewhere, by 32 bits
-    each. A collision or an odd hash can only make the bound weaker.
+    A text with more than `100 - percent` percent of private shingles is near no other. Any lower bound
+    will do for that, so only the shingles with certain hashes are looked for elsewhere. Those that are
+    not, and hashes that collide, can only keep a text in the running.
     """
-    [[text_bytes]] = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").collect()
-    n_buckets = max(shuffle_partitions(texts.sparkSession), math.ceil(text_bytes / _BUCKET_TEXT_BYTES))
-    parcels = texts.mapInArrow(
-        partial(_parcels, size, n_buckets), "bucket long, owners binary, marks binary, repeated binary"
-    )
-    counts = parcels.groupBy("bucket").applyInArrow(_count_bucket, "id long, n_shingles long, n_private long")
+    probed_share = _PROBE_MARGIN * max(100 - percent, 5) / 100
+    probes = texts.mapInArrow(partial(_probes, size, probed_share), "probe long, id long, n_shingles long")
+    # A text's own row has no probe, and passes through the same aggregate under its id.
+    key = [F.isnull("probe").alias("is_text"), F.coalesce("probe", "id")]
+    groups = aggregate(probes, key, uses="count(*)", id="max(id)", n_shingles="max(n_shingles)")
     # An id with several texts gets no bound: the private shingles of one say nothing about the others.
-    bound = "if(count_if(n_shingles > 0) > 1, 0, sum(n_private))"
-    return aggregate(counts, ["id"], n_shingles="max(n_shingles)", n_private=bound)
+    bound = "if(bool_or(uses > 1), 0, count_if(NOT is_text))"
+    return aggregate(groups.where("is_text OR uses = 1"), ["id"], n_shingles="max(n_shingles)", n_private=bound)
 
 
-def _parcels(size: int, n_buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per batch and bucket. Its `owners` are triples of id, number of `marks` and set size.
+def _probes(size: int, share: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row with the size of each text, and one for each of its probed shingles."""
+    for batch in small_batches(batches):
+        sets = [own.view(np.uint64) for own in shingle_sets(batch["text"], size)]
+        probes = [own[own % (1 << _SPARE_BITS) < share * (1 << _SPARE_BITS)] >> _SPARE_BITS for own in sets]
+        holders = np.repeat(batch["id"].to_numpy(), list(map(len, probes)))
+        no_probes, no_sizes = (pa.nulls(len(rows), pa.int64()) for rows in (batch, holders))
+        yield pa.record_batch({"probe": no_probes, "id": batch["id"], "n_shingles": list(map(len, sets))})
+        yield pa.record_batch({"probe": np.concatenate(probes).view(np.int64), "id": holders, "n_shingles": no_sizes})
 
-    A shingle that repeats within the batch is private to nobody. It is sent once, without an owner, so
-    a passage on every page makes no bucket larger. Set sizes go in a row of their own, and are 0 elsewhere.
-    """
-    for batch in small_batches(batches, _PARCEL_TEXT_BYTES):
-        sets, ids = shingle_sets(batch["text"], size), batch["id"].to_numpy()
-        probes = [own[own & 1 == 0] for own in sets]
-        shingles, first, uses = np.unique(np.concatenate(probes), return_index=True, return_counts=True)
-        holders = np.repeat(ids, list(map(len, probes)))[first]
-        sizes = np.stack([ids, np.zeros_like(ids), list(map(len, sets))])
-        parcels = [(int(ids.sum() % n_buckets), sizes.tobytes(), b"", b"")]
-        for bucket, places in positions_by_value((shingles >> 33) % n_buckets).items():
-            alone = places[uses[places] == 1]
-            alone = alone[np.argsort(holders[alone])]
-            owners, n_marks = np.unique(holders[alone], return_counts=True)
-            marks, repeated = ((shingles[at] >> 1).astype(np.uint32) for at in (alone, places[uses[places] > 1]))
-            triples = np.stack([owners, n_marks, np.zeros_like(owners)])
-            parcels.append((bucket, triples.tobytes(), marks.tobytes(), repeated.tobytes()))
-        yield pa.record_batch(list(map(pa.array, zip(*parcels))), ["bucket", "owners", "marks", "repeated"])
-
-
-def _count_bucket(parcels: pa.Table) -> pa.Table:
-    triples = [np.frombuffer(owners, np.int64).reshape(3, -1) for owners in parcels["owners"].to_pylist()]
-    ids, n_marks, sizes = np.concatenate(triples, axis=1)
-    marks = np.frombuffer(b"".join(parcels["marks"].to_pylist() + parcels["repeated"].to_pylist()), np.uint32)
-    _, first, uses = np.unique(marks, return_index=True, return_counts=True)
-    is_private = np.zeros(len(marks), bool)
-    is_private[first[uses == 1]] = True
-    n_private = np.diff(offsets_of(is_private)[offsets_of(n_marks)])
-    table = pa.table({"id": ids, "n_shingles": sizes, "n_private": n_private})
-    return table.filter((n_private > 0) | (n_marks == 0))
-
-
-def neighbourhoods(sets: DataFrame, percent: int, save: Callable[[DataFrame], DataFrame]) -> DataFrame:
+
+def neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
     """Each `row` with its `group`, such that sets in different groups are less than `percent` similar.
 
     With all shingles in one order, two similar sets share one of the first few of each (Chaudhuri,
-    Ganti and Kaushik, 2006). Rare shingles come first, so that boilerplate joins no groups. A set that
-    shares none of its first few is left out.
+    Ganti and Kaushik, 2006). Rare shingles come first, so that boilerplate joins no groups. Places are
+    counted from the common end, which spares ranking the shingles that nobody shares. A set that shares
+    none of its first few needs no group.
     """
     postings = sets.select("row", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    common = aggregate(postings, ["shingle"], uses="count(*)").where("uses > 2")
-    place = F.row_number().over(Window.partitionBy("row").orderBy(F.asc_nulls_first("uses"), "shingle"))
-    ranked = lookup(postings, common, ["shingle"]).withColumn("place", place)
-    leading = save(ranked.where(f"100L * (size - place + 1) >= {percent}L * size").select("row", "shingle"))
-    holders = aggregate(leading, ["shingle"], first="min(row)", n="count(*)").where("n > 1")
-    roots = smallest_connected(lookup(leading, holders, ["shingle"], "inner").select("row", "first"))
+    shared = aggregate(postings, ["shingle"], uses="count(*)", first="min(row)").where("uses > 1")
+    from_end = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("uses"), "first", "shingle"))
+    ranked = lookup(postings, shared, ["shingle"], "inner").withColumn("from_end", from_end)
+    roots = smallest_connected(ranked.where(f"100L * from_end >= {percent}L * size").select("row", "first"))
     return roots.selectExpr("explode(array(node, root)) AS row", "string(root) AS group").distinct()
