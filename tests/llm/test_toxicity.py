@@ -35,7 +35,7 @@ def test_one_step_of_ftrl_by_hand():
 def test_word_order_and_skips_are_learned_by_a_compact_model(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "_SHARD_BYTES", 50_000)
     rng = random.Random(0)
-    phrases = {"you blorg": 1, "go {} zarf": 1, "blorg you": 0, "zarf {} go": 0}
+    phrases = {"you blorg": 1, "go {} zarf": 1, "blorg you": 0, "zarf {} go": 0, "{}": 0}
     picks = rng.choices(list(phrases), k=600)
     texts = [f"{prose(15, n)} {pick.format(prose(1, -n))} {prose(15, n + 999)}" for n, pick in enumerate(picks)]
     odd_labels = [(None, 1), (0, None), (10_000, 1), (600, 0), (601, 0), (601, 0)]

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.llm.batches import distinct, gram_hashes, text_slices, word_hashes
+from tillscope.llm.batches import distinct, gram_hashes, positions_by_value, small_batches, text_slices, word_hashes
 from tillscope.llm.columns import text_or_empty
 from tillscope.operators.frames import aggregate, known, named
 from tillscope.workspace import pass_tables
@@ -30,6 +30,7 @@ _GRAM_SHAPES = ((0,), (0, 1), (0, 2))
 _INTERCEPT = 0
 _SHARD_BYTES = 12 << 20
 _SIEVE_SIZE = 1 << 20
+_ASCII_SEPARATORS = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 
 Weights = dict[int, float]
 
@@ -108,12 +109,14 @@ def train(
 
 def _fit_shard(ftrl: Ftrl, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     per_text, labels = [], []
-    for batch in batches:
-        per_text += [distinct(_features(batch["text"].slice(row, 1))[0]) for row in range(len(batch))]
+    for batch in small_batches(batches):
+        features, rows = _features(batch["text"])
+        per_text += [distinct(features[own]) for own in positions_by_value(rows).values()]
         labels += batch["toxic"].to_pylist()
     if labels:
-        features = distinct(np.concatenate(per_text))
-        examples = [np.searchsorted(features, own) for own in per_text]
+        numbered = pa.array(np.concatenate(per_text)).dictionary_encode()
+        features, ends = numbered.dictionary.to_numpy(), np.cumsum(list(map(len, per_text)))
+        examples = np.split(numbered.indices.to_numpy().astype(np.intp), ends[:-1])
         values = _feature_values(examples, np.array(labels), ftrl.smoothing)
         values[features == _INTERCEPT] = 1
         weights = ftrl.fit(examples, np.array(labels), values) * values
@@ -134,13 +137,19 @@ def _feature_values(examples: list[np.ndarray], labels: np.ndarray, smoothing: f
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Every occurrence of a feature, and its row. Hashes keep all 64 bits, as only few get a weight."""
-    words = pc.ascii_split_whitespace(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN ]+", " "))
-    hashes, rows = word_hashes(words)
+    hashes, rows = word_hashes(_words(texts))
     intercepts = np.full(len(texts), _INTERCEPT, np.uint64), np.arange(len(texts))
     features, owners = zip(intercepts, *(gram_hashes(hashes, rows, shape) for shape in _GRAM_SHAPES))
     return np.concatenate(features).view(np.int64), np.concatenate(owners)
 
 
+def _words(texts: pa.Array) -> pa.ListArray:
+    """The lower-cased runs of letters, marks and digits. A byte table takes the common, ASCII, separators."""
+    lowered = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7f\pL\pM\pN]+", " ")
+    spaced = [text.translate(_ASCII_SEPARATORS) for text in lowered.cast(pa.binary()).to_pylist()]
+    return pc.ascii_split_whitespace(pa.array(spaced, pa.string()))
+
+
 def _sigmoid(margin: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margin / 2)
 
