@@ -33,7 +33,7 @@ TASK_SHINGLES = 1_000_000
 
 # A document weighs this much on top of its shingles, which bounds a task's table of pairs too.
 _DOCUMENT_WEIGHT = 500
-_PIVOT_SAMPLE = 32
+_PIVOT_SAMPLE = 64
 # Cutting goes on only where it leaves at most this share of a region's pairs.
 _PAIRS_LEFT = 0.6
 _COLUMNS_AT_ONCE = 2048
@@ -152,10 +152,11 @@ def _cut_shard(shard: pa.Table, sample: pa.Table, level: int, radius: float) ->
     distances = _distances(pivots, _sets_of(shard))
     home, present = _voronoi(distances, radius)
     regions, rows = np.nonzero(present)
-    names = np.array([f"{shard['group'][0]}/{region}" for region in range(len(pivots))])
+    names = np.array([f"{shard['group'][0]}/{region}" for region in range(len(present))])
     placed = dict(zip(shard.column_names, shard.take(rows).columns))
     masks = placed["mask"].to_numpy() | (home[rows] != regions).astype(np.int64) << level
-    return pa.table(placed | {"group": names[regions], "mask": masks, "distance": distances[present]})
+    from_pivot = np.insert(distances, 0, 1, axis=0)[present]
+    return pa.table(placed | {"group": names[regions], "mask": masks, "distance": from_pivot})
 
 
 def _radius(percent: int) -> float:
@@ -188,10 +189,15 @@ def _voronoi(distances: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarr
     """From (pivot, set) distances, each set's own region and a truth table of the regions that it is in.
 
     Sets are copied only to regions before their own, so a pair across a boundary meets on one side.
+
+    A set far from all pivots would lie in every window, so region 0 takes those. It acts as a pivot at a
+    fixed distance from everything, and as that distance does not vary, its window is one radius wide.
     """
-    home = distances.argmin(axis=0)
-    in_window = distances - distances.min(axis=0) <= 2 * radius + _ROUNDING
-    return home, in_window & (np.arange(len(distances))[:, None] <= home)
+    reach = np.insert(distances, 0, 1 - 2 * (radius + _ROUNDING), axis=0)
+    regions = np.arange(len(reach))[:, None]
+    home = reach.argmin(axis=0)
+    in_window = reach - reach.min(axis=0) <= np.where(regions, 2 * radius, radius) + _ROUNDING
+    return home, in_window & (regions <= home)
 
 
 def _link_tile(percent: int, tile: pa.Table) -> np.ndarray:
