@@ -50,18 +50,20 @@ def _lstm_steps(parameters: Parameters, symbols: np.ndarray) -> Iterator[tuple[n
         yield output, inputs, gates, earlier, squashed
 
 
-def _emissions(parameters: Parameters, outputs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The score of every tag at every position, and the states of both directions there."""
-    halves = [half for ahead, back in zip(outputs, reversed(outputs)) for half in (ahead[0], back[1])]
-    states = np.concatenate(halves).reshape(len(outputs), -1, halves[0].shape[1])
-    scores = parameters["emission"] @ states
-    scores += parameters["tag_bias"]
-    return scores, states
+def _emissions(parameters: Parameters, symbols: np.ndarray, outputs: Iterable[np.ndarray]) -> np.ndarray:
+    """The score of every tag at every position. Each direction adds its part in passing, so no state is kept."""
+    by_direction = np.stack(np.split(parameters["emission"], 2, axis=1))
+    scores = np.tile(parameters["tag_bias"], (len(symbols), 1, symbols.shape[1]))
+    for step, output in enumerate(outputs):
+        ahead, back = by_direction @ output
+        scores[step] += ahead
+        scores[-1 - step] += back
+    return scores
 
 
 def best_tags(parameters: Parameters, symbols: np.ndarray) -> np.ndarray:
     """The likeliest tag sequence of each window. Both arrays are (position, window)."""
-    scores, _ = _emissions(parameters, [step[0] for step in _lstm_steps(parameters, symbols)])
+    scores = _emissions(parameters, symbols, (step[0] for step in _lstm_steps(parameters, symbols)))
     contested = _may_beat_outside(scores, parameters["transitions"])
     tags = np.zeros(symbols.shape, np.int8)
     if contested.any():
@@ -123,9 +125,9 @@ def _summed_outer(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def loss_and_gradients(parameters: Parameters, symbols: np.ndarray, tags: np.ndarray) -> tuple[float, Parameters]:
     """The loss of tagged windows and its gradient, by back-propagation through time."""
-    outputs, *kept = zip(*_lstm_steps(parameters, symbols))
-    inputs, gates, earlier, squashed = map(np.stack, kept)
-    scores, states = _emissions(parameters, outputs)
+    outputs, inputs, gates, earlier, squashed = map(np.stack, zip(*_lstm_steps(parameters, symbols)))
+    states = np.concatenate([outputs[:, 0], outputs[::-1, 1]], axis=1)
+    scores = _emissions(parameters, symbols, outputs)
     loss, d_scores, d_transitions = _crf_loss(scores, parameters["transitions"], tags)
 
     width, n_symbols = parameters["symbols"].shape
