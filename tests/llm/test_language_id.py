@@ -1,6 +1,8 @@
 import zlib
 from collections import Counter
 
+import pytest
+
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, with_extras
 from tillscope.llm import language_id, queries
@@ -52,3 +54,9 @@ def test_without_examples_every_language_is_undetermined(spark):
     profiles = language_id.learn_profiles(nothing)
     assert_same_rows(language_id.identify(documents(spark, ["word"]), profiles), [(0, "word", "und", 0.0)])
     assert language_id.identify(nothing, profiles).isEmpty()
+
+
+def test_too_many_languages_to_broadcast_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "MAX_LANGUAGES", 2)
+    with pytest.raises(ValueError, match="over 2 different values"):
+        language_id.learn_profiles(documents(spark, ["word"] * 3, lang=["a", "b", "c"]))

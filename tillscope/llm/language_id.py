@@ -21,6 +21,7 @@ from tillscope.llm.columns import text_or_empty
 from tillscope.operators.frames import aggregate, known
 
 PROFILE_SIZE = 1000
+MAX_LANGUAGES = 500
 UNDETERMINED = "und"
 
 Profiles = dict[str, list[int]]
@@ -36,13 +37,20 @@ def learn_profiles(
     Rows with a null language or text, or without letters, teach nothing; repeated rows count again.
     Equally frequent n-grams are ordered by length, then by code points. Tasks sum their counts before
     the shuffle, and only `size` rows per language are collected.
+
+    Raises:
+        ValueError: If there are over `MAX_LANGUAGES` languages, too many for the profiles to be broadcast.
     """
     examples = known(docs.select(F.col(language).alias("lang"), F.col(text).alias("text")), ["lang", "text"])
     partial_counts = examples.mapInArrow(_count_ngrams, "lang string, ngram long, uses long")
     counts = aggregate(partial_counts, ["lang", "ngram"], uses="sum(uses)")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("uses"), "ngram"))
     top = counts.withColumn("rank", rank).where(F.col("rank") <= size)
-    return dict(aggregate(top, ["lang"], ngrams="sort_array(collect_list(struct(rank, ngram))).ngram").collect())
+    in_order = aggregate(top, ["lang"], ngrams="sort_array(collect_list(struct(rank, ngram))).ngram")
+    profiles = dict(in_order.limit(MAX_LANGUAGES + 1).collect())
+    if len(profiles) > MAX_LANGUAGES:
+        raise ValueError(f"The column {language} has over {MAX_LANGUAGES} different values")
+    return profiles
 
 
 def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +109,7 @@ class _RankTable:
         self.is_letter = _letter_table()
         self.languages = sorted(profiles)
         self.ngrams = np.array(sorted({np.iinfo(np.int64).max}.union(*profiles.values())))
-        self.ranks = np.full((len(self.ngrams), len(profiles)), 2 * size, np.int32)
+        self.ranks = np.full((len(self.ngrams), len(profiles)), 2 * size, np.min_scalar_type(2 * size))
         for column, language in enumerate(self.languages):
             own = profiles[language][:size]
             self.ranks[np.searchsorted(self.ngrams, own), column] = np.arange(len(own))
