@@ -5,17 +5,42 @@ import io
 import math
 import re
 import zipfile
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tillscope.functions.parsing import NULL_TOKENS
-from tillscope.operators.normalize import match_headers
 from tillscope.schema import NUMBER_COLUMNS, STANDARD_COLUMNS
 
 Grid = list[list]
 
+# The headers that exports use for each standard column, best first.
+ALIASES = """
+    Store StoreName Store_Name
+    Item_Code ItemCode SKU Sku_Code
+    Item_Barcode Barcode ItemBarcode
+    Description Item_Description ItemDesc
+    Category
+    Department
+    Sub_Department SubDepartment Sub_Dept
+    Section Segment
+    Quantity Qty Units
+    Total_Sales Sales_Value Sales
+    RRP Price_RRP
+    Supplier Vendor Manufacturer
+    Date_Of_Sale Sale_Date Transaction_Date Date
+"""
+
+
+def header_positions(headers: list) -> list[int | None]:
+    spelled = [str(header).strip().replace(" ", "_").replace("-", "_") for header in headers]
+    return [
+        next((at for alias in aliases.split() for at, header in enumerate(spelled) if header == alias), None)
+        for aliases in ALIASES.strip().splitlines()
+    ]
+
 
 def csv_grid(text: str) -> Grid | None:
     text = text.removeprefix("\N{BYTE ORDER MARK}")
@@ -97,12 +122,12 @@ def _number(value: object) -> float | None:
         return None
 
 
-def _date(value: object) -> date | None:
+def date_of(value: object, layouts: Sequence[str] = ("%Y-%m-%d", "%m/%d/%Y", "%d/%m/%Y")) -> date | None:
     if isinstance(value, Serial):
         return value.epoch + timedelta(days=int(value))
     if isinstance(value, date):
         return date(value.year, value.month, value.day)
-    for layout in ("%Y-%m-%d", "%m/%d/%Y", "%d/%m/%Y"):
+    for layout in layouts:
         for clock in ("", " %H:%M", " %H:%M:%S", "T%H:%M", "T%H:%M:%S"):
             try:
                 return datetime.strptime(value.strip(" "), layout + clock).date()
@@ -124,7 +149,7 @@ def sales_lines(grid: Grid | None) -> list[tuple]:
     """The 14 columns of each record under a header."""
     if grid is None:
         return []
-    positions = match_headers(grid[0])
+    positions = header_positions(grid[0])
     found = []
     for record in grid[1:]:
         line = {}
@@ -135,7 +160,7 @@ def sales_lines(grid: Grid | None) -> list[tuple]:
             elif name in NUMBER_COLUMNS:
                 line[name] = _number(value)
             elif name == "date_of_sale":
-                line[name] = _date(value)
+                line[name] = date_of(value)
             else:
                 line[name] = value if isinstance(value, str) else str(int(value))
         priced = (line["quantity"] or 0) > 0 and line["total_sales"] is not None

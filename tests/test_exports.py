@@ -1,7 +1,9 @@
 """Reading store exports. Damaged files and junk text here are made up for the tests."""
 
+import io
 import random
 import re
+from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -12,10 +14,10 @@ import pytest
 from tests import plain_readers
 from tests.builders import export_files, parquet_file, text_cell, workbook_file, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tillscope.operators.normalize import match_headers, to_sales
+from tillscope.operators.normalize import to_sales
 from tillscope.queries import dataset, incremental, jobs, jobs_sql, loading
-from tillscope.schema import STANDARD_COLUMNS
-from tillscope.sources import exports
+from tillscope.schema import SALES_COLUMNS, STANDARD_COLUMNS
+from tillscope.sources import exports, pieces
 from tillscope.sources.formats import FORMAT_OF_EXTENSION
 
 
@@ -72,7 +74,7 @@ def test_header_mapping_of_the_sample_files(spark, medium_dir, sample_files):
         (source, file_id, column, None if at is None else grid[0][at])
         for source, file_id, _, grid in sample_files
         if grid
-        for column, at in zip(STANDARD_COLUMNS, match_headers(grid[0]))
+        for column, at in zip(STANDARD_COLUMNS, plain_readers.header_positions(grid[0]))
     ]
     assert_same_rows(loading.export_header_mapping(spark, medium_dir), expected)
 
@@ -87,15 +89,34 @@ def test_no_files_give_no_rows(spark, empty_dir):
     assert loading.ingest_export_folder(spark, empty_dir).isEmpty()
 
 
-def test_random_csv_text_splits_as_the_plain_reader_splits_it(spark):
+def random_csv_texts(count):
     rng = random.Random(0)
-    pieces = ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "\r", "a", "NA", " ", "\\", "é", "\0", "$1"]
+    bits = ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "\r", "a", "NA", " ", "\\", "é", "\0", "$1"]
     starts = ["", "\n", "\N{BYTE ORDER MARK}", "\N{BYTE ORDER MARK}\r\n"]
     headers = ['Store,"Vendor", SKU \n', "Vendor,x,Vendor,Segment\r\n", "Store\n", ""]
-    texts = [
-        rng.choice(starts) + rng.choice(headers) + "".join(rng.choices(pieces, k=rng.randrange(14)))
-        for _ in range(3000)
+    return [
+        rng.choice(starts) + rng.choice(headers) + "".join(rng.choices(bits, k=rng.randrange(14)))
+        for _ in range(count)
     ]
+
+
+@pytest.mark.parametrize("piece_bytes", [2, 7])
+def test_random_csv_files_give_the_same_lines_in_pieces_of_any_size(spark, tmp_path, monkeypatch, piece_bytes):
+    monkeypatch.setattr(pieces, "PIECE_BYTES", piece_bytes)
+    grids = {}
+    for number, text in enumerate(random_csv_texts(500)):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+        grids[f"{number}.csv"] = plain_readers.csv_grid(text)
+    records = to_sales(exports.decode([exports.files_in_folders(spark, tmp_path)]))
+
+    expected = [(name, *line) for name, grid in grids.items() for line in plain_readers.sales_lines(grid)]
+    assert_same_rows(records.where("NOT is_header").select("file_name", *SALES_COLUMNS), expected)
+    verdicts = records.where("is_header").selectExpr("file_name", "reason IS NULL")
+    assert_same_rows(verdicts, [(name, grid is not None) for name, grid in grids.items()])
+
+
+def test_random_csv_text_splits_as_the_plain_reader_splits_it(spark):
+    texts = random_csv_texts(3000)
     grids = dict(enumerate(map(plain_readers.csv_grid, texts)))
     records = records_of(spark, {f"{number}.csv": text.encode() for number, text in enumerate(texts)})
 
@@ -151,16 +172,71 @@ def test_refused_files_are_listed_with_the_reason_and_spoil_no_other(spark):
     assert_same_rows(exports.sales_lines(records).select("file_id", "store_name"), [(0, "A")])
 
 
-def test_an_oversized_file_in_a_folder_is_reported(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(exports, "MAX_FILE_BYTES", 20)
-    (tmp_path / "week 1").mkdir()
-    (tmp_path / "week 1" / "small.csv").write_text("Store\nA\n")
-    (tmp_path / "bulk.csv").write_text("Store\n" + "B\n" * 20)
+def test_every_file_of_a_folder_is_loaded_or_reported_whatever_its_size_or_name(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(pieces, "PIECE_BYTES", 200)
+    pq.write_table(pa.table({"Qty": range(500)}), row_groups := io.BytesIO(), row_group_size=30)
+    files = {
+        "week 1/100% [small].csv": (b"Store\nA\n", "loaded", 1),
+        "_north.csv": (b"Store\nA\n", "loaded", 1),
+        ".late/.south #2%41.csv": (b"Store\nA\n", "loaded", 1),
+        "bulk.csv": (b"Store\n" + b"B\n" * 500, "loaded", 500),
+        "bulk.pq": (row_groups.getvalue(), "loaded", 500),
+        "bulk.xlsx": (workbook_file(f"<row>{text_cell('Store')}</row>" * 501), "loaded", 500),
+        "wide at the end.csv": (b"Store\n" + b"B\n" * 500 + b"B,C\n", "unreadable", 0),
+        "cut.pq": (row_groups.getvalue()[:-4], "unreadable", 0),
+        **{f"empty.{extension}": (b"", "unreadable", 0) for extension in ("csv", "xlsx", "pq")},
+        "_SUCCESS": (b"", "unsupported", 0),
+    }
+    for name, (content, _, _) in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content)
     report = exports.file_report(to_sales(exports.decode([exports.files_in_folders(spark, tmp_path)])))
-    expected = [("small.csv", "loaded", 1), ("bulk.csv", "unreadable", 0)]
+    expected = [(name.rpartition("/")[2], status, n_lines) for name, (_, status, n_lines) in files.items()]
     assert_same_rows(report.select("file_name", "status", "n_lines"), expected)
 
 
+def test_each_file_settles_the_spelling_of_its_own_dates(spark):
+    serial = f"<row>{text_cell('Date')}</row><row><c><v>45292</v></c></row>"
+    files = {
+        "day first.csv": b"Date\n01/02/2024\n01/02/2024\n13/02/2024 9:30\n",
+        "unsure.csv": b"Date\n01/02/2024\n3/3/2024\n 01 fEB 2024\n2024/2/30\nN/A\n",
+        "typed.xlsx": workbook_file(serial),
+    }
+    spellings = ["m/d/y", "d/m/y", "y/m/d", "d mon y"]
+    records = exports.decode([export_files(spark, files)])
+    expected = [
+        (0, "01/02/2024", 2, "d/m/y", date(2024, 2, 1), False),
+        (0, "13/02/2024 9:30", 1, "d/m/y", date(2024, 2, 13), False),
+        (1, "01/02/2024", 1, "m/d/y", date(2024, 1, 2), True),
+        (1, "3/3/2024", 1, "m/d/y", date(2024, 3, 3), False),
+        (1, " 01 fEB 2024", 1, "d mon y", date(2024, 2, 1), False),
+        (1, "2024/2/30", 1, None, None, False),
+    ]
+    assert_same_rows(exports.date_readings(records, spellings).drop("source"), expected)
+    loaded = exports.sales_lines(exports.typed(records, spellings)).select("file_id", "date_of_sale")
+    written = [(file_id, reading) for file_id, _, n_lines, _, reading, _ in expected for _ in range(n_lines)]
+    assert_same_rows(loaded, [*written, (1, None), (2, date(2024, 1, 1))])
+
+
+def test_the_written_dates_of_the_sample_files(spark, medium_dir, sample_files):
+    layouts = dict(zip(loading.DATE_SPELLINGS, ["%Y-%m-%d", "%m/%d/%Y", "%d/%m/%Y", "%Y/%m/%d", "%d %b %Y"]))
+    expected = []
+    for source, file_id, _, grid in sample_files:
+        if not grid or (at := plain_readers.header_positions(grid[0])[-1]) is None:
+            continue
+        texts = Counter(value for record in grid[1:] for value in record[at : at + 1] if isinstance(value, str))
+        fits = {
+            text: {name: day for name, layout in layouts.items() if (day := plain_readers.date_of(text, [layout]))}
+            for text in texts
+        }
+        support = Counter(name for text in texts.elements() for name in fits[text])
+        for text, days in fits.items():
+            best = max(days, key=support.get, default=None)
+            rivals = {day for name, day in days.items() if support[name] == support[best]}
+            expected.append((source, file_id, text, texts[text], best, days.get(best), len(rivals) > 1))
+    assert_same_rows(loading.resolve_export_dates(spark, medium_dir), expected)
+
+
 def test_kinds_of_workbook_cells(spark):
     headers = "".join(map(text_cell, ["Store", "SKU", "Qty", "Date"]))
     strings = "<si><r><t>NORTH </t></r><r><t>&amp; CO_x000D_</t></r><rPh><t>hint</t></rPh></si>"

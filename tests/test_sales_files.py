@@ -13,7 +13,7 @@ from tests import plain_readers
 from tests.builders import awkward_lines, frame, parquet_file, sales, text_cell, workbook_file
 from tests.comparing import assert_same_rows
 from tillscope.schema import COUNT, NUMBER, TEXT, schema_of
-from tillscope.sources import csv_table
+from tillscope.sources import pieces
 from tillscope.sources.sales import load_sales
 from tillscope.sources.tables import csv_path, parquet_path, read_table, save_table
 
@@ -45,34 +45,85 @@ def test_every_format_loads_alike(spark, tmp_path, name, write):
     assert_same_rows(load_sales(spark, tmp_path / name), [LOADED])
 
 
-@pytest.mark.usefixtures("like_a_cluster")
-@pytest.mark.parametrize(
-    ("fields", "parallel"),
-    [
-        (["plain", '"a ""b"", c"', '5" nail'], True),
-        (["plain", '"a\r\n\r\nb,""c"""', '"a\n""\nb,1\n"'], True),
-        (['"a\nb"', '5" nail'], False),
-    ],
-    ids=["whole lines", "line breaks", "line breaks and stray quotes"],
-)
-def test_a_large_csv_is_read_whole_by_many_tasks(spark, tmp_path, set_conf, monkeypatch, fields, parallel):
-    monkeypatch.setattr(csv_table, "_LARGE_FILE_BYTES", 1000)
-    set_conf({"spark.sql.files.maxPartitionBytes": "2000"})
+def test_a_large_csv_with_line_breaks_and_stray_quotes_is_read_whole_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(pieces, "PIECE_BYTES", 500)
     rng = random.Random(0)
+    fields = ["plain", '"a ""b"", c"', '5" nail', '"a\r\n\r\nb,""c"""', '"a\n""\nb,1\n"']
     records = [f"{rng.choice(fields)},{number},{rng.choice(fields)}" for number in range(1000)]
-    text = "\r\n".join(["Store,Qty,Vendor", *records, "", ""])
+    text = "\r\n".join(["Store,Qty,Vendor", f'"{"a,\n" * 900}"', *records, "", ""])
     (tmp_path / "bulk.csv").write_bytes(text.encode("utf-8-sig"))
     loaded = load_sales(spark, tmp_path / "bulk.csv")
 
     assert_same_rows(loaded, plain_readers.sales_lines(plain_readers.csv_grid(text)))
-    assert (loaded.select(F.spark_partition_id()).distinct().count() > 2) == parallel
+    assert loaded.select(F.spark_partition_id()).distinct().count() > 1
+
+
+@pytest.mark.parametrize("piece_bytes", [3, pieces.PIECE_BYTES])
+def test_csv_parts_follow_the_same_rules_at_every_size_under_their_own_headers(
+    spark, tmp_path, monkeypatch, piece_bytes
+):
+    monkeypatch.setattr(pieces, "PIECE_BYTES", piece_bytes)
+    parts = {
+        "mixed ends.csv": "Store,Qty\r\nA,1\nB,2\nC,3\r\n",
+        "other ends.csv": "Store,Qty\nD,4\r\nE,5\r\n",
+        "lone return.csv": "Store,Qty\nF\rG,6\n  \n",
+        "indexed.csv": ",Units,StoreName\n0,7,H\n",
+        "_standard.csv": "quantity,store_name\n8,I",
+        "_SUCCESS": "{}",
+        "_temporary/abandoned.csv": "Store\nJ\n",
+    }
+    (tmp_path / "sales.csv" / "_temporary").mkdir(parents=True)
+    for name, text in parts.items():
+        (tmp_path / "sales.csv" / name).write_bytes(text.encode())
+    expected = [*zip([*"ABCDE", "F\rG", *"HI"], map(float, range(1, 9))), ("  ", None)]
+    assert_same_rows(load_sales(spark, tmp_path / "sales.csv").select("store_name", "quantity"), expected)
+
+
+@pytest.mark.parametrize("piece_bytes", [20, pieces.PIECE_BYTES])
+@pytest.mark.parametrize(
+    ("text", "reason"),
+    [
+        ('Store,Qty\nA,1\n"B,2\n' + "C,3\n" * 30, "a quote is never closed"),
+        ("Store,Qty\n" + "C,3\n" * 30 + "A, 5,2\n", "a record has more fields"),
+        ("Store;Qty\nA;1\n", "none of the headers"),
+    ],
+    ids=["unclosed quote", "overlong record", "unknown headers"],
+)
+def test_a_csv_that_would_lose_values_fails_the_load(spark, tmp_path, monkeypatch, piece_bytes, text, reason):
+    monkeypatch.setattr(pieces, "PIECE_BYTES", piece_bytes)
+    (tmp_path / "a.csv").write_text(text)
+    with pytest.raises(PySparkException, match=f"Cannot load a.csv: {reason}"):
+        load_sales(spark, tmp_path / "a.csv").count()
+
+
+def test_a_table_that_lacks_a_column_keeps_the_other_twelve(spark, tmp_path):
+    table = sales(spark, awkward_lines(50, seed=4))
+    table.drop("category").write.parquet(path := str(tmp_path / "sales.parquet"))
+    assert_same_rows(load_sales(spark, path), table.withColumn("category", F.lit(None)))
+
+
+@pytest.mark.parametrize(
+    "other",
+    [{"StoreName": ["B"], "Units": [2]}, {"Store": ["B"], "Qty": ["2"]}, {"Store": ["B"], "Units": [2]}],
+    ids=["other names", "other types", "only the second-best name"],
+)
+def test_parquet_parts_are_each_read_under_their_own_headers(spark, tmp_path, other):
+    (tmp_path / "a.parquet").write_bytes(parquet_file(pa.table({"Store": ["A"], "Qty": [1], "Units": [9]})))
+    (tmp_path / "b.parquet").write_bytes(parquet_file(pa.table(other)))
+    loaded = load_sales(spark, tmp_path / "*.parquet")
+    assert_same_rows(loaded.select("store_name", "quantity"), [("A", 1.0), ("B", 2.0)])
+
+
+def test_other_date_spellings_are_read_only_on_request(spark, tmp_path):
+    (tmp_path / "a.pq").write_bytes(parquet_file(pa.table({"Date": ["01 Feb 2024", "1.2.2024", "1/2/2024"]})))
 
+    def dates(*spellings):
+        return load_sales(spark, tmp_path / "a.pq", spellings).select("date_of_sale")
 
-def test_csv_parts_with_different_headers_fail_the_load(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("Store,Vendor\nA,V1\n")
-    (tmp_path / "b.csv").write_text("Vendor,Store\nV1,A\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        load_sales(spark, tmp_path / "*.csv").collect()
+    assert_same_rows(dates(), [[None], [None], [date(2024, 1, 2)]])
+    assert_same_rows(dates("d mon y", "d.m.y", "d/m/y"), [[date(2024, 2, 1)]] * 3)
+    with pytest.raises(ValueError, match="date spelling"):
+        dates("dd/mm/yyyy")
 
 
 def test_typed_parquet_columns_are_converted(spark, tmp_path):

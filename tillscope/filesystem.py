@@ -1,5 +1,7 @@
 """Small questions about paths, answered by the file system that Spark itself would use for them."""
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -25,6 +27,19 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return system.isFile(path)
 
 
+def lies_within(spark: SparkSession, location: str, folder: str) -> bool:
+    """Whether a location is the folder or something inside it."""
+    both = resolve(spark, location), resolve(spark, folder)
+    inner, outer = (system.makeQualified(path).toString() for system, path in both)
+    return f"{inner}/".startswith(f"{outer}/")
+
+
+def size_of(spark: SparkSession, location: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    system, path = resolve(spark, location)
+    return system.getContentSummary(path).getLength()
+
+
 def is_complete(spark: SparkSession, location: str) -> bool:
     """Whether the location is a single file, or a folder that Spark finished writing."""
     return is_file(spark, location) or exists(spark, join(location, "_SUCCESS"))
@@ -38,6 +53,36 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(path)]
 
 
+def files_under(spark: SparkSession, location: str) -> dict[str, tuple[str, int]]:
+    """Every file at or under a path or glob, with its path from that match on, and its length.
+
+    Unlike Spark's own listing, this has empty files and names that start with a dot or an underscore.
+
+    Raises:
+        FileNotFoundError: If nothing matches.
+    """
+    system, pattern = resolve(spark, location)
+    matches = system.globStatus(pattern)
+    if not matches:
+        raise FileNotFoundError(f"{location} does not exist")
+    files = {}
+    for match in matches:
+        top, waiting = match.getPath().toString(), [match]
+        while waiting:
+            status = waiting.pop()
+            if status.isDirectory():
+                waiting.extend(system.listStatus(status.getPath()))
+            else:
+                path = status.getPath().toString()
+                files[path] = path.removeprefix(top), status.getLen()
+    return files
+
+
+def literal(path: str) -> str:
+    """A glob that matches exactly this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def read_note(spark: SparkSession, location: str) -> str:
     """The text of a small file; empty if it does not exist."""
     system, path = resolve(spark, location)

@@ -1,8 +1,12 @@
 """Read numbers and dates from the text that tills export. Junk becomes null, never an error."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillscope.functions.text import quoted_text
+
 # The spellings of a missing value in CSV files and workbooks.
 NULL_TOKENS = (
     "",
@@ -33,6 +37,9 @@ _ISO_DATE = rf"\A *({_YEAR}-[0-9][0-9]?-[0-9][0-9]?){_CLOCK} *\z"
 _MONTH_FIRST = rf"\A *(0?[1-9]|1[0-2])/([0-9][0-9]?)/({_YEAR}){_CLOCK} *\z"
 _DAY_FIRST = rf"\A *([0-9][0-9])/([0-9][0-9]?)/({_YEAR}){_CLOCK} *\z"
 
+_MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
+_DATE_FIELDS = {"y": _YEAR, "m": "[0-9][0-9]?", "mon": f"(?i:{'|'.join(_MONTH_NAMES)})", "d": "[0-9][0-9]?"}
+
 
 def null_if_token(name: str, applies: str = "true") -> Column:
     """A text column, null where it is exactly a spelling of a missing value and `applies` holds."""
@@ -58,3 +65,24 @@ def parse_date(name: str) -> Column:
             WHEN {name} RLIKE r'{_DAY_FIRST}' THEN regexp_replace({name}, r'{_DAY_FIRST}', '$3-$2-$1')
         END AS date)
     """)
+
+
+def parse_spelled_date(name: str, spelling: str) -> Column:
+    """A column of dates in one spelling, such as 'd/m/y' or 'd mon y'; outer spaces and a time are dropped.
+
+    `y` is four digits, `m` and `d` are one or two, and `mon` is the first three letters of an English month.
+
+    Raises:
+        ValueError: If the spelling does not have a year, a month and a day with something between them.
+    """
+    parts = re.split("([A-Za-z]+)", spelling)
+    fields = [field.removesuffix("on") for field in parts[1::2]]
+    if sorted(fields) != ["d", "m", "y"] or not set(parts[1::2]) <= set(_DATE_FIELDS):
+        raise ValueError(f"The date spelling {spelling!r} must have y, d, and m or mon, once each")
+    layout = "".join(f"({_DATE_FIELDS[part]})" if part in _DATE_FIELDS else re.escape(part) for part in parts)
+    pattern = quoted_text(rf"\A *{layout}{_CLOCK} *\z")
+    year, month, day = (f"regexp_extract({name}, {pattern}, {fields.index(field) + 1})" for field in "ymd")
+    if "mon" in parts:
+        month = f"find_in_set(lower({month}), '{','.join(_MONTH_NAMES)}')"
+    date = f"try_cast(concat_ws('-', {year}, {month}, {day}) AS date)"
+    return F.expr(f"CASE WHEN {name} RLIKE {pattern} THEN {date} END")

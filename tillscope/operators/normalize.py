@@ -33,7 +33,7 @@ HEADER_ALIASES = {
 
 
 def match_headers(headers: Sequence[str | None]) -> list[int | None]:
-    """For each standard column, the position of the header that feeds it, or None.
+    """For each standard column, the position of the export's header that feeds it, or None.
 
     Headers are compared without their padding and with underscores for spaces and hyphens. The best
     alias wins wherever it stands, and of equal headers the leftmost.
@@ -45,18 +45,28 @@ def match_headers(headers: Sequence[str | None]) -> list[int | None]:
     ]
 
 
+def match_table_headers(headers: Sequence[str | None]) -> list[int | None]:
+    """`match_headers` for a sales table, in which each column's standard name beats its aliases.
+
+    Raises:
+        ValueError: If no header matches, as every value would then load as null.
+    """
+    positions = [
+        headers.index(name) if name in headers else aliased
+        for name, aliased in zip(STANDARD_COLUMNS, match_headers(headers))
+    ]
+    if set(positions) == {None}:
+        raise ValueError("none of the headers names a sales column")
+    return positions
+
+
 def select_standard_columns(raw: DataFrame) -> DataFrame:
     """The 13 standard columns of a table, still untyped. Absent ones are null, extras are dropped.
 
-    A table that already has all the standard names needs no aliases. Columns are renamed by
-    position, because Spark resolves names without regard to letter case.
+    Columns are renamed by position, because Spark resolves names without regard to letter case.
     """
-    headers = raw.columns
-    if set(STANDARD_COLUMNS) <= set(headers):
-        positions = [headers.index(name) for name in STANDARD_COLUMNS]
-    else:
-        positions = match_headers(headers)
-    numbered = raw.toDF(*(f"_{position}" for position in range(len(headers))))
+    positions = match_table_headers(raw.columns)
+    numbered = raw.toDF(*(f"_{position}" for position in range(len(raw.columns))))
     sources = ("NULL" if position is None else f"_{position}" for position in positions)
     return numbered.selectExpr(*(f"{source} AS {name}" for source, name in zip(sources, STANDARD_COLUMNS)))
 

@@ -9,6 +9,8 @@ from tillscope.schema import SALES_SCHEMA
 from tillscope.sources import exports, sales, tables
 from tillscope.workspace import new_folder
 
+DATE_SPELLINGS = ("y-m-d", "m/d/y", "d/m/y", "y/m/d", "d mon y")
+
 
 def load_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales file as the standard table, with the price that each line realised."""
@@ -36,7 +38,12 @@ def load_parquet_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_header_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which header of each export feeds each standard column, and which columns it lacks."""
-    return exports.header_mapping(exports.decode(dataset.export_files(spark, data_dir)))
+    return exports.header_mapping(exports.decode(dataset.export_files(spark, data_dir), with_lines=False))
+
+
+def resolve_export_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each export's written dates are read, day first or month first, and which stay ambiguous."""
+    return exports.date_readings(exports.decode(dataset.export_files(spark, data_dir)), DATE_SPELLINGS)
 
 
 def ingest_export_folder(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Unpack export files, held in a column, into the standard columns as text.
+"""Unpack files, or pieces of them, into the standard columns as text.
 
 Spark's own readers apply one header and one set of types to all files of a scan, cannot refuse a file
-as a whole, and do not know workbooks. This is therefore the one place where the library runs Python on
-executors. Tasks only take files apart; Spark expressions type the values afterwards.
+as a whole, and do not know workbooks. Loading is therefore the one step of the sales jobs that runs Python
+on executors. Tasks only take files apart; Spark expressions type the values afterwards.
 """
 
 import csv
@@ -11,12 +11,12 @@ import re
 import sys
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from decimal import Decimal
 from functools import partial
 from itertools import batched, chain, pairwise
 from operator import itemgetter
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 from xml.etree.ElementTree import ParseError
 
 import numpy as np
@@ -26,19 +26,21 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from tillscope.operators import normalize
-from tillscope.operators.normalize import match_headers
 from tillscope.schema import FLAG, STANDARD_COLUMNS, TEXT, TEXT_COLUMNS, schema_of
 from tillscope.sources import workbook
+from tillscope.sources.pieces import UNCLOSED_QUOTE, StoredFile, csv_piece
 from tillscope.sources.workbook import Cell, Workbook
 
 # The decoders travel with the task, so executors need no copy of this package.
 for _module in (sys.modules[__name__], normalize, workbook):
     cloudpickle.register_pickle_by_value(_module)
 
-Record = tuple[str | None, ...]
+Record = tuple[str | bool | None, ...]
+Matcher = Callable[[Sequence[str]], list[int | None]]
 
 _RECORDS_PER_BATCH = 8192
-_RECORD_TYPE = pa.struct([(name, pa.string()) for name in STANDARD_COLUMNS])
+_RECORD_TYPE = pa.struct(dict.fromkeys(STANDARD_COLUMNS, pa.string()) | {"date_was_typed": pa.bool_()})
+_TEXT_TYPES = (pa.string(), pa.large_string(), pa.string_view(), pa.binary())
 
 # The csv module ends a record at a lone carriage return, so those pass through it as a surrogate,
 # which valid UTF-8 cannot contain.
@@ -77,55 +79,57 @@ def _csv_rows(content: bytes) -> Iterator[list[str]]:
     rows = csv.reader(chain(io.StringIO(text), ["\n"]))
     for row, following in pairwise(chain(rows, [None])):
         if row and following is None:
-            raise ValueError("a quote is never closed")
+            raise ValueError(UNCLOSED_QUOTE)
         if row:
             yield [field.replace(_RETURN_STAND_IN, "\r") for field in row] if lone_returns else row
 
 
-def _csv_records(content: bytes) -> Iterator[Record]:
+def _csv_records(content: bytes, match: Matcher) -> Iterator[Record]:
     rows = _csv_rows(content)
     headers = next(rows, None)
     if headers is None:
         raise ValueError("the file has no header")
-    padding = [None] * len(headers)
-    pick = itemgetter(*(-1 if at is None else at for at in match_headers(headers)))
+    padding = [*[None] * len(headers), False]
+    pick = itemgetter(*(-2 if at is None else at for at in match(headers)), -1)
     for row in chain([headers], rows):
         if len(row) > len(headers):
             raise ValueError("a record has more fields than the header")
         yield pick(row + padding)
 
 
-def _workbook_records(content: bytes) -> Iterator[Record]:
-    book = Workbook(content)
+def _workbook_records(stream: BinaryIO, match: Matcher) -> Iterator[Record]:
+    book = Workbook(stream)
     rows = book.rows()
     top = next(rows, None)
     if top is None:
         raise ValueError("the first sheet has no header")
-    positions = match_headers([str(top.get(at)) for at in range(max(top, default=-1) + 1)])
+    positions = match([str(top.get(at)) for at in range(max(top, default=-1) + 1)])
 
     def as_text(cell: Cell, column: str) -> str | None:
         if not isinstance(cell, Decimal):
-            return cell
+            return cell and str(cell)
         if column != "date_of_sale":
             return _digits(cell)
         date = book.date_of(cell)
         return date and date.isoformat()
 
     for row in chain([top], rows):
-        yield tuple(map(as_text, map(row.get, positions), STANDARD_COLUMNS))
-
-
-def _parquet_batches(content: bytes) -> Iterator[pa.StructArray]:
-    file = pq.ParquetFile(pa.BufferReader(content))
-    headers = file.schema_arrow.names
-    positions = match_headers(headers)
-    yield from _batches([tuple(None if at is None else headers[at] for at in positions)])
-    for batch in file.iter_batches(_RECORDS_PER_BATCH, use_threads=False):
-        columns = [
-            pa.nulls(len(batch), pa.string()) if at is None else _column_text(batch.column(at), name)
-            for at, name in zip(positions, STANDARD_COLUMNS)
-        ]
-        lines = pa.StructArray.from_arrays(columns, STANDARD_COLUMNS)
+        cells = list(map(row.get, positions))
+        yield *map(as_text, cells, STANDARD_COLUMNS), not isinstance(cells[-1], str)
+
+
+def _parquet_batches(stream: BinaryIO, match: Matcher, owned: range) -> Iterator[pa.StructArray]:
+    """The headers, and then the row groups whose first byte is `owned`."""
+    file = pq.ParquetFile(stream)
+    headers, footer = file.schema_arrow.names, file.metadata
+    positions = match(headers)
+    yield from _batches([(*(None if at is None else headers[at] for at in positions), False)])
+    groups = [n for n in range(footer.num_row_groups) if footer.row_group(n).column(0).data_page_offset in owned]
+    for batch in file.iter_batches(_RECORDS_PER_BATCH, groups, use_threads=False):
+        found = [pa.nulls(len(batch), pa.string()) if at is None else batch.column(at) for at in positions]
+        date_type = getattr(found[-1].type, "value_type", found[-1].type)
+        typed = pa.repeat(date_type not in _TEXT_TYPES, len(batch))
+        lines = pa.StructArray.from_arrays([*map(_column_text, found, STANDARD_COLUMNS), typed], type=_RECORD_TYPE)
         lines.validate(full=True)
         yield lines
 
@@ -142,15 +146,17 @@ def _column_text(values: pa.Array, column: str) -> pa.Array:
     return values if values.type == pa.string() else values.cast(pa.string())
 
 
-def _read(file_format: str | None, content: bytes | None) -> Iterator[pa.StructArray]:
-    """A file's winning headers, and then its lines."""
-    if file_format is None:
-        raise ValueError("the extension is not supported")
-    if content is None:
-        raise ValueError("the file is too large for one task; load it as a sales table")
-    if file_format == "parquet":
-        return _parquet_batches(content)
-    return _batches(_csv_records(content) if file_format == "csv" else _workbook_records(content))
+def _read(file: dict, stream: BinaryIO, match: Matcher) -> Iterator[pa.StructArray]:
+    """A file's winning headers, and then its lines, or those of the piece."""
+    is_piece = isinstance(stream, StoredFile)
+    if file["format"] is None or file.get("reason"):
+        raise ValueError(file.get("reason") or "the extension is not supported")
+    if file["format"] == "parquet":
+        return _parquet_batches(stream, match, range(file["start"], file["stop"]) if is_piece else range(sys.maxsize))
+    if file["format"] == "xlsx":
+        return _batches(_workbook_records(stream, match))
+    content = csv_piece(stream, file["start"], file["stop"]) if is_piece else file["content"]
+    return _batches(_csv_records(content, match))
 
 
 class _Unpacked(NamedTuple):
@@ -161,16 +167,18 @@ class _Unpacked(NamedTuple):
     reason: str | None
 
 
-def _unpack_file(row: int, file_format: str | None, content: bytes | None) -> _Unpacked:
+def _unpack_file(row: int, file: dict, match: Matcher, with_lines: bool) -> _Unpacked:
     """Read a file to its end before passing any of it on, so that it loads wholly or not at all."""
-    try:
-        return _Unpacked(row, pa.chunked_array(_read(file_format, content)), None)
-    except MemoryError:
-        # That says nothing about the file, so the task must fail and be tried again.
-        raise
-    except _DAMAGE as error:
-        no_headers = pa.chunked_array([[{}]], _RECORD_TYPE)
-        return _Unpacked(row, no_headers, str(error) or type(error).__name__)
+    with StoredFile(file["path"]) if file.get("content") is None else io.BytesIO(file["content"]) as stream:
+        try:
+            records = pa.chunked_array(_read(file, stream, match))
+            return _Unpacked(row, records if with_lines else records.take([0]), None)
+        except MemoryError:
+            # That says nothing about the file, so the task must fail and be tried again.
+            raise
+        except _DAMAGE as error:
+            no_headers = pa.chunked_array([[{}]], _RECORD_TYPE)
+            return _Unpacked(row, no_headers, str(error) or type(error).__name__)
 
 
 def _labelled(labels: pa.RecordBatch, files: list[_Unpacked]) -> list[pa.RecordBatch]:
@@ -181,25 +189,29 @@ def _labelled(labels: pa.RecordBatch, files: list[_Unpacked]) -> list[pa.RecordB
     notes = [pa.array(reasons, pa.string()).take(owner), np.diff(owner, prepend=-1) > 0]
     table = pa.table(
         [*labels.take(np.take(rows, owner)).columns, *notes, *fields],
-        [*labels.schema.names, "reason", "is_header", *STANDARD_COLUMNS],
+        [*labels.schema.names, "reason", "is_header", *_RECORD_TYPE.names],
     )
     return table.combine_chunks().to_batches(_RECORDS_PER_BATCH)
 
 
-def _unpack(keep: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unpack(
+    keep: list[str], match: Matcher, with_lines: bool, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         files, n_records = [], 0
-        for row, (file_format, content) in enumerate(zip(batch["format"], batch["content"])):
-            files.append(_unpack_file(row, file_format.as_py(), content.as_py()))
+        for row in range(len(batch)):
+            files.append(_unpack_file(row, batch.slice(row, 1).to_pylist()[0], match, with_lines))
             n_records += len(files[-1].records)
             if n_records >= _RECORDS_PER_BATCH or row == len(batch) - 1:
                 yield from _labelled(batch.select(keep), files)
                 files, n_records = [], 0
 
 
-def unpack_files(files: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The records of each file's binary `content`, read in its `format`, beside its `keep` columns."""
-    schema = schema_of(
-        files.select(*keep).schema, reason=TEXT, is_header=FLAG, **dict.fromkeys(STANDARD_COLUMNS, TEXT)
-    )
-    return files.mapInArrow(partial(_unpack, list(keep)), schema)
+def unpack_files(files: DataFrame, keep: Sequence[str], match: Matcher, with_lines: bool = True) -> DataFrame:
+    """A header record for each row of `files`, and its lines if wanted, beside its `keep` columns.
+
+    A row has a `format`, and either binary `content` or the `path`, `start` and `stop` of a piece.
+    """
+    texts = dict.fromkeys(STANDARD_COLUMNS, TEXT)
+    schema = schema_of(files.select(*keep).schema, reason=TEXT, is_header=FLAG, **texts, date_was_typed=FLAG)
+    return files.mapInArrow(partial(_unpack, list(keep), match, with_lines), schema)

@@ -1,86 +1,140 @@
 """Store exports: many files, each with its own format, headers and types, some of them damaged.
 
-Files are rows (`source`, `file_id`, `file_name`, `content`), whether they come from a drop folder or
-from a table that archives them, so Spark spreads them over the cluster like any other data.
+Files are rows (`source`, `file_id`, `file_name`, `format`, `content`), whether they come from a drop folder
+or from a table that archives them, so Spark spreads them over the cluster like any other data. A file that
+Spark's scan cannot carry, for its size or its name, is instead one or more pieces that tasks open by path.
+Both kinds go through the same decoder.
 """
 
-from collections.abc import Iterable
+import math
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillscope import filesystem
 from tillscope.functions.lines import any_null
 from tillscope.functions.parsing import null_if_token
+from tillscope.operators.dates import settle_dates
 from tillscope.operators.frames import aggregate, derive, known
+from tillscope.operators.normalize import match_headers, to_sales
 from tillscope.schema import SALES_COLUMNS, STANDARD_COLUMNS
-from tillscope.sources.decoding import unpack_files
+from tillscope.sources import pieces
+from tillscope.sources.decoding import Matcher, unpack_files
 from tillscope.sources.formats import format_of_name
+from tillscope.workspace import checkpoint
 
-FILE_LABELS = ("source", "file_id", "file_name", "format")
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+FILE_KEY = ("source", "file_id")
+FILE_LABELS = (*FILE_KEY, "file_name", "format")
 
-# A file travels as one value, and Spark cannot hold one of 2 GiB.
-MAX_FILE_BYTES = 1 << 30
+# Decoding costs far more than scanning, so a task gets fewer stored bytes than a scan would give it.
+_BYTES_PER_TASK = 8 << 20
 
 _STATUS = "if(format IS NULL, 'unsupported', if(reason IS NULL, 'loaded', 'unreadable'))"
 
 
-def as_export_files(binary_files: DataFrame) -> DataFrame:
-    """Label the rows of a `binaryFile` scan, batch or stream. A file's id is a hash of its path.
+def files_in_folders(spark: SparkSession, *folders: str) -> DataFrame:
+    """Every file at or under the given paths or globs, whatever its name or size.
 
-    Oversized files are never opened. They get no content, so they are reported instead of failing the job.
+    A file in several pieces is checked to its end first, so that it too loads wholly or not at all.
     """
-    fits = F.col("length") <= MAX_FILE_BYTES
-    unopened = binary_files.where(~fits).withColumn("content", F.lit(None))
-    return (
-        binary_files.where(fits)
-        .union(unopened)
-        .selectExpr(
-            "regexp_replace(path, '/[^/]*$', '') AS source",
-            "xxhash64(path) AS file_id",
-            "substring_index(path, '/', -1) AS file_name",
-            "content",
-        )
-    )
+    folders = list(map(str, folders))
+    lengths = {
+        path: length for folder in folders for path, (_, length) in filesystem.files_under(spark, folder).items()
+    }
+    return listed_files(spark, folders, lengths, format_of_name("file_name"), check_pieces=True)
 
 
-def files_in_folders(spark: SparkSession, *folders: str) -> DataFrame:
-    """The files at or under the given paths or globs.
+def listed_files(
+    spark: SparkSession, folders: Sequence[str], lengths: Mapping[str, int], file_format: Column, check_pieces: bool
+) -> DataFrame:
+    """The files with these paths and `lengths`, which lie in the `folders`. An id is a hash of the path."""
+
+    def labelled(files: DataFrame) -> DataFrame:
+        source, name = "regexp_replace(path, '/[^/]*$', '')", "substring_index(path, '/', -1)"
+        return derive(files, source=source, file_id="xxhash64(path)", file_name=name).withColumn("format", file_format)
+
+    columns = {"path": pa.array(lengths.keys(), pa.string()), "length": pa.array(lengths.values(), pa.int64())}
+    listing = spark.createDataFrame(pa.table(columns))
+    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(folders))
+    carried = scan.where(F.col("length") <= pieces.PIECE_BYTES).select("path", "content")
+
+    n_tasks = _tasks_for(spark, sum(length for length in lengths.values() if length > pieces.PIECE_BYTES))
+    others = checkpoint(pieces.cut(labelled(listing.join(carried, "path", "left_anti")), n_tasks))
+    if check_pieces:
+        others = _refuse_together(others, n_tasks)
+    return labelled(carried).unionByName(others.repartition(n_tasks, "path", "start"), allowMissingColumns=True)
 
-    Spark's listing leaves out files of zero bytes and names that start with a dot or an underscore.
-    """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return as_export_files(reader.load([str(folder) for folder in folders]))
+
+def _refuse_together(all_pieces: DataFrame, n_tasks: int) -> DataFrame:
+    """Of a file with a damaged piece, leave only the first piece, with the reason not to read it."""
+    parts = all_pieces.where("stop - start < length").repartition(n_tasks, "path", "start")
+    failures = known(unpack_files(parts, ["path", "start"], match_headers, with_lines=False), ["reason"])
+    judged = all_pieces.join(aggregate(failures, ["path"], damage="min_by(reason, start)"), "path", "left")
+    kept = derive(judged.where("damage IS NULL OR start = 0"), reason="coalesce(reason, damage)")
+    return checkpoint(kept.drop("damage"))
 
 
 def files_in_table(table: DataFrame, source: str) -> DataFrame:
     """The files of an archive table with `file_id`, `file_name` and text or binary `content`."""
-    return table.select(F.lit(source).alias("source"), "file_id", "file_name", "content")
+    files = table.select(F.lit(source).alias("source"), "file_id", "file_name", "content")
+    return derive(files, format=format_of_name("file_name"), content="coalesce(binary(content), X'')")
 
 
-def decode(file_sets: Iterable[DataFrame]) -> DataFrame:
+def decode(file_sets: Iterable[DataFrame], match: Matcher = match_headers, with_lines: bool = True) -> DataFrame:
     """Take one or more sets of files apart into records with the 13 standard columns, still as text.
 
-    Beside the file's labels, each record has `is_header` and `reason`. Every file has exactly one
-    header record, which holds the header that feeds each column, or else the reason why the file was
-    refused. Its other records are its sales lines.
+    Beside the file's labels, each record has `is_header` and `reason`. Every file has one header record,
+    which holds the header that feeds each column, or else the reason why the file was refused. Its other
+    records are its sales lines, in which `date_was_typed` marks the dates that the file did not hold as text.
     """
-    files = _spread([derive(file_set, content="binary(content)") for file_set in file_sets])
-    records = unpack_files(files.withColumn("format", format_of_name("file_name")), FILE_LABELS)
+    files = _spread(list(file_sets))
+    records = unpack_files(files, [*FILE_LABELS, "start"], match, with_lines)
+    once_per_file = records.where("NOT is_header OR reason IS NOT NULL OR coalesce(start, 0) = 0").drop("start")
     spells_nulls = "format != 'parquet'"
-    return records.withColumns({name: null_if_token(name, spells_nulls) for name in STANDARD_COLUMNS})
+    return once_per_file.withColumns({name: null_if_token(name, spells_nulls) for name in STANDARD_COLUMNS})
 
 
 def _spread(file_sets: list[DataFrame]) -> DataFrame:
-    """All the files. Decoding costs far more than the bytes suggest, so sets in few parts are fanned out."""
-    cores = file_sets[0].sparkSession.sparkContext.defaultParallelism
-    wide, narrow = [], []
-    for file_set in file_sets:
-        (wide if len(file_set.inputFiles()) >= cores else narrow).append(file_set)
+    """All the files. Archive tables in few parts are fanned out; folders are spread already."""
+    spark = file_sets[0].sparkSession
+    wide, narrow, narrow_bytes = [], [], 0
+    for files in file_sets:
+        if "start" in files.columns:
+            wide.append(files)
+        elif len(parts := files.inputFiles()) >= spark.sparkContext.defaultParallelism:
+            wide.append(derive(files, start="0L"))
+        else:
+            narrow.append(derive(files, start="0L"))
+            narrow_bytes += sum(filesystem.size_of(spark, unquote(part)) for part in parts)
     if narrow:
-        wide.append(reduce(DataFrame.unionByName, narrow).repartition(cores, "source", "file_id"))
-    return reduce(DataFrame.unionByName, wide)
+        wide.append(reduce(DataFrame.unionByName, narrow).repartition(_tasks_for(spark, narrow_bytes), *FILE_KEY))
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), wide)
+
+
+def _tasks_for(spark: SparkSession, n_bytes: int) -> int:
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_bytes / _BYTES_PER_TASK))
+
+
+def typed(records: DataFrame, date_spellings: Sequence[str] = ()) -> DataFrame:
+    """Decoded records with types and a price. With `date_spellings`, each file's dates are read by those."""
+    if date_spellings:
+        dated = derive(checkpoint(records), written="if(is_header OR date_was_typed, NULL, date_of_sale)")
+        settled = settle_dates(dated, "written", date_spellings, FILE_KEY)
+        date = "if(date_was_typed, date_of_sale, string(reading))"
+        records = derive(settled, date_of_sale=date).select(*records.columns)
+    return to_sales(records)
+
+
+def date_readings(records: DataFrame, date_spellings: Sequence[str]) -> DataFrame:
+    """Each text that a file has for a date: on how many lines, how it is read, and whether that is in doubt."""
+    written = known(records.where("NOT is_header AND NOT date_was_typed"), ["date_of_sale"])
+    values = aggregate(written, [*FILE_KEY, F.col("date_of_sale").alias("raw_value")], n_lines="count(*)")
+    settled = settle_dates(checkpoint(values), "raw_value", date_spellings, FILE_KEY, "n_lines")
+    return settled.withColumnRenamed("reading", "date_of_sale")
 
 
 def header_mapping(records: DataFrame) -> DataFrame:
@@ -90,13 +144,13 @@ def header_mapping(records: DataFrame) -> DataFrame:
 
 
 def sales_lines(typed_records: DataFrame) -> DataFrame:
-    """The sales lines among records that went through `to_sales`, each with its `file_id`."""
+    """The sales lines among `typed` records, each with its `file_id`."""
     return typed_records.where("NOT is_header").select("file_id", *SALES_COLUMNS)
 
 
 def refused_files(records: DataFrame) -> DataFrame:
     """The files that were not loaded, each with its status and the reason."""
-    return known(records, ["reason"]).selectExpr(*FILE_LABELS, f"{_STATUS} AS status", "reason")
+    return known(records.where("is_header"), ["reason"]).selectExpr(*FILE_LABELS, f"{_STATUS} AS status", "reason")
 
 
 def file_report(typed_records: DataFrame) -> DataFrame:

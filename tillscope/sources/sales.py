@@ -1,48 +1,95 @@
 """Load one sales table, in any supported format, as the 14 standard columns."""
 
-from pyspark.errors import AnalysisException
+import re
+from collections.abc import Mapping, Sequence
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.functions.parsing import null_if_token
-from tillscope.operators.normalize import select_standard_columns, to_sales
-from tillscope.schema import SALES_COLUMNS, STANDARD_COLUMNS
+from tillscope import filesystem
+from tillscope.operators.dates import settle_dates
+from tillscope.operators.frames import derive
+from tillscope.operators.normalize import match_headers, match_table_headers, select_standard_columns, to_sales
+from tillscope.schema import SALES_COLUMNS, TEXT
 from tillscope.sources import exports
-from tillscope.sources.csv_table import read_csv_table
-from tillscope.sources.formats import format_of_path
+from tillscope.sources.formats import FORMAT_OF_EXTENSION, format_of_path
+
+# Spark takes these for its own bookkeeping, such as `_SUCCESS` and `_temporary/`, unless they name a partition.
+_HIDDEN_FILE = re.compile(r"/(?:\.[^/]*|_[^/=]*)\Z")
+_HIDDEN_FOLDER = re.compile(r"/(?:\.[^/]*|_[^/=]*)/")
+_UNMERGEABLE = re.compile("COLUMN_ALREADY_EXISTS|CANNOT_MERGE_SCHEMAS")
 
 
-def load_sales(spark: SparkSession, path: str) -> DataFrame:
+def load_sales(spark: SparkSession, path: str, date_spellings: Sequence[str] = ()) -> DataFrame:
     """Read a file, a glob or a folder of parts with the reader that the path's extension names.
 
-    CSV and Parquet go through Spark's own readers, so files may be of any size, but all parts must
-    share their headers, and CSV records are padded or cut to the header's length. For folders of
-    differing or damaged exports, see `exports`.
+    Every line loads, or the read fails and names the file: on an unclosed quote, a record longer than its
+    header, damaged content, or headers of which none is known. Files may be of any size, and each part may
+    have its own headers. For folders in which damaged files should be reported and skipped, see `exports`.
+
+    Args:
+        date_spellings: How dates held as text are spelled, best first, such as 'd/m/y' and 'd mon y'. Each
+            file's own dates decide between them. By default year-month-day, month/day/year and
+            day/month/year are tried on each value.
 
     Raises:
-        ValueError: If the extension is not supported.
+        ValueError: If the extension is not supported, or there is nothing but empty files.
+        FileNotFoundError: If the path matches nothing.
     """
-    read = {"csv": _read_csv, "parquet": _read_parquet, "xlsx": _read_as_exports}
-    return to_sales(read[format_of_path(path)](spark, str(path))).select(*SALES_COLUMNS)
+    path, file_format = str(path), format_of_path(path)
+    parts = _parts(spark, path, file_format)
+    table = _uniform_parquet(spark, path, parts) if file_format == "parquet" else None
+    if table is None:
+        lines = exports.typed(_decoded(spark, path, parts, file_format), date_spellings)
+    else:
+        lines = to_sales(_dated(select_standard_columns(table), date_spellings))
+    return lines.select(*SALES_COLUMNS)
+
+
+def _parts(spark: SparkSession, path: str, file_format: str) -> dict[str, int]:
+    """The lengths of the table's files. A hidden name is data only if it has the format's extension."""
+    parts = {
+        part: length
+        for part, (inner_path, length) in filesystem.files_under(spark, path).items()
+        if length and not _HIDDEN_FOLDER.search(inner_path)
+        if not _HIDDEN_FILE.search(part) or FORMAT_OF_EXTENSION.get(part.rpartition(".")[2].lower()) == file_format
+    }
+    if not parts:
+        raise ValueError(f"Cannot load {path}: it has no header")
+    return parts
 
 
-def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
+def _uniform_parquet(spark: SparkSession, path: str, parts: Mapping[str, int]) -> DataFrame | None:
+    """The table through Spark's own reader, or None if one choice of headers would not suit all parts."""
+    if any(map(_HIDDEN_FILE.search, parts)):
+        return None
     try:
-        return select_standard_columns(spark.read.parquet(path))
-    except AnalysisException as error:
-        # Spark's reader refuses column names that repeat or differ only in letter case.
-        if error.getCondition() != "COLUMN_ALREADY_EXISTS":
-            raise
-        return _read_as_exports(spark, path)
+        table = spark.read.parquet(path)
+        if len(parts) == 1:
+            return table
+        merged = spark.read.parquet(path, mergeSchema=True)
+    except (PySparkException, Py4JJavaError) as error:
+        if _UNMERGEABLE.search(str(error)):
+            return None
+        raise
+    chosen = match_table_headers(merged.columns)
+    rivals = match_headers([header for at, header in enumerate(merged.columns) if at not in chosen])
+    is_uniform = set(merged.dtypes) == set(table.dtypes) and set(rivals) == {None}
+    return table if is_uniform and len(table.inputFiles()) >= len(parts) else None
 
 
-def _read_csv(spark: SparkSession, path: str) -> DataFrame:
-    text = select_standard_columns(read_csv_table(spark, path))
-    return text.withColumns({name: null_if_token(name) for name in STANDARD_COLUMNS})
+def _dated(lines: DataFrame, date_spellings: Sequence[str]) -> DataFrame:
+    if not date_spellings or lines.schema["date_of_sale"].dataType != TEXT:
+        return lines
+    settled = settle_dates(lines.withColumn("file", F.input_file_name()), "date_of_sale", date_spellings, ["file"])
+    return derive(settled, date_of_sale="reading")
 
 
-def _read_as_exports(spark: SparkSession, path: str) -> DataFrame:
+def _decoded(spark: SparkSession, path: str, parts: Mapping[str, int], file_format: str) -> DataFrame:
     """A damaged file fails the read: it was asked for by name, and nothing else would report it."""
-    records = exports.decode([exports.files_in_folders(spark, path)])
+    files = exports.listed_files(spark, [path], parts, F.lit(file_format), check_pieces=False)
     failure = F.raise_error(F.format_string("Cannot load %s: %s", "file_name", "reason"))
+    records = exports.decode([files], match_table_headers)
     return records.where(F.when(F.isnull("reason"), ~F.col("is_header")).otherwise(failure))

@@ -1,17 +1,17 @@
 """Read the cells of a workbook's first sheet. Spark has no reader for the `.xlsx` format."""
 
 import datetime
-import io
 import math
 import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
 from decimal import Decimal
+from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
-Cell = str | Decimal | None
+Cell = str | Decimal | datetime.date | None
 
 _MAX_SHEET_ROWS = 1_048_576
 _MAX_SHEET_COLUMNS = 16_384
@@ -21,10 +21,10 @@ _ESCAPED_CHARACTER = re.compile("_x(00[01][0-9A-F]|005F)_")
 
 
 class Workbook:
-    """An Office Open XML workbook held in memory."""
+    """An Office Open XML workbook, unpacked as it is read."""
 
-    def __init__(self, content: bytes) -> None:
-        self._archive = zipfile.ZipFile(io.BytesIO(content))
+    def __init__(self, stream: BinaryIO) -> None:
+        self._archive = zipfile.ZipFile(stream)
         book_part = self._related_parts("")["officeDocument"]
         book = ElementTree.fromstring(self._archive.read(book_part))
         parts = self._related_parts(book_part)
@@ -83,7 +83,8 @@ class Workbook:
         if kind == "b":
             return "TRUE" if stored == "1" else "FALSE"
         if kind == "d":
-            return stored.partition("T")[0]
+            day = stored.partition("T")[0]
+            return datetime.date.fromisoformat(day) if "-" in day else None
         return None if kind == "e" else stored
 
     def _related_parts(self, part: str) -> dict[str, str]:
