@@ -4,7 +4,7 @@ import os
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests import builders
 from tillscope.session import build_session, local_conf
@@ -45,6 +45,27 @@ def like_a_cluster(set_conf: Callable[[dict[str, str]], None]) -> None:
     )
 
 
+@pytest.fixture
+def executed_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """Gathers the physical plan of every table that is checkpointed or written during the test."""
+    plans = []
+
+    def spy_on(owner: type, name: str) -> None:
+        original = getattr(owner, name)
+
+        def recording(self, *args, **options):
+            table = self._df if owner is DataFrameWriter else self
+            plans.append(table._jdf.queryExecution().executedPlan().toString())
+            return original(self, *args, **options)
+
+        monkeypatch.setattr(owner, name, recording)
+
+    spy_on(type(spark.range(0)), "checkpoint")
+    for name in ("parquet", "csv", "save"):
+        spy_on(DataFrameWriter, name)
+    return plans
+
+
 def _sample_dir(scale: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import builders
 from tests.comparing import assert_same_rows
-from tillscope.operators import health, joins, promotions
+from tillscope.operators import health, joins, promotions, reports
 from tillscope.queries import dataset, loading, pricing, profiling
 from tillscope.queries import health as health_queries
 from tillscope.queries import promotions as promotion_queries
@@ -34,13 +34,24 @@ def plan_of(capsys):
         health_queries.health_by_store,
         promotion_queries.line_discounts,
         promotion_queries.promo_threshold_sweep,
+        promotion_queries.promo_summary,
+        promotion_queries.promo_cannibalisation,
+        health_queries.rrp_history,
         pricing.every_supplier_price_index,
         profiling.profile_histogram,
         loading.coerce_text_lines,
     ],
 )
-def test_no_python_and_no_join_without_a_key(spark, small_dir, plan_of, query):
-    assert not re.search("Python|MapIn|Cartesian|NestedLoop", plan_of(query(spark, small_dir)))
+def test_no_python_and_no_join_without_a_key(spark, small_dir, executed_plans, query):
+    query(spark, small_dir).write.format("noop").mode("overwrite").save()
+    assert any("FileScan parquet" in plan for plan in executed_plans)
+    assert not re.search("Python|MapIn|Cartesian|NestedLoop", "".join(executed_plans))
+
+
+def test_the_health_of_stores_and_suppliers_takes_two_scans(spark, small_dir, executed_plans):
+    for scores in health.store_and_supplier_health(dataset.sales(spark, small_dir)):
+        checkpoint(scores)
+    assert "".join(executed_plans).count("FileScan parquet") == 2
 
 
 @pytest.mark.parametrize(
@@ -90,6 +101,29 @@ def test_a_flood_of_copies_is_spread_over_tasks(flooded_sales, monkeypatch, tag)
     assert max(Counter(row.task for row in by_shuffle).values()) < len(by_shuffle) / 4
 
 
+@pytest.fixture
+def catch_all_item(spark):
+    """One item code that each of 200 stores describes in its own way: 40,000 rows of summary."""
+    rows = builders.lines("store_name description", *[(f"S{number}", f"D{number}") for number in range(200)])
+    return builders.sales(spark, rows)
+
+
+def test_the_summary_of_a_catch_all_item_is_spread_over_tasks(catch_all_item, monkeypatch):
+    monkeypatch.setattr(joins, "_TILE_SIDE", 20)
+    summary = promotions.promo_summary(catch_all_item)
+    per_task = [size for _, size in summary.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == summary.distinct().count() == 40_000
+    assert max(per_task) < 40_000 / 4
+
+
+def test_top_lists_join_variants_to_the_top_pairs_only(catch_all_item, executed_plans):
+    pairs, variants = promotions.pair_summary(catch_all_item), promotions.item_variants(catch_all_item)
+    top = checkpoint(reports.top_uplift(pairs, variants=variants))
+    ten_pairs_are_broadcast = r"BroadcastExchange.*\n(.*(Filter|Project).*\n)*.*TakeOrderedAndProject\(limit=10"
+    assert re.search(ten_pairs_are_broadcast, executed_plans[-1])
+    assert_same_rows(top, reports.top_uplift(promotions.promo_summary(catch_all_item)))
+
+
 def test_adaptive_execution_can_split_a_lookup_in_an_aggregate(flooded_sales, set_conf, plan_of):
     set_conf(
         {

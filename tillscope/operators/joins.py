@@ -2,6 +2,8 @@
 
 import re
 from collections.abc import Mapping, Sequence
+from functools import cached_property, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,10 @@ _ROWS_PER_SHARD = 100_000
 _MAX_HOT_KEYS = 10_000
 
 _BUCKETS_PER_GROUP = 256
+_MAX_KEYS_IN_FILTER = 1000
+
+# A task of a many-to-many join gets about this many rows of a key from each side.
+_TILE_SIDE = 256
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -74,7 +80,8 @@ def sum_of_others(rows: DataFrame, within: Sequence[str], member: str, parts: Ma
 
 def join_strategy(table: DataFrame) -> str:
     """Measure a table with unique keys, and name the cheapest join hint that its size makes safe."""
-    lengths = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind == "string"]
+    varying = [name for name, kind in table.dtypes if kind.startswith(("string", "binary", "array", "struct", "map"))]
+    lengths = [f"coalesce(octet_length(string(`{name}`)), 0)" for name in varying]
     row_size = " + ".join([f"{_BYTES_PER_VALUE * len(table.columns)}L", *lengths])
     [[size]] = table.selectExpr(f"coalesce(sum({row_size}), 0)").collect()
     limit = hash_table_limit(table.sparkSession)
@@ -118,6 +125,16 @@ class KeySet:
         """The keys that occur in the named columns."""
         return cls(checkpoint(rows.select(*names).distinct()))
 
+    @cached_property
+    def scan_filter(self) -> Column:
+        """A condition that all rows with these keys meet. If they are few, it lets a scan skip most pages."""
+        few = self.keys.limit(_MAX_KEYS_IN_FILTER + 1).collect()
+        if not 0 < len(few) <= _MAX_KEYS_IN_FILTER:
+            return F.lit(bool(few))
+        values = {name: set(column) for name, column in zip(self.keys.columns, zip(*few))}
+        tests = (F.col(name).isin(*seen) for name, seen in values.items() if None not in seen)
+        return reduce(and_, tests, F.lit(True))
+
     def pick_from(self, table: DataFrame) -> DataFrame:
         return lookup(table, self._measured, self.keys.columns, "left_semi")
 
@@ -153,3 +170,27 @@ def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], n_rows
     dealt = with_shard(rows, "spark_partition_id() % _shards")
     repeated = with_shard(table, "explode(sequence(0L, _shards - 1))")
     return lookup(dealt, repeated.hint(strategy), [*keys, "_shard"]).drop("_shard")
+
+
+def tiled_join(left: DataFrame, right: DataFrame, key: str, sizes: DataFrame) -> DataFrame:
+    """A many-to-many inner join. `sizes` has each `key` with its numbers of rows, `n_left` and `n_right`.
+
+    Adaptive execution looks at input bytes, so it leaves a key with little input and a huge output in one
+    task. Here the output of such a key is cut into a grid of tiles, and a row goes to one line of the grid.
+    """
+    left_shards, right_shards = (f"ceil({n_rows} / {_TILE_SIDE})" for n_rows in ("n_left", "n_right"))
+    grids = sizes.selectExpr(key, f"{left_shards} AS _left_shards", f"{right_shards} AS _right_shards")
+    n_tiles = F.col("_left_shards") * F.col("_right_shards")
+    largest = F.broadcast(grids.where(n_tiles > 1).orderBy(n_tiles.desc(), key).limit(_MAX_HOT_KEYS))
+    tile = [key, "_left", "_right"]
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        sized = side.join(largest, key, "left").fillna(1, subset=["_left_shards", "_right_shards"])
+        # Sums of doubles may differ when a task is retried, and a row must land in the same shard again.
+        exact = [name for name, kind in side.dtypes if kind != "double"]
+        in_shard = sized.withColumn(own, F.pmod(F.xxhash64(*exact), F.col(f"{own}_shards")))
+        repeated = derive(in_shard, **{other: f"explode(sequence(0L, {other}_shards - 1))"})
+        # A stated number of partitions keeps Spark from merging the tiles again for their small input.
+        return repeated.select(*side.columns, *tile[1:]).repartition(shuffle_partitions(side.sparkSession), *tile)
+
+    return dealt(left, "_left", "_right").join(dealt(right, "_right", "_left").hint("merge"), tile).drop(*tile[1:])

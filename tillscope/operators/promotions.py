@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillscope.functions.lines import any_null, discount_depth, is_promo_line
 from tillscope.functions.numbers import ratio_of_sums, sum_or_zero
 from tillscope.operators.frames import aggregate, derive, known, stacked, sums
-from tillscope.operators.joins import is_hot, lookup, salted_lookup, with_totals
+from tillscope.operators.joins import is_hot, lookup, salted_lookup, tiled_join, with_totals
 from tillscope.schema import ITEM_ATTRIBUTES, NUMBER_COLUMNS, PAIR, PRICE
 from tillscope.settings import DISCOUNT_THRESHOLD, PROMO_MIN_DAYS
 from tillscope.workspace import checkpoint, checkpoint_all
@@ -45,6 +45,10 @@ EPISODE_MEASURES = {
 
 # Fewer days than this on either side say too little to compare the two.
 MIN_DAYS_FOR_UPLIFT = 2
+UPLIFT_FORMULA = f"""
+    CASE WHEN least(promo_days_count, baseline_days_count) >= {MIN_DAYS_FOR_UPLIFT}
+              AND baseline_units > 0 AND promo_units != 0
+         THEN try_divide(promo_units - baseline_units, baseline_units) END"""
 
 _LINE_TOTALS = ("units", "price_sum", "price_n", "rrp_sum", "rrp_n", "depth_sum", "depth_n")
 _DAY_PRICE_TOTALS = ("baseline_price_sum", "baseline_price_n", "promo_price_sum", "promo_price_n")
@@ -91,14 +95,7 @@ def pair_totals(
         promo_price_n="count(price) FILTER (WHERE promo)",
         **sums(_LINE_TOTALS),
     )
-    return derive(
-        pairs,
-        on_promo=F.col("promo_days_count") >= min_days,
-        promo_uplift_pct=f"""
-            CASE WHEN least(promo_days_count, baseline_days_count) >= {MIN_DAYS_FOR_UPLIFT}
-                      AND baseline_units > 0 AND promo_units != 0
-                 THEN try_divide(promo_units - baseline_units, baseline_units) END""",
-    )
+    return derive(pairs, on_promo=F.col("promo_days_count") >= min_days, promo_uplift_pct=UPLIFT_FORMULA)
 
 
 def _pair_status(sales: DataFrame, discount_threshold: float, min_days: int) -> DataFrame:
@@ -240,11 +237,21 @@ def promo_summary(
     A pair appears once for each attribute variant of its item, so the rows must not be summed.
     """
     pairs, variants = checkpoint_all(pair_totals(sales, discount_threshold, min_days), item_variants(sales))
-    items = lookup(variants, item_totals(pairs), ["item_code"], "inner")
-    summary = lookup(dated_pairs(pairs), items, ["item_code"], "inner")
+    items = item_totals(pairs)
+    variant_counts = aggregate(variants, ["item_code"], n_right="count(*)")
+    sizes = aggregate(pairs, ["item_code"], n_left="count(*)").join(variant_counts, "item_code")
+    summary = tiled_join(dated_pairs(pairs), lookup(variants, items, ["item_code"], "inner"), "item_code", sizes)
     return summary.select(*PAIR, *UPLIFT_MEASURES, *ITEM_ATTRIBUTES, *ITEM_MEASURES)
 
 
+def pair_summary(
+    sales: DataFrame, discount_threshold: float = DISCOUNT_THRESHOLD, min_days: int = PROMO_MIN_DAYS
+) -> DataFrame:
+    """`promo_summary` without the attributes, and so with one row per pair."""
+    pairs = checkpoint(pair_totals(sales, discount_threshold, min_days))
+    return lookup(dated_pairs(pairs), item_totals(pairs).select("item_code", *ITEM_MEASURES), ["item_code"])
+
+
 def threshold_sweep(
     sales: DataFrame,
     threshold_pcts: Sequence[int] = (5, 10, 15, 20, 25, 30),

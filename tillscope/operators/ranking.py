@@ -20,11 +20,13 @@ def ascending(*names: str) -> list[Column]:
 def ranked(rows: DataFrame, order: Sequence[Column], limit: int | None = None) -> DataFrame:
     """The first `limit` rows, or all of them, in `order`, with their `position` from 1.
 
-    With a limit, each task passes on only its own best rows. The rows are sorted into slices,
+    With a limit, each task passes on only its own best rows. Without one, rows are sorted into slices,
     numbered within each, and shifted by the sizes of the slices before it. The slice boundaries come
     from sampling, so the checkpoint is what keeps them fixed.
     """
-    ordered = rows.orderBy(*order) if limit is None else rows.orderBy(*order).limit(limit)
+    ordered = rows.orderBy(*order)
+    if limit is not None:
+        return ordered.limit(limit).withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("long"))
     sliced = checkpoint(derive(ordered, _slice="spark_partition_id()", _id="monotonically_increasing_id()"))
     slices = sorted(aggregate(sliced, ["_slice"], first="min(_id)", size="count(*)").collect())
     shifts = [0] * (slices[-1][0] + 1 if slices else 0)

@@ -123,27 +123,40 @@ def zero_filled(summary: DataFrame) -> DataFrame:
     return summary.fillna(0)
 
 
-def _best_promos(summary: DataFrame, measures: Sequence[str], limit: int) -> DataFrame:
-    highest_first = [denoised(name).desc_nulls_last() for name in measures]
-    return ranked(summary, [*highest_first, *ascending(*PAIR, *ITEM_ATTRIBUTES)], limit)
+def _best_promos(summary: DataFrame, measures: Sequence[str], limit: int, variants: DataFrame | None) -> DataFrame:
+    """The top rows of a promotion summary, or of a `pair_summary` joined to its items' `variants`.
+
+    All sort keys before the attributes belong to the pair and every pair has a variant, so the top rows
+    come from the top pairs. Only those are joined.
+    """
+    by_pair = [*(denoised(name).desc_nulls_last() for name in measures), *ascending(*PAIR)]
+    if variants is not None:
+        summary = variants.join(F.broadcast(summary.orderBy(*by_pair).limit(limit)), "item_code")
+    return ranked(summary, [*by_pair, *ascending(*ITEM_ATTRIBUTES)], limit)
 
 
 def promo_leaderboard(
-    summary: DataFrame, columns: Sequence[str] = LEADERBOARD_COLUMNS, limit: int = 50
+    summary: DataFrame,
+    columns: Sequence[str] = LEADERBOARD_COLUMNS,
+    limit: int = 50,
+    variants: DataFrame | None = None,
 ) -> DataFrame:
-    """The best promotions by uplift and then coverage, showing the chosen summary columns."""
-    return _best_promos(summary, [UPLIFT, COVERAGE], limit).select("position", *columns)
+    """The best promotions by uplift and then coverage, showing the chosen summary columns.
+
+    This and the other top lists take a saved summary, or else a `pair_summary` with the items' `variants`.
+    """
+    return _best_promos(summary, [UPLIFT, COVERAGE], limit, variants).select("position", *columns)
 
 
-def top_uplift(summary: DataFrame, limit: int = 10) -> DataFrame:
+def top_uplift(summary: DataFrame, limit: int = 10, variants: DataFrame | None = None) -> DataFrame:
     """The promotions with the highest uplift, with the item's usual and promotion price."""
-    best = _best_promos(summary, [UPLIFT], limit)
+    best = _best_promos(summary, [UPLIFT], limit, variants)
     return best.select(*_PROMO_LABEL, UPLIFT, COVERAGE, "baseline_avg_price", "promo_avg_price")
 
 
-def top_coverage(summary: DataFrame, limit: int = 10) -> DataFrame:
+def top_coverage(summary: DataFrame, limit: int = 10, variants: DataFrame | None = None) -> DataFrame:
     """The rows whose item was promoted in the largest share of its stores."""
-    return _best_promos(summary, [COVERAGE], limit).select(*_PROMO_LABEL, COVERAGE, UPLIFT)
+    return _best_promos(summary, [COVERAGE], limit, variants).select(*_PROMO_LABEL, COVERAGE, UPLIFT)
 
 
 def depth_vs_uplift(summary: DataFrame) -> DataFrame:
@@ -154,19 +167,27 @@ def depth_vs_uplift(summary: DataFrame) -> DataFrame:
 
 
 def high_roi_promos(
-    summary: DataFrame, min_uplift: float = 0.40, max_depth: float = 0.15, limit: int = 20
+    summary: DataFrame,
+    min_uplift: float = 0.40,
+    max_depth: float = 0.15,
+    limit: int = 20,
+    variants: DataFrame | None = None,
 ) -> DataFrame:
     """Promotions worth repeating: the largest uplifts that came from a small discount."""
     cheap_wins = summary.where((F.col(UPLIFT) >= min_uplift) & (F.col(DEPTH) <= max_depth))
-    return _best_promos(cheap_wins, [UPLIFT], limit).select(*_PROMO_LABEL, "supplier", UPLIFT, DEPTH)
+    return _best_promos(cheap_wins, [UPLIFT], limit, variants).select(*_PROMO_LABEL, "supplier", UPLIFT, DEPTH)
 
 
 def over_discounted(
-    summary: DataFrame, min_depth: float = 0.25, max_uplift: float = 0.10, limit: int = 20
+    summary: DataFrame,
+    min_depth: float = 0.25,
+    max_uplift: float = 0.10,
+    limit: int = 20,
+    variants: DataFrame | None = None,
 ) -> DataFrame:
     """Money given away: the deepest discounts that brought little or no uplift."""
     wasted = summary.where((F.col(DEPTH) >= min_depth) & (F.col(UPLIFT) <= max_uplift))
-    return _best_promos(wasted, [DEPTH], limit).select(*_PROMO_LABEL, "supplier", UPLIFT, DEPTH)
+    return _best_promos(wasted, [DEPTH], limit, variants).select(*_PROMO_LABEL, "supplier", UPLIFT, DEPTH)
 
 
 def promo_findings(summary: DataFrame, limit: int = 15) -> DataFrame:
@@ -216,5 +237,5 @@ def price_index_extremes(cells: DataFrame, per_side: int = 5) -> DataFrame:
     order = _by_mean_index()
     lowest = means.orderBy(*order).limit(per_side).withColumn("side", F.lit("lowest"))
     highest = means.orderBy(*map(F.desc, order)).limit(per_side).withColumn("side", F.lit("highest"))
-    both = ranked(lowest.union(highest), [F.col("side") == "highest", *order])
+    both = ranked(lowest.union(highest), [F.col("side") == "highest", *order], 2 * per_side)
     return both.select("position", "side", "store_name", "mean_price_index")
