@@ -50,7 +50,8 @@ def test_alerts_of_degenerate_columns(edge_values):
         "zeros": ["constant", "zeros"],
     }
     alerts = [(name, alert) for name, raised in expected.items() for alert in raised]
-    assert_same_rows(profiling.alerts(edge_values), alerts)
+    summary, moments = profiling.column_summary(edge_values), profiling.numeric_moments(edge_values)
+    assert_same_rows(profiling.alerts(summary, moments), alerts)
 
 
 @pytest.fixture(scope="module", params=["medium_dir", "awkward_dir", "empty_dir"])

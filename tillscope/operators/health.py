@@ -6,6 +6,7 @@ prices, relative to the other groups).
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from tillscope.operators.frames import aggregate, derive, known, named, sums
 from tillscope.operators.joins import lookup, salted_lookup, with_totals
 from tillscope.schema import PAIR, STANDARD_COLUMNS, STORE_DAY
 from tillscope.settings import EXTREME_PRICE_FACTOR
-from tillscope.workspace import checkpoint, checkpoint_all
+from tillscope.workspace import checkpoint
 
 # Each flag of a line, and the name of its share in a group.
 RATE_OF_FLAG = {
@@ -54,6 +55,9 @@ NATURAL_KEY = (*STORE_DAY, "item_code")
 
 _DUPLICATE_KEY = (*STORE_DAY, "_item", "_item_name")
 _EXACT_RATES = {rate: f"{flag} / rows" for flag, rate in RATE_OF_FLAG.items()}
+_LINE_COUNTS = {"rows": "count(*)", **{flag: f"count_if({flag})" for flag in LINE_FLAGS}}
+# Merging partial variances can leave a trace above 0 even when all values are equal.
+_RRP_STD = "CASE WHEN min(rrp) < max(rrp) THEN stddev_samp(rrp) WHEN count(rrp) > 1 THEN 0 END"
 
 
 def lacks_natural_key(sales: DataFrame) -> bool:
@@ -88,46 +92,46 @@ def flag_lines(sales: DataFrame, extreme_price_factor: float = EXTREME_PRICE_FAC
     return flagged.select(*sales.columns, *FLAGS)
 
 
-def issue_counts(
-    sales: DataFrame, by: Sequence[str], extreme_price_factor: float = EXTREME_PRICE_FACTOR
-) -> DataFrame:
-    """Per group, its `rows` and the number of lines with each flag. Null groups are kept.
+def count_flags(lines: DataFrame, by: Sequence[str], by_barcode: Column | None = None) -> DataFrame:
+    """Per group, null ones too, its `rows` and the number of lines with each flag.
 
-    The counts add up, so coarser groups can be summed from finer ones.
+    The lines carry their `line_issues`, and `by_barcode` sets the duplicate key. The counts add up, so
+    coarser groups can be summed from finer ones.
     """
-    return count_flags(sales.withColumns(line_issues(extreme_price_factor)), by)
+    counted = _with_duplicates(aggregate(lines, by, **_LINE_COUNTS), _alone_on_key(lines, by, by_barcode), by)
+    return counted.select(*by, "rows", *FLAGS)
 
 
-def count_flags(lines: DataFrame, by: Sequence[str], by_barcode: Column | None = None) -> DataFrame:
-    """`issue_counts` of lines that carry their `line_issues`; `by_barcode` sets the duplicate key.
-
-    No flag is joined back to the lines: a group's duplicates are its rows less its lines that are
-    alone on their key.
-    """
-    counts = aggregate(lines, by, rows="count(*)", **{flag: f"count_if({flag})" for flag in LINE_FLAGS})
-    tag = _group_tag([name for name in by if name not in STORE_DAY])
-    group = [*(name for name in by if name in STORE_DAY), *tag]
+def _alone_on_key(lines: DataFrame, by: Sequence[str], by_barcode: Column | None) -> DataFrame:
+    """Per group, the number of its lines that share their key with no other line of the table."""
+    tags = _group_tags(by)
     keys = aggregate(
         _with_duplicate_key(lines, by_barcode),
         _DUPLICATE_KEY,
         _lines="count(*)",
-        **{name: F.max(half) for name, half in tag.items()},
+        **{name: F.max(half) for name, half in tags.items()},
     )
-    alone = aggregate(keys.where("_lines = 1"), group, _alone="count(*)")
-    both = lookup(counts.select("*", *named(tag)), alone, group)
-    return derive(both, dup_key="rows - coalesce(_alone, 0)").select(*by, "rows", *FLAGS)
+    return aggregate(keys.where("_lines = 1"), [*(name for name in by if name in STORE_DAY), *tags], _alone="count(*)")
 
 
-def _group_tag(names: Sequence[str]) -> dict[str, Column]:
-    """A 128-bit stand-in for grouping columns that are not part of the duplicate key.
+def _with_duplicates(groups: DataFrame, alone: DataFrame, by: Sequence[str]) -> DataFrame:
+    """No flag is joined back to the lines: a group's duplicates are its rows less those alone on their key."""
+    tags = _group_tags(by)
+    key = [*(name for name in by if name in STORE_DAY), *tags]
+    both = lookup(groups.select("*", *named(tags)), aggregate(alone, key, _alone="sum(_alone)"), key)
+    return derive(both, dup_key="rows - coalesce(_alone, 0)")
+
+
+def _group_tags(by: Sequence[str]) -> dict[str, Column]:
+    """A 128-bit stand-in for each grouping column that is not part of the duplicate key.
 
     Carrying their text through the aggregate would make Spark sort the lines instead of hashing.
     """
-    return {f"_tag{seed}": hash_of(names, seed) for seed in (0, 1)} if names else {}
+    return {f"_{name}{seed}": hash_of([name], seed) for name in by if name not in STORE_DAY for seed in (0, 1)}
 
 
 def sum_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add `issue_counts` up to coarser groups, leaving out those with a null key."""
+    """Add `count_flags` up to coarser groups, leaving out those with a null key."""
     return aggregate(known(counts, by), by, **sums(["rows", *FLAGS]))
 
 
@@ -135,25 +139,13 @@ def issue_rates(
     sales: DataFrame, by: Sequence[str], extreme_price_factor: float = EXTREME_PRICE_FACTOR
 ) -> DataFrame:
     """Per group, its `rows` and the exact share of lines with each flag."""
-    counts = known(issue_counts(sales, by, extreme_price_factor), by)
+    counts = known(count_flags(sales.withColumns(line_issues(extreme_price_factor)), by), by)
     return counts.select(*by, "rows", *named(_EXACT_RATES))
 
 
 def _rrp_by_item(sales: DataFrame, by: Sequence[str]) -> DataFrame:
     key = list(dict.fromkeys([*by, "item_code"]))
-    return aggregate(
-        known(sales, key),
-        key,
-        n_rrp="count(rrp)",
-        avg_rrp="avg(rrp)",
-        # Merging partial variances can leave a trace above 0 even when all values are equal.
-        rrp_std="CASE WHEN min(rrp) < max(rrp) THEN stddev_samp(rrp) WHEN count(rrp) > 1 THEN 0 END",
-    )
-
-
-def rrp_spread(sales: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group, `avg_rrp_std`: how much the recommended price of its typical item moves."""
-    return aggregate(_rrp_by_item(sales, by), by, avg_rrp_std="avg(rrp_std)")
+    return aggregate(known(sales, key), key, n_rrp="count(rrp)", avg_rrp="avg(rrp)", rrp_std=_RRP_STD)
 
 
 def rrp_stability(sales: DataFrame) -> DataFrame:
@@ -161,10 +153,8 @@ def rrp_stability(sales: DataFrame) -> DataFrame:
     return with_totals(checkpoint(_rrp_by_item(sales, PAIR)), ["store_name"], avg_rrp_std="avg(rrp_std)")
 
 
-def score_groups(
-    counts: DataFrame, spread: DataFrame, by: Sequence[str], within: Sequence[str] = ()
-) -> DataFrame:
-    """Turn `issue_counts` and `rrp_spread` into health scores.
+def score_groups(counts: DataFrame, by: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+    """Score groups from `count_flags` and `avg_rrp_std`: how much their typical item's recommended price moves.
 
     Consistency places a group between the steadiest (1) and the least steady (0) of the groups that
     share its `within` columns. It is unknown, and so is the score, for a group without a spread or
@@ -172,7 +162,7 @@ def score_groups(
     group gets 1. Rates and score are rounded to four places last.
     """
     groups = with_totals(
-        checkpoint(derive(known(counts, by), **_EXACT_RATES).join(spread, list(by), "left")),
+        checkpoint(derive(known(counts, by), **_EXACT_RATES)),
         within,
         _steadiest="min(avg_rrp_std)",
         _span="max(avg_rrp_std) - min(avg_rrp_std)",
@@ -191,31 +181,44 @@ def score_groups(
     return scores.select(*by, "rows", *HEALTH_MEASURES)
 
 
+def health_by_each(
+    sales: DataFrame, groupings: Sequence[Sequence[str]], extreme_price_factor: float = EXTREME_PRICE_FACTOR
+) -> list[DataFrame]:
+    """Health scores for several groupings at once. Lines are flagged on the whole table before it is grouped.
+
+    One scan counts the flags, measures the recommended prices and tells which duplicate key applies. A second
+    looks for duplicates under that key.
+    """
+    names = list(dict.fromkeys(name for by in groupings for name in by))
+    lines = derive(sales, **line_issues(extreme_price_factor), _keyless=any_null(NATURAL_KEY), _code="item_code")
+    measures = {**_LINE_COUNTS, "_keyless": "count_if(_keyless)"}
+    grouping = F.array(*(F.grouping(name) == 0 for name in names))
+    items = lines.groupingSets([[*by, "_code"] for by in groupings], *names, "_code").agg(
+        *named({**measures, "rrp_std": _RRP_STD, "_grouping": grouping})
+    )
+    spread = "avg(rrp_std) FILTER (WHERE _code IS NOT NULL)"
+    groups = checkpoint(aggregate(items, ["_grouping", *names], **sums(measures), avg_rrp_std=spread))
+    alone = _alone_on_key(sales, names, F.lit(not groups.where("_keyless > 0").isEmpty()))
+    if len(groupings) > 1:
+        alone = checkpoint(alone)
+
+    def score(by: Sequence[str]) -> DataFrame:
+        own = groups.where(F.col("_grouping") == F.lit([name in by for name in names]))
+        return score_groups(_with_duplicates(own, alone, by), by)
+
+    return run_together(sales.sparkSession, [partial(score, by) for by in groupings])
+
+
 def health_by(
     sales: DataFrame, by: Sequence[str], extreme_price_factor: float = EXTREME_PRICE_FACTOR
 ) -> DataFrame:
-    """Health scores for any grouping. Lines are flagged on the whole table before it is grouped."""
-    return score_groups(issue_counts(sales, by, extreme_price_factor), rrp_spread(sales, by), by)
-
-
-def store_and_supplier_health(
-    sales: DataFrame, extreme_price_factor: float = EXTREME_PRICE_FACTOR
-) -> tuple[DataFrame, DataFrame]:
-    """Health by store and by supplier, from a single search for duplicates."""
-    store, supplier = ["store_name"], ["supplier"]
-    counts, store_spread, supplier_spread = checkpoint_all(
-        issue_counts(sales, store + supplier, extreme_price_factor),
-        rrp_spread(sales, store),
-        rrp_spread(sales, supplier),
-    )
-    stores, suppliers = run_together(
-        sales.sparkSession,
-        [
-            lambda: score_groups(sum_counts(counts, store), store_spread, store),
-            lambda: score_groups(sum_counts(counts, supplier), supplier_spread, supplier),
-        ],
-    )
-    return stores, suppliers
+    """Health scores for one grouping."""
+    return health_by_each(sales, [by], extreme_price_factor)[0]
+
+
+def store_and_supplier_health(sales: DataFrame, extreme_price_factor: float = EXTREME_PRICE_FACTOR) -> list[DataFrame]:
+    """Health by store and by supplier."""
+    return health_by_each(sales, [["store_name"], ["supplier"]], extreme_price_factor)
 
 
 def monthly_store_health(sales: DataFrame, extreme_price_factor: float = EXTREME_PRICE_FACTOR) -> DataFrame:
@@ -226,12 +229,9 @@ def monthly_store_health(sales: DataFrame, extreme_price_factor: float = EXTREME
     lines = dated.withColumns(line_issues(extreme_price_factor))
     days = count_flags(lines, STORE_DAY, by_barcode=F.array_contains(keyless_months, month))
     by = ["month_start", "store_name"]
-    return score_groups(
-        sum_counts(days.withColumn("month_start", month), by),
-        rrp_spread(dated.withColumn("month_start", month), by),
-        by,
-        within=["month_start"],
-    )
+    counts = sum_counts(days.withColumn("month_start", month), by)
+    spread = aggregate(_rrp_by_item(dated.withColumn("month_start", month), by), by, avg_rrp_std="avg(rrp_std)")
+    return score_groups(counts.join(spread, by, "left"), by, within=["month_start"])
 
 
 def duplicate_keys(sales: DataFrame) -> DataFrame:

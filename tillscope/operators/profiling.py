@@ -192,11 +192,11 @@ def numeric_moments(values: Values) -> DataFrame:
     return numeric.for_every_column(statistics, ["n_values", "n_zeros", "n_negative"]).drop("kind")
 
 
-def numeric_statistics(values: Values) -> DataFrame:
-    """`numeric_moments` together with exact quantiles."""
+def numeric_statistics(values: Values, moments: DataFrame | None = None) -> DataFrame:
+    """`numeric_moments`, which may be at hand already, together with exact quantiles."""
     fractions = {f"p{pct:02}": pct / 100 for pct in QUANTILE_PCTS}
     quantiles = exact_quantiles(values.only("number").rows, ["column_name"], "number", fractions, "n_rows")
-    moments = numeric_moments(values)
+    moments = numeric_moments(values) if moments is None else moments
     shape = ["skewness", "kurtosis"]
     leading = [name for name in moments.columns if name not in shape]
     return _per_column(moments, quantiles, "left").select(*leading, *fractions, *shape)
@@ -255,9 +255,13 @@ def text_lengths_of_values(values: Values) -> DataFrame:
 
 
 def alerts(
-    values: Values, max_missing_share: float = 0.01, max_zero_share: float = 0.01, max_skewness: float = 20.0
+    summary: DataFrame,
+    moments: DataFrame,
+    max_missing_share: float = 0.01,
+    max_zero_share: float = 0.01,
+    max_skewness: float = 20.0,
 ) -> DataFrame:
-    """One row for each column and way in which it is suspicious."""
+    """From a `column_summary` and `numeric_moments`, one row for each column and way in which it is suspicious."""
     rules = {
         "constant": "n_distinct = 1",
         "unique": "n_distinct > 1 AND n_distinct = n_rows - n_missing",
@@ -266,5 +270,4 @@ def alerts(
         "skewed": f"abs(skewness) > {double(max_skewness)}",
     }
     verdicts = stacked({"alert": quoted_text(name), "applies": rule} for name, rule in rules.items())
-    columns = _per_column(column_summary(values), numeric_moments(values), "left")
-    return columns.select("column_name", verdicts).where("applies").drop("applies")
+    return _per_column(summary, moments, "left").select("column_name", verdicts).where("applies").drop("applies")

@@ -1,16 +1,17 @@
 """The profiling job: describe every column of a sales table."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from html import escape
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope import filesystem
+from tillscope.concurrency import run_together
 from tillscope.operators import profiling
 from tillscope.plans.saving import Tables, save_tables
 from tillscope.sources.sales import load_sales
 from tillscope.sources.tables import read_table
-from tillscope.workspace import checkpoint
+from tillscope.workspace import checkpoint_all
 
 PAGE_NAME = "profile.html"
 
@@ -27,12 +28,12 @@ th, td { border: 1px solid #ccc; padding: 2px 8px; text-align: left; white-space
 def save_profile(table: DataFrame, reports_dir: str) -> Tables:
     """Profile any flat table in one pass over it, save the seven parts, and return them by name."""
     values = profiling.values_of(table).saved()
-    summary = checkpoint(profiling.column_summary(values))
+    summary, moments = checkpoint_all(profiling.column_summary(values), profiling.numeric_moments(values))
     parts = {
         "profile_overview": profiling.overview_of_summary(summary),
-        "profile_alerts": lambda: profiling.alerts(values),
+        "profile_alerts": lambda: profiling.alerts(summary, moments),
         "profile_columns": summary,
-        "profile_numeric": lambda: profiling.numeric_statistics(values),
+        "profile_numeric": lambda: profiling.numeric_statistics(values, moments),
         "profile_text": lambda: profiling.text_lengths_of_values(values),
         "profile_top_values": lambda: profiling.top_values(values),
         "profile_histogram": lambda: profiling.histogram(values),
@@ -43,9 +44,9 @@ def save_profile(table: DataFrame, reports_dir: str) -> Tables:
 def save_page(spark: SparkSession, parts: Tables, reports_dir: str) -> None:
     """Put the saved parts on one HTML page. Their size depends on the columns, not on the rows."""
     page = [_PAGE_HEAD]
-    for name, part in parts.items():
+    reads = [read_table(spark, reports_dir, name, part.schema).collect for name, part in parts.items()]
+    for (name, part), rows in zip(parts.items(), run_together(spark, reads)):
         title = name.removeprefix("profile_").replace("_", " ").capitalize()
-        rows = read_table(spark, reports_dir, name, part.schema).collect()
         page += [f"<h2>{title}</h2>", "<table>", _html_row("th", part.columns)]
         page += [_html_row("td", row) for row in sorted(rows, key=lambda row: row[:2])]
         page.append("</table>")
@@ -61,9 +62,8 @@ def _html_row(tag: str, cells: Iterable[object]) -> str:
     return "<tr>" + "".join(f"<{tag}>{shown(cell)}</{tag}>" for cell in cells) + "</tr>"
 
 
-def run(spark: SparkSession, input_path: str, reports_dir: str, page: bool = True) -> Tables:
-    """Load a CSV, Parquet or workbook input and save its profile, as tables and as a `page` to read."""
-    parts = save_profile(load_sales(spark, input_path), reports_dir)
-    if page:
-        save_page(spark, parts, reports_dir)
+def run(spark: SparkSession, input_path: str, reports_dir: str, date_spellings: Sequence[str] = ()) -> Tables:
+    """Load a CSV, Parquet or workbook input and save its profile, as tables and as a page to read."""
+    parts = save_profile(load_sales(spark, input_path, date_spellings), reports_dir)
+    save_page(spark, parts, reports_dir)
     return parts

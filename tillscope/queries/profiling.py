@@ -43,7 +43,8 @@ def profile_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that are constant, all unique, often missing, often zero or heavily skewed."""
-    return profiling.alerts(profiling.values_of(dataset.sales(spark, data_dir)).saved())
+    values = profiling.values_of(dataset.sales(spark, data_dir)).saved()
+    return profiling.alerts(profiling.column_summary(values), profiling.numeric_moments(values))
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
