@@ -7,13 +7,14 @@ from pathlib import Path
 
 import pytest
 
+from tillscope.sources.change_log import ChangeLog
 from tillscope.sources.stored import StoredTable
 
 
 @contextmanager
 def stop_while_replacing(table_name: str) -> Iterator[None]:
-    """Expect the block to fail when it has deleted that table's old partitions but not added the new."""
-    overwrite = StoredTable.overwrite_partitions
+    """Expect the block to fail in that table: between old partitions and new, or between change and commit."""
+    overwrite, prepare = StoredTable.overwrite_partitions, ChangeLog.prepare
 
     def delete_and_stop(table, rows, shuffle=True):
         folder = Path(table.path)
@@ -24,6 +25,13 @@ def stop_while_replacing(table_name: str) -> Iterator[None]:
                 shutil.rmtree(old)
         raise InterruptedError("stopped by the test")
 
+    def prepare_and_stop(table, rows, version):
+        note = prepare(table, rows, version)
+        if Path(table.path).name != table_name:
+            return note
+        raise InterruptedError("stopped by the test")
+
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(StoredTable, "overwrite_partitions", delete_and_stop)
+        patch.setattr(ChangeLog, "prepare", prepare_and_stop)
         yield

@@ -44,6 +44,20 @@ def test_an_older_version_is_ignored_and_the_settled_files_stay_untouched(spark,
     assert set((tmp_path / "settled").rglob("*.parquet")) == settled_files
 
 
+def test_the_uplift_reads_only_the_replaced_days_and_adds_only_their_pairs(spark, tmp_path):
+    merge(spark, tmp_path, [], [*FIRST_LINES, *lines(COLUMNS, ("A", day(40), "old"))], keep_uplift=True)
+    base = set((tmp_path / "uplift").rglob("*.parquet"))
+    # Damage that is made up for the test: reading February would now fail.
+    [february] = (tmp_path / "settled").glob("month=2024-02-01/*.parquet")
+    february.write_bytes(b"damaged")
+    _, uplift = merge(spark, tmp_path, delivery(1, 0, lines(COLUMNS, ("A", day(1), "new"))))
+
+    assert_same_rows(uplift.read().select("item_code", "baseline_days_count"), [("kept", 1), ("new", 1), ("old", 1)])
+    parts = set((tmp_path / "uplift").rglob("*.parquet"))
+    assert base < parts and spark.read.parquet(*map(str, parts - base)).count() == 2
+    assert not list(tmp_path.glob("*.staged*"))
+
+
 @pytest.mark.parametrize("table", ["uplift", "recent"])
 def test_a_rerun_after_a_stop_loses_and_doubles_nothing(spark, tmp_path, table):
     merge(spark, tmp_path, delivery(1, 0, lines(COLUMNS, ("A", day(3), "neighbour"))))

@@ -9,15 +9,17 @@ import pytest
 from tests.builders import arrow_table, awkward_deliveries, awkward_lines, parquet_file, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.stops import stop_while_replacing
+from tillscope import filesystem
 from tillscope.operators.health import NATURAL_KEY
 from tillscope.queries import dataset, health_sql, incremental_sql, pricing_sql
 from tillscope.streaming.base import file_stream
 from tillscope.streaming.daily_sales import DailySales
-from tillscope.streaming.export_ingest import ExportIngest, watch_folder
+from tillscope.streaming.export_ingest import DropFolderIngest
 from tillscope.streaming.issue_rates import IssueRates
 from tillscope.streaming.price_index import PriceIndex
 from tillscope.streaming.promo_status import PromoStatus
 from tillscope.streaming.store_health import StoreHealth
+from tillscope.workspace import shared_folder
 
 # Lines without a full key come last, so that the duplicate key changes in the second batch.
 ROWS = {
@@ -33,8 +35,8 @@ FocalPriceIndex = partial(PriceIndex, focal_pattern=dataset.FOCAL_PATTERN)
         (DailySales, "pos_deliveries", "daily_sales", incremental_sql.DELIVERED_DAILY_SALES),
         (IssueRates, "pos_deliveries", "issue_rates", incremental_sql.SENDING_DAY_ISSUE_RATES),
         (PromoStatus, "pos_lines", "promo_status", incremental_sql.PROMO_STATUS),
-        (FocalPriceIndex, "pos_lines", "price_index", pricing_sql.PRICE_INDEX),
-        (StoreHealth, "pos_lines", "day_counts", health_sql.STORE_HEALTH),
+        (FocalPriceIndex, "pos_lines", "chain_totals", pricing_sql.PRICE_INDEX),
+        (StoreHealth, "pos_lines", "store_totals", health_sql.STORE_HEALTH),
     ],
     ids=["daily sales", "issue rates", "promo status", "price index", "store health"],
 )
@@ -61,23 +63,42 @@ def test_a_stream_is_right_after_each_batch_and_resumes_after_a_stop(
         assert_matches_sql(job(spark, tmp_path / "job").rollup(), pricing_sql.PRICE_INDEX_ROLLUP, everything)
 
 
+@pytest.mark.parametrize("job", [PromoStatus, FocalPriceIndex, StoreHealth], ids=["promos", "prices", "health"])
+def test_a_small_batch_writes_little_and_leaves_no_checkpoints(spark, small_dir, tmp_path, job):
+    history, inbox, folder = pq.read_table(dataset.path(small_dir, "pos_lines")), tmp_path / "inbox", tmp_path / "job"
+    inbox.mkdir()
+    scratch_before = set(filesystem.files_under(spark, shared_folder(spark)))
+
+    def stored_parts_after(name, rows):
+        pq.write_table(rows, inbox / name)
+        job(spark, folder).catch_up(file_stream(spark, inbox, dataset.TABLE_SCHEMAS["pos_lines"]))
+        return set(folder.glob("*/[ab]/*/*.parquet"))
+
+    base = stored_parts_after("history.parquet", history)
+    parts = stored_parts_after("more.parquet", history.take(list(range(0, len(history), 50))[:100]))
+    assert base < parts
+    assert max(pq.read_metadata(part).num_rows for part in parts - base) <= 100
+    assert set(filesystem.files_under(spark, shared_folder(spark))) <= scratch_before
+
+
 def test_each_dropped_file_is_appended_exactly_once(spark, tmp_path):
     drop = tmp_path / "drop"
     drop.mkdir()
-    job = ExportIngest(spark, tmp_path / "job")
+    job = DropFolderIngest(spark, tmp_path / "job")
 
     (drop / "first file.csv").write_text("Store,Qty\nA,1\nA,1\n")
     (drop / "notes.json").write_text("{}")
-    job.catch_up(watch_folder(spark, drop, max_files_per_batch=1))
+    job.catch_up(job.arrivals(drop, max_files_per_batch=1))
 
-    (drop / "again.csv").write_text("Store,Qty\nA,1\nA,1\n")
+    (drop / "empty.csv").touch()
+    (drop / "_again [2].csv").write_text("Store,Qty\nA,1\nA,1\n")
     (drop / "other.pq").write_bytes(parquet_file(pa.table({"Units": [2], "Store Name": ["B"]})))
     # The unclosed quote is made up for the test.
     (drop / "torn.csv").write_text('Store\n"C')
     with stop_while_replacing("refused_files"):
-        job.catch_up(watch_folder(spark, drop))
-    loaded = job.catch_up(watch_folder(spark, drop))
+        job.watch(drop)
+    loaded = job.watch(drop)
 
     assert_same_rows(loaded.select("store_name", "quantity"), [("A", 1.0)] * 4 + [("B", 2.0)])
     refused = job.refused_files().select("file_name", "status")
-    assert_same_rows(refused, [("notes.json", "unsupported"), ("torn.csv", "unreadable")])
+    assert_same_rows(refused, [("notes.json", "unsupported"), ("torn.csv", "unreadable"), ("empty.csv", "unreadable")])

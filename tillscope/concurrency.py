@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,10 +14,10 @@ _MAX_ACTIONS_AT_ONCE = 8
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Run the actions in the caller's job group and return their results in order.
+    """Run the actions in the caller's job group and context, and return their results in order.
 
     If one fails, its error is raised once the others have finished.
     """
     with ThreadPoolExecutor(_MAX_ACTIONS_AT_ONCE) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(each)) for each in actions]
     return [future.result() for future in futures]

@@ -2,6 +2,9 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StructType
+
+from tillscope.schema import NUMBER, schema_of
 
 
 def double(number: float) -> str:
@@ -43,6 +46,30 @@ def weighted_mean(value: str, weight: str) -> Column:
     return ratio_of_sums(f"({value}) * ({weight})", f"CASE WHEN ({value}) IS NOT NULL THEN {weight} END")
 
 
+def exact_parts(**numbers: str) -> dict[str, str]:
+    """Each number as two columns, in which it can be added to a total and taken out again without a trace.
+
+    Doubles cannot do that. One column is a decimal with twelve places; the other takes what is too large.
+    """
+    parts = {}
+    for name, number in numbers.items():
+        fits = f"abs({number}) < 1e15"
+        parts[f"{name}_fixed"] = f"CAST(if({fits}, {number}, 0) AS decimal(28, 12))"
+        parts[f"{name}_huge"] = f"if(NOT {fits}, {number}, 0D)"
+    return parts
+
+
+def exact_schema(*names: str) -> StructType:
+    """The columns that hold sums of `exact_parts`."""
+    kinds = {"fixed": DecimalType(38, 12), "huge": NUMBER}
+    return schema_of(**{f"{name}_{part}": kind for name in names for part, kind in kinds.items()})
+
+
+def exact_total(name: str) -> str:
+    """Summed `exact_parts` as one double. What is left in the last places of a cancelled total is zero."""
+    return f"(if(abs({name}_fixed) < 1e-10, 0, double({name}_fixed)) + {name}_huge)"
+
+
 def exponential_draw(hashed: Column) -> Column:
     """A standard exponential variate from a 64-bit hash: random, yet the same on every retry."""
     uniform = (F.shiftrightunsigned(hashed, 12) + 0.5) / 2.0**52

@@ -18,6 +18,7 @@ from tillscope.workspace import checkpoint
 
 CELL_MEASURES = ("focal_avg_price", "focal_units", "peer_avg_price", "peer_units", "price_index")
 ROLLUP_MEASURES = ("focal_avg_price_rollup", "peer_avg_price_rollup", "price_index_rollup")
+ROLLUP_INDEX = "try_divide(focal_avg_price_rollup, peer_avg_price_rollup)"
 
 # What one supplier adds to the totals of its side.
 _SIDE_PARTS = {"value": "avg_price * units", "units": "units", "unpriced": "int(avg_price IS NULL)"}
@@ -64,7 +65,7 @@ def rollup(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         focal_avg_price_rollup=weighted_mean("focal_avg_price", "focal_units"),
         peer_avg_price_rollup=weighted_mean("peer_avg_price", "peer_units"),
     )
-    return derive(prices, price_index_rollup="try_divide(focal_avg_price_rollup, peer_avg_price_rollup)")
+    return derive(prices, price_index_rollup=ROLLUP_INDEX)
 
 
 def weekly_price_index(sales: DataFrame, focal_pattern: str) -> DataFrame:

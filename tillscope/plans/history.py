@@ -7,16 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope import filesystem
+from tillscope.functions.numbers import exact_parts, exact_schema, exact_total
 from tillscope.operators.deliveries import current_lines
-from tillscope.operators.frames import known
+from tillscope.operators.frames import derive, known, named
 from tillscope.operators.joins import KeySet
 from tillscope.operators.normalize import coerce_types, with_unit_price
-from tillscope.operators.promotions import promo_uplift
-from tillscope.schema import PAIR, STANDARD_COLUMNS, STORE_DAY, delivery_schema
+from tillscope.operators.promotions import UPLIFT_FORMULA, daily_sales, dated_pairs
+from tillscope.schema import COUNT, PAIR, STANDARD_COLUMNS, STORE_DAY, TEXT, delivery_schema, schema_of
 from tillscope.settings import DISCOUNT_THRESHOLD
-from tillscope.sources.results import UPLIFT_SCHEMA
-from tillscope.sources.stored import StoredTable, by_period, by_store, pin_settings
-from tillscope.workspace import checkpoint
+from tillscope.sources.change_log import RunningTotals
+from tillscope.sources.stored import StoredTable, by_period, pin_settings
+from tillscope.workspace import checkpoint, temporary_checkpoints
+
+_PAIR_TOTALS = schema_of(
+    schema_of(**dict.fromkeys(PAIR, TEXT), baseline_days_count=COUNT, promo_days_count=COUNT),
+    exact_schema("baseline", "promo"),
+)
 
 
 class SalesHistory:
@@ -55,44 +61,51 @@ class SalesHistory:
     def apply(self, deliveries: DataFrame, uplift: "UpliftTable | None" = None) -> None:
         """Replace the store-days of a batch, except where a newer version is stored.
 
-        The uplift goes first: once the history has changed, a rerun could no longer tell which
-        items the replaced days had.
+        The uplift's change is stored first, while the replaced lines can still be read, and takes effect
+        together with the history's.
         """
-        batch = coerce_types(deliveries).select(*self._schema.names)
-        days = KeySet.of(batch, STORE_DAY)
-        weeks = self._recent.partitions_of(days.keys)
-        stored = self._settled.matching(days).union(days.pick_from(self._recent.read(weeks)))
-        winners = current_lines(known(stored, ["delivery_id"]).unionByName(batch))
-
-        def replace_days(lines: DataFrame) -> DataFrame:
-            return days.drop_from(lines).unionByName(winners)
-
-        if uplift is not None:
-            winners = checkpoint(winners)
-            uplift.refresh(stored.unionByName(batch), replace_days(self.read()))
-        self._recent.update(weeks, replace_days)
+        with temporary_checkpoints(deliveries.sparkSession, "batch"):
+            batch = coerce_types(deliveries).select(*self._schema.names)
+            days = KeySet.of(batch, STORE_DAY)
+            if not (weeks := self._recent.partitions_of(days.keys)):
+                return
+            replaced = self._lines_of(days)
+            winners = checkpoint(current_lines(known(replaced, ["delivery_id"]).unionByName(batch)))
+            commit_note = uplift and uplift.prepare(winners, replaced)
+            self._recent.update(weeks, lambda lines: days.drop_from(lines).unionByName(winners), commit_note)
+
+    def _lines_of(self, days: KeySet) -> DataFrame:
+        """The lines in force on some store-days."""
+        recent = self._recent.matching(days)
+        not_restated = KeySet.of(days.keys.subtract(recent.select(*STORE_DAY)), STORE_DAY)
+        return self._settled.matching(not_restated).union(recent)
 
     def compact(self) -> None:
         """Fold the recent store-days into the settled table, which then holds the whole history."""
         recent = self._recent.read()
-        self._settled.replace_keys(KeySet.of(recent, STORE_DAY), recent)
+        with temporary_checkpoints(recent.sparkSession, "compaction"):
+            self._settled.replace_keys(KeySet.of(recent, STORE_DAY), recent)
         self._recent.update(self._recent.partitions(), lambda lines: lines.limit(0))
 
 
 class UpliftTable:
-    """`promo_uplift` of a sales history, stored."""
+    """`promo_uplift` of a sales history, stored as each pair's days and units with and without a promotion.
+
+    Those add up, so a batch needs only the lines that it brings and those that it replaces.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, discount_threshold: float = DISCOUNT_THRESHOLD
     ) -> None:
         pin_settings(spark, filesystem.join(folder, "uplift.json"), discount_threshold=discount_threshold)
-        self._table = StoredTable(spark, filesystem.join(folder, "uplift"), UPLIFT_SCHEMA, by_store())
+        self._table = RunningTotals(spark, filesystem.join(folder, "uplift"), _PAIR_TOTALS, PAIR)
         self._discount_threshold = discount_threshold
 
     def start_from(self, history: SalesHistory) -> None:
         """Store the uplift of the whole history, unless an earlier run has done so."""
-        if not self._table.is_created():
-            self._table.create(self._uplift_of(history.read()))
+        if not self._table.versions():
+            days = self._days(history.read())
+            self._table.write(self._table.difference(days, days.limit(0)), 0)
 
     @staticmethod
     def is_kept(spark: SparkSession, folder: str) -> bool:
@@ -100,15 +113,22 @@ class UpliftTable:
         return filesystem.exists(spark, filesystem.join(folder, "uplift.json"))
 
     def read(self) -> DataFrame:
-        return self._table.read()
-
-    def refresh(self, changed_lines: DataFrame, all_lines: DataFrame) -> None:
-        """Insert, update or delete the pairs among `changed_lines`; no other pair is recomputed."""
-        pairs = KeySet.of(known(changed_lines, PAIR), PAIR)
-        self._table.replace_keys(pairs, self._uplift_of(pairs.pick_from(all_lines)))
-
-    def _uplift_of(self, lines: DataFrame) -> DataFrame:
-        return promo_uplift(with_unit_price(lines), self._discount_threshold)
+        """One row per pair that has dated lines."""
+        means = {
+            f"{side}_units": f"coalesce(try_divide({exact_total(side)}, {side}_days_count), 0)"
+            for side in ("baseline", "promo")
+        }
+        return dated_pairs(derive(derive(self._table.read(), **means), promo_uplift_pct=UPLIFT_FORMULA))
+
+    def prepare(self, new_lines: DataFrame, old_lines: DataFrame) -> str:
+        """Store the change from some store-days' old lines to their new ones; return the note that commits it."""
+        change = self._table.difference(self._days(new_lines), self._days(old_lines))
+        return self._table.prepare(change, self._table.versions()[-1] + 1)
+
+    def _days(self, lines: DataFrame) -> DataFrame:
+        counts = {"baseline_days_count": "int(NOT promo)", "promo_days_count": "int(promo)"}
+        units = exact_parts(baseline="if(promo, 0, units)", promo="if(promo, units, 0)")
+        return daily_sales(with_unit_price(lines), self._discount_threshold).select(*PAIR, *named(counts | units))
 
 
 def arrival_batches(deliveries: DataFrame, count: int) -> list[DataFrame]:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.operators.promotions import DAILY_INPUTS
 from tillscope.plans import history
 from tillscope.queries import dataset
 from tillscope.schema import STANDARD_COLUMNS
@@ -28,13 +27,13 @@ def merge_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_promo_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored uplift table after the pairs that the deliveries touch have been refreshed."""
+    """The stored uplift table after three batches of deliveries have changed the pairs that they touch."""
     _, uplift = history.merge_deliveries(
         dataset.table(spark, data_dir, "pos_deliveries"),
         new_folder(spark, "history"),
         first_lines=dataset.table(spark, data_dir, "pos_lines"),
+        batches=3,
         keep_uplift=True,
-        columns=DAILY_INPUTS,
     )
     return uplift.read()
 

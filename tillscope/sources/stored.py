@@ -4,38 +4,34 @@ They are plain folders that any tool can read. One job at a time may write to a
 """
 
 import json
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillscope import filesystem
 from tillscope.operators.frames import literal_table
 from tillscope.operators.joins import KeySet
 
-STORE_BUCKETS = 16
-
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """The name of a partition column, and the SQL that gives a row's value for it."""
+    """The name of a partition column, the SQL that gives a row's value for it, and the column it reads."""
 
     name: str
     value: str
+    source: str
 
 
 def by_period(period: str, date: str = "date_of_sale") -> Partitioning:
     """One partition per 'week' or 'month', named by its first day, and one for undated rows."""
-    return Partitioning(period, f"trunc({date}, '{period}')")
-
-
-def by_store() -> Partitioning:
-    """Stores hashed into buckets. A large bucket is written by many tasks, as many files."""
-    return Partitioning("bucket", f"pmod(xxhash64(store_name), {STORE_BUCKETS})")
+    return Partitioning(period, f"trunc({date}, '{period}')", date)
 
 
 def pin_settings(spark: SparkSession, path: str, **settings: object) -> None:
@@ -63,10 +59,9 @@ class StoredTable:
         self.path = str(path).rstrip("/")
         self.schema = schema
         self._partitioning = partitioning
-        self._staged_rows = f"{self.path}.staged"
         self._pending_note = f"{self.path}.pending"
         if pending := filesystem.read_note(spark, self._pending_note):
-            self._copy_in_staged(json.loads(pending))
+            self._copy_in(**json.loads(pending))
 
     def partitions(self) -> list[str]:
         """The partitions that the table has."""
@@ -75,7 +70,7 @@ class StoredTable:
         return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that rows fall in: at most the calendar's periods, or the buckets."""
+        """The partitions that rows fall in: at most the calendar's periods."""
         name = f"coalesce(string({self._partitioning.value}), '{_NULL_PARTITION}')"
         [[partitions]] = rows.selectExpr(f"collect_set({name})").collect()
         return sorted(partitions)
@@ -90,8 +85,11 @@ class StoredTable:
         return reader.parquet(*map(self._folder, chosen))
 
     def matching(self, wanted: KeySet) -> DataFrame:
-        """The rows with the wanted keys, from the partitions that can hold any."""
-        return wanted.pick_from(self.read(self.partitions_of(wanted.keys)))
+        """The rows with the wanted keys, from the partitions and pages that can hold any of their dates."""
+        source = F.col(self._partitioning.source)
+        [[dates]] = wanted.keys.agg(F.collect_set(source)).collect()
+        stored = self.read(self.partitions_of(wanted.keys))
+        return wanted.pick_from(stored.where(source.isin(dates) | source.isNull()))
 
     def is_created(self) -> bool:
         """Whether `create` has run to its end."""
@@ -110,33 +108,40 @@ class StoredTable:
         """Add rows in a folder of their own inside each partition, which a repeat overwrites."""
         self._write(rows, "dynamic", shuffle=False, batch=str(batch_id))
 
-    def update(self, partitions: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> None:
+    def update(
+        self, partitions: Sequence[str], change: Callable[[DataFrame], DataFrame], note: str | None = None
+    ) -> None:
         """Replace the content of the partitions by `change(content)`, which must stay inside them.
 
-        A stopped job is simply run again, so `change` must do no harm when applied twice.
+        A stopped job is simply run again, so `change` must do no harm when applied twice. An empty `note`
+        is written at that path if and only if the update takes effect, which ties another table to this one.
         """
         if not partitions:
             return
         rows = change(self.read(partitions)).select(*self.schema.names)
         at_risk = sorted(set(self.partitions()) & set(partitions))
-        if not at_risk:
+        if not at_risk and not note:
             self.overwrite_partitions(rows)
             return
-        rows.write.mode("overwrite").parquet(self._staged_rows)
-        filesystem.write_note(self.spark, self._pending_note, json.dumps(at_risk))
-        self._copy_in_staged(at_risk)
-
-    def replace_keys(self, replaced: KeySet, rows: DataFrame) -> list[str]:
-        """Delete the rows with the replaced keys, insert `rows`, and name the partitions touched."""
-        partitions = self.partitions_of(replaced.keys)
-        self.update(partitions, lambda stored: replaced.drop_from(stored).unionByName(rows))
-        return partitions
-
-    def _copy_in_staged(self, partitions: Sequence[str]) -> None:
-        rows = self.spark.read.schema(self.schema).parquet(self._staged_rows)
+        staged = f"{self.path}.staged-{uuid.uuid4().hex}"
+        rows.write.parquet(staged)
+        pending = {"staged": staged, "partitions": at_risk, "note": note}
+        filesystem.write_note(self.spark, self._pending_note, json.dumps(pending))
+        self._copy_in(**pending)
+        system, own_copy = filesystem.resolve(self.spark, staged)
+        system.delete(own_copy, True)
+
+    def replace_keys(self, replaced: KeySet, rows: DataFrame) -> None:
+        """Delete the rows with the replaced keys and insert `rows`."""
+        self.update(self.partitions_of(replaced.keys), lambda stored: replaced.drop_from(stored).unionByName(rows))
+
+    def _copy_in(self, staged: str, partitions: Sequence[str], note: str | None) -> None:
+        rows = self.spark.read.schema(self.schema).parquet(staged)
         self.overwrite_partitions(rows)
         for emptied in set(partitions) - set(self.partitions_of(rows)):
             rows.limit(0).write.mode("overwrite").parquet(self._folder(emptied))
+        if note:
+            filesystem.write_note(self.spark, note, "")
         filesystem.write_note(self.spark, self._pending_note, "")
 
     def _folder(self, partition: str) -> str:
@@ -151,5 +156,7 @@ class StoredTable:
         if shuffle:
             # Rebalancing gathers small partitions into one file and splits large ones over tasks.
             placed = placed.hint("rebalance", name)
+        if self._partitioning.source in columns:
+            placed = placed.sortWithinPartitions(*levels, self._partitioning.source)
         writer = placed.write.mode("overwrite").option("partitionOverwriteMode", mode)
         writer.partitionBy(*levels).parquet(self.path)

@@ -2,5 +2,6 @@
 
 None of them has a watermark, because a line counts however late it comes. Those whose state is as
 small as their result keep it in Spark's state store. Those that must remember lines keep them in
-Parquet tables by week, so that old weeks cost nothing until a late line touches them.
+Parquet tables by week, so that old weeks cost nothing until a late line touches them. Results
+by store are change logs, to which a batch adds only the rows that it changes.
 """

@@ -8,22 +8,16 @@ from pyspark.sql.types import StructType
 
 from tillscope import filesystem
 from tillscope.sources.stored import Partitioning, StoredTable, pin_settings
+from tillscope.workspace import temporary_checkpoints
 
 
-def file_stream(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | str,
-    file_format: str = "parquet",
-    max_files_per_batch: int = 1000,
-) -> DataFrame:
-    """The rows of the files that are in a folder or arrive there. A single file will do as well."""
+def file_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_batch: int = 1000) -> DataFrame:
+    """The rows of the Parquet files that are in a folder or arrive there. A single file will do as well."""
     path = str(path)
     if filesystem.is_file(spark, path):
         # The file source takes folders and globs only.
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.format(file_format).schema(schema)
-    return reader.option("maxFilesPerTrigger", max_files_per_batch).load(path)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_batch).parquet(path)
 
 
 class StreamJob(ABC):
@@ -44,7 +38,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the stored tables up to date with one batch."""
+        """Bring the stored tables up to date with one batch. Its checkpoints are removed afterwards."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -56,9 +50,9 @@ class StreamJob(ABC):
         return (
             self.prepare(stream)
             .writeStream.outputMode("update")
-            .option("checkpointLocation", filesystem.join(self.folder, "progress"))
+            .option("checkpointLocation", self._path("progress"))
             .trigger(**trigger)
-            .foreachBatch(self.apply)
+            .foreachBatch(self._apply_and_tidy)
             .start()
         )
 
@@ -67,5 +61,12 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
+    def _apply_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with temporary_checkpoints(self.spark, "batch"):
+            self.apply(batch, batch_id)
+
+    def _path(self, name: str) -> str:
+        return filesystem.join(self.folder, name)
+
     def _table(self, name: str, schema: StructType, partitioning: Partitioning) -> StoredTable:
-        return StoredTable(self.spark, filesystem.join(self.folder, name), schema, partitioning)
+        return StoredTable(self.spark, self._path(name), schema, partitioning)

@@ -1,26 +1,25 @@
 """Append every export that arrives to the sales table, exactly once."""
 
+import time
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.operators.normalize import to_sales
+from tillscope import filesystem
 from tillscope.schema import COUNT, SALES_SCHEMA, TEXT, schema_of
 from tillscope.sources import exports
 from tillscope.sources.stored import Partitioning
 from tillscope.streaming.base import StreamJob, file_stream
-from tillscope.workspace import scratch_folder, stage
+from tillscope.workspace import checkpoint
 
 _LINES = schema_of(schema_of(file_id=COUNT), SALES_SCHEMA)
 _REFUSALS = schema_of(
     source=TEXT, file_id=COUNT, file_name=TEXT, format=TEXT, status=TEXT, reason=TEXT
 )
-_BY_BATCH = Partitioning("batch", "batch_id")
-
-
-def watch_folder(spark: SparkSession, folder: str, max_files_per_batch: int = 10_000) -> DataFrame:
-    """The files of a drop folder as a stream. Each must be moved there whole, under a new name."""
-    schema = exports.BINARY_FILE_SCHEMA
-    return exports.as_export_files(file_stream(spark, folder, schema, "binaryFile", max_files_per_batch))
+_ARRIVALS = schema_of(path=TEXT)
+_BY_BATCH = Partitioning("batch", "batch_id", "batch_id")
 
 
 class ExportIngest(StreamJob):
@@ -29,18 +28,17 @@ class ExportIngest(StreamJob):
     Each batch owns one partition of both, so a repeated batch overwrites itself.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, date_spellings: Sequence[str] = ()) -> None:
+        super().__init__(spark, folder, date_spellings=date_spellings)
+        self._date_spellings = date_spellings
         self._sales = self._table("sales", _LINES, _BY_BATCH)
         self._refused = self._table("refused_files", _REFUSALS, _BY_BATCH)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         number = F.lit(batch_id)
-        with scratch_folder(self.spark, "records") as scratch:
-            records = stage(to_sales(exports.decode([batch])), scratch)
-            lines = exports.sales_lines(records).withColumn("batch_id", number)
-            self._sales.overwrite_partitions(lines, shuffle=False)
-            self._refused.overwrite_partitions(exports.refused_files(records).withColumn("batch_id", number))
+        records = checkpoint(exports.typed(exports.decode([batch]), self._date_spellings))
+        self._sales.overwrite_partitions(exports.sales_lines(records).withColumn("batch_id", number), shuffle=False)
+        self._refused.overwrite_partitions(exports.refused_files(records).withColumn("batch_id", number))
 
     def result(self) -> DataFrame:
         return self._sales.read()
@@ -48,3 +46,36 @@ class ExportIngest(StreamJob):
     def refused_files(self) -> DataFrame:
         """The files that added no lines because they are damaged or of an unsupported kind."""
         return self._refused.read()
+
+
+class DropFolderIngest(ExportIngest):
+    """Watches a drop folder. Each file must be moved there whole, under a new name.
+
+    Spark's file stream overlooks empty files and names that start with a dot or an underscore. So the
+    job lists the folder itself, adds new paths to the table `arrivals`, and streams that table.
+    """
+
+    def arrivals(self, drop_folder: str, max_files_per_batch: int = 10_000) -> DataFrame:
+        """Note the files that are new in the folder, and return all noted ones as a stream."""
+        table = self._path("arrivals")
+        paths = pa.array(filesystem.files_under(self.spark, str(drop_folder)).keys(), pa.string())
+        new = self.spark.createDataFrame(pa.table({"path": paths}))
+        if is_started := filesystem.exists(self.spark, table):
+            new = new.join(self.spark.read.schema(_ARRIVALS).parquet(table), "path", "left_anti")
+        if not (is_started and new.isEmpty()):
+            new.hint("rebalance").write.option("maxRecordsPerFile", max_files_per_batch).parquet(table, "append")
+        return file_stream(self.spark, table, _ARRIVALS, max_files_per_batch=1)
+
+    def watch(self, drop_folder: str, interval: str | None = None) -> DataFrame:
+        """Load what is new, and look again after each interval such as '5 minutes'; without one, stop."""
+        pause = interval and self.spark.sql(f"SELECT INTERVAL '{interval}'").first()[0].total_seconds()
+        while True:
+            loaded = self.catch_up(self.arrivals(drop_folder))
+            if not interval:
+                return loaded
+            time.sleep(pause)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        # A batch is one part of `arrivals`, so it has at most `max_files_per_batch` paths.
+        if paths := [filesystem.literal(path) for [path] in batch.collect()]:
+            super().apply(exports.files_in_folders(self.spark, *paths), batch_id)

@@ -3,47 +3,72 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope import filesystem
+from tillscope.functions.numbers import exact_parts, exact_schema, exact_total
 from tillscope.operators import pricing
+from tillscope.operators.frames import aggregate, derive, named
 from tillscope.operators.joins import KeySet
 from tillscope.operators.normalize import to_sales
 from tillscope.schema import CELL, NUMBER, TEXT, schema_of
+from tillscope.sources.change_log import LatestRows, RunningTotals
 from tillscope.sources.results import PRICE_INDEX, PRICE_ROLLUP, RESULT_SCHEMAS
-from tillscope.sources.stored import by_store
 from tillscope.streaming.base import StreamJob
 from tillscope.workspace import checkpoint
 
 _SUPPLIER_PRICES = schema_of(
     **dict.fromkeys(CELL, TEXT), supplier=TEXT, avg_price=NUMBER, units=NUMBER
 )
+# What a cell adds to the chain-wide mean price of each side.
+_CHAIN_PARTS = {
+    "focal_value": "focal_avg_price * focal_units",
+    "focal_weight": "if(focal_avg_price IS NULL, 0, focal_units)",
+    "peer_value": "peer_avg_price * peer_units",
+    "peer_weight": "if(peer_avg_price IS NULL, 0, peer_units)",
+}
 
 
 class PriceIndex(StreamJob):
     """Takes a stream of sales lines and keeps the tables `price_index` and `price_index_rollup`.
 
-    A streaming aggregate holds each supplier's mean price and units over all lines so far. The
-    suppliers that a batch changes are stored, and the index is redone for their buckets of stores.
+    A streaming aggregate holds each supplier's mean price and units over all lines so far. The suppliers
+    that a batch changes are stored, the index is redone for their cells, and the chain's totals move by
+    the difference.
     """
 
     def __init__(self, spark: SparkSession, folder: str, focal_pattern: str) -> None:
         super().__init__(spark, folder, focal_pattern=focal_pattern)
         self._focal_pattern = focal_pattern
-        self._suppliers = self._table("supplier_prices", _SUPPLIER_PRICES, by_store())
-        self._cells = self._table(PRICE_INDEX, RESULT_SCHEMAS[PRICE_INDEX], by_store())
-        self._rollup_path = filesystem.join(folder, PRICE_ROLLUP)
+        self._suppliers = LatestRows(spark, self._path("supplier_prices"), _SUPPLIER_PRICES, [*CELL, "supplier"])
+        self._cells = LatestRows(spark, self._path(PRICE_INDEX), RESULT_SCHEMAS[PRICE_INDEX], CELL)
+        self._chain = RunningTotals(spark, self._path("chain_totals"), exact_schema(*_CHAIN_PARTS), [])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return pricing.supplier_prices(to_sales(stream))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         changed = checkpoint(batch)
-        buckets = self._suppliers.replace_keys(KeySet(changed.select(*CELL, "supplier")), changed)
-        cells = pricing.compare_sides(self._suppliers.read(buckets), self._focal_pattern)
-        self._cells.overwrite_partitions(cells)
-        pricing.rollup(self._cells.read()).write.mode("overwrite").parquet(self._rollup_path)
+        touched = KeySet.of(changed, CELL)
+        self._suppliers.write(changed, batch_id)
+        cells = checkpoint(pricing.compare_sides(self._suppliers.matching(touched), self._focal_pattern))
+        self._cells.write(cells, batch_id)
+
+        parts = named(exact_parts(**_CHAIN_PARTS))
+        replaced = self._cells.matching(touched, before=batch_id)
+        self._chain.write(self._chain.difference(cells.select(*parts), replaced.select(*parts)), batch_id)
+        self._rollup_now().write.mode("overwrite").parquet(self._path(PRICE_ROLLUP))
 
     def result(self) -> DataFrame:
         return self._cells.read()
 
     def rollup(self) -> DataFrame:
-        """The stored chain-wide index."""
-        return self.spark.read.schema(RESULT_SCHEMAS[PRICE_ROLLUP]).parquet(self._rollup_path)
+        """The stored chain-wide index; all null before the first batch."""
+        if not filesystem.exists(self.spark, self._path(PRICE_ROLLUP)):
+            return self._rollup_now()
+        return self.spark.read.schema(RESULT_SCHEMAS[PRICE_ROLLUP]).parquet(self._path(PRICE_ROLLUP))
+
+    def _rollup_now(self) -> DataFrame:
+        def mean(side: str) -> str:
+            return f"max(try_divide({exact_total(f'{side}_value')}, {exact_total(f'{side}_weight')}))"
+
+        totals = self._chain.read()
+        means = aggregate(totals, [], focal_avg_price_rollup=mean("focal"), peer_avg_price_rollup=mean("peer"))
+        return derive(means, price_index_rollup=pricing.ROLLUP_INDEX)

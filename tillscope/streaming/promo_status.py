@@ -5,14 +5,12 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.lines import is_promo_line
 from tillscope.operators.frames import aggregate, known
-from tillscope.operators.joins import KeySet
 from tillscope.operators.normalize import to_sales
 from tillscope.operators.promotions import PAIR_DAY
 from tillscope.schema import COUNT, DATE, PAIR, TEXT, schema_of
 from tillscope.settings import DISCOUNT_THRESHOLD, PROMO_MIN_DAYS
-from tillscope.sources.stored import by_store
+from tillscope.sources.change_log import LatestRows
 from tillscope.streaming.base import StreamJob
-from tillscope.workspace import checkpoint
 
 _PROMOTED = schema_of(
     store_name=TEXT,
@@ -41,7 +39,7 @@ class PromoStatus(StreamJob):
         super().__init__(spark, folder, discount_threshold=discount_threshold, min_days=min_days)
         self._discount_threshold = discount_threshold
         self._min_days = min_days
-        self._promoted = self._table("promo_status", _PROMOTED, by_store())
+        self._promoted = LatestRows(spark, self._path("promo_status"), _PROMOTED, PAIR)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         promo_lines = known(to_sales(stream), PAIR_DAY).where(is_promo_line(self._discount_threshold))
@@ -55,8 +53,7 @@ class PromoStatus(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changed = checkpoint(batch)
-        self._promoted.replace_keys(KeySet(changed.select(*PAIR)), changed)
+        self._promoted.write(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self._promoted.read()

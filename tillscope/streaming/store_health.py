@@ -6,8 +6,9 @@ lacks part of the natural key, it changes the key for all lines. The job therefo
 * `lines`: the keys and flags of every line, by week and batch, to count a store-day again;
 * `day_counts`: the issue counts of each store-day, redone only for the days that a batch touches;
 * `rrp_moments`: the running variance of each pair's recommended price;
+* `store_totals`: the sums of the last two per store, which move by what a batch changes there;
 
-and derives `store_health` from the last two, which are far smaller than the lines.
+and derives `store_health` from those totals alone.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,25 +17,27 @@ from pyspark.sql import functions as F
 from tillscope import filesystem
 from tillscope.concurrency import run_together
 from tillscope.functions.lines import any_null, line_issues
+from tillscope.functions.numbers import exact_parts, exact_schema, exact_total
 from tillscope.operators import health
-from tillscope.operators.frames import aggregate, known, literal_table
+from tillscope.operators.frames import aggregate, derive, known, literal_table, named
 from tillscope.operators.joins import KeySet
 from tillscope.operators.normalize import to_sales
 from tillscope.schema import COUNT, DATE, FLAG, NUMBER, PAIR, STORE_DAY, TEXT, schema_of
 from tillscope.settings import EXTREME_PRICE_FACTOR
+from tillscope.sources.change_log import LatestRows, RunningTotals
 from tillscope.sources.results import RESULT_SCHEMAS, STORE_HEALTH
-from tillscope.sources.stored import by_period, by_store
+from tillscope.sources.stored import by_period
 from tillscope.streaming.base import StreamJob
 from tillscope.workspace import checkpoint
 
+_STORE = ["store_name"]
 _STORE_DAY = schema_of(store_name=TEXT, date_of_sale=DATE)
 _LINES = schema_of(
     _STORE_DAY, item_code=TEXT, item_barcode=TEXT, description=TEXT, **dict.fromkeys(health.LINE_FLAGS, FLAG)
 )
-_DAY_COUNTS = schema_of(_STORE_DAY, rows=COUNT, **dict.fromkeys(health.FLAGS, COUNT), by_barcode=FLAG)
-_RRP_MOMENTS = schema_of(
-    store_name=TEXT, item_code=TEXT, n=COUNT, mean=NUMBER, squares=NUMBER, batch_id=COUNT
-)
+_COUNTS = schema_of(rows=COUNT, **dict.fromkeys(health.FLAGS, COUNT), days_by_barcode=COUNT)
+_RRP_MOMENTS = schema_of(store_name=TEXT, item_code=TEXT, n=COUNT, mean=NUMBER, squares=NUMBER)
+_STORE_TOTALS = schema_of(schema_of(store_name=TEXT), _COUNTS, exact_schema("rrp_std"), n_stds=COUNT)
 
 
 class StoreHealth(StreamJob):
@@ -46,70 +49,66 @@ class StoreHealth(StreamJob):
         super().__init__(spark, folder, extreme_price_factor=extreme_price_factor)
         self._extreme_price_factor = extreme_price_factor
         self._lines = self._table("lines", _LINES, by_period("week"))
-        self._counts = self._table("day_counts", _DAY_COUNTS, by_period("month"))
-        self._moments = self._table("rrp_moments", _RRP_MOMENTS, by_store())
-        self._health_path = filesystem.join(folder, "store_health")
+        self._counts = LatestRows(spark, self._path("day_counts"), schema_of(_STORE_DAY, _COUNTS), STORE_DAY)
+        self._moments = LatestRows(spark, self._path("rrp_moments"), _RRP_MOMENTS, PAIR)
+        self._totals = RunningTotals(spark, self._path("store_totals"), _STORE_TOTALS, _STORE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         flagged = to_sales(stream).withColumns(line_issues(self._extreme_price_factor))
         return flagged.select(*_LINES.names, "rrp")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        run_together(
-            self.spark,
-            [lambda: self._recount(batch, batch_id), lambda: self._add_prices(batch, batch_id)],
+        counts, spreads = run_together(
+            self.spark, [lambda: self._recount(batch, batch_id), lambda: self._add_prices(batch, batch_id)]
         )
-        by = ["store_name"]
-        spread = aggregate(self._moments.read(), by, avg_rrp_std="avg(sqrt(try_divide(squares, n - 1)))")
-        scores = health.score_groups(health.sum_counts(self._counts.read(), by), spread, by)
-        scores.write.mode("overwrite").parquet(self._health_path)
+        new, old = (days.unionByName(pairs, allowMissingColumns=True) for days, pairs in zip(counts, spreads))
+        self._totals.write(self._totals.difference(new, old), batch_id)
+        stores = derive(self._totals.read(), avg_rrp_std=f"try_divide({exact_total('rrp_std')}, n_stds)")
+        health.score_groups(stores, _STORE).write.mode("overwrite").parquet(self._path("store_health"))
 
     def result(self) -> DataFrame:
-        schema = RESULT_SCHEMAS[STORE_HEALTH]
-        if not filesystem.exists(self.spark, self._health_path):
+        schema, path = RESULT_SCHEMAS[STORE_HEALTH], self._path("store_health")
+        if not filesystem.exists(self.spark, path):
             return literal_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self._health_path)
+        return self.spark.read.schema(schema).parquet(path)
 
-    def _recount(self, batch: DataFrame, batch_id: int) -> None:
-        """Count the batch's store-days again, and once all others if the key has changed."""
+    def _recount(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """The new and old counts of the batch's store-days, and once of all others if the key has changed."""
         self._lines.append_batch(batch, batch_id)
-        days = checkpoint(aggregate(batch, STORE_DAY, by_barcode=F.max(any_null(health.NATURAL_KEY))))
-        counted = self._counts.read().select(*days.columns)
-        by_barcode = not counted.union(days).where("by_barcode").isEmpty()
-        outdated = counted.where(F.col("by_barcode") != by_barcode)
-        touched = KeySet.of(outdated.union(days), STORE_DAY)
-        counts = health.count_flags(self._lines.matching(touched), STORE_DAY, F.lit(by_barcode))
-        self._counts.replace_keys(touched, counts.withColumn("by_barcode", F.lit(by_barcode)))
-
-    def _add_prices(self, batch: DataFrame, batch_id: int) -> None:
+        was_by_barcode = not self._totals.read(before=batch_id).where("days_by_barcode > 0").isEmpty()
+        by_barcode = was_by_barcode or not batch.where(any_null(health.NATURAL_KEY)).isEmpty()
+        touched = KeySet.of(batch if by_barcode == was_by_barcode else self._lines.read(), STORE_DAY)
+        counted = health.count_flags(self._lines.matching(touched), STORE_DAY, F.lit(by_barcode))
+        counts = checkpoint(counted.withColumn("days_by_barcode", F.lit(int(by_barcode))))
+        self._counts.write(counts, batch_id)
+        return counts, self._counts.matching(touched, before=batch_id)
+
+    def _add_prices(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """The new and old deviations of the batch's pairs."""
         moments = aggregate(
             known(batch, [*PAIR, "rrp"]),
             PAIR,
             n="count(*)",
             mean="if(min(rrp) = max(rrp), min(rrp), avg(rrp))",
             squares="if(min(rrp) = max(rrp), 0, var_pop(rrp) * count(*))",
-            batch_id=f"{batch_id}L",
         )
         arrived = checkpoint(moments)
-        buckets = self._moments.partitions_of(arrived)
-        self._moments.update(buckets, lambda stored: _pooled(stored, arrived))
-
-
-def _pooled(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Combine the count, mean and squared deviations of each pair (Chan et al., 1979).
-
-    A stored row that already carries the batch's number has taken it in, and stays as it is.
-    """
-    moments = "struct(n, mean, squares, batch_id)"
-    both = stored.selectExpr(*PAIR, f"{moments} AS old").join(
-        arrived.selectExpr(*PAIR, f"{moments} AS new"), list(PAIR), "full"
+        earlier = checkpoint(self._moments.matching(KeySet(arrived.select(*PAIR)), before=batch_id))
+        pooled = checkpoint(_pooled(earlier, arrived))
+        self._moments.write(pooled, batch_id)
+        deviation = named({**exact_parts(rrp_std="sqrt(try_divide(squares, n - 1))"), "n_stds": "int(n > 1)"})
+        return pooled.select(*_STORE, *deviation), earlier.select(*_STORE, *deviation)
+
+
+def _pooled(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Combine the count, mean and squared deviations of each pair that arrived (Chan et al., 1979)."""
+    moments = "struct(n, mean, squares)"
+    both = arrived.selectExpr(*PAIR, f"{moments} AS new").join(
+        earlier.selectExpr(*PAIR, f"{moments} AS old"), list(PAIR), "left"
     )
     pooled = """
-        if(old.batch_id < new.batch_id,
-           struct(old.n + new.n AS n,
-                  old.mean + (new.mean - old.mean) * new.n / (old.n + new.n) AS mean,
-                  old.squares + new.squares
-                      + pow(new.mean - old.mean, 2) * old.n * new.n / (old.n + new.n) AS squares,
-                  new.batch_id AS batch_id),
-           coalesce(old, new))"""
-    return both.selectExpr(*PAIR, f"{pooled} AS pooled").select(*PAIR, "pooled.*")
+        struct(old.n + new.n AS n,
+               old.mean + (new.mean - old.mean) * new.n / (old.n + new.n) AS mean,
+               old.squares + new.squares
+                   + pow(new.mean - old.mean, 2) * old.n * new.n / (old.n + new.n) AS squares)"""
+    return both.selectExpr(*PAIR, f"if(old IS NULL, new, {pooled}) AS pooled").select(*PAIR, "pooled.*")

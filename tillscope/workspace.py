@@ -11,6 +11,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 from itertools import count
 from urllib.parse import urlparse
@@ -22,6 +23,7 @@ from tillscope.concurrency import run_together
 
 _SETTING = "spark.checkpoint.dir"
 _setup_lock = threading.Lock()
+_save_temporarily: ContextVar[Callable[[DataFrame], DataFrame] | None] = ContextVar("save", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -61,6 +63,8 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, now, and return them from durable storage."""
+    if save := _save_temporarily.get():
+        return save(rows)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -85,3 +89,14 @@ def pass_tables(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame
     numbers = count()
     with scratch_folder(spark, label) as folder:
         yield lambda rows: stage(rows, filesystem.join(folder, f"pass-{next(numbers)}"))
+
+
+@contextmanager
+def temporary_checkpoints(spark: SparkSession, label: str) -> Iterator[None]:
+    """Remove the block's checkpoints when it is left, so that a long-running job does not pile them up."""
+    with pass_tables(spark, label) as save:
+        token = _save_temporarily.set(save)
+        try:
+            yield
+        finally:
+            _save_temporarily.reset(token)
