@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.builders import awkward_lines, day, frame, lines, sales
 from tests.comparing import assert_same_rows, connect
 from tillscope.models import demand, price_levels, sections, segments
+from tillscope.operators import joins
 from tillscope.operators.health import RATES
 from tillscope.queries import health_sql, models, promotions_sql
 from tillscope.sources.results import RESULT_SCHEMAS, STORE_HEALTH
@@ -31,17 +33,21 @@ def test_no_lines_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
 
 
+def direct_levels(units, value):
+    """Solve the equations for matrices with a row per store and a column per item."""
+    turnover = value.sum(axis=1)
+    equations = np.vstack([(units / units.sum(axis=0)) @ value.T - np.diag(turnover), turnover])
+    return (1 / np.linalg.lstsq(equations, [0] * len(turnover) + [turnover.sum()])[0]).tolist()
+
+
 def test_price_levels_equal_a_direct_solution(spark, awkward_dir):
     usable = sql_frame(awkward_dir, health_sql.LINE_ISSUE_FLAGS).query(
         "quantity > 0 and total_sales > 0 and not extreme_price and item_code.notna()"
     )
     baskets = usable.pivot_table(["quantity", "total_sales"], "store_name", "item_code", "sum", fill_value=0)
-    units, value = baskets["quantity"].to_numpy(), baskets["total_sales"].to_numpy()
-    turnover = value.sum(axis=1)
-    equations = np.vstack([(units / units.sum(axis=0)) @ value.T - np.diag(turnover), turnover])
-    deflators = np.linalg.lstsq(equations, [0] * len(turnover) + [turnover.sum()])[0]
+    levels = direct_levels(baskets["quantity"].to_numpy(), baskets["total_sales"].to_numpy())
 
-    expected = zip(baskets.index, usable.groupby("store_name").size().tolist(), (1 / deflators).tolist())
+    expected = zip(baskets.index, usable.groupby("store_name").size().tolist(), levels)
     assert_same_rows(models.store_price_levels(spark, awkward_dir), expected)
 
 
@@ -58,9 +64,28 @@ def test_price_levels_of_barely_connected_and_isolated_stores(spark):
     assert_same_rows(found, expected, tolerance=1e-7)
 
 
-def test_unsettled_price_levels_are_an_error(spark):
+def test_a_chain_of_stores_settles_without_its_baskets_being_shuffled_again(spark, monkeypatch, executed_plans):
+    """Each store shares one item with the next, and no list is small enough to broadcast."""
+    monkeypatch.setattr(joins, "_MAX_HASH_TABLE_BYTES", 0)
+    rng = np.random.default_rng(0)
+    units = (np.eye(20, 21) + np.eye(20, 21, 1)) * rng.integers(1, 9, (20, 21))
+    value = units * rng.uniform(70, 140, units.shape)
+    rows = [(f"{store:02}", str(item), units[store, item], value[store, item]) for store, item in np.argwhere(units)]
+
+    found = price_levels.store_price_levels(sales(spark, lines("store_name item_code quantity total_sales", *rows)))
+    assert [row.price_level for row in sorted(found.collect())] == pytest.approx(direct_levels(units, value), rel=1e-7)
+    passes = [plan for plan in executed_plans if "chain_price" in plan]
+    assert len(passes) >= 20
+    for plan in passes:
+        assert plan.count("InMemoryTableScan") == 2
+        assert not re.search(r"Exchange.*\n(.*(Filter|Project).*\n)*.*InMemoryTableScan", plan)
+
+
+def test_price_levels_that_stop_improving_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(price_levels, "_PATIENCE", 2)
+    monkeypatch.setattr(price_levels, "_best_mix", lambda overlaps: F.lit(1.0))
     with pytest.raises(RuntimeError, match="did not settle"):
-        price_levels.store_price_levels(sales(spark, awkward_lines(200, seed=1)), max_passes=1)
+        price_levels.store_price_levels(sales(spark, awkward_lines(200, seed=1)))
 
 
 def test_segments_are_a_settled_and_tight_clustering(spark, medium_dir):
@@ -130,6 +155,46 @@ def test_promo_gain_recovers_a_known_effect(spark):
         assert episode.extra_revenue == pytest.approx(60 * baseline, rel=0.25)
 
 
+def steady_trade(store, item, numbers, price, rrp):
+    """Ten units on each of the days."""
+    rows = [(store, item, day(number), 10, 10 * price, rrp) for number in numbers]
+    return lines("store_name item_code date_of_sale quantity total_sales rrp", *rows)
+
+
+@pytest.mark.parametrize("first_promo_day", [61, 80], ids=["at the rise", "after the rise"])
+def test_promo_gain_is_priced_after_a_price_rise(spark, first_promo_day):
+    """The price goes from 100 to 150 on day 61. Five days at 120 sell no extra unit, so they lose 1,500."""
+    rows = [
+        *steady_trade("A", "X", range(1, 61), 100, 100),
+        *steady_trade("A", "X", range(61, first_promo_day), 150, 150),
+        *steady_trade("A", "X", range(first_promo_day, first_promo_day + 5), 120, 150),
+        *steady_trade("A", "X", [first_promo_day + 5], 1500, 150),
+        *steady_trade("A", "X", [first_promo_day + 9], 150, 150),
+    ]
+    [episode] = demand.promo_gain(sales(spark, rows)).collect()
+    assert episode.extra_revenue == pytest.approx(-1500)
+
+
+def test_promo_gain_is_priced_at_each_stores_own_level(spark):
+    """B is half as dear again as A. It never sells Y at its usual price, which would be 300."""
+    rows = [
+        *steady_trade("A", "X", range(1, 31), 100, 100),
+        *steady_trade("B", "X", range(1, 31), 150, 100),
+        *steady_trade("A", "Y", range(1, 36), 200, 200),
+        *steady_trade("A", "X", range(31, 36), 80, 100),
+        *steady_trade("B", "X", range(31, 36), 80, 100),
+        *steady_trade("B", "Y", range(31, 36), 160, 200),
+    ]
+    gains = demand.promo_gain(sales(spark, rows)).select("store_name", "item_code", "extra_revenue")
+    assert_same_rows(gains, [("A", "X", -1000.0), ("B", "X", -3500.0), ("B", "Y", -7000.0)])
+
+
+def test_a_word_that_is_spread_over_many_sections_still_votes(spark):
+    known = [(f"a{n}", "MIX", f"S{n:02}") for n in range(11)] + [(f"b{n}", "OIL", "OIL") for n in range(3)]
+    found = sections.propose_sections(sales(spark, lines("item_code description section", *known, ("c", "MIX", None))))
+    assert_same_rows(found, [("c", "MIX", "S00")])
+
+
 def test_promo_gain_covers_every_episode(spark, awkward_dir):
     gains = models.modelled_promo_gain(spark, awkward_dir).where("baseline_units >= 0")
     shared = ["store_name", "item_code", "start_date", "end_date", "promo_days", "units"]

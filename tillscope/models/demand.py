@@ -13,18 +13,22 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.operators.frames import aggregate, derive, known
+from tillscope.functions.lines import is_true
+from tillscope.functions.numbers import double, weighted_mean
+from tillscope.operators.frames import aggregate, derive, known, sums
 from tillscope.operators.joins import lookup, measured, with_totals
 from tillscope.operators.promotions import EPISODE_MEASURES, PAIR_DAY, day_totals, episode_days
 from tillscope.schema import PAIR
-from tillscope.settings import DISCOUNT_THRESHOLD
+from tillscope.settings import DISCOUNT_THRESHOLD, EXTREME_PRICE_FACTOR
 from tillscope.workspace import checkpoint, pass_tables
 
+NEARBY_DAYS = 14
+
 # A factor starts out as if this many days had sold exactly as expected.
 _PRIOR_DAYS = 3
 _DISCOUNT_BANDS = 10
-# Ordinary days that sold above this multiple of the recommended price are keying errors.
-_MAX_USUAL_MARKUP = 2
+# A usual price is the median of so many ordinary days, so that one keying error does not set it.
+_DAYS_FOR_PRICE = 5
 
 
 @dataclass(frozen=True)
@@ -86,10 +90,10 @@ def forecast_daily_units(
 def _typical_share(days: DataFrame) -> DataFrame:
     """The multiple of the expected units that errs least, for days with and without a price.
 
-    That is the median of units over expected, weighted by expected. It is read from a histogram of
-    301 steps, which bounds the window. Days without a price are mostly pure returns and get about 0.
+    That is the median of units over expected, weighted by expected. It is read from a histogram in
+    steps of 1%, which bounds the window. Days without a price are mostly pure returns and get about 0.
     """
-    stepped = derive(days, share="rint(100 * least(greatest(try_divide(units, expected), 0), 3)) / 100")
+    stepped = derive(days, share="coalesce(exp(rint(100 * ln(try_divide(units, expected))) / 100), 0)")
     steps = aggregate(stepped, ["priced", "share"], weight="sum(expected)")
     side = Window.partitionBy("priced")
     past_half = 2 * F.sum("weight").over(side.orderBy("share")) >= F.sum("weight").over(side)
@@ -97,7 +101,12 @@ def _typical_share(days: DataFrame) -> DataFrame:
     return F.broadcast(aggregate(upper_half, ["priced"], share="min(share)"))
 
 
-def promo_gain(sales: DataFrame, discount_threshold: float = DISCOUNT_THRESHOLD) -> DataFrame:
+def promo_gain(
+    sales: DataFrame,
+    discount_threshold: float = DISCOUNT_THRESHOLD,
+    nearby_days: int = NEARBY_DAYS,
+    extreme_price_factor: float = EXTREME_PRICE_FACTOR,
+) -> DataFrame:
     """Per promotion episode, the units and revenue beyond what its days would have brought anyway.
 
     The baseline is learned from ordinary days only. A pair with few of them, or none, borrows from
@@ -105,12 +114,17 @@ def promo_gain(sales: DataFrame, discount_threshold: float = DISCOUNT_THRESHOLD)
     cases. An item that was never sold at its usual price has basis 'chain': its promotions are taken
     to have lifted sales as much as all the others did together.
 
-    Baseline revenue is at the price the item fetched on ordinary days. The recommended price is only
-    a fallback, as it can be stale. Days without sales leave no lines, so both sides describe days on
-    which the item sold.
+    Days without sales leave no lines, so both sides describe days on which the item sold.
+
+    Args:
+        nearby_days: Baseline revenue is at the price that the pair fetched on ordinary days within so many
+            days of the promotion. Failing that, it is at the item's price in that period, at this store's
+            price level. The recommended price, which can be stale, is the last resort.
+        extreme_price_factor: An ordinary day priced this many times its recommended price is a keying error.
     """
     with pass_tables(sales.sparkSession, "demand") as save:
-        episodes = checkpoint(_episodes_with_baseline(save(_days(sales, discount_threshold))))
+        days = save(_days(sales, discount_threshold))
+        episodes = checkpoint(_episodes_with_baseline(days, nearby_days, extreme_price_factor))
     learned = "FILTER (WHERE basis = 'item')"
     without_lift = f"coalesce(try_divide(sum(expected) {learned}, sum(greatest(units, 0)) {learned}), 1)"
     episodes = derive(
@@ -132,20 +146,52 @@ def promo_gain(sales: DataFrame, discount_threshold: float = DISCOUNT_THRESHOLD)
     )
 
 
-def _episodes_with_baseline(days: DataFrame) -> DataFrame:
-    """Each episode with the units `expected` of ordinary days, and the price it would have had."""
+def _episodes_with_baseline(days: DataFrame, nearby_days: int, extreme_price_factor: float) -> DataFrame:
+    """Each episode with the units `expected` of ordinary days, and the price they would have had.
+
+    A long episode can outlast a price change, so it is priced in stretches of one recommended price.
+    """
     ordinary = days.where("NOT promo AND units > 0")
     model = DemandModel.fit(ordinary, [["item_code"], ["store_name"], ["weekday"], PAIR])
-    plausible = f"price > 0 AND (rrp > 0 AND price > {_MAX_USUAL_MARKUP} * rrp) IS NOT TRUE"
-    items = aggregate(
-        ordinary, ["item_code"], seen="true", item_price=f"exp(avg(ln(price)) FILTER (WHERE {plausible}))"
-    )
+    amounts = sums(["revenue", "expected"])
+    stretches = aggregate(model.expect(episode_days(days)), [*PAIR, "episode", "rrp"], **EPISODE_MEASURES, **amounts)
+    is_miskeyed = is_true(f"rrp > 0 AND price >= {double(extreme_price_factor)} * rrp")
+    priced = _with_usual_price(stretches, ordinary.where("price > 0").where(~is_miskeyed), nearby_days)
     return aggregate(
-        lookup(model.expect(episode_days(days)), measured(items), ["item_code"]),
+        lookup(priced, aggregate(ordinary, ["item_code"], seen="true"), ["item_code"]),
         [*PAIR, "episode"],
-        **EPISODE_MEASURES,
-        revenue="sum(revenue)",
-        expected="sum(expected)",
-        usual_price="coalesce(max(item_price), avg(rrp) FILTER (WHERE rrp > 0))",
+        start_date="min(start_date)",
+        end_date="max(end_date)",
+        **sums(["promo_days", "units", *amounts]),
+        usual_price=F.coalesce(weighted_mean("usual_price", "expected"), F.avg("usual_price")),
         basis="if(count(seen) > 0, 'item', 'chain')",
     )
+
+
+def _with_usual_price(stretches: DataFrame, ordinary: DataFrame, nearby_days: int) -> DataFrame:
+    """Add the `usual_price` of each stretch of a promotion. The lists of days are bounded by the calendar."""
+    item_day = ["item_code", "date_of_sale"]
+    compared = with_totals(ordinary, item_day, chain="avg(ln(price))", stores="count(*)").where("stores > 1")
+    levels = measured(aggregate(compared, ["store_name"], level="exp(avg(ln(price) - chain))"))
+
+    def with_level(rows: DataFrame) -> DataFrame:
+        return lookup(rows, levels, ["store_name"]).fillna(1, subset=["level"])
+
+    def nearby(days: str) -> str:
+        """The median price of the closest days, of those with the same recommended price if there are any."""
+        distance = "greatest(datediff(start_date, day.date_of_sale), datediff(day.date_of_sale, end_date))"
+        close = f"filter({days}, day -> {distance} <= {nearby_days})"
+        alike = f"coalesce(nullif(filter({close}, day -> abs(day.rrp - rrp) < 0.01 * rrp), array()), {close})"
+        by_distance = f"sort_array(transform({alike}, day -> struct({distance}, day.price AS price)))"
+        closest = f"sort_array(slice({by_distance}, 1, {_DAYS_FOR_PRICE}).price)"
+        return f"transform(array({closest}), prices -> get(prices, int((size(prices) - 1) / 2)))[0]"
+
+    calendar = "collect_list(struct(date_of_sale, price, rrp))"
+    chain_days = aggregate(with_level(ordinary), item_day, price="exp(avg(ln(price / level)))", rrp="avg(rrp)")
+    own = lookup(with_level(stretches), aggregate(ordinary, PAIR, pair_days=calendar), PAIR)
+    both = lookup(
+        derive(own, own_price=nearby("pair_days")).drop("pair_days"),
+        aggregate(chain_days, ["item_code"], item_days=calendar),
+        ["item_code"],
+    )
+    return derive(both, usual_price=f"coalesce(own_price, level * {nearby('item_days')}, if(rrp > 0, rrp, NULL))")

@@ -7,58 +7,70 @@ the deflated sales of every connected set of stores equal to their actual sales.
 come out normalised without those sets ever being worked out.
 """
 
+import math
+from collections.abc import Callable
+from contextlib import closing
+from itertools import count
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.lines import has_extreme_price
 from tillscope.operators.frames import aggregate, derive, known
-from tillscope.operators.joins import join_strategy, lookup
+from tillscope.operators.joins import join_strategy, shuffle_partitions
 from tillscope.schema import PAIR
 from tillscope.settings import EXTREME_PRICE_FACTOR
 from tillscope.workspace import checkpoint, pass_tables
 
 # Keeps the mix well defined once the errors of past passes are nearly alike.
 _RIDGE = 1e-13
+# Past passes are forgotten once there are this many and they have cut the squared error by this factor.
+_SHORTEST_MEMORY, _GAIN_TO_RESTART = 16, 1e8
+# A run is stuck if its error has reached no new low for this many passes.
+_PATIENCE = 50
 
 
 def store_price_levels(
-    sales: DataFrame,
-    tolerance: float = 1e-10,
-    max_passes: int = 500,
-    extreme_price_factor: float = EXTREME_PRICE_FACTOR,
+    sales: DataFrame, tolerance: float = 1e-10, extreme_price_factor: float = EXTREME_PRICE_FACTOR
 ) -> DataFrame:
     """Per store, its usable lines and its `price_level`; above 1 is dearer than its fellows.
 
-    Plain iteration crawls when stores share few items, so every guess is the mix of the results so
-    far whose errors cancel best (Anderson acceleration). Stores with common ranges settle in about ten
-    passes, and a bare chain of stores in about one pass per store.
+    Plain iteration crawls when stores share few items, so every guess is the mix of the recent results
+    whose errors cancel best (Anderson acceleration). Stores with common ranges settle in about ten
+    passes, and a bare chain of stores in about one pass per store. Passes go on for as long as they help.
 
     Raises:
-        RuntimeError: If a level still moves by more than `tolerance` after `max_passes`.
+        RuntimeError: If the error stops falling while a level still moves by more than `tolerance`.
     """
     usable = known(sales, PAIR).where("quantity > 0 AND total_sales > 0")
-    baskets = _Baskets(usable.where(~has_extreme_price(extreme_price_factor)))
-    guesses = derive(baskets.stores, deflator="1D", results="array()", errors="array()")
-    overlaps = np.empty((0, 0))
-    with pass_tables(sales.sparkSession, "price-levels") as save:
-        for _ in range(max_passes):
-            stores = save(_remember(guesses, baskets.reprice(guesses)))
-            largest_move, overlaps = _measure(stores, overlaps)
-            if largest_move <= tolerance:
-                return checkpoint(stores.selectExpr("store_name", "n_lines", "1 / results[0] AS price_level"))
-            guesses = stores.withColumn("deflator", _best_mix(overlaps))
-    raise RuntimeError(f"Store price levels did not settle in {max_passes} passes")
+    lines = usable.where(~has_extreme_price(extreme_price_factor))
+    with closing(_Baskets(lines)) as baskets, pass_tables(sales.sparkSession, "price-levels") as save:
+        stores = _settle(baskets, tolerance, save)
+        return checkpoint(stores.selectExpr("store_name", "n_lines", "1 / results[0] AS price_level"))
 
 
 class _Baskets:
-    """What each store sold of each item. It is never shuffled while the two lists can be broadcast."""
+    """What each store sold of each item, laid out once so that no pass shuffles it.
+
+    A list of stores or of items that is too large to broadcast gets a cached copy partitioned by that key.
+    A lost part of the cache is rebuilt from the checkpoint.
+    """
 
     def __init__(self, lines: DataFrame) -> None:
-        totals = {"n_lines": "count(*)", "units": "sum(quantity)", "value": "sum(total_sales)"}
-        self._rows = checkpoint(aggregate(lines, PAIR, **totals))
-        self.stores, items = (aggregate(self._rows, [key], n_lines="sum(n_lines)") for key in PAIR)
-        self._strategies = {"store_name": join_strategy(self.stores), "item_code": join_strategy(items)}
+        rows = checkpoint(aggregate(lines, PAIR, n_lines="count(*)", units="sum(quantity)", value="sum(total_sales)"))
+        lists = {key: aggregate(rows, [key], n_lines="sum(n_lines)") for key in PAIR}
+        self.stores = lists["store_name"]
+        self._strategies = {key: join_strategy(members) for key, members in lists.items()}
+        self._rows = rows
+        self._partitioned = {
+            key: rows.repartition(shuffle_partitions(lines.sparkSession), key).sortWithinPartitions(key).persist()
+            for key, strategy in self._strategies.items()
+            if strategy != "broadcast"
+        }
+        # Spark trusts the partitioning of a cache only once it is filled.
+        for copy in self._partitioned.values():
+            copy.count()
 
     def reprice(self, stores: DataFrame) -> DataFrame:
         """One pass: from each store's `deflator`, through the items' chain prices, to its `result`."""
@@ -67,8 +79,30 @@ class _Baskets:
         repriced = self._with(prices, "item_code")
         return aggregate(repriced, ["store_name"], result="sum(units * chain_price) / sum(value)")
 
+    def close(self) -> None:
+        for copy in self._partitioned.values():
+            copy.unpersist()
+
     def _with(self, table: DataFrame, key: str) -> DataFrame:
-        return lookup(self._rows, table.hint(self._strategies[key]), [key])
+        return self._partitioned.get(key, self._rows).join(table.hint(self._strategies[key]), key)
+
+
+def _settle(baskets: _Baskets, tolerance: float, save: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    no_memory = {"results": "array()", "errors": "array()"}
+    guesses, overlaps = derive(baskets.stores, deflator="1D", **no_memory), np.empty((0, 0))
+    lowest_error, lowest_at = math.inf, 0
+    for number in count():
+        stores = save(_remember(guesses, baskets.reprice(guesses)))
+        largest_move, overlaps = _measure(stores, overlaps)
+        if largest_move <= tolerance:
+            return stores
+        error = overlaps[0, 0]
+        lowest_error, lowest_at = min((lowest_error, lowest_at), (error, number))
+        if number - lowest_at >= _PATIENCE or not 0 < error < math.inf:
+            raise RuntimeError(f"Store price levels did not settle: they still move by {largest_move:.1e}")
+        guesses = stores.withColumn("deflator", _best_mix(overlaps))
+        if len(overlaps) >= _SHORTEST_MEMORY and error * _GAIN_TO_RESTART < overlaps[-1, -1]:
+            guesses, overlaps = derive(guesses, **no_memory), np.empty((0, 0))
 
 
 def _remember(guesses: DataFrame, results: DataFrame) -> DataFrame:

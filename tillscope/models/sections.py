@@ -15,8 +15,6 @@ from tillscope.workspace import checkpoint
 
 # Votes are whole numbers, so that their sum, and any tie, is the same in every order.
 _FULL_VOTE = 1_000_000
-# A section with a smaller share of a term's examples says nothing about that term.
-_MIN_SHARE = 0.1
 
 
 def _with_terms(rows: DataFrame, *keep: str) -> DataFrame:
@@ -30,23 +28,28 @@ def _winner(score: str) -> str:
     return f"min(struct(-{score}, section)).section"
 
 
-def learn_votes(examples: DataFrame) -> DataFrame:
-    """From rows of `description` and `section`, the `vote` of each `term` for each section."""
+def learn_votes(examples: DataFrame, min_share: float = 0.0) -> DataFrame:
+    """From rows of `description` and `section`, the `vote` of each `term` for each section.
+
+    Args:
+        min_share: A term does not vote for sections that have a smaller share of its examples. By default
+            all votes count. With thousands of sections, a share such as 0.1 keeps the join of votes small.
+    """
     seen = checkpoint(aggregate(_with_terms(examples, "section"), ["term", "section"], n="count(*)"))
     # The extra 1 keeps a term that was seen only once from looking certain.
     shares = derive(with_totals(seen, ["term"], total="sum(n) + 1"), share="n / total")
-    telling = shares.where(F.col("share") >= _MIN_SHARE)
+    telling = shares.where(F.col("share") >= min_share)
     return telling.selectExpr("term", "section", f"ceil(pow(share, 4) * {_FULL_VOTE}) AS vote")
 
 
-def predict_sections(items: DataFrame, examples: DataFrame) -> DataFrame:
+def predict_sections(items: DataFrame, examples: DataFrame, min_share: float = 0.0) -> DataFrame:
     """Add `predicted_section` to rows with a `description`.
 
     A description without a known word gets the section that has the most examples.
     """
     keyed = items.withColumn("_text", F.sha1("description"))
     terms = _with_terms(keyed.select("_text", "description").distinct(), "_text")
-    ballots = lookup(terms, learn_votes(examples), ["term"], "inner")
+    ballots = lookup(terms, learn_votes(examples, min_share), ["term"], "inner")
     tallies = aggregate(ballots, ["_text", "section"], votes="sum(vote)")
     elected = aggregate(tallies, ["_text"], _elected=_winner("votes"))
     commonest = aggregate(examples, ["section"], n="count(*)").selectExpr(_winner("n")).scalar()
@@ -55,11 +58,11 @@ def predict_sections(items: DataFrame, examples: DataFrame) -> DataFrame:
     )
 
 
-def propose_sections(sales: DataFrame, held_out: Column | None = None) -> DataFrame:
+def propose_sections(sales: DataFrame, held_out: Column | None = None, min_share: float = 0.0) -> DataFrame:
     """A section for each description of the items that have a line without one.
 
     Items whose code meets `held_out` are kept out of training and predicted too, so that the
-    proposals can be checked against their known sections.
+    proposals can be checked against their known sections. For `min_share`, see `learn_votes`.
     """
     held_out = F.lit(False) if held_out is None else held_out
     seen = checkpoint(
@@ -70,4 +73,5 @@ def propose_sections(sales: DataFrame, held_out: Column | None = None) -> DataFr
     return predict_sections(
         checkpoint(lookup(described, wanted, ["item_code"], "left_semi")),
         known(seen, ["description", "section"]).where(~held_out),
+        min_share,
     )

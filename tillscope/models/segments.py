@@ -23,19 +23,14 @@ _AXES = range(len(RATES))
 _SETTLED_DISTANCE = 1e-12
 
 
-def health_segments(
-    store_health: DataFrame, segments: int = 4, starts: int = 8, seed: int = 0, max_passes: int = 500
-) -> DataFrame:
+def health_segments(store_health: DataFrame, segments: int = 4, starts: int = 8, seed: int = 0) -> DataFrame:
     """Each store's rates, its `segment` (0 is the cleanest) and its `distance` from that centre.
 
     There are fewer segments only if there are fewer distinct combinations of rates.
-
-    Raises:
-        RuntimeError: If stores still change segment after `max_passes`.
     """
     stores = store_health.select("store_name", *RATES, F.array(*RATES).alias("point"))
     points = checkpoint(aggregate(stores, ["point"], weight="count(*)"))
-    centres = _settle(points, _seed_centres(points, segments, starts, seed), max_passes)
+    centres = _settle(points, _seed_centres(points, segments, starts, seed))
     return _assign(stores, [centres]).selectExpr(
         "store_name", *RATES, "bigint(segment) AS segment", "sqrt(cost) AS distance"
     )
@@ -62,10 +57,13 @@ def _seed_centres(points: DataFrame, segments: int, starts: int, seed: int) -> l
     return attempts
 
 
-def _settle(points: DataFrame, attempts: list[Centres], max_passes: int) -> Centres:
-    """Move centres to the means of their points until the best attempt stands still."""
+def _settle(points: DataFrame, attempts: list[Centres]) -> Centres:
+    """Move centres to the means of their points until the best attempt stands still.
+
+    Every pass that moves a centre lowers the cost, so that must come.
+    """
     mean = F.array(*(weighted_mean(f"point[{axis}]", "weight") for axis in _AXES))
-    for _ in range(max_passes):
+    while True:
         attempts = [sorted(centres, key=sum) for centres in attempts]
         found = aggregate(
             _assign(points, attempts),
@@ -82,7 +80,6 @@ def _settle(points: DataFrame, attempts: list[Centres], max_passes: int) -> Cent
         if len(groups[best]) == len(attempts[best]) and max(shifts, default=0) <= _SETTLED_DISTANCE:
             return attempts[best]
         attempts = moved
-    raise RuntimeError(f"Store segments did not settle in {max_passes} passes")
 
 
 def _next_centres(segments: list[Row], wanted: int) -> Centres:
