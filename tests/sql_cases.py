@@ -28,6 +28,8 @@ SQL_OF_QUERY = {
     jobs.promos_job: promotions_sql.PROMO_SUMMARY,
     jobs.pricing_job: pricing_sql.PRICE_INDEX,
     jobs.run_all_job: jobs_sql.CONTROL_TOTALS,
+    jobs.run_audit_job: jobs_sql.RUN_AUDIT,
+    jobs.repair_sales_job: jobs_sql.REPAIRED_SALES,
     jobs.read_saved_results: jobs_sql.INVENTORY_AFTER_PRICING,
     jobs.profile_job: profiling_sql.COLUMN_SUMMARY,
     jobs.dashboard_job: jobs_sql.HEADLINE_FIGURES,
@@ -40,6 +42,7 @@ SQL_OF_QUERY = {
     health.duplicate_keys: health_sql.DUPLICATE_KEYS,
     health.daily_issue_rates: health_sql.DAILY_ISSUE_RATES,
     health.rrp_stability: health_sql.RRP_STABILITY,
+    health.rrp_history: health_sql.RRP_HISTORY,
     health.health_by_store: health_sql.STORE_HEALTH,
     health.health_by_supplier: health_sql.SUPPLIER_HEALTH,
     health.health_by_store_supplier: health_sql.STORE_SUPPLIER_HEALTH,
@@ -66,6 +69,7 @@ SQL_OF_QUERY = {
     promotions.promo_summary: promotions_sql.PROMO_SUMMARY,
     promotions.promo_threshold_sweep: promotions_sql.PROMO_THRESHOLD_SWEEP,
     promotions.promo_episodes: promotions_sql.PROMO_EPISODES,
+    promotions.promo_cannibalisation: promotions_sql.PROMO_CANNIBALISATION,
     promotions.promo_zero_filled: promotions_sql.PROMO_ZERO_FILLED,
     promotions.promo_leaderboard: promotions_sql.PROMO_LEADERBOARD,
     promotions.top_uplift: promotions_sql.TOP_UPLIFT,

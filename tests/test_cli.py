@@ -7,6 +7,7 @@ import pytest
 
 from tests.builders import arrow_table, day, delivery, lines
 from tillscope.cli import main
+from tillscope.plans.ingest import sales_path
 from tillscope.schema import DELIVERY_SCHEMA
 from tillscope.settings import Settings
 from tillscope.sources.results import RESULT_SCHEMAS
@@ -75,12 +76,32 @@ def test_the_dashboard_shows_what_there_is_but_the_report_needs_everything(sales
         run("analyst-report", results, tmp_path / "report")
 
 
+def test_a_single_stage_is_audited_and_reports_its_row_counts(sales_file, tmp_path, caplog):
+    sales_file.write_text(SALES_CSV + "B,Y,FATS,OIL,1,7,50,Rival,soon\nB,Z,FATS,OIL,1,9,50,Rival,1 Feb 2024\n")
+    run("audit", sales_file, tmp_path, "--stages", "promos", "--date-spellings", "y-m-d", "d mon y")
+    [account] = saved(tmp_path, "run_audit")
+    assert list(account.values()) == ["promo_summary", "8", "7", "1", "7.0", "4"]
+    assert "Loaded 8 lines" in caplog.text and "Saved 4 rows" in caplog.text
+
+
+def test_repaired_sales_can_be_loaded_but_not_replaced_by_their_own_repair(sales_file, tmp_path):
+    sales_file.write_text(SALES_CSV + "B,X,FATS,,1,100,,Acme,2024-01-05\n")
+    run("repair", sales_file, tmp_path)
+    repairs = {row["column_name"]: row["n_repaired"] for row in saved(tmp_path, "repair_report")}
+    assert {name: count for name, count in repairs.items() if count != "0"} == {"section": "1", "rrp": "1"}
+
+    run("pricing", tmp_path / "repaired_sales.parquet", tmp_path, "--focal-pattern", "acme")
+    assert sorted(cell["price_index"] for cell in saved(tmp_path, "price_index")) == ["0.5", "2.0"]
+    with pytest.raises(SystemExit, match="would replace it"):
+        run("repair", tmp_path / "repaired_sales.parquet", tmp_path)
+
+
 def test_ingested_exports_can_be_profiled_and_quarantined(sales_file, tmp_path):
     (sales_file.parent / "readme.md").write_text("Exports of week 1")
     run("ingest", sales_file.parent, tmp_path / "loaded")
     assert [file["file_name"] for file in saved(tmp_path / "loaded", "refused_files")] == ["readme.md"]
 
-    table = tmp_path / "loaded" / "sales.parquet"
+    table = sales_path(tmp_path / "loaded")
     run("profile", table, tmp_path / "profile")
     assert len(tables_in(tmp_path / "profile")) == 7
     assert saved(tmp_path / "profile", "profile_overview")[0]["n_rows"] == "6"

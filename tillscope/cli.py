@@ -9,7 +9,7 @@ from dataclasses import fields
 from pyspark.sql import SparkSession
 
 from tillscope.operators import reports
-from tillscope.plans import analytics, history, ingest, profile, quarantine, reporting
+from tillscope.plans import analytics, audit, history, ingest, profile, quarantine, repair, reporting
 from tillscope.plans.saving import opened_sales
 from tillscope.queries import catalog
 from tillscope.schema import DELIVERY_SCHEMA, STANDARD_SCHEMA
@@ -20,7 +20,7 @@ from tillscope.sources.sales import load_sales
 from tillscope.sources.tables import save_table
 from tillscope.streaming.base import file_stream
 from tillscope.streaming.daily_sales import DailySales
-from tillscope.streaming.export_ingest import ExportIngest, watch_folder
+from tillscope.streaming.export_ingest import DropFolderIngest
 from tillscope.streaming.issue_rates import IssueRates
 from tillscope.streaming.price_index import PriceIndex
 from tillscope.streaming.promo_status import PromoStatus
@@ -36,13 +36,15 @@ _SETTING_OPTIONS = {
     "discount_threshold": {"type": float, "help": "smallest discount that is a promotion"},
     "promo_min_days": {"type": int, "help": "promotion days that put an item on promo in a store"},
     "extreme_price_factor": {"type": float, "help": "how many times off its RRP a price is an error"},
+    "date_spellings": {"nargs": "+", "help": "how dates are written, best first, such as d/m/y 'd mon y'"},
     "save_parquet": {"action": "store_true", "help": "save Parquet as well as CSV"},
 }
 _STAGE_SETTINGS = {
-    "data-quality": ("extreme_price_factor", "save_parquet"),
-    "promos": ("discount_threshold", "promo_min_days", "save_parquet"),
-    "pricing": ("focal_pattern", "save_parquet"),
+    "data-quality": ("extreme_price_factor",),
+    "promos": ("discount_threshold", "promo_min_days"),
+    "pricing": ("focal_pattern",),
 }
+_LOADING = ("date_spellings",)
 
 
 def _settings(args: Namespace) -> Settings:
@@ -59,15 +61,23 @@ def _analyse_exports(spark: SparkSession, args: Namespace) -> None:
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
-    ingest.ingest_exports(spark, [files_in_folders(spark, *args.input)], args.output)
+    ingest.ingest_exports(spark, [files_in_folders(spark, *args.input)], args.output, args.date_spellings)
+
+
+def _audit(spark: SparkSession, args: Namespace) -> None:
+    audit.run(spark, args.input, args.output, _settings(args), args.stages).show(truncate=False)
+
+
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    repair.run(spark, args.input, args.output, _settings(args))
 
 
 def _profile(spark: SparkSession, args: Namespace) -> None:
-    profile.run(spark, args.input, args.output)
+    profile.run(spark, args.input, args.output, args.date_spellings)
 
 
 def _quarantine(spark: SparkSession, args: Namespace) -> None:
-    with opened_sales(spark, args.input) as sales:
+    with opened_sales(spark, args.input, args.date_spellings) as sales:
         quarantine.quarantine_bad_lines(sales, args.output, _settings(args).extreme_price_factor)
 
 
@@ -96,23 +106,16 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     settings, folder = _settings(args), args.output
     factor, threshold = settings.extreme_price_factor, settings.discount_threshold
     if args.table == "exports":
-        job, stream = ExportIngest(spark, folder), watch_folder(spark, args.input)
-    else:
-        schema, make_job = {
-            "daily-sales": (DELIVERY_SCHEMA, lambda: DailySales(spark, folder, threshold)),
-            "issue-rates": (DELIVERY_SCHEMA, lambda: IssueRates(spark, folder, factor)),
-            "store-health": (STANDARD_SCHEMA, lambda: StoreHealth(spark, folder, factor)),
-            "promo-status": (
-                STANDARD_SCHEMA,
-                lambda: PromoStatus(spark, folder, threshold, settings.promo_min_days),
-            ),
-            "price-index": (
-                STANDARD_SCHEMA,
-                lambda: PriceIndex(spark, folder, settings.required_focal_pattern()),
-            ),
-        }[args.table]
-        job, stream = make_job(), file_stream(spark, args.input, schema)
-    job.start(stream, args.every).awaitTermination()
+        DropFolderIngest(spark, folder, settings.date_spellings).watch(args.input, args.every)
+        return
+    schema, make_job = {
+        "daily-sales": (DELIVERY_SCHEMA, lambda: DailySales(spark, folder, threshold)),
+        "issue-rates": (DELIVERY_SCHEMA, lambda: IssueRates(spark, folder, factor)),
+        "store-health": (STANDARD_SCHEMA, lambda: StoreHealth(spark, folder, factor)),
+        "promo-status": (STANDARD_SCHEMA, lambda: PromoStatus(spark, folder, threshold, settings.promo_min_days)),
+        "price-index": (STANDARD_SCHEMA, lambda: PriceIndex(spark, folder, settings.required_focal_pattern())),
+    }[args.table]
+    make_job().start(file_stream(spark, args.input, schema), args.every).awaitTermination()
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -126,7 +129,7 @@ class _HelpFormatter(argparse.ArgumentDefaultsHelpFormatter, argparse.RawDescrip
 def build_parser() -> ArgumentParser:
     """One subcommand per job, each with an `--input` and an `--output`."""
     parser = ArgumentParser(prog="tillscope", description=__doc__)
-    parser.add_argument("-v", "--verbose", action="store_true", help="log saved tables and tracebacks")
+    parser.add_argument("-v", "--verbose", action="store_true", help="also log where a refused job stopped")
     parser.add_argument("--local", metavar="HEAP", help="tune for this machine, with a heap such as 8g")
     commands = parser.add_subparsers(dest="command", required=True)
 
@@ -148,13 +151,16 @@ def build_parser() -> ArgumentParser:
         "promos": "detect promotions and measure their effect",
         "pricing": "compare the focal supplier's prices with its peers'",
     }.items():
-        command(stage, _analyse, purpose, _SALES_INPUT, _STAGE_SETTINGS[stage])
+        command(stage, _analyse, purpose, _SALES_INPUT, [*_STAGE_SETTINGS[stage], *_LOADING, "save_parquet"])
     command("run-all", _analyse, "run the three stages above", _SALES_INPUT, every_setting)
-    command("profile", _profile, "describe every column", _SALES_INPUT)
-    command("quarantine", _quarantine, "set flagged lines apart", _SALES_INPUT, ["extreme_price_factor"])
+    audited = command("audit", _audit, "run stages and account for the lines left out", _SALES_INPUT, every_setting)
+    audited.add_argument("--stages", nargs="+", choices=analytics.ALL_STAGES, default=analytics.ALL_STAGES)
+    command("repair", _repair, "fill missing values from other lines", _SALES_INPUT, _LOADING)
+    command("profile", _profile, "describe every column", _SALES_INPUT, _LOADING)
+    command("quarantine", _quarantine, "set flagged lines apart", _SALES_INPUT, ["extreme_price_factor", *_LOADING])
 
     drops = "folders of store exports in mixed formats"
-    command("ingest", _ingest, "load exports into one sales table", drops, many=True)
+    command("ingest", _ingest, "load exports into one sales table", drops, _LOADING, many=True)
     command("run-all-exports", _analyse_exports, "run all stages on exports", drops, every_setting, True)
 
     saved = "a folder of saved results"
@@ -187,11 +193,11 @@ def build_parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logger.setLevel(logging.INFO if args.verbose else logging.WARNING)
+    logger.setLevel(logging.DEBUG if args.verbose else logging.INFO)
     conf = local_conf(memory=args.local) if args.local else {}
     spark = SparkSession.getActiveSession() or build_session(f"tillscope {args.command}", conf)
     try:
         args.job(spark, args)
     except (FileNotFoundError, ValueError) as refusal:
-        logger.info("Where the job stopped:", exc_info=True)
+        logger.debug("Where the job stopped:", exc_info=True)
         raise SystemExit(f"tillscope {args.command}: {refusal}") from refusal

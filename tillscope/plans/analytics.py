@@ -66,5 +66,5 @@ def run(
 ) -> Tables:
     """Load a CSV, Parquet or workbook input once and `analyse` it."""
     check_request(settings, stages)
-    with opened_sales(spark, input_path) as sales:
+    with opened_sales(spark, input_path, settings.date_spellings) as sales:
         return analyse(sales, output_dir, settings, stages)

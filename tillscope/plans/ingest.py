@@ -1,4 +1,4 @@
-"""Jobs that start from raw store exports. Each decodes every file once and accounts for all."""
+"""Jobs that start from raw store exports. Each decodes every file once, writes it once and accounts for all."""
 
 import logging
 from collections.abc import Iterable, Sequence
@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillscope import filesystem
 from tillscope.concurrency import run_together
-from tillscope.operators.normalize import to_sales
+from tillscope.operators.frames import derive
 from tillscope.plans import analytics
 from tillscope.plans.saving import Tables
 from tillscope.settings import Settings
 from tillscope.sources import exports
-from tillscope.sources.tables import csv_path, parquet_path, save_table
-from tillscope.workspace import checkpoint, scratch_folder, stage
+from tillscope.sources.tables import counting, csv_path, save_table
+from tillscope.workspace import checkpoint, scratch_folder
 
 logger = logging.getLogger(__name__)
 
@@ -21,13 +21,28 @@ SALES = "sales"
 FILE_REPORT = "file_report"
 REFUSED_FILES = "refused_files"
 
+_LINES, _HEADERS = "sales.parquet", "headers.parquet"
 
-def _stage_records(file_sets: Iterable[DataFrame], path: str) -> DataFrame:
-    return stage(to_sales(exports.decode(file_sets)), path)
+
+def sales_path(output_dir: str) -> str:
+    """Where an ingest leaves its sales table. Each line also has the labels of the file that it came from."""
+    return filesystem.join(output_dir, "records", f"table={_LINES}")
+
+
+def _write_records(file_sets: Iterable[DataFrame], output_dir: str, date_spellings: Sequence[str]) -> DataFrame:
+    """Write lines and headers in one pass, as two partitions, and return both."""
+    records, counts = counting(exports.typed(exports.decode(file_sets), date_spellings), lines="NOT is_header")
+    spark, path = records.sparkSession, filesystem.join(output_dir, "records")
+    routed = derive(records, table=f"if(is_header, '{_HEADERS}', '{_LINES}')").drop("is_header", "date_was_typed")
+    routed.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", "table")
+    if not counts()["lines"]:
+        routed.drop("table").limit(0).write.parquet(sales_path(output_dir))
+    logger.info("Loaded %s lines", f"{counts()['lines']:,}")
+    return derive(spark.read.schema(routed.schema).parquet(path), is_header=f"table = '{_HEADERS}'")
 
 
 def _save_list(files: DataFrame, output_dir: str, name: str) -> DataFrame:
-    """Save a list of files in few parts, and return it in a form that outlives the staged records."""
+    """Save a list of files in few parts, and return it in a form that outlives the records."""
     return save_table(checkpoint(files.hint("rebalance")), output_dir, name)
 
 
@@ -38,27 +53,27 @@ def _report_refusals(records: DataFrame, output_dir: str) -> DataFrame:
     return refused
 
 
-def load_exports(file_sets: Iterable[DataFrame], work_dir: str) -> DataFrame:
+def load_exports(file_sets: Iterable[DataFrame], work_dir: str, date_spellings: Sequence[str] = ()) -> DataFrame:
     """The sales lines of the files, each with its `file_id`.
 
     The lines are read from `work_dir`, which also receives the list of refused files.
     """
-    records = _stage_records(file_sets, filesystem.join(work_dir, "records.parquet"))
+    records = _write_records(file_sets, work_dir, date_spellings)
     _report_refusals(records, work_dir)
     return exports.sales_lines(records)
 
 
-def ingest_exports(spark: SparkSession, file_sets: Iterable[DataFrame], output_dir: str) -> Tables:
-    """Save all lines as one Parquet sales table, a report on every file, and the refused files."""
-    with scratch_folder(spark, "records") as scratch:
-        records = _stage_records(file_sets, scratch)
-        lines = exports.sales_lines(records).drop("file_id")
-        steps = {
-            SALES: lambda: stage(lines, parquet_path(output_dir, SALES)),
-            FILE_REPORT: lambda: _save_list(exports.file_report(records), output_dir, FILE_REPORT),
-            REFUSED_FILES: lambda: _report_refusals(records, output_dir),
-        }
-        return dict(zip(steps, run_together(spark, steps.values())))
+def ingest_exports(
+    spark: SparkSession, file_sets: Iterable[DataFrame], output_dir: str, date_spellings: Sequence[str] = ()
+) -> Tables:
+    """Save all lines as one Parquet table at `sales_path`, a report on every file, and the refused files."""
+    records = _write_records(file_sets, output_dir, date_spellings)
+    reports = {
+        FILE_REPORT: lambda: _save_list(exports.file_report(records), output_dir, FILE_REPORT),
+        REFUSED_FILES: lambda: _report_refusals(records, output_dir),
+    }
+    saved = dict(zip(reports, run_together(spark, reports.values())))
+    return {SALES: exports.sales_lines(records).drop("file_id"), **saved}
 
 
 def analyse_exports(
@@ -71,7 +86,7 @@ def analyse_exports(
     """Treat the lines of all files as one sales table and save its results and the refused files."""
     analytics.check_request(settings, stages)
     with scratch_folder(spark, "records") as scratch:
-        records = _stage_records(file_sets, scratch)
+        records = _write_records(file_sets, scratch, settings.date_spellings)
         sales = exports.sales_lines(records).drop("file_id")
         tables, refused = run_together(
             spark,

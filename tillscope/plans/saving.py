@@ -1,8 +1,7 @@
 """What all batch jobs share: opening their input, and saving their tables side by side."""
 
 import logging
-import time
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 
@@ -20,18 +19,18 @@ Tables = dict[str, DataFrame]
 
 
 @contextmanager
-def opened_sales(spark: SparkSession, input_path: str) -> Iterator[DataFrame]:
-    """The sales table at a path, ready to be scanned several times inside the block.
+def opened_sales(spark: SparkSession, input_path: str, date_spellings: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """The sales table at a path, ready to be scanned several times inside the block. Its size is logged.
 
     Parquet is read in place, a few columns per scan. CSV and workbooks are parsed only once, into a
     Parquet copy that lasts as long as the block.
     """
-    sales = load_sales(spark, input_path)
-    if format_of_path(input_path) == "parquet":
+    sales = load_sales(spark, input_path, date_spellings)
+    with scratch_folder(spark, "sales") as folder:
+        if format_of_path(input_path) != "parquet" or date_spellings:
+            sales = stage(sales, folder)
+        logger.info("Loaded %s lines from %s", f"{sales.count():,}", input_path)
         yield sales
-    else:
-        with scratch_folder(spark, "sales") as folder:
-            yield stage(sales, folder)
 
 
 def save_tables(
@@ -46,9 +45,6 @@ def save_tables(
     """
 
     def save(name: str, table: DataFrame | Callable[[], DataFrame]) -> DataFrame:
-        started = time.monotonic()
-        saved = save_table(table() if callable(table) else table, folder, name, parquet)
-        logger.info("Saved %s in %s after %.1f s", name, folder, time.monotonic() - started)
-        return saved
+        return save_table(table() if callable(table) else table, folder, name, parquet)
 
     return dict(zip(tables, run_together(spark, [partial(save, *entry) for entry in tables.items()])))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.operators import health, reports, sampling
+from tillscope.operators import health, list_prices, reports, sampling
 from tillscope.operators.deliveries import current_lines
 from tillscope.operators.normalize import to_sales
 from tillscope.plans import quarantine
@@ -31,6 +31,11 @@ def rrp_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.rrp_stability(dataset.sales(spark, data_dir))
 
 
+def rrp_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's dated recommended prices, and how many lines carried a stale one."""
+    return list_prices.rrp_history(dataset.sales(spark, data_dir))
+
+
 def health_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each store's data can be trusted."""
     return health.health_by(dataset.sales(spark, data_dir), ["store_name"])

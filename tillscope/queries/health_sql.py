@@ -144,3 +144,26 @@ SELECT a.metric AS metric_a, b.metric AS metric_b,
     CASE WHEN isfinite(corr(a.value, b.value)) THEN corr(a.value, b.value) END AS corr
 FROM metrics a JOIN metrics b ON a.store_name IS NOT DISTINCT FROM b.store_name GROUP BY ALL
 """
+
+RRP_HISTORY = f"""
+WITH used AS (
+    SELECT item_code, date_of_sale, rrp FROM ({SALES})
+    WHERE item_code IS NOT NULL AND date_of_sale IS NOT NULL AND rrp > 0),
+daily AS (
+    SELECT * FROM used GROUP BY item_code, date_of_sale, rrp
+    QUALIFY row_number() OVER (PARTITION BY item_code, date_of_sale ORDER BY count(*) DESC, rrp DESC) = 1),
+confirmed AS (
+    SELECT * FROM daily WINDOW dates AS (PARTITION BY item_code ORDER BY date_of_sale)
+    QUALIFY rrp = lag(rrp) OVER dates OR rrp = lead(rrp) OVER dates),
+starts AS (
+    SELECT * FROM confirmed
+    QUALIFY rrp IS DISTINCT FROM lag(rrp) OVER (PARTITION BY item_code ORDER BY date_of_sale)),
+spans AS (
+    SELECT item_code, date_of_sale AS valid_from,
+        lead(date_of_sale) OVER (PARTITION BY item_code ORDER BY date_of_sale) - 1 AS valid_to, rrp
+    FROM starts)
+SELECT spans.*, count(*) AS n_lines, count(*) FILTER (used.rrp <> spans.rrp) AS n_deviating
+FROM spans JOIN used USING (item_code)
+WHERE date_of_sale BETWEEN valid_from AND coalesce(valid_to, 'infinity')
+GROUP BY ALL
+"""

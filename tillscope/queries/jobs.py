@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.plans import analytics, ingest, profile, reporting
+from tillscope.plans import analytics, audit, ingest, profile, repair, reporting
 from tillscope.plans.saving import Tables
 from tillscope.queries import dataset
 from tillscope.sources import results
@@ -45,6 +45,16 @@ def run_all_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.control_totals(spark, folder)
 
 
+def run_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save all five result tables, and account for the lines and value that each leaves out."""
+    return audit.run(spark, dataset.path(data_dir, "pos_lines"), new_folder(spark, "results"), dataset.SETTINGS)
+
+
+def repair_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill missing item codes, attributes and recommended prices from other lines, and save the result."""
+    return repair.run(spark, dataset.path(data_dir, "pos_lines"), new_folder(spark, "repair"))[repair.REPAIRED_SALES]
+
+
 def run_all_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn all raw exports into the five result tables, and return their control totals."""
     folder = new_folder(spark, "results")
@@ -61,7 +71,7 @@ def read_saved_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the full profile of the sales table, and return its column summary."""
     sales_path = dataset.path(data_dir, "pos_lines")
-    return profile.run(spark, sales_path, new_folder(spark, "profile"), page=False)["profile_columns"]
+    return profile.run(spark, sales_path, new_folder(spark, "profile"))["profile_columns"]
 
 
 def dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:

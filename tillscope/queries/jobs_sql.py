@@ -2,11 +2,13 @@
 
 from tillscope.queries.health_sql import (
     MEDIAN_HEALTH_SCORE,
+    RRP_HISTORY,
     STORE_HEALTH,
     SUPPLIER_HEALTH,
     UNRELIABLE_STORE_COUNT,
 )
-from tillscope.queries.pricing_sql import PRICE_INDEX, PRICE_INDEX_ROLLUP
+from tillscope.queries.loading_sql import SALES
+from tillscope.queries.pricing_sql import IS_FOCAL, PRICE_INDEX, PRICE_INDEX_ROLLUP
 from tillscope.queries.promotions_sql import (
     PROMO_SUMMARY,
     PROMO_ZERO_FILLED,
@@ -64,3 +66,55 @@ SELECT 'high_roi' AS finding, * EXCLUDE (supplier) FROM ({high_roi_of(_SAVED_SUM
 UNION ALL
 SELECT 'over_discounted', * EXCLUDE (supplier) FROM ({over_discounted_of(_SAVED_SUMMARY, 15)})
 """
+
+_HAS_CELL = "store_name IS NOT NULL AND sub_department IS NOT NULL AND section IS NOT NULL AND supplier IS NOT NULL"
+RUN_AUDIT = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS table_name, count(*) AS lines_loaded, count(*) FILTER (used) AS lines_used,
+        count(*) FILTER (NOT used) AS lines_left_out,
+        coalesce(sum(total_sales) FILTER (NOT used), 0) AS sales_left_out,
+        (SELECT count(*) FROM ({table})) AS rows_written
+    FROM (
+        SELECT total_sales, {used} AS used
+        FROM ({SALES}) LEFT JOIN ({PRICE_INDEX}) USING (store_name, sub_department, section))
+    """
+    for name, table, used in [
+        ("data_quality_store", STORE_HEALTH, "store_name IS NOT NULL"),
+        ("data_quality_supplier", SUPPLIER_HEALTH, "supplier IS NOT NULL"),
+        ("promo_summary", PROMO_SUMMARY, "store_name || item_code || date_of_sale IS NOT NULL"),
+        ("price_index", PRICE_INDEX, _HAS_CELL),
+        (
+            "price_index_rollup",
+            PRICE_INDEX_ROLLUP,
+            f"{_HAS_CELL} AND if({IS_FOCAL}, focal_avg_price, peer_avg_price) IS NOT NULL",
+        ),
+    ]
+)
+
+_DESCRIPTORS = ("item_barcode", "description", "category", "department", "sub_department", "section", "supplier")
+_USUAL_VALUE = """
+    coalesce(line.{0}, (
+        SELECT {0} FROM given WHERE item_code = line.item_code AND {0} <> ''
+        GROUP BY {0} ORDER BY count(*) DESC, {0} LIMIT 1)) AS {0}"""
+_IS_CHANGED = "({0} IS DISTINCT FROM original.{0})::BIGINT"
+REPAIRED_SALES = f"""
+WITH given AS ({SALES}),
+periods AS ({RRP_HISTORY}),
+coded AS (
+    SELECT * REPLACE (
+        coalesce(line.item_code, (
+            SELECT min(item_code) FROM given WHERE item_barcode = line.item_barcode AND item_barcode <> ''
+            HAVING count(DISTINCT item_code) = 1)) AS item_code),
+        line AS original
+    FROM given line),
+completed AS (
+    SELECT * REPLACE (
+        {", ".join(map(_USUAL_VALUE.format, _DESCRIPTORS))},
+        if(line.rrp > 0, line.rrp, coalesce((
+            SELECT rrp FROM periods
+            WHERE item_code = line.item_code
+              AND line.date_of_sale BETWEEN valid_from AND coalesce(valid_to, 'infinity')), line.rrp)) AS rrp)
+    FROM coded line)
+SELECT * EXCLUDE (original), {" + ".join(map(_IS_CHANGED.format, ["item_code", *_DESCRIPTORS, "rrp"]))} AS n_repaired
+FROM completed
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.operators import promotions, reports
+from tillscope.operators import cannibalisation, promotions, reports
 from tillscope.queries import dataset
 from tillscope.schema import ITEM_ATTRIBUTES, PAIR
 
@@ -72,25 +72,38 @@ def promo_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return promotions.promo_episodes(dataset.sales(spark, data_dir))
 
 
+def promo_cannibalisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the focal supplier's promotions take sales from its peers' items, or from its own."""
+    return cannibalisation.promo_cannibalisation(dataset.sales(spark, data_dir), dataset.FOCAL_PATTERN)
+
+
 def promo_zero_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analyst's view of the promotion summary, with unknown measures shown as zero."""
     measures = (reports.UPLIFT, reports.COVERAGE, reports.DEPTH, *promotions.ITEM_DAY_PRICES)
     return reports.zero_filled(promo_summary(spark, data_dir)).select(*PAIR, *ITEM_ATTRIBUTES, *measures)
 
 
+def _pairs_and_variants(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    sales = dataset.sales(spark, data_dir)
+    return promotions.pair_summary(sales), promotions.item_variants(sales)
+
+
 def promo_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty best promotions by uplift, then by coverage."""
-    return reports.promo_leaderboard(promo_summary(spark, data_dir))
+    pairs, variants = _pairs_and_variants(spark, data_dir)
+    return reports.promo_leaderboard(pairs, variants=variants)
 
 
 def top_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest uplifts with their usual and promotion prices; unknown counts as zero."""
-    return reports.top_uplift(reports.zero_filled(promo_summary(spark, data_dir)))
+    pairs, variants = _pairs_and_variants(spark, data_dir)
+    return reports.top_uplift(reports.zero_filled(pairs), variants=variants)
 
 
 def top_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten summary rows whose item was promoted most widely; unknown counts as zero."""
-    return reports.top_coverage(reports.zero_filled(promo_summary(spark, data_dir)))
+    pairs, variants = _pairs_and_variants(spark, data_dir)
+    return reports.top_coverage(reports.zero_filled(pairs), variants=variants)
 
 
 def depth_vs_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,9 +113,11 @@ def depth_vs_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def high_roi_promos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty promotions most worth repeating: large uplift from a small discount."""
-    return reports.high_roi_promos(promo_summary(spark, data_dir))
+    pairs, variants = _pairs_and_variants(spark, data_dir)
+    return reports.high_roi_promos(pairs, variants=variants)
 
 
 def over_discounted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty deepest discounts that brought little or no uplift."""
-    return reports.over_discounted(promo_summary(spark, data_dir))
+    pairs, variants = _pairs_and_variants(spark, data_dir)
+    return reports.over_discounted(pairs, variants=variants)

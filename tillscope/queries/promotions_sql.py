@@ -1,6 +1,7 @@
 """DuckDB SQL for the promotion queries."""
 
 from tillscope.queries.loading_sql import SALES
+from tillscope.queries.pricing_sql import IS_FOCAL
 
 _HAS_PAIR = "store_name IS NOT NULL AND item_code IS NOT NULL"
 
@@ -174,3 +175,25 @@ TOP_COVERAGE = _best(
 )
 HIGH_ROI_PROMOS = high_roi_of(PROMO_SUMMARY, 20)
 OVER_DISCOUNTED = over_discounted_of(PROMO_SUMMARY, 20)
+
+PROMO_CANNIBALISATION = f"""
+WITH days AS (
+    SELECT store_name, sub_department, section, item_code, {IS_FOCAL} AS is_focal, date_of_sale,
+        coalesce(sum(quantity), 0) AS units, bool_or(is_promo_day) AS promo
+    FROM ({LINE_DISCOUNTS})
+    WHERE store_name || sub_department || section || supplier || item_code || date_of_sale IS NOT NULL
+    GROUP BY ALL),
+marked AS (
+    SELECT *, bool_or(promo AND is_focal)
+        OVER (PARTITION BY store_name, sub_department, section, date_of_sale) AS exposed
+    FROM days),
+series AS (
+    SELECT store_name, sub_department, section, item_code, is_focal,
+        count(*) FILTER (exposed) AS n_exposed, sum(units) FILTER (exposed) AS sold,
+        count(*) FILTER (NOT exposed) AS n_quiet, avg(units) FILTER (NOT exposed) AS usual
+    FROM marked WHERE NOT promo GROUP BY ALL)
+SELECT sub_department, section, is_focal, count(*) AS n_series, sum(n_exposed)::BIGINT AS exposed_days,
+    sum(sold) AS exposed_units, sum(usual * n_exposed) AS expected_units,
+    sum(sold) / sum(usual * n_exposed) AS units_ratio
+FROM series WHERE n_exposed >= 2 AND n_quiet >= 2 AND usual > 0 GROUP BY ALL
+"""

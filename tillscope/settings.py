@@ -1,5 +1,6 @@
 """The business parameters of the jobs, with their defaults."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 DISCOUNT_THRESHOLD = 0.10
@@ -18,6 +19,7 @@ class Settings:
         promo_min_days: On how many days a store must discount an item to count as promoting it.
         extreme_price_factor: A price this many times above or below the recommended one is an error.
         save_parquet: Whether results are saved as Parquet as well as CSV.
+        date_spellings: How dates held as text are spelled, best first, such as 'd/m/y' and 'd mon y'.
     """
 
     focal_pattern: str | None = None
@@ -25,6 +27,7 @@ class Settings:
     promo_min_days: int = PROMO_MIN_DAYS
     extreme_price_factor: float = EXTREME_PRICE_FACTOR
     save_parquet: bool = False
+    date_spellings: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         if not 0 <= self.discount_threshold <= 1:

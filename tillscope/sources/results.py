@@ -1,5 +1,6 @@
 """The five result tables: their columns, and reading them from a results folder."""
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,17 +73,17 @@ def inventory(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.union, rows)
 
 
-def control_totals(spark: SparkSession, folder: str) -> DataFrame:
+def control_totals(spark: SparkSession, folder: str, names: Iterable[str] = tuple(RESULT_SCHEMAS)) -> DataFrame:
     """Per saved table, its rows and the count and sum of its headline column, to reconcile runs."""
     rows = (
         aggregate(
-            table,
+            read_table(spark, folder, name, RESULT_SCHEMAS[name]),
             [],
             table_name=F.lit(name),
             n_rows=F.count("*"),
             n_values=F.count(_HEADLINE_COLUMNS[name]),
             total=F.coalesce(F.sum(_HEADLINE_COLUMNS[name]), F.lit(0.0)),
         )
-        for name, table in read_results(spark, folder).items()
+        for name in names
     )
     return reduce(DataFrame.union, rows)

@@ -3,13 +3,20 @@
 A table `name` is the folder `name.csv`, and on request also `name.parquet`, each holding part files.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+import time
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillscope import filesystem
-from tillscope.operators.frames import literal_table
+from tillscope.operators.frames import Expression, literal_table, named
 from tillscope.workspace import stage
 
+logger = logging.getLogger(__name__)
+
 # RFC 4180 as other tools expect it: quotes are doubled, backslashes are ordinary, spaces are data.
 _CSV_DIALECT = {
     "header": True,
@@ -34,16 +41,27 @@ def parquet_path(folder: str, name: str) -> str:
     return filesystem.join(folder, f"{name}.parquet")
 
 
+def counting(rows: DataFrame, /, **conditions: Expression) -> tuple[DataFrame, Callable[[], dict[str, int]]]:
+    """The rows, and a function that tells how many met each condition once they have been written."""
+    observation = Observation()
+    counts = (F.count_if(condition).alias(name) for name, condition in zip(conditions, named(conditions)))
+    return rows.observe(observation, *counts), lambda: observation.get
+
+
 def save_table(rows: DataFrame, folder: str, name: str, parquet: bool = False) -> DataFrame:
-    """Write a table in place of any earlier one of that name, and return its rows.
+    """Write a table in place of any earlier one of that name, log its size, and return its rows.
 
     With `parquet`, the rows are computed once into the Parquet copy, and both the CSV and the result
     are read from it. A copy left by an earlier run is refreshed too, so the two never disagree. CSV
     cannot tell empty text from null; Parquet can.
     """
+    started = time.monotonic()
     if parquet or filesystem.exists(rows.sparkSession, parquet_path(folder, name)):
         rows = stage(rows, parquet_path(folder, name))
-    rows.write.mode("overwrite").options(**_CSV_DIALECT, **_WRITE_OPTIONS).csv(csv_path(folder, name))
+    counted, counts = counting(rows, rows="true")
+    counted.write.mode("overwrite").options(**_CSV_DIALECT, **_WRITE_OPTIONS).csv(csv_path(folder, name))
+    seconds = time.monotonic() - started
+    logger.info("Saved %s rows as %s in %.1f s", f"{counts()['rows']:,}", csv_path(folder, name), seconds)
     return rows
 
 
