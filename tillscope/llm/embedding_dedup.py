@@ -161,7 +161,8 @@ def _hash_vectors(
                 if len(centre) == units.shape[1]:
                     masks[(masks == 0) & (units @ centre > core_cosine)] = 1 << bit
             buckets = np.stack([tables.buckets(units, table) for table in range(tables.n_tables)], axis=1)
-            yield part.take(rows).append_column("mask", pa.array(masks)).append_column("buckets", pa.array(list(buckets)))
+            masked = part.take(rows).append_column("mask", pa.array(masks))
+            yield masked.append_column("buckets", pa.array(list(buckets)))
 
 
 def _link_bucket(tables: HashTables, min_cosine: float, bucket: pa.Table) -> np.ndarray:
