@@ -7,7 +7,7 @@ import pytest
 
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, smallest_reachable, with_extras
-from tillscope.llm import jaccard_join, queries
+from tillscope.llm import jaccard_join, links, queries
 
 
 def all_pairs_result(texts):
@@ -30,7 +30,7 @@ def edited(text, n_edits, rng):
 
 def test_the_sample_documents_equal_a_comparison_of_all_pairs(spark, small_dir):
     texts = {doc["doc_id"]: doc["text"] for doc in sample_rows(small_dir, "documents")}
-    assert_same_rows(queries.near_duplicate_documents(spark, small_dir), all_pairs_result(texts))
+    assert_same_rows(queries.near_duplicate_documents(spark, small_dir), [row[:3] for row in all_pairs_result(texts)])
 
 
 def test_chains_and_crowds_that_exceed_a_task_lose_and_double_no_link(spark, monkeypatch):
@@ -42,11 +42,24 @@ def test_chains_and_crowds_that_exceed_a_task_lose_and_double_no_link(spark, mon
     crowd = [edited(prose(150, 2), rng.randrange(5), rng) for _ in range(150)]
     texts = rng.sample(chain + crowd, 350)
 
-    found = jaccard_join.link_documents(documents(spark, texts), task_shingles=12_000)
+    found = jaccard_join.link_documents(documents(spark, texts), task_shingles=12_000, count_links=True)
     assert_same_rows(found, all_pairs_result(dict(enumerate(texts))))
     assert len(levels) >= 2
 
 
+def test_near_copies_of_one_text_and_pages_of_one_template_are_not_compared_in_pairs(spark, monkeypatch):
+    """Pages with 12 words of their own are exactly at the threshold. With more they link only to shorter ones."""
+    n_rows, deal = [], links._deal_into_tiles
+    monkeypatch.setattr(links, "_deal_into_tiles", lambda *args: n_rows.append(deal(*args).count()) or deal(*args))
+    rng, own_words = random.Random(0), [11, 12, 12, *[13] * 20, *[24] * 200]
+    pages = [prose(100, 0) + "".join(f" {page}.{n}" for n in range(own)) for page, own in enumerate(own_words)]
+    texts = [*pages, prose(150, 1), *(edited(prose(150, 1), 3, rng) for _ in range(200))]
+
+    found = jaccard_join.link_documents(documents(spark, texts), task_shingles=12_000)
+    assert_same_rows(found, [row[:3] for row in all_pairs_result(dict(enumerate(texts)))])
+    assert n_rows[0] < len(texts)
+
+
 @pytest.mark.parametrize("percent", [30, 80, 95, 100])
 def test_the_recursion_within_a_task_is_exact(percent):
     rng = random.Random(percent)
@@ -63,7 +76,7 @@ def test_odd_rows(spark):
     texts = [*ODD_TEXTS * 2, *at_and_below_the_threshold, *short, long_text, f"{long_text} more"]
     docs = documents(spark, [*texts, texts[4], "a"], [*range(len(texts)), 4, None])
 
-    found = jaccard_join.link_documents(with_extras(docs, "group", "n_shingles"))
+    found = jaccard_join.link_documents(with_extras(docs, "group", "n_shingles"), count_links=True)
     assert_same_rows(found, all_pairs_result(dict(enumerate(texts))))
 
 

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from tillscope.llm import links
 from tillscope.llm.batches import chain_hashes, positions_by_value
 from tillscope.operators.frames import derive, known
-from tillscope.operators.joins import measured
 from tillscope.workspace import checkpoint, pass_tables
 
 MIN_COSINE = 0.9

@@ -24,7 +24,7 @@ from tillscope.llm import links, shingles
 from tillscope.llm.batches import positions_by_value
 from tillscope.llm.columns import text_or_empty
 from tillscope.operators.frames import aggregate, derive, known
-from tillscope.operators.joins import lookup, measured
+from tillscope.operators.joins import lookup, measured, salted_lookup
 from tillscope.workspace import checkpoint, pass_tables
 
 SHINGLE_WORDS = 5
@@ -39,6 +39,10 @@ _PAIRS_LEFT = 0.6
 _COLUMNS_AT_ONCE = 2048
 _ROUNDING = 1e-9
 
+# A mask has a bit for each level of cutting, and two more. Any region left after that is compared in tiles.
+_LEVEL_BITS = links.MASK_BITS - 2
+_LONER, _CORE = 1 << _LEVEL_BITS, 2 << _LEVEL_BITS
+
 Sets = Sequence[np.ndarray]
 
 
@@ -49,12 +53,14 @@ def link_documents(
     text: str = "text",
     id_column: str = "doc_id",
     task_shingles: int = TASK_SHINGLES,
+    count_links: bool = False,
 ) -> DataFrame:
-    """One row per document: `doc_id`, `n_shingles`, `component_id` and `n_links`.
+    """One row per document: `doc_id`, `n_shingles`, `component_id` and, with `count_links`, its exact `n_links`.
 
     Words are runs of anything but ASCII white space, with A to Z lower-cased. Two documents link if
     their shingle sets are at least `percent` similar, exactly that included. The component is the
-    smallest id that links reach. Shingles are compared as 64-bit hashes.
+    smallest id that links reach. Shingles are compared as 64-bit hashes. Counting links costs more in a
+    large crowd of near copies, where pairs that are already connected must then be compared too.
 
     A text with fewer words than a shingle has one shingle. A null or wordless text has none and links
     with nothing. Texts may be of any length. Ids are integers; rows without one are left out, and rows
@@ -70,48 +76,62 @@ def link_documents(
         sociable = sizes.where(f"n_shingles > 0 AND 100 * n_private <= {100 - percent} * n_shingles")
         sets = shingles.with_shingles(texts.join(measured(sociable.select("id")), "id"), shingle_words)
         leaders, membership = links.collapse_copies(derive(sets, digest="sha2(string(shingles), 256)"), save)
-        members = leaders.join(measured(shingles.neighbourhoods(leaders, percent)), "row").selectExpr(
-            "group",
-            "id",
-            "copies",
-            "0L AS mask",
-            f"bigint(size(shingles) + {_DOCUMENT_WEIGHT}) AS weight",
-            "shingles AS payload",
-            "1D AS distance",
-        )
-        found = save(_join_regions(members, percent, task_shingles, save))
-        linked = sizes.join(links.components(membership, found), "id", "left")
-        return checkpoint(
-            linked.selectExpr(
-                "id AS doc_id",
-                "n_shingles",
-                "coalesce(component_id, id) AS component_id",
-                "coalesce(n_links, 0) AS n_links",
-            )
+        grouped = leaders.join(measured(shingles.neighbourhoods(leaders, percent, save)), "row")
+        regions = _final_regions(_as_members(grouped, percent), percent, task_shingles, save)
+        marked = _mark_cores(regions, percent, count_links)
+        compared = links.compare_groups(marked, task_shingles, partial(_link_tile, percent))
+        found = save(compared.unionByName(links.clique_links(marked.where(f"mask & {_CORE} != 0"))))
+        result = sizes.join(links.components(membership, found), "id", "left").selectExpr(
+            "id AS doc_id", "n_shingles", "coalesce(component_id, id) AS component_id", "nvl(n_links, 0) AS n_links"
         )
+        return checkpoint(result if count_links else result.drop("n_links"))
 
 
-def _join_regions(
-    members: DataFrame, percent: int, capacity: int, save: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Cut the regions that are too large for a task, level by level, and then find all links.
+def _as_members(grouped: DataFrame, percent: int) -> DataFrame:
+    """Mark the loners, whose private shingles use up over half of what a link allows: no two of them link.
 
-    What stays large is a crowd of near copies. Those within half a radius of its pivot are all within
-    a radius of each other, so they are linked without being compared; the rest is compared in tiles.
+    That spares comparing the many pages of one template with each other.
     """
-    final, core_bit = [], links.MASK_BITS - 1
+    is_loner = f"{2 * percent}L * (size(shingles) - n_shared) > {100 - percent}L * n_shared"
+    return grouped.selectExpr(
+        "group",
+        "id",
+        "copies",
+        f"if({is_loner}, {_LONER}, 0) AS mask",
+        f"bigint(size(shingles) + {_DOCUMENT_WEIGHT}) AS weight",
+        "shingles AS payload",
+        "1D AS distance",
+    )
+
+
+def _final_regions(
+    members: DataFrame, percent: int, capacity: int, save: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Cut the regions that are too large for a task, level by level, for as long as that saves pairs."""
+    final = []
     large = save(_region_weights(members).where(F.col("total") > capacity))
-    while len(final) < core_bit and not large.isEmpty():
+    while len(final) < _LEVEL_BITS and not large.isEmpty():
         sized = lookup(members, measured(large), ["group"])
         members = save(_cut_regions(known(sized, ["total"]), len(final), percent, capacity, save))
         final.append(sized.where("total IS NULL").drop("total"))
         large = save(_worth_cutting(_region_weights(members), large, capacity))
-    regions = reduce(DataFrame.unionByName, final, members)
+    return reduce(DataFrame.unionByName, final, members)
 
-    is_core = f"mask = 0 AND distance < {_radius(percent) / 2 - _ROUNDING}D"
-    marked = derive(regions, mask=f"if({is_core}, {1 << core_bit}, mask)")
-    compared = links.compare_groups(marked, capacity, partial(_link_tile, percent))
-    return compared.unionByName(links.clique_links(regions.where(is_core)))
+
+def _mark_cores(regions: DataFrame, percent: int, count_links: bool) -> DataFrame:
+    """Mark the members of each region that are known to be connected, so that their pairs are not compared.
+
+    A region that pivots cannot cut is a crowd of near copies. Its core is all who link to the member
+    nearest its pivot. To count links, it is only those within half a radius of the pivot, who all link.
+    """
+    if count_links:
+        placed, is_core = regions, f"mask = 0 AND distance < {_radius(percent) / 2 - _ROUNDING}D"
+    else:
+        nearest = "min_by(payload, struct(distance, id))"
+        hubs = aggregate(regions.where("distance < 1"), ["group"], hub=nearest, size="count(*)")
+        placed = salted_lookup(regions, hubs, ["group"], "size")
+        is_core = f"{100 + percent}L * size(array_intersect(payload, hub)) >= {percent}L * (size(payload) + size(hub))"
+    return derive(placed, mask=f"mask | if(distance < 1 AND {is_core}, {_CORE}, 0)").select(*regions.columns)
 
 
 def _region_weights(members: DataFrame) -> DataFrame:

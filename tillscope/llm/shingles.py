@@ -1,6 +1,6 @@
 """Word shingles as sets of 64-bit hashes, and which sets can be near each other at all."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -71,8 +71,8 @@ def _probes(size: int, share: float, batches: Iterable[pa.RecordBatch]) -> Itera
         yield pa.record_batch({"probe": np.concatenate(probes).view(np.int64), "id": holders, "n_shingles": no_sizes})
 
 
-def neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
-    """Each `row` with its `group`, such that sets in different groups are less than `percent` similar.
+def neighbourhoods(sets: DataFrame, percent: int, save: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each `row` with `n_shared` and a `group`, such that sets in different groups are under `percent` similar.
 
     With all shingles in one order, two similar sets share one of the first few of each (Chaudhuri,
     Ganti and Kaushik, 2006). Rare shingles come first, so that boilerplate joins no groups. Places are
@@ -83,5 +83,8 @@ def neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
     shared = aggregate(postings, ["shingle"], uses="count(*)", first="min(row)").where("uses > 1")
     from_end = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("uses"), "first", "shingle"))
     ranked = lookup(postings, shared, ["shingle"], "inner").withColumn("from_end", from_end)
-    roots = smallest_connected(ranked.where(f"100L * from_end >= {percent}L * size").select("row", "first"))
-    return roots.selectExpr("explode(array(node, root)) AS row", "string(root) AS group").distinct()
+    leading = ranked.where(f"100L * from_end >= {percent}L * size")
+    ties = save(aggregate(leading, ["row", "first"], n_shared="max(from_end)"))
+    roots = smallest_connected(ties.select("row", "first")).toDF("row", "root")
+    members = aggregate(ties, ["row"], n_shared="max(n_shared)").join(roots, "row", "left")
+    return members.selectExpr("row", "n_shared", "string(coalesce(root, row)) AS group")
