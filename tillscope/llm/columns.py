@@ -2,16 +2,28 @@
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.operators.joins import lookup
 
+_ROWS_PER_STRATUM = 4
+
 
 def text_or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def draw(rows: DataFrame, by: str, limit: int) -> DataFrame:
+    """At most `limit` of each group's distinct rows, chosen by their hash and so the same in every run.
+
+    A few rows are taken from each of many strata, so that no task has to rank a whole group.
+    """
+    luck, n_strata = F.xxhash64(*rows.columns), max(limit // _ROWS_PER_STRATUM, 1)
+    turn = F.row_number().over(Window.partitionBy(by, F.pmod(luck, n_strata)).orderBy(luck))
+    return rows.distinct().withColumn("_turn", turn).where(F.col("_turn") <= limit // n_strata).drop("_turn")
+
+
 def annotate(
     rows: DataFrame,
     keys: Mapping[str, Column],

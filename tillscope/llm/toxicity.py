@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.llm.batches import distinct, gram_hashes, positions_by_value, small_batches, text_slices, word_hashes
-from tillscope.llm.columns import text_or_empty
+from tillscope.llm.columns import draw, text_or_empty
 from tillscope.operators.frames import aggregate, known, named
 from tillscope.workspace import pass_tables
 
@@ -89,7 +89,7 @@ def train(
     given = labels.select(*named({"id": F.col(id_column), "toxic": F.col(label).cast("boolean")}))
     verdicts = aggregate(known(given, given.columns), ["id"], toxic="bool_or(toxic)")
     turn = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("id"), "id"))
-    drawn = verdicts.withColumn("turn", turn).where(F.col("turn") <= max_examples_per_class)
+    drawn = draw(verdicts, "toxic", max_examples_per_class).withColumn("turn", turn)
     texts = docs.select(F.col(id_column).alias("id"), text_or_empty(text).alias("text"))
 
     with pass_tables(docs.sparkSession, "toxicity") as save:
