@@ -8,11 +8,10 @@ end mark alone, texts may be of any length, and no rows give no rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope import filesystem
 from tillscope.llm import jaccard_join, line_dedup, pii, toxicity
 from tillscope.llm.queries import packing_manifest, table
 from tillscope.operators.joins import measured
-from tillscope.workspace import new_folder, stage
+from tillscope.workspace import checkpoint, pass_tables
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,8 +62,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is saved in the shared folder and read back."""
-    docs, folder = table(spark, sf_dir, "documents"), new_folder(spark, "corpus")
-    for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), filesystem.join(folder, name))
-    return docs
+    """Apply the stages to the folder's documents.
+
+    Each result is written as Parquet in the shared folder and read back. Only the last outlives the run.
+    """
+    docs = table(spark, sf_dir, "documents")
+    with pass_tables(spark, "corpus") as save:
+        for _, apply in STAGES:
+            docs = save(apply(spark, docs, sf_dir))
+        return checkpoint(docs)
