@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import documents, prose, with_extras
-from tillscope.workspace import stage
+from tillscope.workspace import checkpoint, stage
 
 
 def write_folder(spark, folder, texts, labels):
@@ -16,13 +16,17 @@ def write_folder(spark, folder, texts, labels):
 
 
 @pytest.fixture
-def stage_results(monkeypatch):
-    results = []
-    monkeypatch.setattr(corpus_pipeline, "stage", lambda *args: results.append(stage(*args)) or results[-1])
-    return results
+def stage_inputs(monkeypatch):
+    inputs = []
 
+    def watched(apply):
+        return lambda spark, docs, sf_dir: inputs.append(checkpoint(docs)) or apply(spark, docs, sf_dir)
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, stage_results):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(apply)) for name, apply in corpus_pipeline.STAGES])
+    return inputs
+
+
+def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, stage_inputs):
     clean = [prose(60, seed) for seed in range(100)]
     toxic = [f"{prose(30, seed)} blorg" for seed in range(100, 130)]
     private = f"{prose(5000, 200)} write to kwe@mail.example.com"
@@ -36,7 +40,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, stage_resu
     bare = polite | dict(enumerate(clean)) | {130: near_copy}
     unique = {number: text for number, text in bare.items() if number != 130}
     redacted = unique | {131: private.replace("kwe@mail.example.com", "<EMAIL>")}
-    for result, expected in zip(stage_results[:-1], [polite, bare, unique, redacted], strict=True):
+    for result, expected in zip(stage_inputs[1:], [polite, bare, unique, redacted], strict=True):
         assert result.schema == docs.schema
         intact = result.where("n_chars <=> length(text) AND score = 'score' AND spans = 'spans'")
         assert dict(intact.select("doc_id", "text").collect()) == expected
