@@ -31,10 +31,19 @@ def positions_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
     return {int(values[order[run.start]]): order[run] for run in runs(values[order])}
 
 
-def text_slices(texts: pa.Array, max_bytes: int = _SLICE_BYTES) -> list[slice]:
-    """Cut a batch between texts, so that working memory follows `max_bytes` plus one text."""
-    sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
-    return runs((np.cumsum(sizes) - sizes) // max_bytes)
+def slices_of(sizes: np.ndarray, max_size: int) -> Iterator[slice]:
+    """Cut a batch between rows, so that working memory follows `max_size` plus one row.
+
+    Workers outlive their tasks, and Arrow would keep the most that any of them ever needed. So what has
+    been freed is handed back after every batch.
+    """
+    yield from runs(offsets_of(sizes)[:-1] // max_size)
+    pa.default_memory_pool().release_unused()
+
+
+def text_slices(texts: pa.Array, max_bytes: int = _SLICE_BYTES) -> Iterator[slice]:
+    """`slices_of` texts, by their bytes."""
+    return slices_of(pc.binary_length(texts).to_numpy(), max_bytes)
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], max_bytes: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -26,7 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.llm.batches import offsets_of, positions_by_value, small_batches
+from tillscope.llm.batches import offsets_of, positions_by_value, slices_of, small_batches
 from tillscope.llm.columns import text_or_empty
 from tillscope.llm.vocabulary import SPLIT_PATTERN, Ranks
 from tillscope.operators.joins import shuffle_partitions
@@ -34,6 +34,7 @@ from tillscope.workspace import new_folder
 
 CHUNK_BYTES = 8 << 20
 
+_IDS_AT_ONCE = 1 << 19
 # This byte never occurs in UTF-8.
 _WORD_SEPARATOR = b"\xff"
 
@@ -188,11 +189,16 @@ def decode(spark: SparkSession, ids: Column | str, ranks: Ranks) -> Column:
     token_bytes = pa.table({"id": pa.array(ranks.values(), pa.int32()), "bytes": pa.array(ranks.keys())})
     shared = spark.sparkContext.broadcast(token_bytes)
 
-    def join_bytes(batch: pa.Array) -> pa.Array:
-        table = shared.value
-        matches = pc.index_in(batch.flatten(), table["id"])
-        offsets = offsets_of(batch.value_lengths().fill_null(0).to_numpy())
-        tokens = table["bytes"].combine_chunks().take(matches)
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=batch.is_null()), b"")
+    def decode_batch(batch: pa.Array) -> pa.Array:
+        parts = slices_of(batch.value_lengths().fill_null(0).to_numpy(), _IDS_AT_ONCE)
+        decoded = [_join_bytes(batch[part], shared.value) for part in parts]
+        return pa.chunked_array(decoded, pa.binary()).combine_chunks()
 
-    return F.arrow_udf(join_bytes, "binary")(ids)
+    return F.arrow_udf(decode_batch, "binary")(ids)
+
+
+def _join_bytes(ids: pa.ListArray, token_bytes: pa.Table) -> pa.Array:
+    matches = pc.index_in(ids.flatten(), token_bytes["id"])
+    offsets = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
+    tokens = token_bytes["bytes"].combine_chunks().take(matches)
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=ids.is_null()), b"")
