@@ -85,7 +85,9 @@ def test_results_from_exports_equal_those_from_their_lines(spark, medium_dir, sa
     assert_matches_sql(jobs.run_all_from_exports(spark, medium_dir), jobs_sql.CONTROL_TOTALS, as_one_table)
 
 
-def test_no_files_give_no_rows(spark, empty_dir):
+def test_no_files_give_no_rows(spark, empty_dir, tmp_path):
+    assert exports.decode([exports.files_in_folders(spark, tmp_path)]).isEmpty()
+    assert loading.resolve_export_dates(spark, empty_dir).isEmpty()
     assert loading.ingest_export_folder(spark, empty_dir).isEmpty()
 
 

@@ -114,6 +114,15 @@ def test_parquet_parts_are_each_read_under_their_own_headers(spark, tmp_path, ot
     assert_same_rows(loaded.select("store_name", "quantity"), [("A", 1.0), ("B", 2.0)])
 
 
+def test_a_column_in_folder_names_is_loaded_or_refused_but_never_lost(spark, tmp_path):
+    writer = frame(spark, [{"store_name": "A", "quantity": 1.0}]).write.partitionBy("store_name")
+    writer.parquet(str(tmp_path / "sales.parquet"))
+    writer.csv(str(tmp_path / "sales.csv"), header=True)
+    assert_same_rows(load_sales(spark, tmp_path / "sales.parquet").select("store_name", "quantity"), [("A", 1.0)])
+    with pytest.raises(ValueError, match="partitioned by a column"):
+        load_sales(spark, tmp_path / "sales.csv")
+
+
 def test_other_date_spellings_are_read_only_on_request(spark, tmp_path):
     (tmp_path / "a.pq").write_bytes(parquet_file(pa.table({"Date": ["01 Feb 2024", "1.2.2024", "1/2/2024"]})))
 

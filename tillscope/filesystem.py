@@ -5,6 +5,8 @@ import re
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+Listing = dict[str, tuple[str, int]]
+
 
 def join(folder: str, *names: str) -> str:
     """Extend a path or URI by further names."""
@@ -53,7 +55,7 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(path)]
 
 
-def files_under(spark: SparkSession, location: str) -> dict[str, tuple[str, int]]:
+def files_under(spark: SparkSession, location: str) -> Listing:
     """Every file at or under a path or glob, with its path from that match on, and its length.
 
     Unlike Spark's own listing, this has empty files and names that start with a dot or an underscore.

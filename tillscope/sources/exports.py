@@ -7,7 +7,7 @@ Both kinds go through the same decoder.
 """
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from urllib.parse import unquote
 
@@ -42,27 +42,25 @@ def files_in_folders(spark: SparkSession, *folders: str) -> DataFrame:
     A file in several pieces is checked to its end first, so that it too loads wholly or not at all.
     """
     folders = list(map(str, folders))
-    lengths = {
-        path: length for folder in folders for path, (_, length) in filesystem.files_under(spark, folder).items()
-    }
-    return listed_files(spark, folders, lengths, format_of_name("file_name"), check_pieces=True)
+    found = dict(entry for folder in folders for entry in filesystem.files_under(spark, folder).items())
+    return listed_files(spark, folders, found, format_of_name("file_name"), check_pieces=True)
 
 
 def listed_files(
-    spark: SparkSession, folders: Sequence[str], lengths: Mapping[str, int], file_format: Column, check_pieces: bool
+    spark: SparkSession, folders: Sequence[str], found: filesystem.Listing, file_format: Column, check_pieces: bool
 ) -> DataFrame:
-    """The files with these paths and `lengths`, which lie in the `folders`. An id is a hash of the path."""
+    """The files that were `found` in the `folders`. A file's id is a hash of its path."""
 
     def labelled(files: DataFrame) -> DataFrame:
         source, name = "regexp_replace(path, '/[^/]*$', '')", "substring_index(path, '/', -1)"
         return derive(files, source=source, file_id="xxhash64(path)", file_name=name).withColumn("format", file_format)
 
-    columns = {"path": pa.array(lengths.keys(), pa.string()), "length": pa.array(lengths.values(), pa.int64())}
-    listing = spark.createDataFrame(pa.table(columns))
+    lengths = [length for _, length in found.values()]
+    listing = spark.createDataFrame(pa.table({"path": list(found), "length": lengths}), "path string, length long")
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(folders))
     carried = scan.where(F.col("length") <= pieces.PIECE_BYTES).select("path", "content")
 
-    n_tasks = _tasks_for(spark, sum(length for length in lengths.values() if length > pieces.PIECE_BYTES))
+    n_tasks = _tasks_for(spark, sum(length for length in lengths if length > pieces.PIECE_BYTES))
     others = checkpoint(pieces.cut(labelled(listing.join(carried, "path", "left_anti")), n_tasks))
     if check_pieces:
         others = _refuse_together(others, n_tasks)

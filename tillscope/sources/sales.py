@@ -1,7 +1,7 @@
 """Load one sales table, in any supported format, as the 14 standard columns."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -12,13 +12,14 @@ from tillscope import filesystem
 from tillscope.operators.dates import settle_dates
 from tillscope.operators.frames import derive
 from tillscope.operators.normalize import match_headers, match_table_headers, select_standard_columns, to_sales
-from tillscope.schema import SALES_COLUMNS, TEXT
+from tillscope.schema import SALES_COLUMNS, STANDARD_COLUMNS, TEXT
 from tillscope.sources import exports
 from tillscope.sources.formats import FORMAT_OF_EXTENSION, format_of_path
 
 # Spark takes these for its own bookkeeping, such as `_SUCCESS` and `_temporary/`, unless they name a partition.
 _HIDDEN_FILE = re.compile(r"/(?:\.[^/]*|_[^/=]*)\Z")
 _HIDDEN_FOLDER = re.compile(r"/(?:\.[^/]*|_[^/=]*)/")
+_PARTITION = re.compile(r"/([^/=]+)=[^/]*(?=/)")
 _UNMERGEABLE = re.compile("COLUMN_ALREADY_EXISTS|CANNOT_MERGE_SCHEMAS")
 
 
@@ -48,10 +49,10 @@ def load_sales(spark: SparkSession, path: str, date_spellings: Sequence[str] = (
     return lines.select(*SALES_COLUMNS)
 
 
-def _parts(spark: SparkSession, path: str, file_format: str) -> dict[str, int]:
-    """The lengths of the table's files. A hidden name is data only if it has the format's extension."""
+def _parts(spark: SparkSession, path: str, file_format: str) -> filesystem.Listing:
+    """The table's files. A hidden name is data only if it has the format's extension."""
     parts = {
-        part: length
+        part: (inner_path, length)
         for part, (inner_path, length) in filesystem.files_under(spark, path).items()
         if length and not _HIDDEN_FOLDER.search(inner_path)
         if not _HIDDEN_FILE.search(part) or FORMAT_OF_EXTENSION.get(part.rpartition(".")[2].lower()) == file_format
@@ -61,7 +62,7 @@ def _parts(spark: SparkSession, path: str, file_format: str) -> dict[str, int]:
     return parts
 
 
-def _uniform_parquet(spark: SparkSession, path: str, parts: Mapping[str, int]) -> DataFrame | None:
+def _uniform_parquet(spark: SparkSession, path: str, parts: filesystem.Listing) -> DataFrame | None:
     """The table through Spark's own reader, or None if one choice of headers would not suit all parts."""
     if any(map(_HIDDEN_FILE.search, parts)):
         return None
@@ -87,8 +88,11 @@ def _dated(lines: DataFrame, date_spellings: Sequence[str]) -> DataFrame:
     return derive(settled, date_of_sale="reading")
 
 
-def _decoded(spark: SparkSession, path: str, parts: Mapping[str, int], file_format: str) -> DataFrame:
+def _decoded(spark: SparkSession, path: str, parts: filesystem.Listing, file_format: str) -> DataFrame:
     """A damaged file fails the read: it was asked for by name, and nothing else would report it."""
+    partition_columns = sorted({name for inner_path, _ in parts.values() for name in _PARTITION.findall(inner_path)})
+    if set(partition_columns) & set(STANDARD_COLUMNS) or set(match_headers(partition_columns)) != {None}:
+        raise ValueError(f"Cannot load {path}: only Parquet parts with equal headers may be partitioned by a column")
     files = exports.listed_files(spark, [path], parts, F.lit(file_format), check_pieces=False)
     failure = F.raise_error(F.format_string("Cannot load %s: %s", "file_name", "reason"))
     records = exports.decode([files], match_table_headers)
