@@ -9,7 +9,7 @@ their exact cosine, and count only in the first table in which they meet.
 import hashlib
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
@@ -42,6 +42,7 @@ class HashTables:
     n_tables: int
     n_hashes: int
     step: float
+    _drawn: dict = field(default_factory=dict, repr=False, compare=False)
 
     @classmethod
     def sized_for(cls, n_vectors: int, min_cosine: float, recall: float) -> "HashTables":
@@ -60,10 +61,12 @@ class HashTables:
         bucket in any batch on any machine.
         """
         dimensions = units.shape[1]
-        random = np.random.default_rng([dimensions, table])
-        directions = np.rint(random.standard_normal((self.n_hashes, dimensions)) * 2**10) / 2**10
-        projections = directions @ np.rint(units.T * 2**20) / 2**20
-        cells = np.floor(projections / self.step + random.random((self.n_hashes, 1)))
+        if (dimensions, table) not in self._drawn:
+            random = np.random.default_rng([dimensions, table])
+            directions = np.rint(random.standard_normal((self.n_hashes, dimensions)) * 2**10) / 2**10
+            self._drawn[dimensions, table] = directions, random.random((self.n_hashes, 1))
+        directions, shifts = self._drawn[dimensions, table]
+        cells = np.floor(directions @ np.rint(units.T * 2**20) / 2**20 / self.step + shifts)
         return chain_hashes(cells.astype(np.int64).view(np.uint64), seed=dimensions << 32).view(np.int64)
 
 
@@ -167,9 +170,12 @@ def _hash_vectors(
 def _link_bucket(tables: HashTables, min_cosine: float, bucket: pa.Table) -> np.ndarray:
     """Which members of a bucket are close enough and have met in no earlier table."""
     units = _units(bucket["payload"].combine_chunks())
-    close = np.triu(units @ units.T >= min_cosine, 1)
+    close = units @ units.T >= min_cosine
+    np.fill_diagonal(close, False)
+    if not close.any():
+        return close
     rows = np.flatnonzero(close.any(axis=0) | close.any(axis=1))
-    new = close[np.ix_(rows, rows)]
+    new = np.triu(close[np.ix_(rows, rows)])
     for table in range(bucket["table"][0].as_py()):
         if not new.any():
             break

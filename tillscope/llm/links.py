@@ -8,13 +8,15 @@ Pairs never leave a task. It reports one row per linked member: how many links t
 smallest id that they connect it to.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.llm.batches import runs
 from tillscope.operators.components import smallest_connected
 from tillscope.operators.frames import aggregate, derive
 from tillscope.operators.joins import lookup, measured, salted_lookup
@@ -24,18 +26,31 @@ MASK_BITS = 61
 
 
 def compare_groups(members: DataFrame, capacity: int, find_links: Callable[[pa.Table], np.ndarray]) -> DataFrame:
-    """Rows of `id`, `n_links` and `root`. `find_links` gives a symmetric truth table for some members."""
+    """Rows of `id`, `n_links` and `root`. `find_links` gives a symmetric truth table for some members.
+
+    Most groups are tiny, so they reach Python sorted in large batches rather than one by one.
+    """
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in _whole_tiles(batches):
+            if len(tile) > 1 and (linked := find_links(tile)).any():
+                yield _summarise(tile, linked)
+
+    tiles = _deal_into_tiles(members, capacity).repartition("tile").sortWithinPartitions("tile", "id")
+    return tiles.mapInArrow(compare, "id long, n_links long, root long")
+
+
+def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    parts = (batch[run] for batch in batches for run in runs(batch["tile"].dictionary_encode().indices.to_numpy()))
+    return (pa.Table.from_batches(own) for _, own in groupby(parts, lambda part: part["tile"][0].as_py()))
 
-    def compare(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("id")
-        ids, copies, masks = (tile[name].to_numpy() for name in ("id", "copies", "mask"))
-        linked = find_links(tile) & ((masks[:, None] & masks) == 0) & (ids[:, None] != ids)
-        rows = np.flatnonzero(linked.any(axis=1))
-        ids, linked = ids[rows], linked[np.ix_(rows, rows)]
-        return pa.table({"id": ids, "n_links": linked @ copies[rows], "root": ids[_first_connected(linked)]})
 
-    tiles = _deal_into_tiles(members, capacity).groupBy("group", "tile")
-    return tiles.applyInArrow(compare, "id long, n_links long, root long")
+def _summarise(tile: pa.Table, linked: np.ndarray) -> pa.RecordBatch:
+    rows = np.flatnonzero(linked.any(axis=1))
+    ids, copies, masks = (tile[name].to_numpy()[rows] for name in ("id", "copies", "mask"))
+    open_links = linked[np.ix_(rows, rows)] & ((masks[:, None] & masks) == 0) & (ids[:, None] != ids)
+    summary = pa.record_batch({"id": ids, "n_links": open_links @ copies, "root": ids[_first_connected(open_links)]})
+    return summary.filter(open_links.any(axis=1))
 
 
 def _deal_into_tiles(members: DataFrame, capacity: int) -> DataFrame:
@@ -58,7 +73,7 @@ def _deal_into_tiles(members: DataFrame, capacity: int) -> DataFrame:
         other="concat(other_mask, ':', other_block)",
     )
     side = f"CASE WHEN own < other THEN {1 << MASK_BITS} WHEN own > other THEN {2 << MASK_BITS} ELSE 0 END"
-    tile = "concat_ws('/', least(own, other), greatest(own, other))"
+    tile = "concat_ws(' ', group, least(own, other), greatest(own, other))"
     return derive(paired, tile=tile, mask=f"mask | {side}").select(*members.columns, "tile")
 
 
