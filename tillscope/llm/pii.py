@@ -14,13 +14,13 @@ from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tillscope.llm import tagger
 from tillscope.llm.batches import small_batches, text_slices
-from tillscope.llm.columns import text_or_empty
+from tillscope.llm.columns import draw, text_or_empty
 from tillscope.llm.pii_patterns import KINDS, Span, in_order, is_valid, pattern_spans
 from tillscope.llm.tagger import Parameters, best_tags
 
@@ -84,10 +84,8 @@ def train(
     """
     examples = labelled.select(text_or_empty("text").alias("text"), "spans")
     excerpts = examples.mapInArrow(_cut_excerpts, "sort string, text string, tags binary")
-    turn = F.dense_rank().over(Window.partitionBy("sort").orderBy(F.xxhash64("text", "tags")))
-    drawn = excerpts.distinct().withColumn("turn", turn).where(F.col("turn") <= excerpts_per_kind)
     by_sort = defaultdict(list)
-    for sort, text, tags, _ in sorted(drawn.collect()):
+    for sort, text, tags in sorted(draw(excerpts, "sort", excerpts_per_kind).collect()):
         by_sort[sort].append((text, bytes(tags)))
 
     random = np.random.default_rng(0)
