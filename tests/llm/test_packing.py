@@ -51,6 +51,12 @@ def test_either_way_of_encoding_gives_the_ids_of_the_tokenizer_file(name, as_ran
         assert encode(text).tolist() == expected(text)
 
 
+def test_over_a_million_spaces_in_a_row_are_encoded():
+    encode = text_encoder(read_tokenizer(tokenizer_file("byte_bpe_50k.json")))
+    first, space, last = library_encoder()("a  b")
+    assert encode(f"a{' ' * 1_200_000} b").tolist() == [first, *[space] * 1_200_000, last]
+
+
 def test_the_fullest_fill_equals_a_search_of_all_subsets():
     rng = random.Random(0)
     for _ in range(300):

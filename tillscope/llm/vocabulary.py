@@ -4,9 +4,12 @@ import base64
 import json
 import os
 from collections.abc import Callable
+from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
+import regex
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -66,10 +69,24 @@ def _is_plain_byte_level(settings: dict) -> bool:
 def text_encoder(tokenizer: Ranks | str) -> Callable[[str], np.ndarray]:
     """A function from a whole text to its ids. The spellings of special tokens are ordinary text."""
     if isinstance(tokenizer, dict):
-        ranked = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=tokenizer, special_tokens={})
-        return lambda text: ranked.encode_to_numpy(text, disallowed_special=())
+        return _rank_encoder(tokenizer)
     general = Tokenizer.from_str(tokenizer)
     general.encode_special_tokens = True
     general.no_truncation()
     general.no_padding()
     return lambda text: np.array(general.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
+def _rank_encoder(ranks: Ranks) -> Callable[[str], np.ndarray]:
+    encoding = partial(tiktoken.Encoding, "ranks", mergeable_ranks=ranks, special_tokens={})
+    splitting = encoding(pat_str=SPLIT_PATTERN)
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return splitting.encode_to_numpy(text, disallowed_special=())
+        except ValueError:
+            # The library's own splitter gives up on about a million white-space characters in a row.
+            words = map(encoding(pat_str="(?s).+").encode_ordinary, regex.findall(SPLIT_PATTERN, text))
+            return np.fromiter(chain.from_iterable(words), np.uint32)
+
+    return encode
