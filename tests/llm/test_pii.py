@@ -85,7 +85,10 @@ def test_other_spellings_are_added_and_everything_is_redacted(spark, network):
 
 def test_a_network_that_has_seen_nothing_leaves_it_to_the_patterns(spark):
     nothing = documents(spark, [])
-    network = pii.train(pii.label_by_patterns(nothing), steps=20)
+    unusable = [(None, None), ("", [None, ("ip", None, 1), ("ip", 0, 9)]), ("ab", [("shoe size", 0, 1), ("ip", 1, 1)])]
+    no_labels = pii.label_by_patterns(nothing)
+    assert pii.tag_texts(pii.train(spark.createDataFrame(unusable, no_labels.schema), steps=20), ["ab"]) == [[]]
+    network = pii.train(no_labels, steps=20)
     [row] = pii.find_spans(documents(spark, ["at 1.2.3.4"]), network).collect()
     assert row.spans == row.base_spans == [("ip", 3, 10)]
     assert pii.find_spans(nothing, network).isEmpty()

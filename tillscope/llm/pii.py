@@ -80,9 +80,11 @@ def train(
 
     Spark cuts a short excerpt around every span, and two around ordinary places of every text. At most
     `excerpts_per_kind` distinct ones of each sort, drawn by hash, are collected, so the same table gives
-    the same network. Null texts and span lists count as empty. Without spans, it learns to find nothing.
+    the same network. Null texts and span lists count as empty, and spans with a null, of an unknown kind or
+    outside their text are left out. Without spans, it learns to find nothing.
     """
-    examples = labelled.select(text_or_empty("text").alias("text"), "spans")
+    is_usable = f"span.kind IN {KINDS} AND span.start BETWEEN 0 AND span.end - 1 AND span.end <= length(text)"
+    examples = labelled.selectExpr("coalesce(text, '') AS text", f"filter(spans, span -> {is_usable}) AS spans")
     excerpts = examples.mapInArrow(_cut_excerpts, "sort string, text string, tags binary")
     by_sort = defaultdict(list)
     for sort, text, tags in sorted(draw(excerpts, "sort", excerpts_per_kind).collect()):
