@@ -16,7 +16,8 @@ _NUMBER_PATTERNS = {
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
 _DIGIT = re.compile("[0-9]")
-_AT_AND_DOT = re.compile(r"[\w.%+-]+(?: ?@ ?|\W{1,2}at\W{1,2})[\w-]+(?:(?:\W?\.\W?|\W{1,2}dot\W{1,2})[\w-]+)+", re.I)
+_AT, _DOT = (rf"[ (\[]{{0,2}}+(?:{sign}\b)[ )\]]{{0,2}}+" for sign in ("@|at", r"\.|dot"))
+_AT_AND_DOT = re.compile(rf"[\w.%+-]++{_AT}[\w-]++(?:{_DOT}[\w-]++)++", re.IGNORECASE)
 
 
 class Span(NamedTuple):
