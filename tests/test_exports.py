@@ -17,7 +17,7 @@ from tests.comparing import assert_matches_sql, assert_same_rows
 from tillscope.operators.normalize import to_sales
 from tillscope.queries import dataset, incremental, jobs, jobs_sql, loading
 from tillscope.schema import SALES_COLUMNS, STANDARD_COLUMNS
-from tillscope.sources import exports, pieces
+from tillscope.sources import decoding, exports, pieces
 from tillscope.sources.formats import FORMAT_OF_EXTENSION
 
 
@@ -128,7 +128,9 @@ def test_random_csv_text_splits_as_the_plain_reader_splits_it(spark):
     assert_same_rows(exports.refused_files(records).select("file_id"), unreadable)
 
 
-def test_large_files_and_long_fields_load_whole(spark):
+@pytest.mark.parametrize("batches_held", [2, 64])
+def test_large_files_and_long_fields_load_whole(spark, monkeypatch, batches_held):
+    monkeypatch.setattr(decoding, "_BATCHES_HELD", batches_held)
     essay = 'a "long", long\n' * 100_000
     quoted = essay.replace('"', '""')
     files = {

@@ -14,7 +14,7 @@ import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from decimal import Decimal
 from functools import partial
-from itertools import batched, chain, pairwise
+from itertools import batched, chain, islice, pairwise
 from operator import itemgetter
 from typing import BinaryIO, NamedTuple
 from xml.etree.ElementTree import ParseError
@@ -39,6 +39,7 @@ Record = tuple[str | bool | None, ...]
 Matcher = Callable[[Sequence[str]], list[int | None]]
 
 _RECORDS_PER_BATCH = 8192
+_BATCHES_HELD = 64
 _RECORD_TYPE = pa.struct(dict.fromkeys(STANDARD_COLUMNS, pa.string()) | {"date_was_typed": pa.bool_()})
 _TEXT_TYPES = (pa.string(), pa.large_string(), pa.string_view(), pa.binary())
 
@@ -160,51 +161,61 @@ def _read(file: dict, stream: BinaryIO, match: Matcher) -> Iterator[pa.StructArr
 
 
 class _Unpacked(NamedTuple):
-    """The records of the file in one row of a batch, and the reason if it was refused."""
+    """Some records of the file in one row of a batch, and the reason if it was refused."""
 
     row: int
-    records: pa.ChunkedArray
-    reason: str | None
+    records: pa.StructArray
+    has_header: bool
+    reason: str | None = None
 
 
-def _unpack_file(row: int, file: dict, match: Matcher, with_lines: bool) -> _Unpacked:
-    """Read a file to its end before passing any of it on, so that it loads wholly or not at all."""
+def _unpack_file(row: int, file: dict, match: Matcher, with_lines: bool) -> Iterator[_Unpacked]:
+    """Read a file to its end before passing any of it on, so that it loads wholly or not at all.
+
+    What is too much to hold meanwhile is read a second time.
+    """
     with StoredFile(file["path"]) if file.get("content") is None else io.BytesIO(file["content"]) as stream:
         try:
-            records = pa.chunked_array(_read(file, stream, match))
-            return _Unpacked(row, records if with_lines else records.take([0]), None)
+            batches = _read(file, stream, match)
+            first, *held = islice(batches, _BATCHES_HELD)
+            has_more = sum(1 for _ in batches)
         except MemoryError:
             # That says nothing about the file, so the task must fail and be tried again.
             raise
         except _DAMAGE as error:
-            no_headers = pa.chunked_array([[{}]], _RECORD_TYPE)
-            return _Unpacked(row, no_headers, str(error) or type(error).__name__)
-
-
-def _labelled(labels: pa.RecordBatch, files: list[_Unpacked]) -> list[pa.RecordBatch]:
-    """The records of several files in batches of even size, each beside its file's labels."""
-    rows, records, reasons = zip(*files)
-    owner = np.repeat(range(len(files)), list(map(len, records)))
-    fields = pa.chunked_array(chunk for file in records for chunk in file.chunks).flatten()
-    notes = [pa.array(reasons, pa.string()).take(owner), np.diff(owner, prepend=-1) > 0]
-    table = pa.table(
-        [*labels.take(np.take(rows, owner)).columns, *notes, *fields],
+            yield _Unpacked(row, pa.array([{}], _RECORD_TYPE), True, str(error) or type(error).__name__)
+            return
+        yield _Unpacked(row, first if with_lines else first.take([0]), True)
+        if with_lines:
+            rest = islice(_read(file, stream, match), _BATCHES_HELD, None) if has_more else ()
+            yield from (_Unpacked(row, records, False) for records in chain(held, rest))
+
+
+def _labelled(labels: pa.RecordBatch, parts: list[_Unpacked]) -> pa.RecordBatch:
+    """The records of several files in one batch, each beside its file's labels."""
+    rows, records, has_header, reasons = zip(*parts)
+    owner = np.repeat(range(len(parts)), list(map(len, records)))
+    notes = [pa.array(reasons, pa.string()).take(owner), (np.diff(owner, prepend=-1) > 0) & np.take(has_header, owner)]
+    return pa.record_batch(
+        [*labels.take(np.take(rows, owner)).columns, *notes, *pa.concat_arrays(records).flatten()],
         [*labels.schema.names, "reason", "is_header", *_RECORD_TYPE.names],
     )
-    return table.combine_chunks().to_batches(_RECORDS_PER_BATCH)
 
 
 def _unpack(
     keep: list[str], match: Matcher, with_lines: bool, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        files, n_records = [], 0
-        for row in range(len(batch)):
-            files.append(_unpack_file(row, batch.slice(row, 1).to_pylist()[0], match, with_lines))
-            n_records += len(files[-1].records)
-            if n_records >= _RECORDS_PER_BATCH or row == len(batch) - 1:
-                yield from _labelled(batch.select(keep), files)
-                files, n_records = [], 0
+        files = (_unpack_file(row, batch.slice(row, 1).to_pylist()[0], match, with_lines) for row in range(len(batch)))
+        parts, n_records = [], 0
+        for part in chain.from_iterable(files):
+            parts.append(part)
+            n_records += len(part.records)
+            if n_records >= _RECORDS_PER_BATCH:
+                yield _labelled(batch.select(keep), parts)
+                parts, n_records = [], 0
+        if parts:
+            yield _labelled(batch.select(keep), parts)
 
 
 def unpack_files(files: DataFrame, keep: Sequence[str], match: Matcher, with_lines: bool = True) -> DataFrame:

@@ -1,9 +1,9 @@
 """Cut files that are too large for one task into byte ranges that can be decoded independently.
 
 Spark's CSV reader can either split a file or follow quotes across lines, but not both: a task cannot tell
-whether its split begins inside a quoted field. So every range is first surveyed for each way in which it
+whether its split begins inside a quoted field. So every range is first probed for each way in which it
 could begin. Chaining those few answers from the start of the file then settles where records really end.
-Parquet needs no survey, as a range simply owns the row groups that start in it.
+Parquet needs no probing, as a range simply owns the row groups that start in it.
 """
 
 import io
@@ -89,21 +89,21 @@ def cut(files: DataFrame, n_tasks: int) -> DataFrame:
     step = f"if(format IN ('csv', 'parquet'), {PIECE_BYTES}, length + 1)"
     starts = derive(files, start=f"explode(sequence(0L, greatest(length - 1, 0), {step}))")
     ranges = derive(starts, stop=f"least(start + {step}, length)")
-    needs_survey = "format <=> 'csv' AND stop - start < length"
-    surveyed = ranges.where(needs_survey).repartition(n_tasks, "path", "start")
-    outcomes = surveyed.mapInArrow(_survey_all, derive(ranges, outcomes="array(array(0L))").schema.toNullable())
+    needs_probe = "format <=> 'csv' AND stop - start < length"
+    probed = ranges.where(needs_probe).repartition(n_tasks, "path", "start")
+    outcomes = probed.mapInArrow(_probe_all, derive(ranges, outcomes="array(array(0L))").schema.toNullable())
     schema = schema_of(ranges.schema.toNullable(), reason=TEXT)
     aligned = outcomes.groupBy("path").applyInArrow(lambda file: _align(file), schema)
-    return aligned.unionByName(ranges.where(f"NOT ({needs_survey})"), allowMissingColumns=True)
+    return aligned.unionByName(ranges.where(f"NOT ({needs_probe})"), allowMissingColumns=True)
 
 
-def _survey_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _probe_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        outcomes = [_survey(row["path"], row["start"], row["stop"]) for row in batch.to_pylist()]
+        outcomes = [_probe(row["path"], row["start"], row["stop"]) for row in batch.to_pylist()]
         yield batch.append_column("outcomes", pa.array(outcomes, pa.list_(pa.list_(pa.int64()))))
 
 
-def _survey(path: str, start: int, stop: int) -> list[tuple[int | None, int]]:
+def _probe(path: str, start: int, stop: int) -> list[tuple[int | None, int]]:
     """For each state that a range may begin in: where a record first ends, and the state at its end."""
     with StoredFile(path) as file:
         if start < len(BOM_UTF8) and file.between(0, len(BOM_UTF8)) == BOM_UTF8:
