@@ -112,11 +112,13 @@ def _rank_within_length(pieces: DataFrame) -> DataFrame:
 def plan_sequences(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter, int]]:
     """Multisets of lengths, each with the number of sequences that it fills, that use up the histogram.
 
-    A multiset stays the fullest for as long as its pieces last, so it is repeated that often at once.
+    Each starts from the longest remaining piece, which would otherwise be left to the end without a partner
+    (Fleszar and Hindi, 2002). It stays the fullest while its pieces last, so it is repeated that often at once.
     """
     remaining = Counter(histogram)
     while remaining:
-        fill = fullest_fill(remaining, capacity)
+        longest = Counter([max(remaining)])
+        fill = longest + fullest_fill(remaining - longest, capacity - max(remaining))
         repeats = min(remaining[length] // count for length, count in fill.items())
         remaining -= Counter({length: count * repeats for length, count in fill.items()})
         yield fill, repeats
