@@ -9,7 +9,7 @@ import pytest
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, with_extras
 from tillscope.llm import pii, queries
-from tillscope.llm.pii_patterns import KINDS, pattern_spans
+from tillscope.llm.pii_patterns import KINDS, is_valid, pattern_spans
 
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -35,7 +35,7 @@ def plain_spans(text):
 
 @pytest.fixture(scope="module")
 def network(spark, large_dir):
-    return pii.train(pii.label_by_patterns(queries.table(spark, large_dir, "documents")))
+    return pii.train(queries.table(spark, large_dir, "documents"))
 
 
 def test_the_fast_patterns_equal_the_plain_ones_on_random_text():
@@ -48,6 +48,8 @@ def test_the_fast_patterns_equal_the_plain_ones_on_random_text():
 
 def test_very_long_runs_take_linear_time():
     assert pattern_spans(f"{'a' * 10**6} {'7' * 10**6}.1.1.1 {'a@' * 10**5} +1{' ' * 10**6}") == []
+    assert is_valid("email", address := "a [at] b" + "-.-a (dot) c" * 10**5)
+    assert not is_valid("email", f"{address}!")
 
 
 def test_the_sample_documents_keep_their_base_spans_and_clean_ones_stay_clean(spark, medium_dir):
@@ -78,17 +80,16 @@ def test_other_spellings_are_added_and_everything_is_redacted(spark, network):
         **{text: text for text in ["order 4111111111111112 of version 2.0 on 2024-01-02", *ODD_TEXTS]},
     }
     docs = with_extras(documents(spark, list(redactions) * 2), "spans")
-    found = pii.find_spans(docs, network)
-    assert_same_rows(found.select("text", pii.redact("text", "spans")), list(redactions.items()) * 2)
-    assert found.where("size(spans) > size(base_spans)").count() == 8
+    assert_same_rows(pii.redact(docs, network).select("doc_id", "text"), enumerate(list(redactions.values()) * 2))
+    assert pii.find_spans(docs, network).where("size(spans) > size(base_spans)").count() == 8
 
 
 def test_a_network_that_has_seen_nothing_leaves_it_to_the_patterns(spark):
     nothing = documents(spark, [])
     unusable = [(None, None), ("", [None, ("ip", None, 1), ("ip", 0, 9)]), ("ab", [("shoe size", 0, 1), ("ip", 1, 1)])]
-    no_labels = pii.label_by_patterns(nothing)
-    assert pii.tag_texts(pii.train(spark.createDataFrame(unusable, no_labels.schema), steps=20), ["ab"]) == [[]]
-    network = pii.train(no_labels, steps=20)
+    labelled = spark.createDataFrame(unusable, "text string, marks array<struct<kind string, start int, end int>>")
+    assert pii.tag_texts(pii.train(labelled, "marks", steps=20), ["ab"]) == [[]]
+    network = pii.train(nothing, steps=20)
     [row] = pii.find_spans(documents(spark, ["at 1.2.3.4"]), network).collect()
     assert row.spans == row.base_spans == [("ip", 3, 10)]
     assert pii.find_spans(nothing, network).isEmpty()

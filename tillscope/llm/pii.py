@@ -8,7 +8,7 @@ overlapping windows whose tags are reconciled over the whole text.
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import batched
 from string import ascii_lowercase
 
@@ -23,6 +23,7 @@ from tillscope.llm.batches import small_batches, text_slices
 from tillscope.llm.columns import draw, text_or_empty
 from tillscope.llm.pii_patterns import KINDS, Span, in_order, is_valid, pattern_spans
 from tillscope.llm.tagger import Parameters, best_tags
+from tillscope.operators.frames import derive
 
 EXCERPTS_PER_KIND = 500
 TRAINING_STEPS = 600
@@ -63,28 +64,27 @@ _RESPELLINGS = {
 }
 
 
-def label_by_patterns(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Each `text` with the `spans` that patterns find in it: training data where nobody has labelled any."""
-
-    def find(texts: pa.Array) -> pa.Array:
-        return pa.array([pattern_spans(each.as_py()) for each in texts], _SPANS)
-
-    texts = docs.select(text_or_empty(text).alias("text"))
-    return texts.withColumn("spans", F.arrow_udf(find, from_arrow_type(_SPANS))("text"))
-
-
 def train(
-    labelled: DataFrame, excerpts_per_kind: int = EXCERPTS_PER_KIND, steps: int = TRAINING_STEPS
+    docs: DataFrame,
+    spans: str | None = None,
+    excerpts_per_kind: int = EXCERPTS_PER_KIND,
+    steps: int = TRAINING_STEPS,
+    text: str = "text",
 ) -> Parameters:
-    """Train the network on a table of `text` and its `spans` (`kind`, `start`, `end`).
+    """Train the network on texts and their labelled `spans` (`kind`, `start`, `end`).
+
+    Without such a column, the patterns do the labelling. Spark cuts a short excerpt around every span, and
+    two around ordinary places of every text. At most `excerpts_per_kind` distinct ones of each sort, drawn
+    by hash, are collected, so the same table gives the same network.
 
-    Spark cuts a short excerpt around every span, and two around ordinary places of every text. At most
-    `excerpts_per_kind` distinct ones of each sort, drawn by hash, are collected, so the same table gives
-    the same network. Null texts and span lists count as empty, and spans with a null, of an unknown kind or
-    outside their text are left out. Without spans, it learns to find nothing.
+    Null texts and span lists count as empty, and spans with a null, of an unknown kind or outside their
+    text are left out. Other columns are ignored. Without any span, it learns to find nothing.
     """
-    is_usable = f"span.kind IN {KINDS} AND span.start BETWEEN 0 AND span.end - 1 AND span.end <= length(text)"
-    examples = labelled.selectExpr("coalesce(text, '') AS text", f"filter(spans, span -> {is_usable}) AS spans")
+    labels = [F.col(spans).alias("spans")] if spans else []
+    examples = docs.select(text_or_empty(text).alias("text"), *labels)
+    if spans:
+        is_usable = f"span.kind IN {KINDS} AND span.start BETWEEN 0 AND span.end - 1 AND span.end <= length(text)"
+        examples = derive(examples, spans=f"filter(spans, span -> {is_usable})")
     excerpts = examples.mapInArrow(_cut_excerpts, "sort string, text string, tags binary")
     by_sort = defaultdict(list)
     for sort, text, tags in sorted(draw(excerpts, "sort", excerpts_per_kind).collect()):
@@ -101,9 +101,11 @@ def _cut_excerpts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Ordinary places are a text's middle and, as the hardest to tell from a span, its first other digit."""
     for batch in small_batches(batches):
         excerpts = []
-        for text, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist()):
+        for example in batch.to_pylist():
+            text = example["text"]
+            spans = [Span(**span) for span in example["spans"] or []] if "spans" in example else pattern_spans(text)
             tags, centres = bytearray(len(text)), [("prose", len(text) // 2)]
-            for kind, start, end in (Span(**span) for span in spans or []):
+            for kind, start, end in spans:
                 tags[start:end] = _span_tags(kind, end - start)
                 centres.append((kind, (start + end) // 2))
             if digit := next((found for found in re.finditer("[0-9]", text) if not tags[found.start()]), None):
@@ -198,18 +200,33 @@ def find_spans(docs: DataFrame, network: Parameters, text: str = "text") -> Data
     A null or empty text has no spans, texts may be of any length, and equal texts get equal spans. No
     rows give no rows. Other columns pass through, except that those named like the new ones are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(network)
     result = pa.struct({"base_spans": _SPANS, "spans": _SPANS})
+    both = _from_tags(docs, network, text, _merge_spans, result)
+    return docs.withColumns({name: both[name] for name in result.names})
 
-    def find(batch: pa.Array) -> pa.Array:
-        found = []
-        for part in text_slices(batch, _BYTES_AT_ONCE):
-            texts = batch[part].to_pylist()
-            found += map(_merge_spans, texts, tag_texts(shared.value, texts))
-        return pa.array(found, result)
 
-    both = F.arrow_udf(find, from_arrow_type(result))(text_or_empty(text))
-    return docs.withColumns({name: both[name] for name in result.names})
+def redact(docs: DataFrame, network: Parameters, text: str = "text") -> DataFrame:
+    """Every row of `docs`, with each span that `find_spans` gives replaced by a mark such as `<EMAIL>`.
+
+    Spans that overlap share the mark of the first. A null text stays null, and other columns pass through.
+    """
+    return docs.withColumn(text, F.coalesce(_from_tags(docs, network, text, _redacted, pa.string()), text))
+
+
+def _from_tags(
+    docs: DataFrame, network: Parameters, text: str, finish: Callable[[str, list[Span]], object], result: pa.DataType
+) -> Column:
+    """What `finish` makes of each text and the spans that the network sees in it."""
+    shared = docs.sparkSession.sparkContext.broadcast(network)
+
+    def finish_slice(texts: list[str]) -> pa.Array:
+        return pa.array(map(finish, texts, tag_texts(shared.value, texts)), result)
+
+    def finish_batch(batch: pa.Array) -> pa.Array:
+        parts = [finish_slice(batch[part].to_pylist()) for part in text_slices(batch, _BYTES_AT_ONCE)]
+        return pa.chunked_array(parts, result).combine_chunks()
+
+    return F.arrow_udf(finish_batch, from_arrow_type(result))(text_or_empty(text))
 
 
 def _merge_spans(text: str, tagged: list[Span]) -> tuple[list[Span], list[Span]]:
@@ -221,24 +238,11 @@ def _merge_spans(text: str, tagged: list[Span]) -> tuple[list[Span], list[Span]]
     return base, in_order([*base, *(span for span in free if is_valid(span.kind, text[span.start : span.end]))])
 
 
-def redact(text: Column | str, spans: Column | str) -> Column:
-    """The text with each of its ordered spans replaced by a mark such as `<EMAIL>`; null stays null.
-
-    Spans that overlap share the mark of the first.
-    """
-
-    def replace(texts: pa.Array, all_spans: pa.Array) -> pa.Array:
-        return pa.array(map(_redacted, texts.to_pylist(), all_spans.to_pylist()), pa.string())
-
-    return F.arrow_udf(replace, "string")(text, spans)
-
-
-def _redacted(text: str | None, spans: list[dict] | None) -> str | None:
-    if not text or not spans:
-        return text
+def _redacted(text: str, tagged: list[Span]) -> str | None:
+    """None for a text without spans, which then need not be sent back."""
     parts, done = [], 0
-    for span in spans:
-        if span["start"] >= done:
-            parts += [text[done : span["start"]], f"<{span['kind'].upper()}>"]
-        done = max(done, span["end"])
-    return "".join([*parts, text[done:]])
+    for kind, start, end in _merge_spans(text, tagged)[1]:
+        if start >= done:
+            parts += [text[done:start], f"<{kind.upper()}>"]
+        done = max(done, end)
+    return "".join([*parts, text[done:]]) if parts else None

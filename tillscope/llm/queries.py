@@ -73,7 +73,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's spans of personal data, with counts and a digest of those that patterns find."""
     docs = table(spark, data_dir, "documents")
     listed = "array_join(transform({}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')".format
-    return pii.find_spans(docs, pii.train(pii.label_by_patterns(docs))).selectExpr(
+    return pii.find_spans(docs, pii.train(docs)).selectExpr(
         "doc_id",
         *(f"bigint(size(filter(base_spans, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in KINDS),
         f"sha2({listed('base_spans')}, 256) AS base_sha256",

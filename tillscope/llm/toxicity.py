@@ -29,6 +29,7 @@ _GRAM_SHAPES = ((0,), (0, 1), (0, 2))
 # The feature that every text has, whose weight is the intercept.
 _INTERCEPT = 0
 _SHARD_BYTES = 12 << 20
+_BYTES_AT_ONCE = 1 << 20
 _SIEVE_SIZE = 1 << 20
 _ASCII_SEPARATORS = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 
@@ -109,29 +110,43 @@ def train(
 
 def _fit_shard(ftrl: Ftrl, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     per_text, labels = [], []
-    for batch in small_batches(batches):
+    for batch in small_batches(batches, _BYTES_AT_ONCE):
         features, rows = _features(batch["text"])
         per_text += [distinct(features[own]) for own in positions_by_value(rows).values()]
         labels += batch["toxic"].to_pylist()
     if labels:
-        numbered = pa.array(np.concatenate(per_text)).dictionary_encode()
-        features, ends = numbered.dictionary.to_numpy(), np.cumsum(list(map(len, per_text)))
-        examples = np.split(numbered.indices.to_numpy().astype(np.intp), ends[:-1])
+        features = _recurring(per_text)
+        examples = [_places_in(features, own)[0] for own in per_text]
         values = _feature_values(examples, np.array(labels), ftrl.smoothing)
         values[features == _INTERCEPT] = 1
         weights = ftrl.fit(examples, np.array(labels), values) * values
         yield pa.record_batch({"feature": features[weights != 0], "weight": weights[weights != 0]})
 
 
+def _recurring(per_text: list[np.ndarray]) -> np.ndarray:
+    """The intercept and the features of several texts, sorted. The rest are most, and can teach nothing."""
+    everything = np.concatenate(per_text)
+    everything.sort()
+    return distinct(np.append(everything[1:][everything[1:] == everything[:-1]], _INTERCEPT))
+
+
+def _places_in(known_features: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the features stand among the sorted known ones, and which of them are known at all."""
+    places = np.searchsorted(known_features, features) % len(known_features)
+    is_known = known_features[places] == features
+    return places[is_known], is_known
+
+
 def _feature_values(examples: list[np.ndarray], labels: np.ndarray, smoothing: float) -> np.ndarray:
     """How unevenly each feature is spread over the classes: its log-count ratio (Wang and Manning, 2012).
 
     A toxic text has a few telling words among hundreds of common ones. With equal values, the common
     ones would explain each example away before the telling ones had earned any weight.
     """
-    features, toxic = np.concatenate(examples), np.repeat(labels, list(map(len, examples)))
+    in_clean, in_toxic = counts = np.zeros((2, max(map(np.max, examples)) + 1))
+    for present, toxic in zip(examples, labels):
+        counts[int(toxic), present] += 1
     prior = (labels.sum() + 1) / (len(labels) + 2)
-    in_toxic, in_clean = np.bincount(features, toxic), np.bincount(features, ~toxic)
     return np.abs(np.log((in_toxic / prior + smoothing) / (in_clean / (1 - prior) + smoothing)))
 
 
@@ -166,7 +181,8 @@ def score(docs: DataFrame, weights: Weights, text: str = "text") -> DataFrame:
     def score_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = _Scorer(shared.value)
         for texts in batches:
-            yield pa.array(np.concatenate([np.empty(0), *(scorer(texts[part]) for part in text_slices(texts))]))
+            parts = [scorer(texts[part]) for part in text_slices(texts, _BYTES_AT_ONCE)]
+            yield pa.array(np.concatenate([np.empty(0), *parts]))
 
     scores = F.arrow_udf(score_batches, "double")(text_or_empty(text))
     return docs.withColumn("score", scores).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
@@ -183,7 +199,7 @@ class _Scorer:
     def __call__(self, texts: pa.Array) -> np.ndarray:
         features, rows = _features(texts)
         likely = self.sieve[features & (_SIEVE_SIZE - 1)]
-        features, rows, size = features[likely], rows[likely], len(self.features)
-        places = np.searchsorted(self.features, features) % size
-        rows, places = np.divmod(distinct((rows * size + places)[self.features[places] == features]), size)
+        places, is_known = _places_in(self.features, features[likely])
+        size = len(self.features)
+        rows, places = np.divmod(distinct(rows[likely][is_known] * size + places), size)
         return _sigmoid(np.bincount(rows, self.weights[places], len(texts)))
