@@ -33,8 +33,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace addresses and numbers by marks of their kind. Every document stays."""
-    found = pii.find_spans(_wrapped(docs), pii.train(pii.label_by_patterns(docs)))
-    return _with_new_text(found.withColumn("text", pii.redact("text", "spans")))
+    return _with_new_text(pii.redact(_wrapped(docs), pii.train(docs)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
