@@ -1,6 +1,7 @@
 """Streams over several batches, with a stop in the middle of one, end where the batch queries do."""
 
 from functools import partial
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ from tests.stops import stop_while_replacing
 from tillscope import filesystem
 from tillscope.operators.health import NATURAL_KEY
 from tillscope.queries import dataset, health_sql, incremental_sql, pricing_sql
+from tillscope.streaming import export_ingest
 from tillscope.streaming.base import file_stream
 from tillscope.streaming.daily_sales import DailySales
 from tillscope.streaming.export_ingest import DropFolderIngest
@@ -102,3 +104,12 @@ def test_each_dropped_file_is_appended_exactly_once(spark, tmp_path):
     assert_same_rows(loaded.select("store_name", "quantity"), [("A", 1.0)] * 4 + [("B", 2.0)])
     refused = job.refused_files().select("file_name", "status")
     assert_same_rows(refused, [("notes.json", "unsupported"), ("torn.csv", "unreadable"), ("empty.csv", "unreadable")])
+
+
+def test_an_empty_drop_folder_is_looked_at_again_after_the_interval(spark, tmp_path, monkeypatch):
+    clock = Mock(**{"sleep.side_effect": InterruptedError})
+    monkeypatch.setattr(export_ingest, "time", clock)
+    (tmp_path / "drop").mkdir()
+    with pytest.raises(InterruptedError):
+        DropFolderIngest(spark, tmp_path / "job").watch(tmp_path / "drop", "5 minutes")
+    clock.sleep.assert_called_once_with(300)
