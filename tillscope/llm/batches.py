@@ -35,10 +35,11 @@ def slices_of(sizes: np.ndarray, max_size: int) -> Iterator[slice]:
     """Cut a batch between rows, so that working memory follows `max_size` plus one row.
 
     Workers outlive their tasks, and Arrow would keep the most that any of them ever needed. So what has
-    been freed is handed back after every batch.
+    been freed is handed back after every slice.
     """
-    yield from runs(offsets_of(sizes)[:-1] // max_size)
-    pa.default_memory_pool().release_unused()
+    for part in runs(offsets_of(sizes)[:-1] // max_size):
+        yield part
+        pa.default_memory_pool().release_unused()
 
 
 def text_slices(texts: pa.Array, max_bytes: int = _SLICE_BYTES) -> Iterator[slice]:

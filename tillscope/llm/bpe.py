@@ -14,8 +14,10 @@ import heapq
 import uuid
 import zlib
 from array import array
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -95,30 +97,34 @@ def _expand(packed: bytes) -> np.ndarray:
 def _split(
     pattern: str, n_routes: int, chunk_bytes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One row per chunk. Its distinct words are numbered by falling frequency, which keeps the layout small."""
+    return map(partial(_split_chunk, pattern, n_routes), small_batches(batches, chunk_bytes))
+
+
+def _split_chunk(pattern: str, n_routes: int, docs: pa.RecordBatch) -> pa.RecordBatch:
+    """One row for a chunk. Its distinct words are numbered by falling frequency, which keeps the layout small."""
     find_words = regex.compile(pattern).findall
-    parcel_type = pa.list_(pa.struct({"route": pa.int32(), "words": pa.binary()}))
-    for batch in small_batches(batches, chunk_bytes):
-        per_doc = [pa.array(find_words(text), pa.binary()) for text in batch["text"].to_pylist()]
-        words = pa.concat_arrays(per_doc).dictionary_encode()
-        uses = words.indices.to_numpy()
-        by_frequency = np.argsort(-np.bincount(uses), kind="stable")
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)[by_frequency]
-        routes = np.fromiter(map(zlib.crc32, distinct), np.uint32, len(distinct)) % n_routes
-        parcels = [
-            (route, zstandard.compress(_WORD_SEPARATOR.join(distinct[numbers])))
-            for route, numbers in positions_by_value(routes).items()
-        ]
-        yield pa.record_batch(
-            {
-                "chunk": [uuid.uuid4().hex],
-                "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
-                "n_words": [_compress(np.array([len(found) for found in per_doc]))],
-                "layout": [_compress(np.argsort(by_frequency)[uses])],
-                "routes": [_compress(routes)],
-                "parcels": pa.array([parcels], parcel_type),
-            }
-        )
+    numbers, uses, n_words = defaultdict(count().__next__), array("i"), []
+    for text in docs["text"]:
+        words = find_words(text.as_py())
+        uses.extend(map(numbers.__getitem__, words))
+        n_words.append(len(words))
+    by_frequency = np.argsort(-np.bincount(uses), kind="stable")
+    distinct = np.fromiter(numbers, object)[by_frequency]
+    routes = np.fromiter(map(zlib.crc32, map(str.encode, distinct)), np.uint32) % n_routes
+    parcels = [
+        (route, zstandard.compress(_WORD_SEPARATOR.join(map(str.encode, distinct[own]))))
+        for route, own in positions_by_value(routes).items()
+    ]
+    return pa.record_batch(
+        {
+            "chunk": [uuid.uuid4().hex],
+            "doc_ids": pa.ListArray.from_arrays([0, len(docs)], docs["doc_id"]),
+            "n_words": [_compress(np.array(n_words))],
+            "layout": [_compress(np.argsort(by_frequency).astype(np.uint32)[np.asarray(uses)])],
+            "routes": [_compress(routes)],
+            "parcels": pa.array([parcels], pa.list_(pa.struct({"route": pa.int32(), "words": pa.binary()}))),
+        }
+    )
 
 
 class _EncodedWords(dict):
@@ -173,10 +179,14 @@ def _reassemble(chunk: pa.Table, encoded: pa.Table) -> pa.Table:
     n_words, layout, routes = (_expand(chunk[name][0].as_py()) for name in ("n_words", "layout", "routes"))
     answers = map(_expand, encoded.sort_by("route")["ids"].to_pylist())
     marked = np.concatenate([np.empty(0, np.uint32), *answers]).astype(np.int32)
-    ids_of_word = pa.ListArray.from_arrays(np.append(0, np.flatnonzero(marked & 1) + 1), marked >> 1)
     arrival = np.argsort(np.argsort(routes, kind="stable"))
-    in_place = ids_of_word.take(arrival[layout])
-    ids = pa.ListArray.from_arrays(in_place.offsets.take(offsets_of(n_words)), in_place.values)
+    word_ends = (np.flatnonzero(marked & 1) + 1).astype(np.int32)
+    sizes = np.diff(word_ends, prepend=np.int32(0))[arrival][layout]
+    offsets = offsets_of(sizes).astype(np.int32)
+    # Each id of the texts is as far from the end of its word as it is among the ids of the distinct words.
+    sources = np.repeat(word_ends[arrival][layout] - offsets[1:], sizes)
+    sources += np.arange(len(sources), dtype=np.int32)
+    ids = pa.ListArray.from_arrays(offsets[offsets_of(n_words)], (marked >> 1)[sources])
     return pa.table({"doc_id": chunk["doc_ids"][0].values, "ids": ids})
 
 
