@@ -40,7 +40,7 @@ def mark_duplicates(
     """Every row of `docs` with `keep_id`, `group_size` and `kept`. Of equal texts the smallest id stays.
 
     Texts of any length are equal if they are identical after `squeeze_whitespace`, so null equals empty
-    but not a lone space. Repeated rows each count in `group_size` and share one verdict. A row with a
+    but not a lone space. Repeated rows each count in `group_size` and share one result. A row with a
     null id is kept only if its whole group lacks ids. No rows give no rows. Other columns pass through,
     except that those named like the three new ones are replaced.
     """
@@ -61,9 +61,9 @@ def mark_duplicates(
 
 def _blocks(rows: DataFrame, size: int) -> DataFrame:
     """Each row's blocks by `position`, with the `last` position. An empty text has one empty block."""
-    cut = f"transform(sequence(0, last), i -> substring(bytes, i * {size} + 1, {size}))"
     counted = derive(rows, last=f"int(greatest(length(bytes) - 1, 0) DIV {size})")
-    return counted.selectExpr(*_ROW, "last", f"posexplode({cut}) AS (position, block)")
+    numbered = derive(counted, position="explode_outer(sequence(0, last))")
+    return numbered.selectExpr(*_ROW, "last", "position", f"substring(bytes, position * {size} + 1, {size}) AS block")
 
 
 def _name_blocks(blocks: DataFrame, save: Callable[[DataFrame], DataFrame]) -> DataFrame:
