@@ -13,7 +13,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.llm.batches import distinct, gram_hashes, positions_by_value, small_batches, text_slices, word_hashes
@@ -89,26 +89,27 @@ def train(
     """
     given = labels.select(*named({"id": F.col(id_column), "toxic": F.col(label).cast("boolean")}))
     verdicts = aggregate(known(given, given.columns), ["id"], toxic="bool_or(toxic)")
-    turn = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("id"), "id"))
-    drawn = draw(verdicts, "toxic", max_examples_per_class).withColumn("turn", turn)
+    drawn = draw(verdicts, "toxic", max_examples_per_class)
     texts = docs.select(F.col(id_column).alias("id"), text_or_empty(text).alias("text"))
 
     with pass_tables(docs.sparkSession, "toxicity") as save:
         examples = save(texts.join(F.broadcast(drawn), "id").distinct())
-        [[size, turns]] = examples.selectExpr("sum(octet_length(text) + 1)", "count(DISTINCT turn)").collect()
-        if not turns:
+        [[size]] = examples.selectExpr("sum(octet_length(text) + 1)").collect()
+        if not size:
             return {_INTERCEPT: -math.inf}
-        n_shards = min(math.ceil(size / _SHARD_BYTES), turns)
-        shards = examples.repartitionById(n_shards, F.col("turn")).sortWithinPartitions("id", "text")
-        fitted = shards.mapInArrow(partial(_fit_shard, ftrl), "feature long, weight double")
-        averaged = aggregate(fitted, ["feature"], weight=F.sum("weight") / n_shards)
-        weights = dict(save(averaged).limit(MAX_WEIGHTS + 1).collect())
-    if len(weights) > MAX_WEIGHTS:
+        shards = examples.repartitionById(math.ceil(size / _SHARD_BYTES), F.hash("id"))
+        in_order = shards.sortWithinPartitions("id", "text")
+        fitted = in_order.mapInArrow(partial(_fit_shard, ftrl), "feature long, weight double")
+        totals = aggregate(fitted, ["feature"], weight="sum(weight)", n_shards="count(*)")
+        rows = save(totals).limit(MAX_WEIGHTS + 1).collect()
+    if len(rows) > MAX_WEIGHTS:
         raise ValueError(f"The model has over {MAX_WEIGHTS} weights; raise l1")
-    return weights
+    n_shards = max(row.n_shards for row in rows)
+    return {row.feature: row.weight / n_shards for row in rows}
 
 
 def _fit_shard(ftrl: Ftrl, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The non-zero weights of a shard, and always its intercept, by which the shards are counted."""
     per_text, labels = [], []
     for batch in small_batches(batches, _BYTES_AT_ONCE):
         features, rows = _features(batch["text"])
@@ -120,7 +121,8 @@ def _fit_shard(ftrl: Ftrl, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
         values = _feature_values(examples, np.array(labels), ftrl.smoothing)
         values[features == _INTERCEPT] = 1
         weights = ftrl.fit(examples, np.array(labels), values) * values
-        yield pa.record_batch({"feature": features[weights != 0], "weight": weights[weights != 0]})
+        kept = (weights != 0) | (features == _INTERCEPT)
+        yield pa.record_batch({"feature": features[kept], "weight": weights[kept]})
 
 
 def _recurring(per_text: list[np.ndarray]) -> np.ndarray:
