@@ -34,6 +34,7 @@ def test_one_step_of_ftrl_by_hand():
 
 def test_word_order_and_skips_are_learned_by_a_compact_model(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "_SHARD_BYTES", 50_000)
+    monkeypatch.setattr(toxicity, "_LEARNER_EXAMPLES", 250)
     rng = random.Random(0)
     phrases = {"you blorg": 1, "go {} zarf": 1, "blorg you": 0, "zarf {} go": 0, "{}": 0}
     picks = rng.choices(list(phrases), k=600)
@@ -50,6 +51,29 @@ def test_word_order_and_skips_are_learned_by_a_compact_model(spark, monkeypatch)
     assert_same_rows(toxicity.score(probes, weights).where("predicted = 1").select("text"), zip(toxic * 2))
 
 
+def test_rare_insults_are_found_however_the_sample_is_split(spark, monkeypatch):
+    """Each insult is in ten texts, so an eighth of the sample mostly has it once or not at all."""
+    insults = [f"blorg{n}" for n in range(30)]
+    texts = [f"{prose(20, n)} {insult}" for n, insult in enumerate(insults * 10 + [""] * 1300)]
+    labels = spark.createDataFrame([(n, int("blorg" in text)) for n, text in enumerate(texts)], LABELS)
+    unseen = [f"{prose(20, 9000 + n)} {insult}" for n, insult in enumerate(insults + [""] * 100)]
+
+    def checked_model(n_shards, n_learners):
+        monkeypatch.setattr(toxicity, "_SHARD_BYTES", math.ceil(sum(len(text) + 1 for text in texts) / n_shards))
+        if n_learners > 1:
+            monkeypatch.setattr(toxicity, "_LEARNER_EXAMPLES", len(texts) // n_learners)
+        weights = toxicity.train(documents(spark, texts), labels)
+        flagged = toxicity.score(documents(spark, unseen), weights).where("predicted = 1")
+        assert_same_rows(flagged.select("text"), zip(unseen[: len(insults)]))
+        return weights
+
+    whole = checked_model(n_shards=1, n_learners=1)
+    for n_shards in (4, 8):
+        assert checked_model(n_shards, n_learners=1) == whole
+    for n_learners in (4, 8):
+        checked_model(8, n_learners)
+
+
 def test_wordless_texts_score_by_the_intercept(spark):
     scored = toxicity.score(documents(spark, [None, "", "?!"]), {0: math.log(3)})
     assert_same_rows(scored.select("score", "predicted"), [(0.75, 1)] * 3)

@@ -13,12 +13,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.llm.batches import distinct, gram_hashes, positions_by_value, small_batches, text_slices, word_hashes
 from tillscope.llm.columns import draw, text_or_empty
-from tillscope.operators.frames import aggregate, known, named
+from tillscope.operators.frames import aggregate, known, named, sums
 from tillscope.workspace import pass_tables
 
 MAX_EXAMPLES_PER_CLASS = 10_000
@@ -29,6 +30,8 @@ _GRAM_SHAPES = ((0,), (0, 1), (0, 2))
 # The feature that every text has, whose weight is the intercept.
 _INTERCEPT = 0
 _SHARD_BYTES = 12 << 20
+# Learners are sized by examples, since a long text is no more evidence than a short one.
+_LEARNER_EXAMPLES = 4000
 _BYTES_AT_ONCE = 1 << 20
 _SIEVE_SIZE = 1 << 20
 _ASCII_SEPARATORS = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
@@ -50,18 +53,29 @@ class Ftrl:
 
     def fit(self, examples: list[np.ndarray], labels: np.ndarray, values: np.ndarray) -> np.ndarray:
         """Weights for features 0, 1, ..., which have their `values` in the examples that list them."""
-        pull, squares = np.zeros((2, len(values)))
+        state = np.zeros((2, len(values)))
         random = np.random.default_rng(0)
-        for row in np.concatenate([random.permutation(len(examples)) for _ in range(self.epochs)]):
-            present = examples[row]
+        for _ in range(self.epochs):
+            self.learn(state, ((examples[row], labels[row]) for row in random.permutation(len(examples))), values)
+        return self.weights(*state)
+
+    def learn(
+        self, state: np.ndarray, examples: Iterable[tuple[np.ndarray, bool]], values: np.ndarray, n_learners: int = 1
+    ) -> None:
+        """Update `state`, each feature's pull (z) and squared gradients (n), by one pass over labelled examples.
+
+        One of several learners counts each example once for each of them, so that its state foresees the merged one.
+        """
+        pull, squares = state
+        for present, label in examples:
             x, z, n = values[present], pull[present], squares[present]
-            weights = self._weights(z, n)
-            gradient = (_sigmoid(weights @ x) - labels[row]) * x
-            squares[present] = grown = n + gradient**2
-            pull[present] = z + gradient - (np.sqrt(grown) - np.sqrt(n)) / self.alpha * weights
-        return self._weights(pull, squares)
+            weights = self.weights(z, n)
+            gradient = (_sigmoid(weights @ x) - label) * x
+            squares[present] = grown = n + n_learners * gradient**2
+            pull[present] = z + n_learners * gradient - (np.sqrt(grown) - np.sqrt(n)) / self.alpha * weights
 
-    def _weights(self, pull: np.ndarray, squares: np.ndarray) -> np.ndarray:
+    def weights(self, pull: np.ndarray, squares: np.ndarray) -> np.ndarray:
+        """The weights that a state stands for, after the penalties."""
         shrunk = np.clip(pull, -self.l1, self.l1) - pull
         return shrunk / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)
 
@@ -77,8 +91,10 @@ def train(
 ) -> Weights:
     """Learn the non-zero weights from the whole texts of at most `max_examples_per_class` ids per label.
 
-    The ids are drawn by their hash. Their texts are dealt into shards of some megabytes, each task runs
-    FTRL over one shard, and Spark averages the shards' weights.
+    The ids are drawn by their hash, and features are counted over that whole sample. In each epoch, tasks
+    run FTRL over some thousand examples each from one common state, and Spark merges their changes to it.
+    The L1 penalty is paid once, by the merged state. How many bytes the texts fill does not affect the model.
+    The state is broadcast, and has four numbers for each feature that can earn a weight.
 
     Null labels, null ids and labels without a document are left out. An id that is labelled both ways
     is toxic, repeated rows count once, and a null text is empty. Other columns are ignored. Without
@@ -94,42 +110,85 @@ def train(
 
     with pass_tables(docs.sparkSession, "toxicity") as save:
         examples = save(texts.join(F.broadcast(drawn), "id").distinct())
-        [[size]] = examples.selectExpr("sum(octet_length(text) + 1)").collect()
-        if not size:
+        totals = examples.selectExpr("sum(octet_length(text) + 1)", "count(*)", "count_if(toxic)")
+        [[size, n_examples, n_toxic]] = totals.collect()
+        if not n_examples:
             return {_INTERCEPT: -math.inf}
         shards = examples.repartitionById(math.ceil(size / _SHARD_BYTES), F.hash("id"))
-        in_order = shards.sortWithinPartitions("id", "text")
-        fitted = in_order.mapInArrow(partial(_fit_shard, ftrl), "feature long, weight double")
-        totals = aggregate(fitted, ["feature"], weight="sum(weight)", n_shards="count(*)")
-        rows = save(totals).limit(MAX_WEIGHTS + 1).collect()
-    if len(rows) > MAX_WEIGHTS:
+        features, values = _feature_values(shards, (n_toxic + 1) / (n_examples + 2), ftrl)
+        weights = _fit_together(examples, math.ceil(n_examples / _LEARNER_EXAMPLES), features, values, ftrl) * values
+    kept = (weights != 0) | (features == _INTERCEPT)
+    if kept.sum() > MAX_WEIGHTS:
         raise ValueError(f"The model has over {MAX_WEIGHTS} weights; raise l1")
-    n_shards = max(row.n_shards for row in rows)
-    return {row.feature: row.weight / n_shards for row in rows}
+    return dict(zip(features[kept].tolist(), weights[kept].tolist()))
 
 
-def _fit_shard(ftrl: Ftrl, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The non-zero weights of a shard, and always its intercept, by which the shards are counted."""
-    per_text, labels = [], []
+def _feature_values(examples: DataFrame, prior: float, ftrl: Ftrl) -> tuple[np.ndarray, np.ndarray]:
+    """The features that can earn a weight, sorted, and their log-count ratios (Wang and Manning, 2012).
+
+    A toxic text has a few telling words among hundreds of common ones. With equal values, the common
+    ones would explain each example away before the telling ones had earned any weight.
+
+    A feature of a single text can teach nothing. Nor can one whose gradients, each at most its value,
+    could never add up to more than the L1 penalty.
+    """
+    occurrences = examples.mapInArrow(_list_features, "feature long, toxic boolean")
+    counts = aggregate(occurrences, ["feature"], in_clean="count_if(NOT toxic)", in_toxic="count_if(toxic)")
+    in_clean, in_toxic, is_intercept = F.col("in_clean"), F.col("in_toxic"), F.col("feature") == _INTERCEPT
+    ratio = F.abs(F.log((in_toxic / prior + ftrl.smoothing) / (in_clean / (1 - prior) + ftrl.smoothing)))
+    can_teach = (in_clean + in_toxic > 1) & (ftrl.epochs * F.greatest(in_clean, in_toxic) * ratio > ftrl.l1)
+    valued = counts.where(is_intercept | can_teach).withColumn("value", F.when(is_intercept, 1.0).otherwise(ratio))
+    found = valued.select("feature", "value").toArrow().sort_by("feature")
+    return found["feature"].to_numpy(), found["value"].to_numpy()
+
+
+def _list_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, _BYTES_AT_ONCE):
-        features, rows = _features(batch["text"])
-        per_text += [distinct(features[own]) for own in positions_by_value(rows).values()]
-        labels += batch["toxic"].to_pylist()
-    if labels:
-        features = _recurring(per_text)
-        examples = [_places_in(features, own)[0] for own in per_text]
-        values = _feature_values(examples, np.array(labels), ftrl.smoothing)
-        values[features == _INTERCEPT] = 1
-        weights = ftrl.fit(examples, np.array(labels), values) * values
-        kept = (weights != 0) | (features == _INTERCEPT)
-        yield pa.record_batch({"feature": features[kept], "weight": weights[kept]})
-
-
-def _recurring(per_text: list[np.ndarray]) -> np.ndarray:
-    """The intercept and the features of several texts, sorted. The rest are most, and can teach nothing."""
-    everything = np.concatenate(per_text)
-    everything.sort()
-    return distinct(np.append(everything[1:][everything[1:] == everything[:-1]], _INTERCEPT))
+        per_text = _features_per_text(batch["text"])
+        labels = np.repeat(batch["toxic"].to_pylist(), list(map(len, per_text)))
+        yield pa.record_batch({"feature": np.concatenate(per_text), "toxic": labels})
+
+
+def _fit_together(
+    examples: DataFrame, n_learners: int, features: np.ndarray, values: np.ndarray, ftrl: Ftrl
+) -> np.ndarray:
+    """The weights of the features, from learners whose states are merged after every epoch."""
+    broadcast = examples.sparkSession.sparkContext.broadcast
+    dealt = examples.repartitionById(n_learners, F.hash("id")).withColumn("id", F.xxhash64("id", "text"))
+    place = partial(_place_features, broadcast(features))
+    # Unlike a staged table, a checkpoint keeps each learner's examples in one partition.
+    placed = dealt.mapInArrow(place, "id long, toxic boolean, places array<int>").checkpoint()
+
+    state, shared_values = np.zeros((2, len(features))), broadcast(values)
+    for epoch in range(ftrl.epochs):
+        start = broadcast(state)
+        learn = partial(_learn_epoch, ftrl, n_learners, shared_values, start)
+        shuffled = placed.sortWithinPartitions(F.xxhash64("id", F.lit(epoch)))
+        changes = shuffled.mapInArrow(learn, "place long, pull double, squares double")
+        merged = aggregate(changes, ["place"], **sums(["pull", "squares"])).toArrow()
+        start.destroy()
+        state[:, merged["place"].to_numpy()] += [merged["pull"].to_numpy(), merged["squares"].to_numpy()]
+    return ftrl.weights(*state)
+
+
+def _place_features(features: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches, _BYTES_AT_ONCE):
+        places = [_places_in(features.value, own)[0] for own in _features_per_text(batch["text"])]
+        column = pa.array([own.astype(np.int32) for own in places], pa.list_(pa.int32()))
+        yield batch.select(["id", "toxic"]).append_column("places", column)
+
+
+def _learn_epoch(
+    ftrl: Ftrl, n_learners: int, values: Broadcast, start: Broadcast, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One learner's share of the change to the state. In the sum of all shares, each gradient counts once."""
+    state = start.value.copy()
+    for batch in batches:
+        examples = (places.values.to_numpy() for places in batch["places"])
+        ftrl.learn(state, zip(examples, batch["toxic"].to_pylist()), values.value, n_learners)
+    changed = np.flatnonzero((state != start.value).any(axis=0))
+    pull, squares = (state[:, changed] - start.value[:, changed]) / n_learners
+    yield pa.record_batch({"place": changed, "pull": pull, "squares": squares})
 
 
 def _places_in(known_features: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -139,17 +198,9 @@ def _places_in(known_features: np.ndarray, features: np.ndarray) -> tuple[np.nda
     return places[is_known], is_known
 
 
-def _feature_values(examples: list[np.ndarray], labels: np.ndarray, smoothing: float) -> np.ndarray:
-    """How unevenly each feature is spread over the classes: its log-count ratio (Wang and Manning, 2012).
-
-    A toxic text has a few telling words among hundreds of common ones. With equal values, the common
-    ones would explain each example away before the telling ones had earned any weight.
-    """
-    in_clean, in_toxic = counts = np.zeros((2, max(map(np.max, examples)) + 1))
-    for present, toxic in zip(examples, labels):
-        counts[int(toxic), present] += 1
-    prior = (labels.sum() + 1) / (len(labels) + 2)
-    return np.abs(np.log((in_toxic / prior + smoothing) / (in_clean / (1 - prior) + smoothing)))
+def _features_per_text(texts: pa.Array) -> list[np.ndarray]:
+    features, rows = _features(texts)
+    return [distinct(features[own]) for own in positions_by_value(rows).values()]
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
