@@ -30,7 +30,9 @@ def edited(text, n_edits, rng):
 
 def test_the_sample_documents_equal_a_comparison_of_all_pairs(spark, small_dir):
     texts = {doc["doc_id"]: doc["text"] for doc in sample_rows(small_dir, "documents")}
-    assert_same_rows(queries.near_duplicate_documents(spark, small_dir), [row[:3] for row in all_pairs_result(texts)])
+    found = queries.near_duplicate_documents(spark, small_dir)
+    assert found.columns == ["doc_id", "n_shingles", "component_id", "n_links"]
+    assert_same_rows(found, all_pairs_result(texts))
 
 
 def test_chains_and_crowds_that_exceed_a_task_lose_and_double_no_link(spark, monkeypatch):

@@ -93,8 +93,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies: those that share at least 80% of their five-word shingles."""
-    return jaccard_join.link_documents(table(spark, data_dir, "documents"))
+    """Each document's group and number of near copies: those that share at least 80% of their five-word shingles."""
+    return jaccard_join.link_documents(table(spark, data_dir, "documents"), count_links=True)
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
