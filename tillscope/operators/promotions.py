@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.lines import any_null, discount_depth, is_promo_line
 from tillscope.functions.numbers import ratio_of_sums, sum_or_zero
+from tillscope.operators.bitsets import mark_pairs
 from tillscope.operators.frames import aggregate, derive, known, stacked, sums
 from tillscope.operators.joins import is_hot, lookup, salted_lookup, tiled_join, with_totals
 from tillscope.schema import ITEM_ATTRIBUTES, NUMBER_COLUMNS, PAIR, PRICE
@@ -144,14 +145,19 @@ def dated_pairs(pairs: DataFrame) -> DataFrame:
 def tag_lines(
     sales: DataFrame, discount_threshold: float = DISCOUNT_THRESHOLD, min_days: int = PROMO_MIN_DAYS
 ) -> DataFrame:
-    """Add to every line its discount depth, its own promotion flag and that of its pair."""
+    """Add to every line its discount depth, its own promotion flag and that of its pair.
+
+    The promoted pairs go to the lines as bits. The lines are shuffled only if not even those fit a task.
+    """
     lines = derive(sales, discount_depth=discount_depth(), is_promo_day=is_promo_line(discount_threshold))
     dated = derive(lines, promo_date="if(is_promo_day, date_of_sale, NULL)")
     days = aggregate(dated, [*PAIR, "promo_date"], _lines="count(*)")
     promoted = (F.count("promo_date") >= min_days) & ~any_null(PAIR)
     pairs = aggregate(days, PAIR, on_promo=promoted, _lines="sum(_lines)")
-    tagged = salted_lookup(lines, pairs.where(F.col("on_promo") | is_hot("_lines")), PAIR, "_lines")
-    return tagged.drop("_lines").fillna(False, subset=["on_promo"])
+    pairs = checkpoint(pairs.where(F.col("on_promo") | is_hot("_lines")))
+    if (tagged := mark_pairs(lines, pairs.where("on_promo"), PAIR, "on_promo")) is not None:
+        return tagged
+    return salted_lookup(lines, pairs, PAIR, "_lines").drop("_lines").fillna(False, subset=["on_promo"])
 
 
 def daily_sales(sales: DataFrame, discount_threshold: float = DISCOUNT_THRESHOLD) -> DataFrame:
