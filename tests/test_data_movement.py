@@ -6,7 +6,7 @@ import pytest
 
 from tests.builders import day, lines, sales
 from tests.comparing import assert_same_rows
-from tillscope.operators import joins, promotions
+from tillscope.operators import bitsets, health, joins, promotions
 
 SHUFFLE_JOIN = "SortMergeJoin|ShuffledHashJoin"
 
@@ -26,3 +26,26 @@ def test_lines_learn_of_their_pairs_promotion_in_place_while_its_bits_fit(spark,
     assert bool(re.search(SHUFFLE_JOIN, plan_of(tagged))) == shuffled
     expected = [(store, item, status.get((store, item), False)) for store, item, *_ in rows]
     assert_same_rows(tagged.select("store_name", "item_code", "on_promo"), expected)
+
+
+@pytest.fixture
+def few_repeats(spark):
+    """2,000 keys, of which 100 have an exact copy and 100 a further sale from another supplier."""
+    rows = [(f"I{n % 20}", day(1 + n // 20), 100, "V1") for n in range(2000)]
+    rows += rows[:100] + [(item, date, 50, "V2") for item, date, *_ in rows[100:200]]
+    return sales(spark, lines("item_code date_of_sale total_sales supplier", *rows))
+
+
+def test_suspects_are_all_repeats_and_few_others(few_repeats):
+    marked = bitsets.mark_suspects(few_repeats, health.NATURAL_KEY, "suspect").collect()
+    assert all(line.suspect for line in marked if line.date_of_sale <= day(10))
+    assert len(marked) == 2200 and sum(line.suspect for line in marked) < 500
+
+
+@pytest.mark.parametrize("limit", [0, 200, 5000])
+def test_duplicates_are_exact_however_crowded_the_bits(few_repeats, monkeypatch, limit):
+    monkeypatch.setattr(joins, "_MAX_HASH_TABLE_BYTES", limit)
+    keys = health.duplicate_keys(few_repeats)
+    assert not re.search(SHUFFLE_JOIN, plan_of(keys))
+    assert_same_rows(keys.select("n_lines", "n_distinct_lines"), [(2, 1), (2, 2)] * 100)
+    assert_same_rows(health.flag_lines(few_repeats).groupBy("dup_key").count(), [(True, 400), (False, 1800)])

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.functions.lines import is_true
+from tillscope.functions.lines import hash_of, is_true
 from tillscope.operators.frames import Expression, aggregate, derive, known
 from tillscope.operators.joins import hash_table_limit, join_strategy
 from tillscope.operators.ranking import ascending, ranked
@@ -16,6 +16,9 @@ _BLOCK_WORDS = 16
 _BLOCK_BITS = 64 * _BLOCK_WORDS
 _BLOCK_BYTES = 8 * _BLOCK_WORDS + 64
 
+# With so many bits for each repeated key, about 3% of the other rows are taken for repeats.
+_BITS_PER_KEY = 32
+
 _BLOCK = f"_bit div {_BLOCK_BITS}"
 _WORD = f"int(shiftright(_bit, 6) & {_BLOCK_WORDS - 1})"
 _MASK = "shiftleft(1L, int(_bit & 63))"
@@ -25,7 +28,8 @@ def _pack(rows: DataFrame, bit: Expression) -> DataFrame:
     """The blocks in which each row's `bit` is set."""
     placed = derive(derive(rows, _bit=bit), _block=_BLOCK, _word=_WORD, _mask=_MASK)
     words = ", ".join(f"bit_or(if(_word = {word}, _mask, 0L))" for word in range(_BLOCK_WORDS))
-    return aggregate(placed, ["_block"], _words=f"array({words})")
+    # Scattered bits would otherwise make every task send a nearly empty copy of every block.
+    return aggregate(placed.repartition("_block"), ["_block"], _words=f"array({words})")
 
 
 def _mark(rows: DataFrame, blocks: DataFrame, bit: Expression, flag: str) -> DataFrame:
@@ -56,3 +60,17 @@ def mark_pairs(rows: DataFrame, pairs: DataFrame, keys: Sequence[str], flag: str
     if blocks.count() * _BLOCK_BYTES > hash_table_limit(rows.sparkSession):
         return None
     return _mark(numbered(rows), blocks, bit, flag).drop("_x", "_y")
+
+
+def mark_suspects(rows: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+    """Add `flag`: true for every row that shares its `keys` with another, null equal to null, and for a few more.
+
+    Only hashes of the keys are shuffled, so an exact count can follow on the suspects alone. The bits never
+    outgrow a broadcast; when they get crowded, there are more suspects. This reads `rows` twice.
+    """
+    hashes = aggregate(rows, [hash_of(keys).alias("_hash")], _rows="count(*)")
+    repeated = checkpoint(hashes.where("_rows > 1").select("_hash"))
+    most_bits = hash_table_limit(rows.sparkSession) // _BLOCK_BYTES * _BLOCK_BITS
+    n_bits = F.lit(max(1, min(_BITS_PER_KEY * repeated.count(), most_bits)))
+    blocks = checkpoint(_pack(repeated, F.pmod("_hash", n_bits)))
+    return _mark(rows, blocks, F.pmod(hash_of(keys), n_bits), flag)

@@ -15,6 +15,7 @@ from tillscope.concurrency import run_together
 from tillscope.functions.dates import month_start
 from tillscope.functions.lines import any_null, hash_of, line_issues
 from tillscope.functions.numbers import double, round_half_even
+from tillscope.operators.bitsets import mark_suspects
 from tillscope.operators.frames import aggregate, derive, known, named, sums
 from tillscope.operators.joins import lookup, salted_lookup, with_totals
 from tillscope.schema import PAIR, STANDARD_COLUMNS, STORE_DAY
@@ -80,12 +81,18 @@ def _with_duplicate_key(sales: DataFrame, by_barcode: Column | None = None) -> D
     )
 
 
+def _with_suspects(sales: DataFrame, by_barcode: Column | None = None) -> DataFrame:
+    """Add the duplicate key, and `_suspect`, which is false only for lines that are alone on it."""
+    return mark_suspects(_with_duplicate_key(sales, by_barcode), _DUPLICATE_KEY, "_suspect")
+
+
 def flag_lines(sales: DataFrame, extreme_price_factor: float = EXTREME_PRICE_FACTOR) -> DataFrame:
     """Add the five flags to every line. All lines that share a key are duplicates, the first too."""
-    keyed = _with_duplicate_key(sales)
-    repeated = aggregate(keyed, _DUPLICATE_KEY, _lines="count(*)").where("_lines > 1")
+    keyed = _with_suspects(sales)
+    suspects, others = keyed.where("_suspect"), keyed.where("NOT _suspect")
+    repeated = aggregate(suspects, _DUPLICATE_KEY, _lines="count(*)").where("_lines > 1")
     flagged = derive(
-        salted_lookup(keyed, repeated, _DUPLICATE_KEY, "_lines"),
+        salted_lookup(suspects, repeated, _DUPLICATE_KEY, "_lines").unionByName(others, allowMissingColumns=True),
         dup_key="_lines IS NOT NULL",
         **line_issues(extreme_price_factor),
     )
@@ -236,7 +243,7 @@ def monthly_store_health(sales: DataFrame, extreme_price_factor: float = EXTREME
 
 def duplicate_keys(sales: DataFrame) -> DataFrame:
     """The natural keys that several lines share; one distinct line means they are exact copies."""
-    repeated = aggregate(sales, NATURAL_KEY, n_lines="count(*)").where("n_lines > 1")
-    lines = salted_lookup(sales.select(*STANDARD_COLUMNS), repeated, NATURAL_KEY, "n_lines")
-    distinct_lines = known(lines, ["n_lines"]).distinct()
-    return aggregate(distinct_lines, [*NATURAL_KEY, "n_lines"], n_distinct_lines="count(*)")
+    suspects = mark_suspects(sales, NATURAL_KEY, "_suspect").where("_suspect")
+    distinct_lines = aggregate(suspects, STANDARD_COLUMNS, _copies="count(*)")
+    keys = aggregate(distinct_lines, NATURAL_KEY, n_lines="sum(_copies)", n_distinct_lines="count(*)")
+    return keys.where("n_lines > 1")
