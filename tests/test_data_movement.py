@@ -7,6 +7,7 @@ import pytest
 from tests.builders import day, lines, sales
 from tests.comparing import assert_same_rows
 from tillscope.operators import bitsets, health, joins, promotions
+from tillscope.plans.history import SalesHistory
 
 SHUFFLE_JOIN = "SortMergeJoin|ShuffledHashJoin"
 
@@ -49,3 +50,18 @@ def test_duplicates_are_exact_however_crowded_the_bits(few_repeats, monkeypatch,
     assert not re.search(SHUFFLE_JOIN, plan_of(keys))
     assert_same_rows(keys.select("n_lines", "n_distinct_lines"), [(2, 1), (2, 2)] * 100)
     assert_same_rows(health.flag_lines(few_repeats).groupBy("dup_key").count(), [(True, 400), (False, 1800)])
+
+
+def test_the_first_lines_of_a_history_are_stored_without_a_sort(spark, tmp_path, executed_plans):
+    dates = [day(n) for n in (40, 3, 35, 1, 2)]
+    history = SalesHistory(spark, tmp_path)
+    history.start_from(sales(spark, lines("date_of_sale", *zip(dates))).coalesce(1))
+
+    assert executed_plans and "Sort" not in "".join(executed_plans)
+    assert_same_rows(history.read().select("date_of_sale"), list(zip(dates)))
+    assert len(list(tmp_path.glob("settled/month=*/*.parquet"))) == 2
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_days_added_up_in_place_equal_shuffled_ones(few_repeats):
+    assert_same_rows(promotions.day_totals(few_repeats, in_place=True), promotions.day_totals(few_repeats))

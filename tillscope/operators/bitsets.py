@@ -74,3 +74,13 @@ def mark_suspects(rows: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     n_bits = F.lit(max(1, min(_BITS_PER_KEY * repeated.count(), most_bits)))
     blocks = checkpoint(_pack(repeated, F.pmod("_hash", n_bits)))
     return _mark(rows, blocks, F.pmod(hash_of(keys), n_bits), flag)
+
+
+def combine_repeats(rows: DataFrame, keys: Sequence[str], /, **measures: Expression) -> DataFrame:
+    """`aggregate` for keys that seldom repeat: a row that is alone on its key passes through without a shuffle.
+
+    Each measure must be named after a column, and give that column's value for a group of one row.
+    """
+    marked = mark_suspects(rows, keys, "_suspect")
+    alone = marked.where("NOT _suspect").select(*keys, *measures)
+    return aggregate(marked.where("_suspect"), keys, **measures).unionByName(alone)

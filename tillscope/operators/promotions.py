@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.lines import any_null, discount_depth, is_promo_line
-from tillscope.functions.numbers import ratio_of_sums, sum_or_zero
-from tillscope.operators.bitsets import mark_pairs
-from tillscope.operators.frames import aggregate, derive, known, stacked, sums
+from tillscope.functions.numbers import ratio_of_sums
+from tillscope.operators.bitsets import combine_repeats, mark_pairs
+from tillscope.operators.frames import aggregate, derive, known, named, stacked, sums
 from tillscope.operators.joins import is_hot, lookup, salted_lookup, tiled_join, with_totals
 from tillscope.schema import ITEM_ATTRIBUTES, NUMBER_COLUMNS, PAIR, PRICE
 from tillscope.settings import DISCOUNT_THRESHOLD, PROMO_MIN_DAYS
@@ -55,22 +55,26 @@ _LINE_TOTALS = ("units", "price_sum", "price_n", "rrp_sum", "rrp_n", "depth_sum"
 _DAY_PRICE_TOTALS = ("baseline_price_sum", "baseline_price_n", "promo_price_sum", "promo_price_n")
 
 
-def day_totals(sales: DataFrame, discount_threshold: float = DISCOUNT_THRESHOLD) -> DataFrame:
-    """Totals per store, item and date. Lines without a store or date form groups of their own."""
-    lines = derive(sales, depth=discount_depth(), promo=is_promo_line(discount_threshold))
-    days = aggregate(
-        known(lines, ["item_code"]),
-        PAIR_DAY,
-        units=sum_or_zero("quantity"),
-        revenue=sum_or_zero("total_sales"),
-        promo="bool_or(promo)",
-        price_sum=f"sum({PRICE})",
-        price_n=f"count({PRICE})",
-        rrp_sum="sum(rrp)",
-        rrp_n="count(rrp)",
-        depth_sum="sum(depth)",
-        depth_n="count(depth)",
-    )
+def day_totals(sales: DataFrame, discount_threshold: float = DISCOUNT_THRESHOLD, in_place: bool = False) -> DataFrame:
+    """Totals per store, item and date. Lines without a store or date form groups of their own.
+
+    With `in_place`, a day of one line is not shuffled, for the price of two more scans. That pays when
+    a long history is added up per pair next, as each task can then do so for its own days first.
+    """
+    own_totals = {
+        "units": "coalesce(quantity, 0)",
+        "revenue": "coalesce(total_sales, 0)",
+        "promo": is_promo_line(discount_threshold),
+        "price_sum": PRICE,
+        "price_n": f"bigint({PRICE} IS NOT NULL)",
+        "rrp_sum": "rrp",
+        "rrp_n": "bigint(rrp IS NOT NULL)",
+        "depth_sum": "depth",
+        "depth_n": "bigint(depth IS NOT NULL)",
+    }
+    lines = derive(known(sales, ["item_code"]), depth=discount_depth()).select(*PAIR_DAY, *named(own_totals))
+    add_up = combine_repeats if in_place else aggregate
+    days = add_up(lines, PAIR_DAY, **(sums(own_totals) | {"promo": "bool_or(promo)"}))
     return derive(days, price="try_divide(price_sum, price_n)", rrp="try_divide(rrp_sum, rrp_n)")
 
 
@@ -160,9 +164,9 @@ def tag_lines(
     return salted_lookup(lines, pairs, PAIR, "_lines").drop("_lines").fillna(False, subset=["on_promo"])
 
 
-def daily_sales(sales: DataFrame, discount_threshold: float = DISCOUNT_THRESHOLD) -> DataFrame:
+def daily_sales(sales: DataFrame, discount_threshold: float = DISCOUNT_THRESHOLD, in_place: bool = False) -> DataFrame:
     """Net units, plain mean prices and promotion status per store, item and date with lines."""
-    days = day_totals(known(sales, PAIR_DAY), discount_threshold)
+    days = day_totals(known(sales, PAIR_DAY), discount_threshold, in_place)
     return days.select(*PAIR_DAY, "units", "price", "rrp", "promo")
 
 

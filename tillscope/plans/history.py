@@ -104,8 +104,9 @@ class UpliftTable:
     def start_from(self, history: SalesHistory) -> None:
         """Store the uplift of the whole history, unless an earlier run has done so."""
         if not self._table.versions():
-            days = self._days(history.read())
-            self._table.write(self._table.difference(days, days.limit(0)), 0)
+            with temporary_checkpoints(self._table.spark, "first-uplift"):
+                days = self._days(history.read(), in_place=True)
+                self._table.write(self._table.difference(days, days.limit(0)), 0)
 
     @staticmethod
     def is_kept(spark: SparkSession, folder: str) -> bool:
@@ -125,10 +126,11 @@ class UpliftTable:
         change = self._table.difference(self._days(new_lines), self._days(old_lines))
         return self._table.prepare(change, self._table.versions()[-1] + 1)
 
-    def _days(self, lines: DataFrame) -> DataFrame:
+    def _days(self, lines: DataFrame, in_place: bool = False) -> DataFrame:
         counts = {"baseline_days_count": "int(NOT promo)", "promo_days_count": "int(promo)"}
         units = exact_parts(baseline="if(promo, 0, units)", promo="if(promo, units, 0)")
-        return daily_sales(with_unit_price(lines), self._discount_threshold).select(*PAIR, *named(counts | units))
+        days = daily_sales(with_unit_price(lines), self._discount_threshold, in_place)
+        return days.select(*PAIR, *named(counts | units))
 
 
 def arrival_batches(deliveries: DataFrame, count: int) -> list[DataFrame]:

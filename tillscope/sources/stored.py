@@ -5,7 +5,8 @@ They are plain folders that any tool can read. One job at a time may write to a
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,10 @@ from tillscope.operators.joins import KeySet
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A task writes to this many partitions side by side. If it meets more, Spark sorts the rest of its rows.
+_OPEN_FILES = 64
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -44,6 +49,19 @@ def pin_settings(spark: SparkSession, path: str, **settings: object) -> None:
         raise ValueError(f"{path} holds {pinned}; use a new folder for {wanted}")
 
 
+@contextmanager
+def _open_file_per_partition(spark: SparkSession) -> Iterator[None]:
+    """Let the block's writes stream rows into their partitions unsorted, unless the session has its own limit."""
+    if spark.conf.get(_OPEN_FILES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_OPEN_FILES_SETTING)
+
+
 class StoredTable:
     """A partitioned table whose updates survive a stop at any moment.
 
@@ -156,7 +174,9 @@ class StoredTable:
         if shuffle:
             # Rebalancing gathers small partitions into one file and splits large ones over tasks.
             placed = placed.hint("rebalance", name)
-        if self._partitioning.source in columns:
-            placed = placed.sortWithinPartitions(*levels, self._partitioning.source)
+            if self._partitioning.source in columns:
+                placed = placed.sortWithinPartitions(*levels, self._partitioning.source)
         writer = placed.write.mode("overwrite").option("partitionOverwriteMode", mode)
-        writer.partitionBy(*levels).parquet(self.path)
+        # An input split unpacks to many times its size, so sorting it would spill every row to disk.
+        with nullcontext() if shuffle else _open_file_per_partition(placed.sparkSession):
+            writer.partitionBy(*levels).parquet(self.path)
