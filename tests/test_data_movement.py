@@ -4,10 +4,12 @@ import re
 
 import pytest
 
-from tests.builders import day, lines, sales
+from tests.builders import day, delivery, frame, lines, sales
 from tests.comparing import assert_same_rows
 from tillscope.operators import bitsets, health, joins, promotions
+from tillscope.operators.deliveries import current_lines
 from tillscope.plans.history import SalesHistory
+from tillscope.schema import DELIVERY_SCHEMA
 
 SHUFFLE_JOIN = "SortMergeJoin|ShuffledHashJoin"
 
@@ -65,3 +67,11 @@ def test_the_first_lines_of_a_history_are_stored_without_a_sort(spark, tmp_path,
 
 def test_days_added_up_in_place_equal_shuffled_ones(few_repeats):
     assert_same_rows(promotions.day_totals(few_repeats, in_place=True), promotions.day_totals(few_repeats))
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_delivered_lines_are_not_shuffled_again_to_meet_their_version(spark):
+    old, new = delivery(1, 0, lines("item_code", ["old"])), delivery(2, 1, lines("item_code", ["new"]))
+    current = current_lines(frame(spark, old + new + new, DELIVERY_SCHEMA))
+    assert not re.search(SHUFFLE_JOIN, plan_of(current))
+    assert_same_rows(current.select("item_code"), [["new"]])

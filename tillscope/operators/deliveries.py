@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.operators.frames import aggregate
-from tillscope.operators.joins import lookup
+from tillscope.operators.joins import lookup, measured
 from tillscope.schema import STORE_DAY
 
 # A later sending wins; of two sent at the same moment, the one that arrived last.
@@ -19,6 +19,6 @@ def current_lines(deliveries: DataFrame) -> DataFrame:
     """
     versions = deliveries.select(*STORE_DAY, *VERSION).distinct()
     newest = aggregate(versions, STORE_DAY, newest=F.max(F.struct(*VERSION)))
-    winners = newest.select(*STORE_DAY, "newest.*")
+    winners = measured(newest.select(*STORE_DAY, "newest.*"))
     # Replays go first, so that a line repeated a million times is one row in the join.
     return lookup(deliveries.distinct(), winners, [*STORE_DAY, *VERSION], "inner")
