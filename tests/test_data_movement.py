@@ -75,3 +75,12 @@ def test_delivered_lines_are_not_shuffled_again_to_meet_their_version(spark):
     current = current_lines(frame(spark, old + new + new, DELIVERY_SCHEMA))
     assert not re.search(SHUFFLE_JOIN, plan_of(current))
     assert_same_rows(current.select("item_code"), [["new"]])
+
+
+@pytest.mark.parametrize("limit", [0, 5000])
+def test_health_counts_hashes_before_it_holds_any_key_as_text(few_repeats, monkeypatch, executed_plans, limit):
+    monkeypatch.setattr(joins, "_MAX_HASH_TABLE_BYTES", limit)
+    scores = health.health_by(few_repeats, ["supplier"])
+
+    assert not re.search(r"keys=\[[^]]*date_of_sale", "".join(executed_plans))
+    assert_same_rows(scores.select("supplier", "rows", "dup_rate"), [("V1", 2100, 0.1429), ("V2", 100, 1.0)])

@@ -56,7 +56,7 @@ NATURAL_KEY = (*STORE_DAY, "item_code")
 
 _DUPLICATE_KEY = (*STORE_DAY, "_item", "_item_name")
 _EXACT_RATES = {rate: f"{flag} / rows" for flag, rate in RATE_OF_FLAG.items()}
-_LINE_COUNTS = {"rows": "count(*)", **{flag: f"count_if({flag})" for flag in LINE_FLAGS}}
+_LINE_COUNTS = {"rows": "count(*)", **{flag: f"count_if({flag})" for flag in (*LINE_FLAGS, "_suspect")}}
 # Merging partial variances can leave a trace above 0 even when all values are equal.
 _RRP_STD = "CASE WHEN min(rrp) < max(rrp) THEN stddev_samp(rrp) WHEN count(rrp) > 1 THEN 0 END"
 
@@ -71,19 +71,16 @@ def lacks_natural_key(sales: DataFrame) -> bool:
     return not sales.where(any_null(NATURAL_KEY)).isEmpty()
 
 
-def _with_duplicate_key(sales: DataFrame, by_barcode: Column | None = None) -> DataFrame:
+def _with_suspects(sales: DataFrame, by_barcode: Column | None = None) -> DataFrame:
+    """Add the duplicate key, and `_suspect`, which is false only for lines that are alone on it."""
     if by_barcode is None:
         by_barcode = F.lit(lacks_natural_key(sales))
-    return derive(
+    keyed = derive(
         sales.withColumn("_by_barcode", by_barcode),
         _item="if(_by_barcode, item_barcode, item_code)",
         _item_name="if(_by_barcode, description, '')",
     )
-
-
-def _with_suspects(sales: DataFrame, by_barcode: Column | None = None) -> DataFrame:
-    """Add the duplicate key, and `_suspect`, which is false only for lines that are alone on it."""
-    return mark_suspects(_with_duplicate_key(sales, by_barcode), _DUPLICATE_KEY, "_suspect")
+    return mark_suspects(keyed, _DUPLICATE_KEY, "_suspect")
 
 
 def flag_lines(sales: DataFrame, extreme_price_factor: float = EXTREME_PRICE_FACTOR) -> DataFrame:
@@ -105,15 +102,16 @@ def count_flags(lines: DataFrame, by: Sequence[str], by_barcode: Column | None =
     The lines carry their `line_issues`, and `by_barcode` sets the duplicate key. The counts add up, so
     coarser groups can be summed from finer ones.
     """
-    counted = _with_duplicates(aggregate(lines, by, **_LINE_COUNTS), _alone_on_key(lines, by, by_barcode), by)
+    keyed = _with_suspects(lines, by_barcode)
+    counted = _with_duplicates(aggregate(keyed, by, **_LINE_COUNTS), _alone_on_key(keyed, by), by)
     return counted.select(*by, "rows", *FLAGS)
 
 
-def _alone_on_key(lines: DataFrame, by: Sequence[str], by_barcode: Column | None) -> DataFrame:
-    """Per group, the number of its lines that share their key with no other line of the table."""
+def _alone_on_key(keyed: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group, the number of its suspects that share their key with no other line of the table."""
     tags = _group_tags(by)
     keys = aggregate(
-        _with_duplicate_key(lines, by_barcode),
+        keyed.where("_suspect"),
         _DUPLICATE_KEY,
         _lines="count(*)",
         **{name: F.max(half) for name, half in tags.items()},
@@ -122,11 +120,11 @@ def _alone_on_key(lines: DataFrame, by: Sequence[str], by_barcode: Column | None
 
 
 def _with_duplicates(groups: DataFrame, alone: DataFrame, by: Sequence[str]) -> DataFrame:
-    """No flag is joined back to the lines: a group's duplicates are its rows less those alone on their key."""
+    """No flag is joined back to the lines: a group's duplicates are its suspects less those alone on their key."""
     tags = _group_tags(by)
     key = [*(name for name in by if name in STORE_DAY), *tags]
     both = lookup(groups.select("*", *named(tags)), aggregate(alone, key, _alone="sum(_alone)"), key)
-    return derive(both, dup_key="rows - coalesce(_alone, 0)")
+    return derive(both, dup_key="_suspect - coalesce(_alone, 0)")
 
 
 def _group_tags(by: Sequence[str]) -> dict[str, Column]:
@@ -193,24 +191,37 @@ def health_by_each(
 ) -> list[DataFrame]:
     """Health scores for several groupings at once. Lines are flagged on the whole table before it is grouped.
 
-    One scan counts the flags, measures the recommended prices and tells which duplicate key applies. A second
-    looks for duplicates under that key.
+    Once `lacks_natural_key` has told which duplicate key applies, one scan finds the suspects by hash. A second
+    counts the flags, measures the recommended prices and counts the lines on each suspect's exact key.
     """
     names = list(dict.fromkeys(name for by in groupings for name in by))
-    lines = derive(sales, **line_issues(extreme_price_factor), _keyless=any_null(NATURAL_KEY), _code="item_code")
-    measures = {**_LINE_COUNTS, "_keyless": "count_if(_keyless)"}
+    tags = _group_tags(names)
+    lines = derive(
+        _with_suspects(sales),
+        **line_issues(extreme_price_factor),
+        **{name: F.when(F.col("_suspect"), half) for name, half in tags.items()},
+        _code="item_code",
+        _key=F.when(F.col("_suspect"), F.struct(*_DUPLICATE_KEY)),
+    )
     grouping = F.array(*(F.grouping(name) == 0 for name in names))
-    items = lines.groupingSets([[*by, "_code"] for by in groupings], *names, "_code").agg(
-        *named({**measures, "rrp_std": _RRP_STD, "_grouping": grouping})
+    sets = [*([*by, "_code"] for by in groupings), ["_key"]]
+    items_and_keys = lines.groupingSets(sets, *names, "_code", "_key").agg(
+        *named({**_LINE_COUNTS, **{name: F.max(name) for name in tags}, "rrp_std": _RRP_STD, "_grouping": grouping})
+    )
+    # A key with one line goes on under that line's groups, to be taken off their suspects.
+    owned = derive(
+        items_and_keys.where("_key IS NULL OR rows = 1"),
+        **{name: f"if(_key IS NULL, NULL, {name})" for name in tags},
+        **{name: f"coalesce({name}, _key.{name})" for name in names if name in STORE_DAY},
     )
     spread = "avg(rrp_std) FILTER (WHERE _code IS NOT NULL)"
-    groups = checkpoint(aggregate(items, ["_grouping", *names], **sums(measures), avg_rrp_std=spread))
-    alone = _alone_on_key(sales, names, F.lit(not groups.where("_keyless > 0").isEmpty()))
-    if len(groupings) > 1:
-        alone = checkpoint(alone)
+    groups = checkpoint(
+        aggregate(owned, ["_grouping", *names, *tags], **sums(_LINE_COUNTS), avg_rrp_std=spread, _alone="count(_key)")
+    )
+    alone = groups.where("_alone > 0")
 
     def score(by: Sequence[str]) -> DataFrame:
-        own = groups.where(F.col("_grouping") == F.lit([name in by for name in names]))
+        own = groups.where(F.col("_grouping") == F.lit([name in by for name in names])).drop("_alone", *tags)
         return score_groups(_with_duplicates(own, alone, by), by)
 
     return run_together(sales.sparkSession, [partial(score, by) for by in groupings])
