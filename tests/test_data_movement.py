@@ -6,7 +6,7 @@ import pytest
 
 from tests.builders import day, delivery, frame, lines, sales
 from tests.comparing import assert_same_rows
-from tillscope.operators import bitsets, health, joins, promotions
+from tillscope.operators import bitsets, health, joins, promotions, reports
 from tillscope.operators.deliveries import current_lines
 from tillscope.plans.history import SalesHistory
 from tillscope.schema import DELIVERY_SCHEMA
@@ -84,3 +84,12 @@ def test_health_counts_hashes_before_it_holds_any_key_as_text(few_repeats, monke
 
     assert not re.search(r"keys=\[[^]]*date_of_sale", "".join(executed_plans))
     assert_same_rows(scores.select("supplier", "rows", "dup_rate"), [("V1", 2100, 0.1429), ("V2", 100, 1.0)])
+
+
+def test_suppliers_are_ranked_under_the_barcode_key_without_holding_every_key(spark, executed_plans):
+    rows = [(None, str(n), "V1" if n else "V2") for n in range(200)] + [(None, "0", "V3"), (None, "x", "V3")]
+    scores = health.health_by(sales(spark, lines("item_code item_barcode supplier", *rows)), ["supplier"])
+    ranking = reports.supplier_ranking(scores).select("position", "supplier", "dup_rate")
+
+    assert not re.search(r"keys=\[[^]]*date_of_sale", "".join(executed_plans))
+    assert_same_rows(ranking, [(1, "V2", 1.0), (2, "V3", 0.5), (3, "V1", 0.0)])
