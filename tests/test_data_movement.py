@@ -18,6 +18,13 @@ def plan_of(table):
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_shuffled(node):
+    """The rows that went through the shuffles of a plan that has run without adaptive execution."""
+    written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+    below = sum(rows_shuffled(children.apply(n)) for n in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
 @pytest.mark.parametrize(("limit", "shuffled"), [(10_000, False), (100, True)])
 def test_lines_learn_of_their_pairs_promotion_in_place_while_its_bits_fit(spark, monkeypatch, limit, shuffled):
     monkeypatch.setattr(joins, "_MAX_HASH_TABLE_BYTES", limit)
@@ -93,3 +100,11 @@ def test_suppliers_are_ranked_under_the_barcode_key_without_holding_every_key(sp
 
     assert not re.search(r"keys=\[[^]]*date_of_sale", "".join(executed_plans))
     assert_same_rows(ranking, [(1, "V2", 1.0), (2, "V3", 0.5), (3, "V1", 0.0)])
+
+
+def test_days_of_one_line_reach_their_pair_without_a_shuffle_of_their_own(few_repeats, set_conf):
+    set_conf({"spark.sql.adaptive.enabled": "false"})
+    pairs = promotions.pair_totals(few_repeats).select("promo_days_count", "baseline_days_count", "units")
+
+    assert_same_rows(pairs.collect(), [(5, 95, 110.0)] * 20)
+    assert 0 < rows_shuffled(pairs._jdf.queryExecution().executedPlan()) < 1000

@@ -79,12 +79,15 @@ def day_totals(sales: DataFrame, discount_threshold: float = DISCOUNT_THRESHOLD,
 
 
 def pair_totals(
-    sales: DataFrame, discount_threshold: float = DISCOUNT_THRESHOLD, min_days: int = PROMO_MIN_DAYS
+    sales: DataFrame,
+    discount_threshold: float = DISCOUNT_THRESHOLD,
+    min_days: int = PROMO_MIN_DAYS,
+    in_place: bool = True,
 ) -> DataFrame:
     """Uplift, promotion status and line totals per store and item, with a row for storeless lines."""
     # Lines without a store or date add to the line totals, but are neither kind of day.
     days = derive(
-        day_totals(sales, discount_threshold),
+        day_totals(sales, discount_threshold, in_place),
         promo="CASE WHEN store_name IS NOT NULL AND date_of_sale IS NOT NULL THEN promo END",
     )
     pairs = aggregate(
@@ -109,7 +112,7 @@ def _pair_status(sales: DataFrame, discount_threshold: float, min_days: int) ->
     Full-price lines lose their date, so they collapse to one row per pair before the shuffle.
     """
     promo_date = F.when(is_promo_line(discount_threshold), F.col("date_of_sale"))
-    return pair_totals(sales.withColumn("date_of_sale", promo_date), discount_threshold, min_days)
+    return pair_totals(sales.withColumn("date_of_sale", promo_date), discount_threshold, min_days, in_place=False)
 
 
 def _status_totals(pairs: DataFrame) -> DataFrame:
