@@ -8,8 +8,10 @@ from tests.builders import day, delivery, frame, lines, sales
 from tests.comparing import assert_same_rows
 from tillscope.operators import bitsets, health, joins, promotions, reports
 from tillscope.operators.deliveries import current_lines
+from tillscope.plans import analytics, audit
 from tillscope.plans.history import SalesHistory
 from tillscope.schema import DELIVERY_SCHEMA
+from tillscope.settings import Settings
 
 SHUFFLE_JOIN = "SortMergeJoin|ShuffledHashJoin"
 
@@ -108,3 +110,12 @@ def test_days_of_one_line_reach_their_pair_without_a_shuffle_of_their_own(few_re
 
     assert_same_rows(pairs.collect(), [(5, 95, 110.0)] * 20)
     assert 0 < rows_shuffled(pairs._jdf.queryExecution().executedPlan()) < 1000
+
+
+def test_an_audited_run_groups_only_suspects_by_day(few_repeats, tmp_path, executed_plans):
+    settings = Settings(focal_pattern="V1")
+    account = audit.line_account(few_repeats, analytics.analyse(few_repeats, str(tmp_path), settings), settings)
+
+    by_day = [plan for plan in executed_plans if re.search(r"keys=\[[^]]*date_of_sale", plan)]
+    assert by_day and all(re.search("Filter.*_words", plan) for plan in by_day)
+    assert_same_rows(account.select("lines_loaded", "lines_used"), [(2200, 2200)] * 5)
