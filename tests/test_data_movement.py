@@ -3,11 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import day, delivery, frame, lines, sales
 from tests.comparing import assert_same_rows
 from tillscope.operators import bitsets, health, joins, promotions, reports
 from tillscope.operators.deliveries import current_lines
+from tillscope.operators.frames import aggregate
 from tillscope.plans import analytics, audit
 from tillscope.plans.history import SalesHistory
 from tillscope.schema import DELIVERY_SCHEMA
@@ -104,6 +106,24 @@ def test_suppliers_are_ranked_under_the_barcode_key_without_holding_every_key(sp
     assert_same_rows(ranking, [(1, "V2", 1.0), (2, "V3", 0.5), (3, "V1", 0.0)])
 
 
+@pytest.mark.parametrize("n_lines", [2000, 8000])
+def test_a_task_counts_no_more_hashes_when_the_table_grows(spark, monkeypatch, n_lines):
+    held = []
+
+    def watched_aggregate(rows, by, **measures):
+        held.extend(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+        return aggregate(rows, by, **measures)
+
+    monkeypatch.setattr(bitsets, "_HASHES_PER_TASK", 200, raising=False)
+    monkeypatch.setattr(bitsets, "aggregate", watched_aggregate)
+    rows = [(f"I{n}", "V1") for n in range(n_lines)] + [(f"I{n}", "V2") for n in range(n_lines // 100)]
+    scores = health.health_by(sales(spark, lines("item_code supplier", *rows)).coalesce(1), ["supplier"])
+
+    assert max(held) < 300
+    ranking = reports.supplier_ranking(scores).select("position", "supplier", "dup_rate")
+    assert_same_rows(ranking, [(1, "V2", 1.0), (2, "V1", 0.01)])
+
+
 def test_days_of_one_line_reach_their_pair_without_a_shuffle_of_their_own(few_repeats, set_conf):
     set_conf({"spark.sql.adaptive.enabled": "false"})
     pairs = promotions.pair_totals(few_repeats).select("promo_days_count", "baseline_days_count", "units")

@@ -1,6 +1,7 @@
 """Sets of keys packed into bits, small enough to send to every task so that the rows can stay where they are."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ _BLOCK_BYTES = 8 * _BLOCK_WORDS + 64
 
 # With so many bits for each repeated key, about 3% of the other rows are taken for repeats.
 _BITS_PER_KEY = 32
+# With so many possible hashes for each row, 0.1% of the rows share theirs by chance. Longer ones only cost bytes.
+_HASHES_PER_ROW = 1024
+_HASHES_PER_TASK = 500_000
 
 _BLOCK = f"_bit div {_BLOCK_BITS}"
 _WORD = f"int(shiftright(_bit, 6) & {_BLOCK_WORDS - 1})"
@@ -66,14 +70,18 @@ def mark_suspects(rows: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add `flag`: true for every row that shares its `keys` with another, null equal to null, and for a few more.
 
     Only hashes of the keys are shuffled, so an exact count can follow on the suspects alone. The bits never
-    outgrow a broadcast; when they get crowded, there are more suspects. This reads `rows` twice.
+    outgrow a broadcast; when they get crowded, there are more suspects. This counts `rows`, then reads them twice.
     """
-    hashes = aggregate(rows, [hash_of(keys).alias("_hash")], _rows="count(*)")
-    repeated = checkpoint(hashes.where("_rows > 1").select("_hash"))
+    n_rows = max(1, rows.count())
+    key_hash = F.pmod(hash_of(keys), F.lit(_HASHES_PER_ROW * n_rows))
+    n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, ceil(n_rows / _HASHES_PER_TASK))
+    # Few keys repeat, so counting before the shuffle would hold a whole input split in memory and save little.
+    hashes = rows.select(key_hash.alias("_hash")).repartition(n_tasks, "_hash")
+    repeated = checkpoint(aggregate(hashes, ["_hash"], _rows="count(*)").where("_rows > 1").select("_hash"))
     most_bits = hash_table_limit(rows.sparkSession) // _BLOCK_BYTES * _BLOCK_BITS
     n_bits = F.lit(max(1, min(_BITS_PER_KEY * repeated.count(), most_bits)))
     blocks = checkpoint(_pack(repeated, F.pmod("_hash", n_bits)))
-    return _mark(rows, blocks, F.pmod(hash_of(keys), n_bits), flag)
+    return _mark(rows, blocks, F.pmod(key_hash, n_bits), flag)
 
 
 def combine_repeats(rows: DataFrame, keys: Sequence[str], /, **measures: Expression) -> DataFrame:
