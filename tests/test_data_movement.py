@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import day, delivery, frame, lines, sales
+from tests.builders import awkward_lines, day, delivery, frame, lines, sales
 from tests.comparing import assert_same_rows
+from tillscope import filesystem
 from tillscope.operators import bitsets, health, joins, promotions, reports
 from tillscope.operators.deliveries import current_lines
 from tillscope.operators.frames import aggregate
@@ -14,6 +15,7 @@ from tillscope.plans import analytics, audit
 from tillscope.plans.history import SalesHistory
 from tillscope.schema import DELIVERY_SCHEMA
 from tillscope.settings import Settings
+from tillscope.sources import stored
 
 SHUFFLE_JOIN = "SortMergeJoin|ShuffledHashJoin"
 
@@ -139,3 +141,36 @@ def test_an_audited_run_groups_only_suspects_by_day(few_repeats, tmp_path, execu
     by_day = [plan for plan in executed_plans if re.search(r"keys=\[[^]]*date_of_sale", plan)]
     assert by_day and all(re.search("Filter.*_words", plan) for plan in by_day)
     assert_same_rows(account.select("lines_loaded", "lines_used"), [(2200, 2200)] * 5)
+
+
+def test_a_large_run_does_not_send_every_pair_from_every_task(spark, tmp_path, monkeypatch):
+    rows = [(f"S{n % 5}", f"I{n // 5 % 60}", day(1 + n // 300), 70 + n % 7 * 5, f"V{n % 3}") for n in range(4800)]
+    by_date = sales(spark, lines("store_name item_code date_of_sale total_sales supplier", *rows, *rows[:50]))
+    by_date = by_date.repartitionByRange(8, "date_of_sale")
+    settings, summarise, sent = Settings(focal_pattern="V1"), promotions.promo_summary, []
+    expected = analytics.analyse(by_date, str(tmp_path / "small"), settings)
+
+    def watched_summary(table, *options):
+        sent.append(table.select(F.spark_partition_id(), "store_name", "item_code").distinct().count())
+        return summarise(table, *options)
+
+    monkeypatch.setattr(stored, "_ROWS_PER_TASK", 1000, raising=False)
+    monkeypatch.setattr(promotions, "promo_summary", watched_summary)
+    tables = analytics.analyse(by_date, str(tmp_path / "large"), settings)
+
+    assert 300 <= sum(sent) <= 600
+    for name, table in expected.items():
+        assert_same_rows(tables[name], table)
+
+
+@pytest.mark.parametrize("n_without_item", [0, 4000])
+def test_a_clustered_copy_has_every_row_spread_over_tasks_and_is_removed(spark, monkeypatch, n_without_item):
+    monkeypatch.setattr(stored, "_ROWS_PER_TASK", 500)
+    items = lines("item_code", *[[f"I{n}"] for n in range(4000)], *[[None]] * n_without_item)
+    table = sales(spark, items + awkward_lines(100, seed=4)).repartition(8)
+    with stored.clustered(table, "item_code") as copy:
+        assert copy.dtypes == table.dtypes
+        assert_same_rows(copy, table)
+        assert max(size for _, size in copy.groupBy(F.spark_partition_id()).count().collect()) < len(items) / 3
+        files = copy.inputFiles()
+    assert files and not any(filesystem.exists(spark, path) for path in files)

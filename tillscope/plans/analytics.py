@@ -1,6 +1,7 @@
 """The main job: from sales lines to the five result tables, in three independent stages."""
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from tillscope.operators import health, pricing, promotions
 from tillscope.plans.saving import Tables, opened_sales, save_tables
 from tillscope.settings import Settings
 from tillscope.sources import results
+from tillscope.sources.stored import clustered
 from tillscope.workspace import checkpoint
 
 
@@ -45,15 +47,17 @@ def analyse(
 ) -> Tables:
     """Run the stages on loaded sales, save their tables in `output_dir`, and return them by name.
 
+    Every stage adds lines up per store and item or supplier, so several stages share a copy clustered by item.
     The returned tables rest on checkpoints, so using them does not touch the sales again.
     """
     check_request(settings, stages)
-    spark = sales.sparkSession
+    spark, stages = sales.sparkSession, list(dict.fromkeys(stages))
 
-    def run_stage(stage: str) -> Tables:
-        return save_tables(spark, _STAGES[stage](sales, settings), output_dir, settings.save_parquet)
+    def run_stage(stage: str, lines: DataFrame) -> Tables:
+        return save_tables(spark, _STAGES[stage](lines, settings), output_dir, settings.save_parquet)
 
-    saved = run_together(spark, [partial(run_stage, stage) for stage in dict.fromkeys(stages)])
+    with clustered(sales, "item_code") if len(stages) > 1 else nullcontext(sales) as lines:
+        saved = run_together(spark, [partial(run_stage, stage, lines) for stage in stages])
     return {name: table for tables in saved for name, table in tables.items()}
 
 

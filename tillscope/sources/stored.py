@@ -8,6 +8,8 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
+from functools import reduce
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from pyspark.sql.types import StructType
 from tillscope import filesystem
 from tillscope.operators.frames import literal_table
 from tillscope.operators.joins import KeySet
+from tillscope.workspace import scratch_folder
 
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -24,6 +27,11 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _OPEN_FILES = 64
 _OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
+# A task reads about this many rows of a clustered copy. A table that is no larger is not worth copying.
+_ROWS_PER_TASK = 4_000_000
+# Spark turns to sorting as soon as the last file that it may open is open.
+_MAX_BUCKETS = _OPEN_FILES - 1
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -62,6 +70,33 @@ def _open_file_per_partition(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_OPEN_FILES_SETTING)
 
 
+@contextmanager
+def clustered(rows: DataFrame, key: str) -> Iterator[DataFrame]:
+    """The same rows, laid out so that those with one `key` are read by one or a few tasks, until the block is left.
+
+    An aggregate that groups by the key then shuffles about one row per group, instead of one per group and task.
+    The rows are dealt into the buckets of a Parquet copy, which takes a fraction of the bytes of a shuffle.
+    A bucket gets tasks in proportion to its size, so a frequent key is still shared out.
+    """
+    spark, n_rows = rows.sparkSession, rows.count()
+    if n_rows <= _ROWS_PER_TASK:
+        yield rows
+        return
+    n_tasks = max(spark.sparkContext.defaultParallelism, ceil(n_rows / _ROWS_PER_TASK))
+    dealt = rows.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(min(n_tasks, _MAX_BUCKETS))))
+    with scratch_folder(spark, "clustered") as folder:
+        with _open_file_per_partition(spark):
+            dealt.write.partitionBy("bucket").parquet(folder, compression="zstd")
+        copy = spark.read.schema(dealt.schema).parquet(folder)
+        sizes = dict(copy.groupBy("bucket").count().collect())
+        tasks = {bucket: max(1, round(n_tasks * size / n_rows)) for bucket, size in sorted(sizes.items())}
+        # Spark would run a union of nothing but single partitions as one task.
+        largest = max(tasks, key=sizes.get)
+        tasks[largest] = max(2, tasks[largest])
+        buckets = (copy.where(F.col("bucket") == bucket).coalesce(n) for bucket, n in tasks.items())
+        yield reduce(DataFrame.union, buckets).drop("bucket")
+
+
 class StoredTable:
     """A partitioned table whose updates survive a stop at any moment.
 
